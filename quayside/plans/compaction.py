@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside import trips
 from quayside.functions.text import MIB
 from quayside.operators.layout import spread_over_files
-from quayside.plans.load import TRIP_FILES
+from quayside.plans.load import TRIP_FILES, read_trip_files
 from quayside.scratch import Scratch
 from quayside.sources.listing import Glob
 from quayside.sources.parquet_table import ParquetTable, PartitionFiles
-from quayside.sources.raw_zone import RawFiles, RawZone
+from quayside.sources.raw_zone import RawZone
 from quayside.sources.table import PartitionValue
 
 TARGET_FILE_BYTES = 128 * MIB
@@ -57,12 +56,9 @@ def compact_raw_zone(
     """
     day = compacted.partitioning
     with Scratch(zone.spark) as scratch:
-        found = RawFiles.of(scratch.keep(zone.inspect(zone.discover(glob))))
-        found.require_any().require_layout(trips.RAW_COLUMNS)
+        records, found = read_trip_files(zone, glob, scratch)
         files_wanted = F.least(F.count("*"), F.ceil(F.sum("size_bytes") / target_bytes))
         wanted = dict(found.files.where("row_count > 0").groupBy(day.value()).agg(files_wanted).collect())
         spread = F.xxhash64("data_source", "row_no")
-        compacted.write_partitions(
-            zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]),
-            partial(spread_over_files, partition=day.column, file_counts=wanted, spread=spread),
-        )
+        arrange = partial(spread_over_files, partition=day.column, file_counts=wanted, spread=spread)
+        compacted.write_partitions(records, arrange)

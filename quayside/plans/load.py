@@ -84,6 +84,16 @@ def load_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: LoadPo
     return report
 
 
+def read_trip_files(
+    zone: RawZone, glob: Glob, scratch: Scratch, allow_missing_columns: bool = False
+) -> tuple[DataFrame, RawFiles]:
+    """The records of the selected files as text, with the columns of ``FILE_ARRIVAL``, and the files themselves."""
+    found = RawFiles.of(scratch.keep(zone.inspect(zone.discover(glob)))).require_any()
+    if not allow_missing_columns:
+        found.require_layout(trips.RAW_COLUMNS)
+    return zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]), found
+
+
 def load_raw_zone(
     zone: RawZone,
     table: Table,
@@ -100,10 +110,8 @@ def load_raw_zone(
     """
     policy = LoadPolicy(FILE_ARRIVAL, stored=["data_source"] if record_source else [])
     with Scratch(zone.spark) as scratch:
-        found = RawFiles.of(scratch.keep(zone.inspect(zone.discover(glob)))).require_any()
-        if not allow_missing_columns:
-            found.require_layout(trips.RAW_COLUMNS)
-        report = load_trips(zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]), table, loaded_at, policy)
+        raw, found = read_trip_files(zone, glob, scratch, allow_missing_columns)
+        report = load_trips(raw, table, loaded_at, policy)
     return replace(report, files_read=found.readable, files_skipped=found.skipped)
 
 

@@ -100,8 +100,8 @@ def upload_chunks(
     return UploadResult(refused, manifest.drop("block", "received_at"), receipts(uploads, counts))
 
 
-def reannounce_orphans(files: DataFrame, events: DataFrame, topic: Topic, folder: str, base_url: str) -> DataFrame:
-    """Announce the stored chunks that no valid event names, and return them all.
+def announce_stored(files: DataFrame, topic: Topic, folder: str, base_url: str) -> DataFrame:
+    """Announce chunks whose event was lost from what their files say, and return that description.
 
     A file whose name does not tell its dataset and chunk is listed, with nulls, but cannot be announced.
     """
@@ -116,6 +116,6 @@ def reannounce_orphans(files: DataFrame, events: DataFrame, topic: Topic, folder
         header_names(text).alias("headers"),
         "saved_at",
     )
-    orphans = keep(described.join(events.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_anti"))
-    announce(orphans.where(F.isnotnull("chunk_id")), F.col("saved_at"), topic, folder, base_url)
-    return orphans.drop("headers", "saved_at")
+    described = keep(described)
+    announce(described.where(F.isnotnull("chunk_id")), F.col("saved_at"), topic, folder, base_url)
+    return described.drop("headers", "saved_at")

@@ -40,6 +40,11 @@ def missing_chunks(events: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def unannounced(files: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored files that no event names."""
+    return files.join(events.select(*FILE_KEY).distinct(), list(FILE_KEY), "left_anti")
+
+
 def expired_chunks(files: DataFrame, as_of: datetime, retention_hours: float = RETENTION_HOURS) -> DataFrame:
     """The files older than the retention, and whether that goes for their whole folder. Nothing is deleted."""
     age = micros_between(F.col("saved_at"), time_literal(as_of))
