@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import DECIMAL_NUMERAL, WHOLE_NUMERAL, matches, to_time
+from quayside.functions.parsing import DECIMAL_NUMERAL, PLAIN_TIME, WHOLE_NUMERAL, matches, time_if_written_as
 from quayside.functions.text import occurrences
 
 _QUOTED = r'"[^"]*+"?'
@@ -20,15 +20,10 @@ _RECORD = rf'(?:[^"\r\n]++|{_INNER_RETURN}|{_QUOTED})++'
 _LINE = rf"(?:[^\r\n]++|{_INNER_RETURN})++|\A"
 _FIELD_AFTER_COMMA = rf',((?:[^",]++|{_QUOTED})*+)'
 
-# One bit for each type that a field can be stored as. A column's type follows from the AND over its fields.
+# The types that inference tries, in order, and how their values are written. A column gets the first one that all
+# its values are written in and fit into; otherwise, or if it has no values, it is a string.
+INFERRED_TYPES = {"int": WHOLE_NUMERAL, "bigint": WHOLE_NUMERAL, "double": DECIMAL_NUMERAL, "timestamp": PLAIN_TIME}
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
-FITS_ANY_TYPE = _INT | _BIGINT | _DOUBLE | _TIMESTAMP
-NARROWEST_TYPE = {
-    _INT | _BIGINT | _DOUBLE: "int",
-    _BIGINT | _DOUBLE: "bigint",
-    _DOUBLE: "double",
-    _TIMESTAMP: "timestamp",
-}
 
 
 def split_records(text: Column, multiline: bool = True) -> Column:
@@ -47,9 +42,9 @@ def split_fields(record: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """What a written field means: its text without quoting, or null if that is empty."""
-    enclosed = field.startswith('"') & field.endswith('"')
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(enclosed & (field != '"'), inner).otherwise(field)
+    return F.when(enclosed, F.when(field != '""', inner)).when(field != "", field)
 
 
 def separator_count(text: Column) -> Column:
@@ -57,25 +52,19 @@ def separator_count(text: Column) -> Column:
     return occurrences(F.when(text.contains('"'), F.regexp_replace(text, _QUOTED, "")).otherwise(text), ",")
 
 
-def fitting_types(value: Column) -> Column:
-    """The types that can hold a field's value, as bits. A null fits them all."""
+def inferred_type(value: Column) -> Column:
+    """Aggregate: the name of a column's type. Each value gives one bit per type that it fits, and the bits are ANDed."""
     number = value.try_cast("bigint")
     whole = (
         F.when(number.between(-(2**31), 2**31 - 1), _INT | _BIGINT | _DOUBLE)
         .when(number.isNotNull(), _BIGINT | _DOUBLE)
         .otherwise(_DOUBLE)
     )
-    return (
-        F.when(value.isNull(), FITS_ANY_TYPE)
-        .when(matches(value, WHOLE_NUMERAL), whole)
+    fits = F.bit_and(
+        F.when(value.contains(":"), F.when(time_if_written_as(value, PLAIN_TIME).isNotNull(), _TIMESTAMP).otherwise(0))
+        .when(~value.contains(".") & matches(value, WHOLE_NUMERAL), whole)
         .when(matches(value, DECIMAL_NUMERAL), _DOUBLE)
-        .when(to_time(value).isNotNull(), _TIMESTAMP)
-        .otherwise(0)
-        .cast("tinyint")
+        .when(value.isNotNull(), 0)
     )
-
-
-def narrowest_type(fits: Column) -> Column:
-    """The name of the narrowest type among the bits; ``string`` for free text and for columns without values."""
-    names = F.create_map(*[F.lit(item) for pair in NARROWEST_TYPE.items() for item in pair])
-    return F.coalesce(F.try_element_at(names, fits.cast("int")), F.lit("string"))
+    candidates = [F.when(F.bit_get(fits, F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES)]
+    return F.coalesce(*candidates, F.lit("string"))

@@ -1,7 +1,8 @@
 """Text to numbers and times. Text that does not read as the type gives null, never an error.
 
 A pattern guards every cast. Spark's casts accept more than a CSV field should mean (``1f``, ``0x1p3``, a bare date),
-and they reject junk by throwing internally, which is far slower than a failed match.
+and they reject junk by throwing internally, which is far slower than a failed match. Matching in turn costs several
+times as much as casting, so numbers that the cast cannot misread, which is nearly all of them, skip the pattern.
 """
 
 from __future__ import annotations
@@ -9,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMERAL = r"[+-]?[0-9]++"
-DECIMAL_NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+WHOLE_NUMERAL = r"[+-]?[0-9]+"
+DECIMAL_NUMERAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _NON_FINITE = r"[+-]?(?i:nan|infinity|inf)"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_YEAR_FROM_1 = r"(?:[1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
+_DATE = _YEAR_FROM_1 + r"-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+PLAIN_TIME = f"{_DATE} {_TIME_OF_DAY}"
+ISO_TIME = f"{_DATE}T{_TIME_OF_DAY}" + r"(?:\.[0-9]{1,6})?"
+
+# The letters of Java's type suffixes and hexadecimal floats.
+_JAVA_NOTATION = "dDfFxX"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -21,29 +28,39 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def to_int(text: Column) -> Column:
-    """A 32-bit integer. A fraction is cut off, because a code that drifted through a double is spelled ``1.0``."""
-    readable = matches(text, rf"\s*+{WHOLE_NUMERAL}\.?[0-9]*+\s*+")
-    return F.when(readable, F.substring_index(text, ".", 1).try_cast("int"))
+def to_int(name: str) -> Column:
+    """A column as 32-bit integers. Fractions are cut off, as a code that drifted through a double reads ``1.0``."""
+    text = f"`{name}`"
+    is_plain = f"NOT contains({text}, '.') OR trim(LEADING '0123456789' FROM {text}) = '.0'"
+    cast = f"try_cast(substring_index({text}, '.', 1) AS INT)"
+    return _number(text, is_plain, rf"{WHOLE_NUMERAL}(?:\.[0-9]*)?", cast)
 
 
-def to_real(text: Column, data_type: str = "float") -> Column:
-    """A float or double from a decimal numeral, ``NaN`` or ``Infinity``."""
-    return F.when(matches(text, rf"\s*+(?:{DECIMAL_NUMERAL}|{_NON_FINITE})\s*+"), text.try_cast(data_type))
+def to_real(name: str, data_type: str = "float") -> Column:
+    """A column of decimal numerals, ``NaN`` and ``Infinity`` as floats or doubles."""
+    text = f"`{name}`"
+    is_plain = " AND ".join(f"NOT contains({text}, '{letter}')" for letter in _JAVA_NOTATION)
+    return _number(text, is_plain, f"{DECIMAL_NUMERAL}|{_NON_FINITE}", f"try_cast({text} AS {data_type})")
 
 
-def to_time(text: Column, time_format: str | None = None) -> Column:
-    """A zoneless timestamp from exactly ``yyyy-MM-dd HH:mm:ss``, or from another Spark datetime pattern."""
+def to_time(name: str, time_format: str | None = None) -> Column:
+    """A column of exactly ``yyyy-MM-dd HH:mm:ss``, or of another Spark datetime pattern, as zoneless timestamps."""
     if time_format is not None:
-        return F.try_to_timestamp(text, F.lit(time_format)).cast("timestamp_ntz")
-    return F.when(matches(text, f"{_DATE} {_TIME_OF_DAY}"), text.try_cast("timestamp_ntz"))
+        return F.try_to_timestamp(name, F.lit(time_format)).cast("timestamp_ntz")
+    return time_if_written_as(F.col(name), PLAIN_TIME)
+
+
+def to_flag(name: str) -> Column:
+    """A column without outer spaces, in upper case."""
+    return F.upper(F.trim(name))
 
 
-def to_iso_time(text: Column) -> Column:
-    """A zoneless timestamp from ``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits."""
-    return F.when(matches(text, rf"{_DATE}T{_TIME_OF_DAY}(?:\.[0-9]{{1,6}})?"), text.try_cast("timestamp_ntz"))
+def time_if_written_as(text: Column, pattern: str) -> Column:
+    """The zoneless timestamp in a text that matches the pattern and names a real time."""
+    return F.when(matches(text, pattern), text.try_cast("timestamp_ntz"))
 
 
-def to_flag(text: Column) -> Column:
-    """A flag without outer spaces, in upper case."""
-    return F.upper(F.trim(text))
+def _number(text: str, is_plain: str, pattern: str, cast: str) -> Column:
+    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    is_well_formed = rf"{text} RLIKE r'\A\s*(?:{pattern})\s*\z'"
+    return F.expr(f"CASE WHEN ({starts_with_digit} AND ({is_plain})) OR {is_well_formed} THEN {cast} END")

@@ -39,28 +39,40 @@ class ColumnRule:
 
     def reading(self) -> Column:
         """The value as written, before any default: null if the text is null or junk."""
-        text = F.col(self.source)
-        if self.data_type == "int":
-            return parsing.to_int(text)
-        if self.data_type == "timestamp_ntz":
-            return parsing.to_time(text, self.time_format)
-        return parsing.to_real(text, self.data_type) if self.is_numeric else parsing.to_flag(text)
+        return _compiled_apart(self._parsed())
 
     def cleaned(self) -> Column:
         """The typed column, under its target name."""
-        value = self.reading()
+        value = self._parsed()
         if self.if_junk is not None:
             value = F.coalesce(value, self._constant(self.if_junk))
         if self.if_absent != self.if_junk:
             value = F.when(F.isnull(self.source), self._constant(self.if_absent)).otherwise(value)
         if self.non_negative:
             value = F.greatest(self._constant(0), value)
-        return value.alias(self.target)
+        return _compiled_apart(value).alias(self.target)
+
+    def _parsed(self) -> Column:
+        if self.data_type == "int":
+            return parsing.to_int(self.source)
+        if self.data_type == "timestamp_ntz":
+            return parsing.to_time(self.source, self.time_format)
+        return parsing.to_real(self.source, self.data_type) if self.is_numeric else parsing.to_flag(self.source)
 
     def _constant(self, value: int | str | None) -> Column:
         return F.lit(value).cast(self.data_type)
 
 
+def _compiled_apart(value: Column) -> Column:
+    """The same value, in a generated method of its own.
+
+    Spark compiles a whole projection into one Java method, and the JVM only interprets methods over 8,000 bytes,
+    which makes cleaning a wide table several times slower. An expression that occurs twice is moved out of that
+    method, and still evaluated once.
+    """
+    return F.greatest(value, value)
+
+
 def code(source: str, target: str) -> ColumnRule:
     """An integer code: -1 if it is absent and null if it is junk, so the two can be told apart later."""
     return ColumnRule(source, target, "int", if_absent=-1)

@@ -32,9 +32,6 @@ def fields_of_files(files: DataFrame) -> DataFrame:
 
 def infer_types(files: DataFrame) -> DataFrame:
     """Each file's columns with ``inferred_type``: the narrowest type that holds all of that file's values."""
-    fits = F.when(F.col("record_no") > 0, csv.fitting_types(F.col("field_text")))
-    return (
-        fields_of_files(files)
-        .groupBy(*FILE_KEY, "column_no", "column_name")
-        .agg(csv.narrowest_type(F.bit_and(fits)).alias("inferred_type"))
-    )
+    values = fields_of_files(files).withColumn("value", F.when(F.col("record_no") > 0, F.col("field_text")))
+    columns = values.groupBy(*FILE_KEY, "column_no", "column_name")
+    return columns.agg(csv.inferred_type(F.col("value")).alias("inferred_type"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import ordered
+from quayside.scratch import keep
 
 HOT_KEY_ROWS = 50_000
 _KEY_BUCKETS = 65_536
@@ -91,7 +92,8 @@ def _in_key_order(
     Most keys have a row or two, and summarising their segments would only copy them. Hot keys are found by counting
     rows in a fixed number of hash buckets, which bounds what is collected. Both paths give the same result.
     """
-    packed = rows.withColumns({"_key": F.struct(*keys), "_position": F.struct(*order)})
+    packing = {"_key": F.struct(*keys), "_position": F.struct(*order)}
+    packed = rows.withColumns(packing)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     large = rows.groupBy(bucket).count().where(F.col("count") > hot_key_rows).collect()
     even_share = sum(size for _, size in large) / _KEY_BUCKETS
@@ -101,5 +103,5 @@ def _in_key_order(
 
     is_hot = bucket.isin(hot_buckets)
     levels = {f"_segment_{level}": segment for level, segment in enumerate(segments)}
-    hot = operation(packed.where(is_hot).withColumns(levels), [*levels, "_position"]).drop(*levels)
+    hot = operation(keep(rows.where(is_hot)).withColumns(packing | levels), [*levels, "_position"]).drop(*levels)
     return operation(packed.where(~is_hot), ["_position"]).unionByName(hot).drop("_key", "_position")

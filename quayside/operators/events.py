@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.naming import chunk_path, download_url
-from quayside.functions.parsing import to_iso_time
+from quayside.functions.parsing import ISO_TIME, time_if_written_as
 from quayside.operators.dedup import latest_per_key
 
 # The fields of an event and their types, in the order in which they are written.
@@ -54,23 +54,21 @@ def decode_events(messages: DataFrame) -> DataFrame:
     ``reason`` is null for a valid event, else ``not_json_object``, ``missing_field`` or ``wrong_type``. Works on
     batches and streams, and no message can make it fail.
     """
-    event = F.col("_event")
-    kinds = {name: F.schema_of_variant(event[name]) for name in EVENT_FIELDS}
-    typed = [_typed(event[name], kinds[name], data_type).alias(name) for name, data_type in EVENT_FIELDS.items()]
-    is_given = {name: event[name].isNotNull() & ~F.is_variant_null(event[name]) for name in EVENT_FIELDS}
-    missing = F.coalesce(*[F.when(~is_given[name], name) for name in EVENT_FIELDS if name not in OPTIONAL_FIELDS])
-    mistyped = F.coalesce(*[F.when(is_given[name] & F.isnull(name), name) for name in EVENT_FIELDS])
-    reason = (
-        F.when(event.isNull(), "not_json_object")
-        .when(missing.isNotNull(), "missing_field")
-        .when(mistyped.isNotNull(), "wrong_type")
-    )
-    bad_field = F.when(event.isNotNull(), F.coalesce(missing, mistyped))
-    return (
+    is_given = "_event.{0} IS NOT NULL AND NOT is_variant_null(_event.{0})".format
+    required = [name for name in EVENT_FIELDS if name not in OPTIONAL_FIELDS]
+    faults = [
+        "WHEN _event IS NULL THEN array('not_json_object', NULL)",
+        *(f"WHEN NOT ({is_given(name)}) THEN array('missing_field', '{name}')" for name in required),
+        *(f"WHEN {is_given(name)} AND {name} IS NULL THEN array('wrong_type', '{name}')" for name in EVENT_FIELDS),
+    ]
+    checked = (
         _parse_objects(messages)
-        .select("*", *typed)
-        .select(*messages.columns, *EVENT_FIELDS, reason.alias("reason"), bad_field.alias("bad_field"))
+        .withColumns({name: _typed(f"_event.{name}", data_type) for name, data_type in EVENT_FIELDS.items()})
+        .withColumn("_fault", F.expr(f"CASE {' '.join(faults)} END"))
     )
+    # A filter cannot be pushed below a generator, where it would parse the message again for every field it tests.
+    decoded = f"inline(array(struct({', '.join(EVENT_FIELDS)}, _fault[0] AS reason, _fault[1] AS bad_field)))"
+    return checked.selectExpr(*messages.columns, decoded)
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -87,25 +85,27 @@ def _parse_objects(messages: DataFrame) -> DataFrame:
     """Add ``_event``: the fields as variants, or null unless the value is exactly one JSON object.
 
     Variants keep the JSON type, which a typed schema would convert silently. Spark ignores whatever follows a JSON
-    document, so the value is nested in an envelope that ends with the value's own hash: that seal is only reached
-    if nothing else came in between. ``inline`` keeps later filters from being pushed down into further parses.
+    document, so the value is parsed as the middle one of three list items. The outer two hold the value's own hash,
+    which it cannot forge, and both come out intact only if exactly one item lay between them.
     """
-    seal = F.xxhash64("msg_value")
-    envelope = F.concat(F.lit('{"values":['), "msg_value", F.lit('],"seal":'), seal, F.lit("}"))
+    seal = F.format_string('{"chunk_id":%s}', F.xxhash64("msg_value"))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), "msg_value", F.lit(","), seal, F.lit("]}"))
     fields = ", ".join(f"{name}: variant" for name in EVENT_FIELDS)
-    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, seal bigint, corrupt string", _STRICT_JSON)
-    is_one_object = F.isnull("corrupt") & (F.col("seal") == seal) & (F.array_size("values") == 1)
-    return messages.select("*", F.inline(F.array(parsed))).select(
-        *messages.columns, F.when(is_one_object, F.get("values", 0)).alias("_event")
-    )
+    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, corrupt string", _STRICT_JSON)
+    is_sealed = "try_cast(get(_parsed.items, {}).chunk_id AS BIGINT) = xxhash64(msg_value)".format
+    is_one_item = f"_parsed.corrupt IS NULL AND {is_sealed(0)} AND {is_sealed(2)}"
+    return messages.withColumn("_parsed", parsed).withColumn("_event", F.expr(f"IF({is_one_item}, _parsed.items[1], NULL)"))
 
 
-def _typed(value: Column, kind: Column, data_type: str) -> Column:
+def _typed(variant: str, data_type: str) -> Column:
+    """A variant's value if its JSON type is the wanted one, else null."""
     if data_type == "timestamp_ntz":
-        return to_iso_time(_typed(value, kind, "string"))
-    converted = value.try_cast(data_type)
-    if data_type == "double":
-        return F.when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), converted)
-    if data_type == "array<string>":
-        return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(converted, F.isnull), converted)
-    return F.when(kind == data_type.upper(), converted)
+        return time_if_written_as(_typed(variant, "string"), ISO_TIME)
+    kind, converted = f"schema_of_variant({variant})", f"try_cast({variant} AS {data_type})"
+    has_type = {
+        "string": f"{kind} = 'STRING'",
+        "bigint": f"{kind} = 'BIGINT'",
+        "double": f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
+        "array<string>": f"{kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND forall({converted}, x -> x IS NOT NULL)",
+    }[data_type]
+    return F.expr(f"CASE WHEN {has_type} THEN {converted} END")

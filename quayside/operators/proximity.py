@@ -15,7 +15,7 @@ from quayside.operators.components import connected_components
 from quayside.operators.keys import join_on
 from quayside.scratch import keep
 
-_CELLS_PER_TILE = 256
+_CELLS_PER_TILE = 63
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 
@@ -34,14 +34,21 @@ def _square(width: int) -> Column:
 
 
 def _possibly_linked(points: DataFrame, tolerance: int, tile_width: int) -> DataFrame:
-    """Drop the points that are alone in a large tile and far from its edges. In sparse data that is nearly all."""
+    """Drop the points that surely have no link, which in sparse data is nearly all of them.
+
+    A point is safe to drop if it is far from the edges of a large tile, and no two points of that tile lie in the
+    same or in neighbouring columns of cells. The occupied columns of a tile fit into one 64-bit word.
+    """
 
     def near_edge(axis: str) -> Column:
         return F.pmod(F.col(axis) + tolerance, F.lit(tile_width)) < 2 * tolerance
 
+    column = F.pmod(floor_div(F.col("x"), tolerance + 1), F.lit(_CELLS_PER_TILE)).cast("int")
+    occupied = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), column))
+    is_crowded = (F.count("*") > F.bit_count(occupied)) | (occupied.bitwiseAND(F.shiftright(occupied, 1)) != 0)
     tiled = points.withColumn("_tile", F.xxhash64(_square(tile_width)))
-    crowded = tiled.groupBy("_tile").agg(F.count("*").alias("_points")).where("_points > 1")
-    kept = join_on(tiled, crowded, ["_tile"], "left").where(F.isnotnull("_points") | near_edge("x") | near_edge("y"))
+    crowded = tiled.groupBy("_tile").agg(is_crowded.alias("_is_crowded")).where("_is_crowded")
+    kept = join_on(tiled, crowded, ["_tile"], "left").where(F.col("_is_crowded") | near_edge("x") | near_edge("y"))
     return kept.select(points.columns)
 
 

@@ -98,9 +98,9 @@ def upserted(stored: str, changes: str, equals: str = "IS NOT DISTINCT FROM") ->
 
 
 def csv_values(record: str) -> str:
-    """A CSV record as a list of values."""
+    """A CSV record as a list of values. A quote that is never closed runs to the end of the record."""
     return f"""list_transform(
-        regexp_extract_all({record} || ',', '((?:[^",]|"[^"]*")*),', 1),
+        regexp_extract_all(',' || {record}, ',((?:[^",]|"[^"]*("|$))*)', 1),
         lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
     )"""
 

@@ -76,6 +76,15 @@ UPLOAD_RECEIPTS = f"""
     FROM accepted LEFT JOIN totals USING (upload_id)
 """
 
+# The content ids themselves are arbitrary, so this compares the contents.
+REPEATED_UPLOADS = """
+    WITH contents AS (SELECT upload_id, list(line_text ORDER BY line_no) AS texts FROM upload_lines GROUP BY ALL)
+    SELECT upload_id,
+        first(upload_id) OVER (PARTITION BY dataset_name, texts ORDER BY received_at, upload_id) AS first_upload_id,
+        first_upload_id != upload_id AS is_repeat, coalesce(len(texts), 0) AS line_count
+    FROM upload_requests LEFT JOIN contents USING (upload_id)
+"""
+
 CHUNK_BY_ROWS = f"""
     WITH {_ROWS}
     SELECT upload_id, line_no, (row_index - 1) // 100 + 1 AS chunk_id, (row_index - 1) % 100 + 1 AS row_no, line_text

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
     for one key, which must be in the same task. The outcome is ``landed``, ``superseded`` (the stored object has a
     greater version), ``empty`` (no records) or ``absent`` (null text).
 
-    Parsing and type inference run in the JVM, and no content is shuffled. Files are written when the result is.
+    Spark splits the records, Arrow types whole columns, and no content is shuffled.
+    Files are written when the result is.
     """
     folder = zone.folder
     details = F.struct(*chunks.drop("csv_text").columns, F.isnull("csv_text").alias("_is_absent"))
@@ -38,7 +41,7 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
     parsed = records.select(
         F.when(F.coalesce("record_no", F.lit(0)) == 0, F.col("chunk")).alias("chunk"),
         F.transform(csv.split_fields(F.col("record")), csv.field_value).alias("fields"),
-    ).withColumn("fits", F.transform("fields", csv.fitting_types))
+    )
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for header, body in sections(batches, "chunk"):
@@ -68,12 +71,19 @@ def _typed_table(header: list[str | None], rows: pa.Table, exact_text: bool) ->
     """Transpose records into one column per header field. Short records give nulls; surplus fields are left out."""
     lengths = pc.list_value_length(rows["fields"]).to_numpy()
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
-    fields, fits = pc.list_flatten(rows["fields"]).combine_chunks(), pc.list_flatten(rows["fits"]).to_numpy()
+    fields = pc.list_flatten(rows["fields"]).combine_chunks().cast(pa.string())
     columns = []
     for position in range(len(header)):
-        present = position < lengths
-        texts = fields.take(pa.array(starts + position, mask=~present)).cast(pa.string())
-        type_name = csv.NARROWEST_TYPE.get(int(np.bitwise_and.reduce(fits[starts[present] + position])))
-        typed = pc.ascii_ltrim(texts, "+").cast(_ARROW_TYPES[type_name]) if type_name else texts
+        texts = fields.take(pa.array(starts + position, mask=position >= lengths))
+        typed = _with_inferred_type(texts)
         columns.append(texts if exact_text and not as_text(typed).equals(texts) else typed)
     return pa.table(columns, names=[name or "" for name in header])
+
+
+def _with_inferred_type(texts: pa.Array) -> pa.Array:
+    distinct = texts.unique().drop_null().to_numpy(zero_copy_only=False)
+    for type_name, spelling in csv.INFERRED_TYPES.items():
+        if len(distinct) and all(map(re.compile(spelling).fullmatch, distinct)):
+            with suppress(pa.ArrowInvalid):
+                return pc.ascii_ltrim(texts, "+").cast(_ARROW_TYPES[type_name])
+    return texts

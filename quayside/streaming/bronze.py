@@ -27,6 +27,8 @@ class TripLoad(StreamJob):
     Rows are stamped with ``loaded_at``, or by default with the time of their batch.
     """
 
+    stores_batches = False
+
     def __init__(self, landed: Feed, table: Table, checkpoint: str, loaded_at: datetime | None = None):
         super().__init__(checkpoint)
         self.landed = landed

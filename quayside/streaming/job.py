@@ -20,6 +20,10 @@ class StreamJob(ABC):
     watermark, because no event and no trip is ever too late.
     """
 
+    #: Storing a batch updates stream state exactly once, lets the batch be read many times, and moves the work to
+    #: the caller's session, where adaptive execution is on. A stateless job that reads its batch once can skip it.
+    stores_batches = True
+
     def __init__(self, checkpoint: str):
         self.checkpoint = checkpoint
 
@@ -29,7 +33,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch. It is a stored scan, which may be read any number of times."""
+        """Write one batch."""
 
     def run(self) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -39,14 +43,12 @@ class StreamJob(ABC):
         """Start under any of Spark's triggers, for instance ``processingTime="1 hour"``."""
         stream = self.stream()
 
-        def process_stored(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch updates stream state exactly once, and moves the rest of the work to the caller's
-            # session, where adaptive execution is on.
+        def handle(batch: DataFrame, batch_id: int) -> None:
             with Scratch(stream.sparkSession) as scratch:
-                self.process(scratch.keep(batch), batch_id)
+                self.process(scratch.keep(batch) if self.stores_batches else batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(process_stored).trigger(**trigger).start()
+        return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
 def log_batch(log: Table, rows: DataFrame, batch_id: int) -> None:
