@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayside.sources.warehouse import Warehouse
+from tests.awkward import awkward_exports
+from tests.builders import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,26 @@ def snapshot_dir(data_dir) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "tables"), buckets=2)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_exports())
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def apply(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

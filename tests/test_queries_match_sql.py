@@ -83,3 +83,10 @@ def test_on_the_sample_snapshot(spark, snapshot_dir, query, sql):
     expected = run_sql(sql, snapshot_dir)
     assert expected.num_rows
     assert_same(query(spark, snapshot_dir), expected)
+
+
+@every_stated_query
+def test_on_edge_cases(spark, awkward_dir, query, sql):
+    expected = run_sql(sql, awkward_dir)
+    assert expected.num_rows
+    assert_same(query(spark, awkward_dir), expected)
