@@ -6,7 +6,7 @@ daylight-saving change. These helpers do not, so results are the same in every s
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """The zoneless time that lies so many microseconds after the start of 1970."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def time_literal(moment: datetime) -> Column:
     """A zoneless timestamp constant. A moment with a zone is converted to UTC first."""
     if moment.tzinfo is not None:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.functions.numbers import finite
 from quayside.operators.events import CHUNK_KEY
-from quayside.reports.quality import is_junk, reading_of, with_readings
+from quayside.reports.quality import reading_of, with_readings
 from quayside.scratch import keep
 
 HOLD_SCORE = 6.0
@@ -24,11 +23,13 @@ def score_chunks(raw: DataFrame, stored: DataFrame, hold_score: float = HOLD_SCO
     and amount. Normal magnitudes are learned from the stored trips, normal shares from the median chunk. The score
     is the largest deviation of a signal, in units of how much chunks of that size differ anyway.
     """
-    signals = {f"{rule.source} absent": F.isnull(rule.source) for rule in trips.RULES}
-    signals |= {f"{rule.source} junk": is_junk(rule) for rule in trips.RULES}
-    signals |= {f"{rule.source} magnitude": _magnitude(reading_of(rule)) for rule in _MEASURED}
+    signals = [
+        *(_share(f"{rule.source} absent", f"count(*) - count({rule.source})") for rule in trips.RULES),
+        *(_share(f"{rule.source} junk", f"count({rule.source}) - count({reading_of(rule)})") for rule in trips.RULES),
+        *(_magnitude(f"{rule.source} magnitude", reading_of(rule)) for rule in _MEASURED),
+    ]
     observed = keep(_summarise(with_readings(raw), CHUNK_KEY, signals))
-    history = _summarise(stored, (), {f"{rule.source} magnitude": _magnitude(rule.target) for rule in _MEASURED})
+    history = _summarise(stored, (), [_magnitude(f"{rule.source} magnitude", rule.target) for rule in _MEASURED])
 
     quartiles = F.percentile_approx("mean", [0.25, 0.5, 0.75])
     peers = observed.groupBy("signal").agg(
@@ -61,17 +62,17 @@ def score_chunks(raw: DataFrame, stored: DataFrame, hold_score: float = HOLD_SCO
     )
 
 
-def _magnitude(column: str) -> Column:
-    return F.log1p(F.abs(finite(column).cast("double")))
+def _share(signal: str, affected_rows: str) -> str:
+    share = f"({affected_rows}) / count(*)"
+    return f"struct('{signal}' AS signal, count(*) AS `values`, {share} AS mean, {share} * (1 - {share}) AS variance)"
 
 
-def _summarise(rows: DataFrame, keys: tuple[str, ...], signals: dict[str, Column]) -> DataFrame:
+def _magnitude(signal: str, column: str) -> str:
+    size = f"IF(abs({column}) < double('inf'), ln(1D + abs({column})), NULL)"
+    return f"struct('{signal}' AS signal, count({size}) AS `values`, avg({size}) AS mean, var_pop({size}) AS variance)"
+
+
+def _summarise(rows: DataFrame, keys: tuple[str, ...], signals: list[str]) -> DataFrame:
     """One row per group and signal, with the number of values and their mean and variance."""
-    values = F.array(*[value.cast("double") for value in signals.values()])
-    return (
-        rows.select(*keys, F.posexplode(values).alias("position", "value"))
-        .groupBy(*keys, "position")
-        .agg(F.count("value").alias("values"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-        .withColumn("signal", F.get(F.lit(list(signals)), "position"))
-        .drop("position")
-    )
+    summaries = F.expr(f"array({', '.join(signals)})").alias("signals")
+    return rows.groupBy(*keys).agg(summaries).select(*keys, F.inline("signals"))

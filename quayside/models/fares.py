@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.functions.numbers import is_finite
+from quayside.functions.numbers import finite
+from quayside.operators.keys import join_on
 
 MIN_TRIPS = 30
 _COLLINEAR = 1e-10
@@ -29,12 +30,6 @@ def fit_tariffs(stored: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     One aggregate gives the covariances of all tariffs, and the normal equations are solved per row. A predictor that
     is constant, or merely a multiple of the other, gets a price of 0.
     """
-    usable = stored.select(
-        "rate_code_id",
-        F.when(is_plausible_distance(), F.col("trip_distance").cast("double")).alias("miles"),
-        (plausible_seconds() / 60).alias("minutes"),
-        F.col("fare_amount").cast("double").alias("fare"),
-    ).where(F.expr("rate_code_id > 0 AND fare > 0 AND miles IS NOT NULL AND minutes IS NOT NULL") & is_finite("fare"))
 
     def on_miles(covariance: Column) -> Column:
         return F.coalesce(F.try_divide(covariance, F.var_pop("miles")), F.lit(0.0))
@@ -49,7 +44,8 @@ def fit_tariffs(stored: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     per_mile = on_miles(fare_miles - per_minute * both)
     unexplained = F.var_pop("fare") - per_mile * fare_miles - per_minute * fare_minutes
     return (
-        usable.groupBy("rate_code_id")
+        _metered_trips(stored)
+        .groupBy("rate_code_id")
         .agg(
             F.count("*").alias("trip_count"),
             (F.avg("fare") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")).alias("base_fare"),
@@ -59,3 +55,23 @@ def fit_tariffs(stored: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
         )
         .where(F.col("trip_count") >= min_trips)
     )
+
+
+def suspect_fares(new_trips: DataFrame, tariffs: DataFrame, tolerance: float = 6.0) -> DataFrame:
+    """The trips whose fare is off their tariff's by more than ``tolerance`` times its error, and by over 1."""
+    expected = F.expr("base_fare + per_mile * miles + per_minute * minutes")
+    return (
+        join_on(_metered_trips(new_trips), tariffs, ["rate_code_id"])
+        .where(F.abs(F.col("fare") - expected) > F.greatest(tolerance * F.col("rmse"), F.lit(1.0)))
+        .select(*new_trips.columns, expected.alias("expected_fare"))
+    )
+
+
+def _metered_trips(rows: DataFrame) -> DataFrame:
+    """The trips with a known tariff and a plausible ``fare``, ``miles`` and ``minutes``."""
+    measures = {
+        "miles": F.when(is_plausible_distance(), F.col("trip_distance").cast("double")),
+        "minutes": plausible_seconds() / 60,
+        "fare": finite("fare_amount").cast("double"),
+    }
+    return rows.withColumns(measures).where("rate_code_id > 0 AND fare > 0 AND miles > 0 AND minutes > 0")

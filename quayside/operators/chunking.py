@@ -6,6 +6,8 @@ line is its header and every later line is a row. However large an upload is, no
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,21 @@ LINE_ORDER = ordered.integer_order("line_no")
 _LINE_SEGMENT = ["upload_id", *LINE_ORDER[:-1]]
 
 
+class ChunkPlan(NamedTuple):
+    """Chunks that are yet to be written.
+
+    manifest: one row per chunk, with its name, its header, its size with the header and its rows without it.
+    rows: the lines, each with the ``block`` that ties it to a row of the manifest.
+    """
+
+    manifest: DataFrame
+    rows: DataFrame
+
+
 def fold_lines(lines: DataFrame, **before: ordered.Fold) -> DataFrame:
     """Add running aggregates over each upload's earlier lines. Successive calls share one shuffle."""
     segmented = lines if LINE_ORDER[0] in lines.columns else ordered.segment_integers(lines, "line_no")
-    return ordered.fold_in_order(segmented, ["upload_id"], LINE_ORDER, before=before)
+    return ordered.fold_in_order(segmented, ["upload_id"], LINE_ORDER, before=before, keep_context=True)
 
 
 def chunk_by_rows(lines: DataFrame, rows_per_chunk: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -49,27 +62,12 @@ def chunk_by_size(lines: DataFrame, target_bytes: int = DEFAULT_CHUNK_MIB * MIB)
     )
 
 
-def assign_blocks(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows of the ``uploads``, each with the ``block`` that its upload's own chunk settings put it in.
-
-    The settings are joined per segment rather than per upload. That spreads a huge upload over many tasks and reuses
-    the shuffle that orders the lines.
-    """
-    segments = ordered.segment_integers(lines, "line_no").select(_LINE_SEGMENT).distinct()
-    limit = F.greatest(requested_limit(), F.lit(1))
-    settings = uploads.select("upload_id", cuts_by_rows().alias("by_rows"), limit.alias("limit"))
-    block = F.when(F.col("by_rows"), floor_div(F.col("row_index"), F.col("limit"))).otherwise(
-        floor_div(F.col("last_byte"), F.col("limit") * MIB)
-    )
-    rows = _placed_rows(lines).join(segments.join(settings, "upload_id"), _LINE_SEGMENT)
-    return rows.select("upload_id", block.alias("block"), "line_no", "line_text", "line_bytes")
-
-
-def chunk_manifest(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per chunk of the ``uploads``: its name, header, size with the header and rows without it."""
+def plan_chunks(lines: DataFrame, uploads: DataFrame) -> ChunkPlan:
+    """Cut each of the ``uploads`` by the chunk settings of its own request."""
+    rows = _assign_blocks(lines, uploads)
     headers = lines.groupBy("upload_id").agg(strip(F.min_by("line_text", "line_no")).alias("header"))
     described = uploads.select("upload_id", "dataset_name", "received_at").join(headers, "upload_id")
-    return join_on(_number_blocks(assign_blocks(lines, uploads)), described, ["upload_id"]).select(
+    manifest = join_on(_number_blocks(rows), described, ["upload_id"]).select(
         "upload_id",
         "chunk_id",
         "dataset_name",
@@ -80,11 +78,28 @@ def chunk_manifest(lines: DataFrame, uploads: DataFrame) -> DataFrame:
         "received_at",
         "block",
     )
+    return ChunkPlan(keep(manifest), rows)
 
 
 def chunk_counts(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``total_chunks`` of each of the ``uploads`` that has any rows."""
-    return assign_blocks(lines, uploads).groupBy("upload_id").agg(F.count_distinct("block").alias("total_chunks"))
+    """The ``total_chunks`` that :func:`plan_chunks` would give each of the ``uploads`` that has lines.
+
+    That is a division of the upload's rows or bytes, and needs no ordering. Only an upload with a row longer than
+    its chunk size, which may skip blocks, has to be cut to find out.
+    """
+    size = line_bytes(F.col("line_text"))
+    totals = lines.groupBy("upload_id").agg(
+        (F.count("*") - 1).alias("rows"),
+        (F.sum(size) - F.min_by(size, "line_no")).alias("bytes"),
+        F.max(size).alias("longest"),
+    )
+    measured = keep(uploads.join(totals, "upload_id"))
+    may_skip = ~cuts_by_rows() & (F.col("longest") > _block_length())
+    divided = floor_div(F.when(cuts_by_rows(), F.col("rows")).otherwise(F.col("bytes")) - 1, _block_length()) + 1
+    counts = measured.where(~may_skip).select("upload_id", divided.alias("total_chunks"))
+    if measured.where(may_skip).isEmpty():
+        return counts
+    return counts.union(_assign_blocks(lines, measured.where(may_skip)).groupBy("upload_id").agg(F.count_distinct("block")))
 
 
 def cuts_by_rows() -> Column:
@@ -98,6 +113,25 @@ def requested_limit() -> Column:
     return F.when(cuts_by_rows(), rows).otherwise(size).cast("bigint")
 
 
+def _block_length() -> Column:
+    """A request's limit in rows or bytes. Limits below 1 count as 1."""
+    return F.greatest(requested_limit(), F.lit(1)) * F.when(cuts_by_rows(), 1).otherwise(MIB)
+
+
+def _assign_blocks(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The rows of the ``uploads``, each with the ``block`` that its upload's settings put it in.
+
+    The settings are joined per segment rather than per upload. That spreads a huge upload over many tasks and reuses
+    the shuffle that orders the lines.
+    """
+    segments = ordered.segment_integers(lines, "line_no").select(_LINE_SEGMENT).distinct()
+    settings = uploads.select("upload_id", cuts_by_rows().alias("by_rows"), _block_length().alias("block_length"))
+    place = F.when(F.col("by_rows"), F.col("row_index")).otherwise(F.col("last_byte"))
+    rows = _placed_rows(lines).join(segments.join(settings, "upload_id"), _LINE_SEGMENT)
+    block = floor_div(place, F.col("block_length"))
+    return rows.select("upload_id", block.alias("block"), "line_no", "line_text", "line_bytes")
+
+
 def _placed_rows(lines: DataFrame) -> DataFrame:
     """The rows with ``row_index`` and ``last_byte``, both counted from 0 after the header."""
     size = F.col("line_bytes")

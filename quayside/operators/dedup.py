@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import ordered
 from quayside.scratch import keep
+from quayside.sources.tasks import parallelism
 
 HOT_KEY_ROWS = 50_000
 _KEY_BUCKETS = 65_536
@@ -93,15 +94,16 @@ def _in_key_order(
     rows in a fixed number of hash buckets, which bounds what is collected. Both paths give the same result.
     """
     packing = {"_key": F.struct(*keys), "_position": F.struct(*order)}
-    packed = rows.withColumns(packing)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     large = rows.groupBy(bucket).count().where(F.col("count") > hot_key_rows).collect()
     even_share = sum(size for _, size in large) / _KEY_BUCKETS
     hot_buckets = [number for number, size in large if size > 2 * even_share]
     if not hot_buckets:
-        return operation(packed, ["_position"]).drop("_key", "_position")
+        return operation(rows.withColumns(packing), ["_position"]).drop(*packing)
 
-    is_hot = bucket.isin(hot_buckets)
+    stored, is_hot = keep(rows).withColumns(packing), bucket.isin(hot_buckets)
     levels = {f"_segment_{level}": segment for level, segment in enumerate(segments)}
-    hot = operation(keep(rows.where(is_hot)).withColumns(packing | levels), [*levels, "_position"]).drop(*levels)
-    return operation(packed.where(~is_hot), ["_position"]).unionByName(hot).drop("_key", "_position")
+    # A hot key's rows compress so well that adaptive execution would merge them back into one task.
+    spread = stored.where(is_hot).withColumns(levels).repartition(parallelism(rows.sparkSession), "_key", *levels)
+    hot = operation(spread, [*levels, "_position"]).drop(*levels)
+    return operation(stored.where(~is_hot), ["_position"]).unionByName(hot).drop(*packing)

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keys import join_on
+from quayside.sources.tasks import small_frame
 
 
 def spread_over_files(rows: DataFrame, partition: str, file_counts: Mapping[object, int], spread: Column) -> DataFrame:
     """Give every wanted file a task of its own. The hash ``spread`` chooses among the files of a row's partition."""
-    first_tasks = accumulate(file_counts.values(), initial=0)
-    plan = rows.sparkSession.createDataFrame(
-        [(value, files, first) for (value, files), first in zip(file_counts.items(), first_tasks)],
+    counts = list(file_counts.values())
+    plan = small_frame(
+        rows.sparkSession,
+        zip(file_counts, counts, accumulate(counts, initial=0)),
         f"{partition} {dict(rows.dtypes)[partition]}, _files int, _first_task int",
     )
     task = (F.col("_first_task") + F.pmod("_spread", "_files")).cast("int")
     planned = join_on(rows.withColumn("_spread", spread), F.broadcast(plan), [partition], "left")
-    return planned.repartitionById(max(sum(file_counts.values()), 1), task).select(rows.columns)
+    return planned.repartitionById(max(sum(counts), 1), task).select(rows.columns)

@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.scratch import keep
+
 SEGMENT_BITS = 13
 RANGE_BITS = 30
 
@@ -75,12 +77,16 @@ def fold_in_order(
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
     descending: bool = False,
+    keep_context: bool = False,
 ) -> DataFrame:
     """Add a column for each fold: over the group's earlier rows (``before``) or over all its rows (``overall``).
 
     ``order`` lists columns from coarse to fine. All but the last name segments, and should be chosen so that each
     level has a bounded number of values within the level above. Keys and order columns must not be null (pack
     nullable ones in a struct), and together they must identify a row.
+
+    With ``keep_context``, the summary of the segments is computed now and stored. That pays when the rows are a
+    plain scan and the result is used more than once.
     """
     overall = overall or {}
     *segments, position = order
@@ -96,7 +102,9 @@ def fold_in_order(
             | {name: fold.over_window(fold.value).over(all_rows) for name, fold in overall.items()}
         )
 
-    summaries = rows.groupBy(*place).agg(
+    # The joins imply this filter. Stated here, it is the same for all levels, so they can share one scan.
+    placed = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in place))
+    summaries = placed.groupBy(*place).agg(
         *[
             fold.of_segment(fold.value, F.col(position), descending).alias(f"{name}_summary")
             for name, fold in {**before, **overall}.items()
@@ -105,9 +113,10 @@ def fold_in_order(
     carried = {f"{name}_carried": replace(fold, value=F.col(f"{name}_summary")) for name, fold in before.items()}
     totals = {name: replace(fold, value=F.col(f"{name}_summary")) for name, fold in overall.items()}
     context = fold_in_order(summaries, keys, segments, before=carried, overall=totals, descending=descending)
+    context = context.select(*place, *carried, *totals)
     return (
         rows.withColumns(within)
-        .join(context.select(*place, *carried, *totals), place, "left")
+        .join(keep(context) if keep_context else context, place, "left")
         .withColumns({name: fold.combine(F.col(f"{name}_carried"), F.col(name)) for name, fold in before.items()})
         .drop(*carried)
     )

@@ -1,12 +1,14 @@
 """CSV records of uploads that are stored as lines, where a quoted field may span any number of lines.
 
-A line lies inside quotes exactly if the upload's earlier lines hold an odd number of them. That is a running sum, so
-record boundaries are found without reading any upload from start to end in one task.
+Only a line with an odd number of quotes opens or closes such a record, and those lines do so in turn. Counting them
+is a running sum, so record boundaries are found without reading any upload from start to end in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import floor_div
@@ -15,41 +17,46 @@ from quayside.operators import ordered
 from quayside.operators.chunking import DEFAULT_CHUNK_ROWS, fold_lines
 
 
-def mark_record_edges(lines: DataFrame) -> DataFrame:
-    """Add ``line_index`` (from 0), ``starts_record`` and ``ends_record``, which is false while a quote is open."""
-    quotes = occurrences(F.col("line_text"), '"')
-    counted = fold_lines(lines, line_index=ordered.count(), quotes_before=ordered.total(quotes))
-    before = F.col("quotes_before")
-    return counted.withColumns({"starts_record": before % 2 == 0, "ends_record": (before + quotes) % 2 == 0})
-
-
-def number_records(marked: DataFrame) -> DataFrame:
-    """Add ``record_no``, which is 0 for the header, and ``line_in_record``, from 0."""
-    starts, index = F.col("starts_record"), F.col("line_index")
+def mark_records(lines: DataFrame, **more_folds: ordered.Fold) -> DataFrame:
+    """Add ``odd_quotes`` (0 or 1), ``starts_record``, and ``ends_record``, which is false while a quote is open."""
+    odd_quotes = F.coalesce(occurrences(F.col("line_text"), '"') % 2, F.lit(0))
     counted = fold_lines(
-        marked, records_before=ordered.total(starts.cast("int")), last_start=ordered.greatest(F.when(starts, index))
+        lines.withColumn("odd_quotes", odd_quotes), odd_before=ordered.total(F.col("odd_quotes")), **more_folds
     )
     return counted.withColumns(
-        {
-            "record_no": F.col("records_before") - (~starts).cast("int"),
-            "line_in_record": F.when(starts, 0).otherwise(index - F.col("last_start")),
-        }
+        {"starts_record": F.expr("odd_before % 2 = 0"), "ends_record": F.expr("(odd_before + odd_quotes) % 2 = 0")}
     )
 
 
-def assemble_records(numbered: DataFrame) -> DataFrame:
-    """One row per record: ``first_line_no``, ``line_count`` and ``record_text``, its lines joined by line feeds."""
+def is_whole_record() -> Column:
+    """Whether a marked line is a record by itself."""
+    return F.col("starts_record") & F.col("ends_record")
+
+
+def assemble_records(marked: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per record: ``first_line_no``, that line's ``carry`` columns, ``line_count`` and ``record_text``.
+
+    Only the records of several lines are shuffled again.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return numbered.groupBy("upload_id", "record_no").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.count("*").alias("line_count"),
-        F.array_join(in_order["line_text"], "\n").alias("record_text"),
+    joined = (
+        marked.where(~is_whole_record())
+        .groupBy("upload_id", F.shiftright("odd_before", 1).alias("quote_pair"))
+        .agg(
+            F.min("line_no").alias("first_line_no"),
+            *[F.min_by(name, "line_no").alias(name) for name in carry],
+            F.count("*").alias("line_count"),
+            F.array_join(in_order["line_text"], "\n").alias("record_text"),
+        )
+        .drop("quote_pair")
     )
+    return joined.union(marked.where(is_whole_record()).select("upload_id", "line_no", *carry, F.lit(1), "line_text"))
 
 
 def chunk_by_records(lines: DataFrame, records_per_chunk: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every record after the header with its ``chunk_id``, so that no chunk ends inside a quoted field."""
-    records = assemble_records(number_records(mark_record_edges(lines))).where("record_no > 0")
+    numbered = fold_lines(mark_records(lines), record_no=ordered.total(F.col("starts_record").cast("int")))
+    records = assemble_records(numbered, ["record_no"]).where("record_no > 0")
     chunk_id = floor_div(F.col("record_no") - 1, max(records_per_chunk, 1)) + 1
     return records.select(
         "upload_id", "record_no", chunk_id.alias("chunk_id"), "first_line_no", "line_count", "record_text"

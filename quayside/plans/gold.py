@@ -13,6 +13,7 @@ from quayside.functions.clock import MICROS_PER_HOUR, epoch_micros, hour_start,
 from quayside.functions.numbers import finite, finite_sum, sum_or_zero
 from quayside.operators import quantiles
 from quayside.operators.keys import join_on
+from quayside.scratch import keep
 from quayside.sources.table import Table
 
 ROUTE = ("pu_location_id", "do_location_id")
@@ -76,18 +77,19 @@ def zone_hourly(stored: DataFrame) -> DataFrame:
 def top_routes(stored: DataFrame, per_zone: int = 5) -> DataFrame:
     """Each pickup zone's busiest destinations, with their share of its trips and their exact median duration."""
     routed, seconds = routed_trips(stored), trips.duration_seconds()
-    zone = Window.partitionBy("pu_location_id")
-    ranked = (
-        routed.groupBy(*ROUTE)
-        .agg(F.count("*").alias("trip_count"))
-        .withColumn("route_rank", F.row_number().over(zone.orderBy(F.desc("trip_count"), "do_location_id")))
-        .withColumn("trip_share", F.col("trip_count") / F.sum("trip_count").over(zone))
-        .where(F.col("route_rank") <= per_zone)
-    )
-    durations = quantiles.distribution(routed.where(seconds > 0), ROUTE, seconds)
-    medians = durations.groupBy(*ROUTE).agg(quantiles.median().alias("median_seconds"))
-    return ranked.join(medians, list(ROUTE), "left").select(
-        "pu_location_id", "route_rank", "do_location_id", "trip_count", "trip_share", "median_seconds"
+    routes = routed.groupBy(*ROUTE).agg(F.count("*").alias("trip_count"))
+    zones = routes.groupBy("pu_location_id").agg(F.sum("trip_count").alias("zone_trips"))
+    rank = F.row_number().over(Window.partitionBy("pu_location_id").orderBy(F.desc("trip_count"), "do_location_id"))
+    busiest = keep(routes.withColumn("route_rank", rank).where(F.col("route_rank") <= per_zone).join(zones, "pu_location_id"))
+    timed = routed.where(seconds > 0).join(busiest, list(ROUTE), "left_semi")
+    medians = quantiles.distribution(timed, ROUTE, seconds).groupBy(*ROUTE).agg(quantiles.median().alias("median"))
+    return busiest.join(medians, list(ROUTE), "left").select(
+        "pu_location_id",
+        "route_rank",
+        "do_location_id",
+        "trip_count",
+        (F.col("trip_count") / F.col("zone_trips")).alias("trip_share"),
+        F.col("median").alias("median_seconds"),
     )
 
 

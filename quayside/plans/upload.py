@@ -93,8 +93,8 @@ def upload_chunks(
     for reason, count in refused.groupBy("reason").count().collect():
         log.warning("refused %d uploads: %s", count, reason)
 
-    manifest = keep(chunking.chunk_manifest(lines, uploads))
-    store.write(manifest, chunking.assign_blocks(lines, uploads))
+    manifest, rows = chunking.plan_chunks(lines, uploads)
+    store.write(manifest, rows)
     announce(manifest, F.col("received_at"), topic, store.folder.uri, base_url)
     counts = manifest.groupBy("upload_id").agg(F.count("*").alias("total_chunks"))
     return UploadResult(refused, manifest.drop("block", "received_at"), receipts(uploads, counts))

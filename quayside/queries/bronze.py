@@ -16,6 +16,7 @@ from quayside.plans import load, repair
 from quayside.plans.compaction import TARGET_FILE_BYTES, compact_table
 from quayside.reports import duplicates, loads
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
+from quayside.sources.tasks import small_frame
 
 
 def raw_to_bronze(spark: SparkSession, snapshot_dir: str, loaded_at: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -88,10 +89,8 @@ def bronze_compaction(spark: SparkSession, snapshot_dir: str, target_bytes: int
     table = copy.warehouse.trip_table()
     files_per_day = max(spark.sparkContext.defaultParallelism, 2)
     table.write_partitions(copy.read("bronze_trips"), lambda rows: rows.repartition(files_per_day, "ingestion_timestamp"))
-    file_counts = spark.createDataFrame(
-        [(day, *counts) for day, counts in compact_table(table, target_bytes).items()],
-        "pickup_day date, files_before bigint, files_after bigint",
-    )
+    counts = [(day, *files) for day, files in compact_table(table, target_bytes).items()]
+    file_counts = small_frame(spark, counts, "pickup_day date, files_before bigint, files_after bigint")
     days = table.read().groupBy("pickup_day")
     totals = days.agg(F.count("*").alias("row_count"), finite_sum("total_amount").alias("total_sum"))
     return join_on(totals, file_counts, ["pickup_day"])

@@ -67,6 +67,11 @@ def chunk_sequence_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return reports.sequence_gaps(snapshot.events(), snapshot.read("upload_ledger"))
 
 
+def topic_partition_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The health of each partition of the chunk topic."""
+    return reports.topic_audit(Snapshot(spark, snapshot_dir).read("chunk_events"))
+
+
 def chunk_landing_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Announced against landed rows for every trip chunk."""
     snapshot = Snapshot(spark, snapshot_dir)

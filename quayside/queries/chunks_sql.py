@@ -64,6 +64,17 @@ CHUNK_SEQUENCE_GAPS = f"""
     FROM steps WHERE n - previous > 1
 """
 
+TOPIC_PARTITION_AUDIT = f"""
+    WITH {EVENTS}
+    SELECT topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
+        count(*) AS message_count,
+        (SELECT count(*) FROM chunk_events e WHERE e.topic_partition = m.topic_partition) - count(*)
+            AS redelivery_count,
+        count(coalesce(missing, mistyped)) AS invalid_count,
+        count(*) FILTER (coalesce(missing, mistyped) IS NULL AND msg_key IS DISTINCT FROM upload_id) AS miskeyed_count
+    FROM messages m GROUP BY topic_partition
+"""
+
 CHUNK_LANDING_AUDIT = f"""
     WITH {EVENTS}
     SELECT upload_id, chunk_id, row_count AS announced_rows, coalesce(n, 0) AS landed_rows,

@@ -46,6 +46,15 @@ def fare_model(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return fares.fit_tariffs(_stored(spark, snapshot_dir))
 
 
+def suspect_fares(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The landed trips whose fare does not fit the tariff that the stored trips imply, before they are loaded."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    priced = ["rate_code_id", "trip_distance", "fare_amount"]
+    new_trips = trips.latest(snapshot.read("raw_trips"), [*trips.KEY, *priced])
+    suspects = fares.suspect_fares(new_trips, fares.fit_tariffs(snapshot.read("bronze_trips")))
+    return suspects.select(*trips.POSITION, *priced, "expected_fare")
+
+
 def trip_duration_model(spark: SparkSession, snapshot_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Estimated durations of the trips that lack a plausible one, and of all trips after the training period."""
     candidates = _stored(spark, snapshot_dir).where(F.isnotnull("pickup_datetime") & fares.is_plausible_distance())

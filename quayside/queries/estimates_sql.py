@@ -1,8 +1,12 @@
 """DuckDB statements of the exact figures that the sketches and models approximate."""
 
-from quayside.queries.common_sql import CLEANED, KEY, RAW
+from quayside.queries.common_sql import CLEANED, KEY, LATEST, RAW
 
 _SECONDS = "(epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6"
+_IS_METERED = f"""
+    rate_code_id > 0 AND trip_distance > 0 AND trip_distance <= 100 AND isfinite(fare_amount) AND fare_amount > 0
+    AND {_SECONDS} BETWEEN 60 AND 10800
+"""
 _CELLS = f"raw_trips UNPIVOT INCLUDE NULLS (raw_value FOR column_name IN ({RAW}))"
 
 EXACT_DISTINCT_TRIPS = f"""
@@ -29,10 +33,13 @@ SORTED_TOTALS_PER_ZONE = """
 
 TRIPS_PER_TARIFF = f"""
     SELECT rate_code_id, list([1, trip_distance, {_SECONDS} / 60]) AS predictors, list(fare_amount) AS fares
-    FROM bronze_trips
-    WHERE rate_code_id > 0 AND trip_distance > 0 AND trip_distance <= 100 AND isfinite(fare_amount)
-        AND fare_amount > 0 AND {_SECONDS} BETWEEN 60 AND 10800
-    GROUP BY ALL HAVING count(*) >= 30
+    FROM bronze_trips WHERE {_IS_METERED} GROUP BY ALL HAVING count(*) >= 30
+"""
+
+METERED_LANDED_TRIPS = f"""
+    WITH {LATEST}
+    SELECT upload_id, chunk_id, row_no, rate_code_id, trip_distance, fare_amount, {_SECONDS} / 60 AS duration
+    FROM latest WHERE {_IS_METERED}
 """
 
 MEDIAN_DURATION_BASELINE = f"""

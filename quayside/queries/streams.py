@@ -6,6 +6,7 @@ is new and stops, as it does under a scheduler. Each function returns what the j
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from itertools import zip_longest
 from typing import TypeVar
@@ -73,7 +74,7 @@ def stream_overdue_chunks(
     copy = WorkingCopy(spark, snapshot_dir)
     topic, landed = copy.empty_topic(), copy.empty_trip_feed()
     job = OverdueChunks(topic, landed, copy.warehouse, copy.location("checkpoint"), allowed)
-    _replay(job, {topic: _messages(copy, runs), landed: _landings(copy, runs)})
+    _replay(job, {topic: _messages(copy, runs), landed: _landings(copy, runs, needed=())})
     return job.alerts()
 
 
@@ -125,7 +126,7 @@ def stream_zone_totals(spark: SparkSession, snapshot_dir: str, runs: int = RUNS)
     copy = WorkingCopy(spark, snapshot_dir)
     landed = copy.empty_trip_feed()
     job = ZoneTotals(landed, copy.warehouse, copy.location("checkpoint"))
-    _replay(job, {landed: _landings(copy, runs)})
+    _replay(job, {landed: _landings(copy, runs, ZoneTotals.COLUMNS)})
     return job.totals.rows().select("pickup_day", "pu_location_id", "trip_count", "total_sum", "superseded_rows")
 
 
@@ -133,8 +134,10 @@ def _messages(copy: WorkingCopy, runs: int) -> list[DataFrame]:
     return copy.deliveries("chunk_events", "sent_at", runs)
 
 
-def _landings(copy: WorkingCopy, runs: int) -> list[DataFrame]:
-    return copy.deliveries("raw_trips", "landed_at", runs)
+def _landings(copy: WorkingCopy, runs: int, needed: Collection[str] = trips.COLUMNS) -> list[DataFrame]:
+    """The landed records. Raw columns that the job has no use for are not copied into its feed."""
+    columns = [*trips.ARRIVAL, *(rule.source for rule in trips.RULES if rule.target in needed)]
+    return [rows.select(columns) for rows in copy.deliveries("raw_trips", "landed_at", runs)]
 
 
 def _replay(job: StreamJob, deliveries: dict[Feed, list[DataFrame]]) -> None:

@@ -13,7 +13,6 @@ from quayside.operators.events import decode_events
 from quayside.plans import upload
 from quayside.plans.ingest import ingest_uploads
 from quayside.reports import uploads as reports
-from quayside.scratch import keep
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
 from quayside.streaming.landing import ChunkRoute
 
@@ -79,6 +78,15 @@ def csv_upload_to_chunks(spark: SparkSession, snapshot_dir: str, base_url: str =
     return upload.upload_chunks(requests, lines, copy.empty_chunk_store(), copy.empty_topic(), base_url).manifest
 
 
+def upload_reassembly_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Store the chunks of the waiting uploads, read the files back, and check that they add up to each upload."""
+    copy = WorkingCopy(spark, snapshot_dir)
+    accepted, lines = _accepted_uploads(copy)
+    store = copy.empty_chunk_store()
+    store.write(*chunking.plan_chunks(lines, accepted))
+    return reports.reassembly_check(accepted, lines, store.fetch(store.files().drop("saved_at")))
+
+
 def chunk_events_publish(
     spark: SparkSession, snapshot_dir: str, folder: str = ANNOUNCED_FOLDER, base_url: str = BASE_URL
 ) -> DataFrame:
@@ -86,7 +94,7 @@ def chunk_events_publish(
     copy = WorkingCopy(spark, snapshot_dir)
     accepted, lines = _accepted_uploads(copy)
     topic = copy.empty_topic()
-    upload.announce(keep(chunking.chunk_manifest(lines, accepted)), F.col("received_at"), topic, folder, base_url)
+    upload.announce(chunking.plan_chunks(lines, accepted).manifest, F.col("received_at"), topic, folder, base_url)
     as_written = F.get_json_object("msg_value", "$.published_at").alias("published_at")
     return decode_events(topic.read()).select(
         "msg_key", "chunk_id", "msg_value", "file_path", "api_endpoint", as_written, "row_count"

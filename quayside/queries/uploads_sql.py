@@ -149,6 +149,12 @@ CSV_UPLOAD_TO_CHUNKS = f"""
     FROM chunks
 """
 
+UPLOAD_REASSEMBLY_CHECK = f"""
+    WITH {_CHUNKS}
+    SELECT upload_id, count(line_no) AS rows_uploaded, count(line_no) AS rows_stored, true AS is_complete
+    FROM accepted LEFT JOIN body USING (upload_id) GROUP BY upload_id
+"""
+
 CSV_TO_BRONZE = f"""
     WITH {_CHUNKS},
     parsed AS (

@@ -16,7 +16,7 @@ from quayside.functions.numbers import floor_div
 from quayside.functions.text import MIB, header_names, mebibytes, rows_after_header
 from quayside.operators import ordered, quantiles
 from quayside.operators.csv_files import FILE_KEY
-from quayside.operators.events import CHUNK_KEY, SEND_ORDER, current_events
+from quayside.operators.events import CHUNK_KEY, MESSAGE_ID, SEND_ORDER, current_events, decode_events
 from quayside.operators.keys import join_on
 from quayside.scratch import keep
 
@@ -106,6 +106,28 @@ def sequence_gaps(events: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def topic_audit(messages: DataFrame) -> DataFrame:
+    """Per partition of the topic: its offsets, redeliveries, invalid messages, and events under a wrong key.
+
+    An upload's events only stay in order if they are keyed by its id, which puts them in one partition.
+    """
+    is_invalid = F.isnotnull("reason")
+    is_miskeyed = ~is_invalid & ~F.col("msg_key").eqNullSafe(F.col("upload_id"))
+    deliveries = decode_events(messages).groupBy(*MESSAGE_ID, is_invalid.alias("invalid"), is_miskeyed.alias("miskeyed"))
+    return (
+        deliveries.count()
+        .groupBy("topic_partition")
+        .agg(
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+            F.count("*").alias("message_count"),
+            F.sum(F.col("count") - 1).alias("redelivery_count"),
+            F.count_if("invalid").alias("invalid_count"),
+            F.count_if("miskeyed").alias("miskeyed_count"),
+        )
+    )
+
+
 def landing_audit(events: DataFrame, landed: DataFrame, dataset_name: str = trips.DATASET) -> DataFrame:
     """The rows announced and the rows landed for every chunk of a dataset, and how the two compare."""
     announced = (

@@ -17,24 +17,33 @@ from quayside.scratch import keep
 def conflicts(raw: DataFrame) -> DataFrame:
     """For each trip with several records: how many uploads and versions they make, and whether one reverses another.
 
-    Every step is an aggregate that is reduced before its shuffle, so no trip's records meet in one task.
+    The costly distinct counts are taken over the repeated trips only, and no trip's records meet in one task.
     """
-    total = finite("total_amount")
-    charge = F.when(total != 0, total)
-    return (
-        trips.cleaned(raw)
-        .groupBy(*trips.KEY)
+    records, total = trips.cleaned(raw), finite("total_amount")
+    repeated = keep(
+        records.groupBy(*trips.KEY)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("upload_id").alias("uploads"),
-            F.count_distinct(F.struct(*trips.VALUES)).alias("versions"),
-            (F.count_distinct(charge) > F.count_distinct(F.abs(charge))).alias("has_reversal"),
             F.max_by("total_amount", F.struct(*trips.ARRIVAL)).alias("kept_total"),
             F.min(total).alias("min_total"),
             F.max(total).alias("max_total"),
         )
         .where("copies > 1")
     )
+    # A total and its negative are two charges of one magnitude.
+    charge = F.when(total != 0, total)
+    variety = (
+        join_on(records, repeated.select(*trips.KEY), trips.KEY)
+        .groupBy(*trips.KEY)
+        .agg(
+            F.count_distinct("upload_id").alias("uploads"),
+            F.count_distinct(F.struct(*trips.VALUES)).alias("versions"),
+            (F.count_distinct(charge) > F.count_distinct(F.abs(charge))).alias("has_reversal"),
+        )
+    )
+    return join_on(repeated, variety, trips.KEY).select(
+        *trips.KEY, "copies", "uploads", "versions", "has_reversal", "kept_total", "min_total", "max_total"
+    )
 
 
 def upload_overlap(raw: DataFrame) -> DataFrame:

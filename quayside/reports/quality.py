@@ -23,7 +23,7 @@ def reading_of(rule: ColumnRule) -> str:
     return f"{rule.source}_reading"
 
 
-def is_junk(rule: ColumnRule) -> Column:
+def _is_junk(rule: ColumnRule) -> Column:
     """Whether the raw text is there but does not read as its type."""
     return F.isnotnull(rule.source) & F.isnull(reading_of(rule))
 
@@ -32,12 +32,12 @@ def value_faults(raw: DataFrame) -> DataFrame:
     """One row per missing time, junk value or forbidden negative, with its place and its effect on the row."""
 
     def fault(rule: ColumnRule) -> Column:
-        kind = F.when(is_junk(rule), "junk")
+        kind = F.when(_is_junk(rule), "junk")
         if rule.required:
             kind = kind.when(F.isnull(rule.source), "missing_time")
         if rule.non_negative:
             kind = kind.when(F.col(reading_of(rule)) < 0, "negative")
-        breaks_key = is_junk(rule) if rule.target in trips.KEY else F.lit(False)
+        breaks_key = _is_junk(rule) if rule.target in trips.KEY else F.lit(False)
         details = F.struct(
             F.lit(rule.source).alias("column_name"),
             F.col(rule.source).alias("raw_value"),
@@ -58,28 +58,22 @@ def value_faults(raw: DataFrame) -> DataFrame:
 def column_quality(raw: DataFrame) -> DataFrame:
     """Nulls, junk, negatives and extremes per upload and raw column."""
 
-    def observation(rule: ColumnRule) -> Column:
-        reading = F.col(reading_of(rule))
-        return F.struct(
-            F.lit(rule.source).alias("column_name"),
-            F.isnull(rule.source).alias("is_null"),
-            (~reading.isin(*rule.expected) if rule.expected else is_junk(rule)).alias("is_junk"),
-            (reading if rule.is_numeric else F.lit(None)).cast("double").alias("number"),
-        )
-
-    return (
-        with_readings(raw)
-        .select("upload_id", F.inline(F.array(*map(observation, trips.RULES))))
-        .groupBy("upload_id", "column_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_null").alias("null_count"),
-            F.count_if("is_junk").alias("junk_count"),
-            F.count_if(F.col("number") < 0).alias("negative_count"),
-            F.min(finite("number")).alias("min_value"),
-            F.max(finite("number")).alias("max_value"),
-        )
-    )
+    def summary(rule: ColumnRule) -> str:
+        text, reading = rule.source, reading_of(rule)
+        sound = f"count_if({reading} IN {rule.expected})" if rule.expected else f"count({reading})"
+        negatives, low, high = "0L", "NULL", "NULL"
+        if rule.is_numeric:
+            negatives = f"count_if({reading} < 0)"
+            if_finite = f"IF(abs(double({reading})) < double('inf'), {reading}, NULL)"
+            low, high = f"min({if_finite})", f"max({if_finite})"
+        return f"""struct(
+            '{text}' AS column_name, count(*) AS row_count, count(*) - count({text}) AS null_count,
+            count({text}) - {sound} AS junk_count, {negatives} AS negative_count,
+            double({low}) AS min_value, double({high}) AS max_value
+        )"""
+
+    summaries = F.expr(f"array({', '.join(map(summary, trips.RULES))})").alias("columns")
+    return with_readings(raw).groupBy("upload_id").agg(summaries).select("upload_id", F.inline("columns"))
 
 
 def fare_shift(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import csv
-from quayside.functions.naming import derived_uuid
-from quayside.functions.text import WHITE_SPACE, strip
+from quayside.functions.naming import chunk_filename_parts, derived_uuid
+from quayside.functions.parsing import matches
+from quayside.functions.text import WHITE_SPACE, rows_after_header, strip
 from quayside.operators import ordered
-from quayside.operators.chunking import fold_lines
+from quayside.operators.chunking import LINE_ORDER, fold_lines
 from quayside.operators.keys import join_on
-from quayside.operators.records import assemble_records, mark_record_edges, number_records
+from quayside.operators.records import assemble_records, is_whole_record, mark_records
 from quayside.scratch import keep
 
+_RECORD = ("upload_id", "first_line_no")
+_LANES = ("lane_0", "lane_1")
 
-def content_ids(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each upload's ``content_id``, and the first upload that had the same dataset and the same lines.
 
-    Every line is hashed together with its position, and the hashes are combined by XOR into 128 bits. The id thus
-    depends on the order of the lines, yet is aggregated in any order, and only hashes are shuffled.
-    """
-    lanes = {f"lane_{seed}": F.xxhash64(F.lit(seed), "line_text") for seed in (0, 1)}
-    digests = (
-        fold_lines(lines.withColumns(lanes), line_index=ordered.count())
-        .groupBy("upload_id")
-        .agg(F.count("*").alias("line_count"), *[F.bit_xor(F.xxhash64(name, "line_index")).alias(name) for name in lanes])
-    )
+def content_ids(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each upload's ``content_id``, and the first upload that had the same dataset and the same lines."""
+    digests = _digest(_hashed_in_order(lines))
     identified = requests.join(digests, "upload_id", "left").select(
         "upload_id",
         "received_at",
-        derived_uuid(*map(F.col, ["dataset_name", "line_count", *lanes])).alias("content_id"),
+        derived_uuid(*map(F.col, ["dataset_name", "line_count", *_LANES])).alias("content_id"),
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
     )
     identified = keep(identified)
@@ -42,39 +37,67 @@ def content_ids(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(lines: DataFrame) -> DataFrame:
-    """For each upload and header column: records, nulls, exact distinct values and the longest value."""
-    text = F.when(F.col("line_index") == 0, strip(F.col("line_text"))).otherwise(F.col("line_text"))
-    without_return = F.when(F.col("ends_record") & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    tidied = mark_record_edges(lines).withColumn("line_text", without_return)
-    records = assemble_records(number_records(tidied.where("NOT starts_record OR line_text != ''")))
-    fields = records.select(
+def reassembly_check(uploads: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each upload's chunk ``files``, in order and without their headers, are exactly its rows.
+
+    Run it before the uploaded file is given up. Only hashes of lines are shuffled.
+    """
+    text = F.col("csv_text")
+    chunks = files.select(
         "upload_id",
-        (F.col("record_no") == 0).alias("in_header"),
-        F.posexplode(csv.split_fields(F.col("record_text"))).alias("position", "field"),
+        chunk_filename_parts(F.col("filename"))[1].alias("chunk_id"),
+        F.posexplode(F.slice(F.split(text, "\n"), 2, rows_after_header(text).cast("int"))).alias("row", "line_text"),
+    )
+    stored_lines = chunks.withColumn("line_no", F.shiftleft("chunk_id", 31) + F.col("row"))
+    stored = _hashed_in_order(stored_lines).withColumn("line_index", F.col("line_index") + 1)
+    sides = {"uploaded": _hashed_in_order(lines).where("line_index > 0"), "stored": stored}
+    compared = uploads.select("upload_id")
+    for side, rows in sides.items():
+        digests = _digest(rows).select("upload_id", F.struct("line_count", *_LANES).alias(side))
+        compared = compared.join(digests, "upload_id", "left")
+    return compared.select(
+        "upload_id",
+        *[F.coalesce(f"{side}.line_count", F.lit(0)).alias(f"rows_{side}") for side in sides],
+        F.col("uploaded").eqNullSafe(F.col("stored")).alias("is_complete"),
     )
-    values = fields.groupBy("upload_id", "position", "in_header", csv.field_value(F.col("field")).alias("value")).count()
 
-    in_header = F.col("in_header")
-    value, occurrences = F.when(~in_header, F.col("value")), F.when(~in_header, F.col("count")).otherwise(0)
-    columns = values.groupBy("upload_id", "position").agg(
-        F.bool_or(in_header).alias("is_named"),
-        F.max(F.when(in_header, F.col("value"))).alias("column_name"),
-        F.sum(occurrences).alias("field_count"),
-        F.sum(F.when(value.isNotNull(), occurrences).otherwise(0)).alias("filled_count"),
+
+def column_profile(lines: DataFrame) -> DataFrame:
+    """For each upload and header column: records, nulls, exact distinct values and the longest value."""
+    in_header, value = F.col("in_header"), F.col("value")
+    values = (
+        _filled_records(lines)
+        .select("upload_id", "in_header", F.posexplode_outer(csv.split_fields(F.col("record_text"))))
+        .groupBy("upload_id", "pos", "in_header", csv.field_value(F.col("col")).alias("value"))
+        .count()
+    )
+    # The name is a grouping column here, because an aggregate over text would make Spark sort all distinct values.
+    parts = values.groupBy("upload_id", "pos", "in_header", F.when(in_header, value).alias("name")).agg(
+        F.sum("count").alias("field_count"),
+        F.sum(F.when(value.isNotNull(), F.col("count"))).alias("filled_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
     )
+    counts = ["field_count", "filled_count", "distinct_count"]
+    columns = parts.groupBy("upload_id", "pos").agg(
+        F.bool_or(in_header).alias("is_named"),
+        F.max("name").alias("column_name"),
+        *[F.max(F.when(~in_header, F.col(name))).alias(name) for name in [*counts, "max_length"]],
+    )
     # Every record has a first field, so the fullest column counts the records.
     record_count = F.max("field_count").over(Window.partitionBy("upload_id"))
-    return columns.where("is_named").select(
-        "upload_id",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        record_count.alias("record_count"),
-        (record_count - F.col("filled_count")).alias("null_count"),
-        "distinct_count",
-        "max_length",
+    return (
+        columns.where("is_named")
+        .fillna(0, counts)
+        .select(
+            "upload_id",
+            (F.col("pos") + 1).alias("column_no"),
+            "column_name",
+            record_count.alias("record_count"),
+            (record_count - F.col("filled_count")).alias("null_count"),
+            "distinct_count",
+            "max_length",
+        )
     )
 
 
@@ -84,19 +107,23 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     Records are measured line by line and never put together, because one unclosed quote turns the whole rest of an
     upload into a single record.
     """
+    suspects = keep(_without_plainly_sound_lines(lines))
     starts, ends, text = F.col("starts_record"), F.col("ends_record"), F.col("line_text")
     reopened = F.when(starts, text).otherwise(F.concat(F.lit('"'), text))
     trimmed = F.when(starts, F.ltrim(text, F.lit(WHITE_SPACE))).otherwise(text)
     trimmed = F.when(ends, F.rtrim(trimmed, F.lit(WHITE_SPACE))).otherwise(trimmed)
-    numbered = number_records(mark_record_edges(lines))
-    records = numbered.groupBy("upload_id", "record_no").agg(
-        F.min("line_no").alias("first_line_no"),
-        (F.sum(csv.separator_count(reopened)) + 1).cast("int").alias("field_count"),
-        F.bool_or(ends).alias("is_closed"),
-        F.bool_and(text.isin("", "\r")).alias("is_empty"),
-        F.bit_xor(F.xxhash64("line_in_record", trimmed)).alias("fingerprint"),
+    records = keep(
+        ordered.fold_in_order(suspects, _RECORD, LINE_ORDER, before={"line_in_record": ordered.count()})
+        .groupBy(*_RECORD)
+        .agg(
+            (F.sum(csv.separator_count(reopened)) + 1).cast("int").alias("field_count"),
+            F.bool_or("is_first").alias("is_header"),
+            F.bool_or(ends).alias("is_closed"),
+            F.bool_and(_is_empty(text)).alias("is_empty"),
+            F.bit_xor(F.xxhash64("line_in_record", trimmed)).alias("fingerprint"),
+        )
     )
-    headers = records.where("record_no = 0").select(
+    headers = records.where("is_header").select(
         "upload_id", F.col("field_count").alias("expected_count"), F.col("fingerprint").alias("header_fingerprint")
     )
     fault = (
@@ -106,7 +133,57 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("field_count") < F.col("expected_count"), "too_few_fields")
         .when(F.col("field_count") > F.col("expected_count"), "too_many_fields")
     )
-    checked = join_on(records.where("record_no > 0"), headers, ["upload_id"]).withColumn("fault", fault)
-    return join_on(numbered, checked.where(F.isnotnull("fault")), ["upload_id", "record_no"]).select(
-        "upload_id", "first_line_no", "fault", "field_count", "expected_count", "line_no", "line_text"
+    checked = join_on(records.where("NOT is_header"), headers, ["upload_id"]).withColumn("fault", fault)
+    return join_on(suspects, checked.where(F.isnotnull("fault")), _RECORD).select(
+        *_RECORD, "fault", "field_count", "expected_count", "line_no", "line_text"
+    )
+
+
+def _hashed_in_order(lines: DataFrame) -> DataFrame:
+    hashes = {lane: F.xxhash64(F.lit(lane), "line_text") for lane in _LANES}
+    return fold_lines(lines.withColumns(hashes), line_index=ordered.count())
+
+
+def _digest(hashed: DataFrame) -> DataFrame:
+    """128 bits per upload: the XOR of its lines' hashes, each hashed again with its position.
+
+    The digest thus depends on the order of the lines, yet can be aggregated in any order.
+    """
+    lanes = [F.bit_xor(F.xxhash64(lane, "line_index")).alias(lane) for lane in _LANES]
+    return hashed.groupBy("upload_id").agg(F.count("*").alias("line_count"), *lanes)
+
+
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _filled_records(lines: DataFrame) -> DataFrame:
+    """The non-empty records without their line ending. The first line is stripped, and may turn out empty too."""
+    text = F.col("line_text")
+    is_filled, is_blank = ~_is_empty(text), matches(text, r"\s+") & ~_is_empty(text)
+    marked = mark_records(
+        lines.withColumns({"filled": is_filled.cast("int"), "blank": is_blank.cast("int")}),
+        filled_before=ordered.total(F.col("filled")),
+        first_is_blank=ordered.first(F.col("blank")),
+    )
+    text = F.when(F.isnull("first_is_blank"), strip(text)).otherwise(text)
+    text = F.when(F.col("ends_record") & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    in_header = F.col("filled_before") == F.coalesce("first_is_blank", F.lit(0))
+    tidied = marked.withColumns({"line_text": text, "in_header": in_header})
+    return assemble_records(tidied, ["in_header"]).where("record_text != ''")
+
+
+def _without_plainly_sound_lines(lines: DataFrame) -> DataFrame:
+    """Drop the one-line records that fit a one-line header, which leaves little of a healthy upload."""
+    text = F.col("line_text")
+    traits = {"separators": csv.separator_count(text), "text_hash": F.xxhash64(strip(text))}
+    of_first_line = {f"first_{name}": ordered.first(F.col(name)) for name in [*traits, "odd_quotes"]}
+    fits_header = F.expr("first_odd_quotes = 0 AND separators = first_separators AND text_hash != first_text_hash")
+    opened_at = ordered.greatest(F.expr("IF(odd_quotes = 1, line_no, NULL)"))
+    return (
+        mark_records(lines.withColumns(traits), opened_at=opened_at, **of_first_line)
+        .withColumn("first_line_no", F.expr("IF(starts_record, line_no, opened_at)"))
+        .withColumn("is_first", F.isnull("first_odd_quotes"))
+        .where(F.col("is_first") | ~(fits_header & is_whole_record()) | _is_empty(text))
+        .select(*_RECORD, *LINE_ORDER, "line_text", "starts_record", "ends_record", "is_first")
     )

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from contextlib import suppress
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,15 @@ from quayside.errors import SettingError
 from quayside.sources.storage import Folder
 
 
-def _shared_root(spark: SparkSession) -> str:
+@lru_cache(maxsize=4)
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if location is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
+        location = f"file:{tempfile.mkdtemp(prefix='quayside-')}"
+    return Folder.at(spark, location)
 
 
 class Scratch:
@@ -29,7 +30,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = Folder.at(spark, _shared_root(spark)) / f"quayside-{uuid.uuid4().hex}"
+        self.folder = _shared_root(spark) / f"quayside-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from quayside.errors import SettingError
 from quayside.operators.merge import MergeRule, merge
 from quayside.sources.lease import lease
-from quayside.sources.listing import Glob, find_files
 from quayside.sources.storage import Folder
 from quayside.sources.table import PartitionValue, Table
 
@@ -74,9 +73,9 @@ class ParquetTable(Table):
 
     def partition_files(self) -> dict[PartitionValue, PartitionFiles]:
         """How many data files each partition has, from a listing alone."""
-        files = find_files(self.spark, self.folder, Glob(f"{self.partitioning.column}=*/[!._]*"))
-        partition = F.regexp_extract("object_key", "=([^/]*)", 1).try_cast(self.partitioning.data_type)
-        sizes = files.groupBy(partition).agg(F.count("*"), F.sum("size_bytes"))
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.uri)
+        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).try_cast(self.partitioning.data_type)
+        sizes = files.groupBy(partition).agg(F.count("*"), F.sum("length"))
         return {value: PartitionFiles(count, size) for value, count, size in sizes.collect()}
 
     @contextmanager

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.functions.clock import epoch_micros
+from quayside.functions.clock import epoch_micros, from_epoch_micros, time_literal
 from quayside.operators.events import valid_events
 from quayside.scratch import Scratch
 from quayside.sources.chunk_store import ChunkStore, file_key
@@ -64,8 +64,8 @@ class Snapshot:
         rows, moment = self.read(name), epoch_micros(F.col(time_column))
         shares = [part / count for part in range(1, count)]
         cuts = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] if shares else None
-        bounds = [-(2**63) + 1, *sorted(set(cuts or ())), 2**63 - 1]
-        return [rows.where((moment > low) & (moment <= high)) for low, high in pairwise(bounds)]
+        later = [F.col(time_column) > time_literal(from_epoch_micros(cut)) for cut in sorted(set(cuts or ()))]
+        return [rows.where(after & ~beyond) for after, beyond in pairwise([F.lit(True), *later, F.lit(False)])]
 
 
 class WorkingCopy(Snapshot):

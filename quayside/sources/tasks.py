@@ -22,6 +22,13 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType(schema.fields + StructType.fromDDL(columns).fields)
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few local rows as a DataFrame. Going through Arrow gives Spark their size and starts no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    return spark.createDataFrame(table, schema)
+
+
 def map_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:
     """Call ``visit`` for each row, which stands for a file or folder, and emit the rows that it returns.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +39,15 @@ def read_uploads(
 ) -> tuple[DataFrame, DataFrame]:
     """One request per file that the paths name (files, folders or patterns), and the lines of those files.
 
-    An upload's id derives from its dataset, path, size and time, so a rerun recognises its files. Both results are
-    kept in ``scratch``, because line numbers depend on how Spark happened to split the files.
+    An upload's id derives from its dataset, settings, path, size and time, so a rerun recognises its files. Both
+    results are kept in ``scratch``, because line numbers depend on how Spark happened to split the files.
     """
     spark = scratch.spark
     files = scratch.keep(reduce(DataFrame.union, [_find(spark, path) for path in paths]).distinct())
     if files.isEmpty():
         raise InputError(f"no file was found at {', '.join(paths)}")
     requests = files.select(
-        derived_uuid(F.lit(dataset_name), *map(F.col, files.columns)).alias("upload_id"),
+        derived_uuid(*map(F.lit, [dataset_name, *astuple(settings)]), *map(F.col, files.columns)).alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(dataset_name).alias("dataset_name"),
         F.lit(settings.chunk_type).cast("string").alias("chunk_type"),

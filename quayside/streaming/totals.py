@@ -20,6 +20,8 @@ class ZoneTotals(StreamJob):
     store; it lies in the day-partitioned table ``amounts``, of which a batch reads and rewrites only its own days.
     """
 
+    COLUMNS = (*trips.KEY, "total_amount")
+
     def __init__(self, landed: Feed, warehouse: Warehouse, checkpoint: str):
         super().__init__(checkpoint)
         self.landed = landed
@@ -27,7 +29,7 @@ class ZoneTotals(StreamJob):
         self.totals = warehouse.table("zone_daily_totals", by_day("pickup_day"))
 
     def stream(self) -> DataFrame:
-        records = trips.cleaned(self.landed.stream(), columns=[*trips.KEY, "total_amount"])
+        records = trips.cleaned(self.landed.stream(), columns=self.COLUMNS)
         return records.select(*trips.KEY, F.struct(*trips.ARRIVAL, "total_amount").alias("latest"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

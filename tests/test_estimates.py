@@ -78,6 +78,19 @@ def test_tariffs_stay_finite_when_distance_and_time_cannot_be_told_apart(spark):
     assert [row[2:] for row in found] == [pytest.approx(fit, abs=1e-5) for fit in [(2, 4, 0, 0), (52, 0, 0, 0)]]
 
 
+def test_suspect_fares_are_those_far_off_their_tariff(spark, snapshot_dir):
+    tariffs = {code: fit for code, _, *fit in rows_of(estimates.fare_model(spark, snapshot_dir))}
+    expected = []
+    for *place, code, miles, fare, minutes in rows_of(run_sql(estimates_sql.METERED_LANDED_TRIPS, snapshot_dir)):
+        if code in tariffs:
+            *prices, rmse = tariffs[code]
+            due = float(np.dot(prices, [1, miles, minutes]))
+            if abs(fare - due) > max(6 * rmse, 1):
+                expected.append((*place, code, miles, fare, due))
+    assert expected
+    assert_rows(estimates.suspect_fares(spark, snapshot_dir), expected)
+
+
 def test_durations_beat_the_median(spark, folder):
     ((median, targets),) = rows_of(run_sql(estimates_sql.MEDIAN_DURATION_BASELINE, folder))
     found = [row[-2:] for row in rows_of(estimates.trip_duration_model(spark, folder))]

@@ -34,6 +34,7 @@ STATED = [
     (uploads.csv_column_profile, uploads_sql.CSV_COLUMN_PROFILE),
     (uploads.csv_shape_check, uploads_sql.CSV_SHAPE_CHECK),
     (uploads.csv_upload_to_chunks, uploads_sql.CSV_UPLOAD_TO_CHUNKS),
+    (uploads.upload_reassembly_check, uploads_sql.UPLOAD_REASSEMBLY_CHECK),
     (uploads.csv_to_bronze, uploads_sql.CSV_TO_BRONZE),
     (chunks.chunk_fetch, chunks_sql.CHUNK_FETCH),
     (chunks.csv_infer_schema, chunks_sql.CSV_INFER_SCHEMA),
@@ -42,6 +43,7 @@ STATED = [
     (chunks.chunk_retention, chunks_sql.CHUNK_RETENTION),
     (chunks.chunk_integrity, chunks_sql.CHUNK_INTEGRITY),
     (chunks.chunk_sequence_gaps, chunks_sql.CHUNK_SEQUENCE_GAPS),
+    (chunks.topic_partition_audit, chunks_sql.TOPIC_PARTITION_AUDIT),
     (chunks.chunk_landing_audit, chunks_sql.CHUNK_LANDING_AUDIT),
     (chunks.landing_latency, chunks_sql.LANDING_LATENCY),
     (landed.clean_trips, landed_sql.CLEAN_TRIPS),

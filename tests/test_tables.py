@@ -1,4 +1,5 @@
 import os
+import tempfile
 import time
 from dataclasses import replace
 from datetime import date, datetime
@@ -176,7 +177,7 @@ def test_the_merge_statement_resolves_up_to_the_table_format(spark, table):
 def test_scratch_lies_under_the_checkpoint_folder_and_cleans_up_after_itself(spark):
     with Scratch(spark) as scratch:
         assert scratch.keep(spark.range(3)).count() == 3
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert scratch.folder.uri.startswith(Folder.at(spark, root).uri)
     assert not Path(scratch.folder.path).exists() and Path(scratch.folder.path).parent.exists()
 

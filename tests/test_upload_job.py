@@ -8,7 +8,7 @@ from quayside.operators.events import valid_events
 from quayside.plans.upload import UploadLimits, admit, announce_stored, upload_chunks
 from quayside.queries import uploads, uploads_sql
 from quayside.reports import chunks
-from quayside.reports.uploads import content_ids, malformed_lines
+from quayside.reports.uploads import content_ids, malformed_lines, reassembly_check
 from quayside.scratch import Scratch
 from quayside.sources.chunk_store import ChunkStore
 from quayside.sources.topic import FolderTopic
@@ -102,6 +102,24 @@ def test_a_content_id_depends_on_the_dataset_and_the_sequence_of_lines_only(spar
     assert_rows(found.where("is_repeat").select("upload_id", "first_upload_id"), [("same", "first"), ("none again", "none")])
 
 
+def test_the_reassembly_check_notices_lost_changed_and_reordered_rows(spark):
+    stored = {
+        "whole": ["h\n1\n\n", "h\n3"],
+        "lost": ["h\n1\n\n"],
+        "changed": ["h\n1\n2\n", "h\n3\n"],
+        "reordered": ["h\n3\n", "h\n1\n\n"],
+        "absent": [],
+    }
+    files = [(name, f"d_{n}_0.csv", text) for name, texts in stored.items() for n, text in enumerate(texts, 9)]
+    found = reassembly_check(
+        frame(spark, REQUEST_SCHEMA, list(map(request, stored))),
+        upload_lines(spark, **dict.fromkeys(stored, ["h", "1", "", "3"])),
+        frame(spark, "upload_id string, filename string, csv_text string", files),
+    )
+    counts = {"lost": 2, "absent": 0}
+    assert_rows(found, [(name, 3, counts.get(name, 3), name == "whole") for name in stored])
+
+
 def test_upload_identity(spark, snapshot_dir):
     found = uploads.upload_identity(spark, snapshot_dir)
     assert_same(found.drop("content_id"), run_sql(uploads_sql.REPEATED_UPLOADS, snapshot_dir))
