@@ -123,7 +123,8 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 def build_marts(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the silver table, its quarantine and the gold tables from the bronze table."""
     warehouse, bronze = _warehouse(spark, args), _table(spark, args)
-    silver.promote_to_silver(bronze.rows(), warehouse.trip_table("silver_trips"), warehouse.trip_table("rejected_trips"))
+    passed, rejected = warehouse.trip_table("silver_trips"), warehouse.trip_table("rejected_trips")
+    silver.promote_to_silver(bronze.rows(), passed, rejected)
     gold.build_daily_summary(bronze, warehouse.table("daily_summary", by_day("pickup_day")))
     warehouse.table("zone_hourly", by_day("day", "hour_start")).replace_all(gold.zone_hourly(bronze.rows()))
 
@@ -152,8 +153,8 @@ def list_expired(spark: SparkSession, args: Arguments) -> None:
 def reannounce(spark: SparkSession, args: Arguments) -> None:
     """Announce the stored chunks that have no valid event."""
     store, topic = ChunkStore(spark, args.chunk_store), _topic(spark, args)
-    orphans = store.fetch(chunks.unannounced(store.files(), valid_events(topic.read())).drop("saved_at"))
-    _emit(upload.announce_stored(orphans, topic, store.folder.uri, args.base_url), args)
+    orphans = store.fetch(chunks.unannounced(store.files(), valid_events(topic.read())))
+    _emit(upload.announce_stored(upload.describe_stored(orphans), topic, store.folder.uri, args.base_url), args)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -226,7 +227,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list]] = {
     "audit-table": (audit_table, _TABLE + _OUTPUT),
     "audit-files": (audit_files, _INPUT + _OUTPUT),
     "missing": (list_missing, _TOPIC + _STORE + _OUTPUT),
-    "expired": (list_expired, _STORE + _OUTPUT + _option("--retention-hours", type=float, default=chunks.RETENTION_HOURS)),
+    "expired": (
+        list_expired,
+        _STORE + _OUTPUT + _option("--retention-hours", type=float, default=chunks.RETENTION_HOURS),
+    ),
     "reannounce": (reannounce, _TOPIC + _STORE + _BASE_URL + _OUTPUT),
     "monitor": (monitor, _option("view", choices=MONITORS) + _TOPIC + _WAREHOUSE + _CHECKPOINT),
     "query": (query, _option("name", choices=all_queries(), metavar="NAME") + _option("snapshot") + _OUTPUT),

@@ -53,7 +53,7 @@ def separator_count(text: Column) -> Column:
 
 
 def inferred_type(value: Column) -> Column:
-    """Aggregate: the name of a column's type. Each value gives one bit per type that it fits, and the bits are ANDed."""
+    """Aggregate: the name of a column's type. Each value sets a bit per type that it fits, and the bits are ANDed."""
     number = value.try_cast("bigint")
     whole = (
         F.when(number.between(-(2**31), 2**31 - 1), _INT | _BIGINT | _DOUBLE)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_finite(*columns: str) -> Column:
     """Whether every column holds an ordinary number. Spark orders NaN above infinity, so one test covers both."""
-    return reduce(and_, [F.abs(column) < float("inf") for column in columns])
+    return F.expr(" AND ".join(map(is_finite_sql, columns)))
+
+
+def is_finite_sql(column: str) -> str:
+    """:func:`is_finite` of one column, as SQL."""
+    return f"abs(double({column})) < double('inf')"
 
 
 def finite(column: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.functions.numbers import is_finite_sql
 from quayside.operators.events import CHUNK_KEY
 from quayside.reports.quality import reading_of, with_readings
 from quayside.scratch import keep
@@ -68,7 +69,7 @@ def _share(signal: str, affected_rows: str) -> str:
 
 
 def _magnitude(signal: str, column: str) -> str:
-    size = f"IF(abs({column}) < double('inf'), ln(1D + abs({column})), NULL)"
+    size = f"IF({is_finite_sql(column)}, ln(1 + abs(double({column}))), NULL)"
     return f"struct('{signal}' AS signal, count({size}) AS `values`, avg({size}) AS mean, var_pop({size}) AS variance)"
 
 

@@ -42,10 +42,20 @@ def fold_lines(lines: DataFrame, **before: ordered.Fold) -> DataFrame:
     return ordered.fold_in_order(segmented, ["upload_id"], LINE_ORDER, before=before, keep_context=True)
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Each upload's ``header``: its first line without outer white space."""
+    return lines.groupBy("upload_id").agg(strip(F.min_by("line_text", "line_no")).alias("header"))
+
+
+def numbered_rows(lines: DataFrame) -> DataFrame:
+    """The lines after the header, with ``row_no`` counting them from 1 in each upload."""
+    return fold_lines(lines, row_no=ordered.count()).where("row_no > 0")
+
+
 def chunk_by_rows(lines: DataFrame, rows_per_chunk: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every row with its ``chunk_id`` and its ``row_no`` in that chunk, both from 1."""
-    rows = fold_lines(lines, lines_before=ordered.count()).where("lines_before > 0")
-    index, limit = F.col("lines_before") - 1, max(rows_per_chunk, 1)
+    rows = numbered_rows(lines)
+    index, limit = F.col("row_no") - 1, max(rows_per_chunk, 1)
     chunk_id, row_no = floor_div(index, limit) + 1, index % limit + 1
     return rows.select("upload_id", "line_no", chunk_id.alias("chunk_id"), row_no.alias("row_no"), "line_text")
 
@@ -65,8 +75,7 @@ def chunk_by_size(lines: DataFrame, target_bytes: int = DEFAULT_CHUNK_MIB * MIB)
 def plan_chunks(lines: DataFrame, uploads: DataFrame) -> ChunkPlan:
     """Cut each of the ``uploads`` by the chunk settings of its own request."""
     rows = _assign_blocks(lines, uploads)
-    headers = lines.groupBy("upload_id").agg(strip(F.min_by("line_text", "line_no")).alias("header"))
-    described = uploads.select("upload_id", "dataset_name", "received_at").join(headers, "upload_id")
+    described = uploads.select("upload_id", "dataset_name", "received_at").join(header_lines(lines), "upload_id")
     manifest = join_on(_number_blocks(rows), described, ["upload_id"]).select(
         "upload_id",
         "chunk_id",
@@ -99,7 +108,8 @@ def chunk_counts(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     counts = measured.where(~may_skip).select("upload_id", divided.alias("total_chunks"))
     if measured.where(may_skip).isEmpty():
         return counts
-    return counts.union(_assign_blocks(lines, measured.where(may_skip)).groupBy("upload_id").agg(F.count_distinct("block")))
+    cut = _assign_blocks(lines, measured.where(may_skip))
+    return counts.union(cut.groupBy("upload_id").agg(F.count_distinct("block")))
 
 
 def cuts_by_rows() -> Column:

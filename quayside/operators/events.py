@@ -93,8 +93,8 @@ def _parse_objects(messages: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: variant" for name in EVENT_FIELDS)
     parsed = F.from_json(envelope, f"items array<struct<{fields}>>, corrupt string", _STRICT_JSON)
     is_sealed = "try_cast(get(_parsed.items, {}).chunk_id AS BIGINT) = xxhash64(msg_value)".format
-    is_one_item = f"_parsed.corrupt IS NULL AND {is_sealed(0)} AND {is_sealed(2)}"
-    return messages.withColumn("_parsed", parsed).withColumn("_event", F.expr(f"IF({is_one_item}, _parsed.items[1], NULL)"))
+    event = F.expr(f"IF(_parsed.corrupt IS NULL AND {is_sealed(0)} AND {is_sealed(2)}, _parsed.items[1], NULL)")
+    return messages.withColumn("_parsed", parsed).withColumn("_event", event)
 
 
 def _typed(variant: str, data_type: str) -> Column:

@@ -15,7 +15,9 @@ from quayside.scratch import Scratch, keep
 LOCAL_LINKS = 250_000
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, local_links: int = LOCAL_LINKS) -> DataFrame:
+def pagerank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, local_links: int = LOCAL_LINKS
+) -> DataFrame:
     """Each ``node`` of the ``links`` (``source``, ``target``, ``weight``) with its ``score``. Scores add up to 1.
 
     Iteration ends when all scores together move by less than ``tolerance``. The links are counted first: up to

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import MIB

@@ -80,7 +80,8 @@ def top_routes(stored: DataFrame, per_zone: int = 5) -> DataFrame:
     routes = routed.groupBy(*ROUTE).agg(F.count("*").alias("trip_count"))
     zones = routes.groupBy("pu_location_id").agg(F.sum("trip_count").alias("zone_trips"))
     rank = F.row_number().over(Window.partitionBy("pu_location_id").orderBy(F.desc("trip_count"), "do_location_id"))
-    busiest = keep(routes.withColumn("route_rank", rank).where(F.col("route_rank") <= per_zone).join(zones, "pu_location_id"))
+    ranked = routes.withColumn("route_rank", rank).where(F.col("route_rank") <= per_zone)
+    busiest = keep(ranked.join(zones, "pu_location_id"))
     timed = routed.where(seconds > 0).join(busiest, list(ROUTE), "left_semi")
     medians = quantiles.distribution(timed, ROUTE, seconds).groupBy(*ROUTE).agg(quantiles.median().alias("median"))
     return busiest.join(medians, list(ROUTE), "left").select(

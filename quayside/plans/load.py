@@ -135,9 +135,13 @@ def register_stages(raw: DataFrame, prefix: str = "trips") -> None:
 
 
 def _count(staged: DataFrame) -> LoadReport:
-    groups = staged.groupBy("dropped", trips.pickup_day()).agg(F.sum("records").alias("records"), F.count("*").alias("n"))
-    days = groups.collect()
-    read = sum(day.records for day in days)
-    filtered = sum(day.records for day in days if day.dropped)
-    kept = sum(day.n for day in days if not day.dropped)
-    return LoadReport(read, filtered, read - filtered - kept, kept, [day.pickup_day for day in days if not day.dropped])
+    counts = [F.sum("records").alias("records"), F.count("*").alias("trips")]
+    groups = staged.groupBy("dropped", trips.pickup_day()).agg(*counts).collect()
+    days = [group for group in groups if not group.dropped]
+    return LoadReport(
+        rows_read=sum(group.records for group in groups),
+        rows_filtered=sum(group.records for group in groups if group.dropped),
+        rows_duplicate=sum(day.records - day.trips for day in days),
+        rows_kept=sum(day.trips for day in days),
+        days=[day.pickup_day for day in days],
+    )

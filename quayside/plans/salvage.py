@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside import trips
 from quayside.plans.load import FILE_ARRIVAL, LoadPolicy, LoadReport, load_trips
 from quayside.scratch import keep
+from quayside.sources.damaged_files import read_what_is_left
 from quayside.sources.listing import Glob
-from quayside.sources.raw_zone import RawZone, is_discovered, is_readable, open_parquet, texts_of
-from quayside.sources.storage import Folder
+from quayside.sources.raw_zone import RawFiles, RawZone, is_readable
 from quayside.sources.table import Table
-from quayside.sources.tasks import parallelism
-
-_ROWS_PER_STEP = 1024
-_RECORD_SCHEMA = "data_source string, modified_at timestamp_ntz, row_no bigint, lost_columns int, " + ", ".join(
-    f"{name} string" for name in trips.RAW_COLUMNS
-)
 
 
 @dataclass(frozen=True)
@@ -34,7 +25,7 @@ class Salvage:
     intact: the records of which every value could be read, as text.
     partial: the records that lost the values named in ``lost_columns``. Cleaning would turn those gaps into zeros
         and default codes, so they are handed over for inspection rather than loaded.
-    losses: one row per file, with its ``condition`` and how many rows were intact, partial or lost.
+    losses: one row per file, with its ``condition`` and how many of its rows were intact or partial.
     """
 
     intact: DataFrame
@@ -47,78 +38,37 @@ class Salvage:
 
 
 def salvage_files(zone: RawZone, *globs: Glob) -> Salvage:
-    """Read the files that the patterns select, column by column and row group by row group, as far as each goes.
+    """Read the trip files that the patterns select, each column of each row group as far as it goes.
 
-    Damage costs the rest of one column in one row group, not the file. A file that was cut short has lost its footer,
-    the only place that names and types its columns, so it is reported as lost with its size.
+    A file that was cut short has lost its footer, the only place that names and types its columns. Nothing is
+    guessed: it is reported as ``unreadable``, with its size.
     """
-    selected = zone.objects().where(F.array_contains(F.array(*[is_discovered(glob) for glob in globs]), True))
-    files = keep(zone.inspect(selected))
-    row_groups = files.select("object_key", "modified_at", F.posexplode("row_group_starts").alias("group", "start"))
-    folder, schema = zone.folder, StructType.fromDDL(_RECORD_SCHEMA)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row_group in batch.to_pylist():
-                yield from pa.table(_salvage_row_group(folder, **row_group), schema.names).to_batches()
-
-    spread = row_groups.repartition(parallelism(zone.spark), "object_key", "group")
-    records = keep(spread.mapInArrow(read, schema))
-    return Salvage(
-        intact=records.where("lost_columns = 0").drop("lost_columns"),
-        partial=records.where("lost_columns != 0").withColumn("lost_columns", _names_in("lost_columns")),
-        losses=_losses(files, records),
-    )
-
-
-def _salvage_row_group(folder: Folder, object_key: str, modified_at: datetime, group: int, start: int) -> list:
-    """The columns of ``_RECORD_SCHEMA`` for one row group. Bit n of ``lost_columns`` stands for raw column n."""
-    with folder.open(object_key) as source:
-        parquet = open_parquet(source)
-        rows = parquet.metadata.row_group(group).num_rows
-        spellings = {name.lower(): name for name in parquet.schema_arrow.names}
-        lost, columns = np.zeros(rows, np.int32), []
-        for bit, name in enumerate(trips.RAW_COLUMNS):
-            pieces = []
-            if name in spellings:
-                try:
-                    for step in parquet.iter_batches(_ROWS_PER_STEP, [group], [spellings[name]], use_threads=False):
-                        step.validate(full=True)
-                        pieces += texts_of(step, [name])
-                except (pa.ArrowException, OSError):
-                    pass
-                lost[sum(map(len, pieces)) :] |= 1 << bit
-            unread = pa.nulls(rows - sum(map(len, pieces)), pa.string())
-            columns.append(pa.concat_arrays([*pieces, unread]))
-    place = [pa.repeat(object_key, rows), pa.repeat(modified_at, rows), np.arange(start + 1, start + rows + 1)]
-    return [*place, lost, *columns]
-
-
-def _names_in(bits: str):
-    names = [F.when(F.bit_get(bits, F.lit(bit)) == 1, name) for bit, name in enumerate(trips.RAW_COLUMNS)]
-    return F.concat_ws(",", *names)
-
-
-def _losses(files: DataFrame, records: DataFrame) -> DataFrame:
-    per_file = records.groupBy(F.col("data_source").alias("object_key")).agg(
-        F.count_if(F.col("lost_columns") == 0).alias("rows_intact"),
-        F.count_if(F.col("lost_columns") != 0).alias("rows_partial"),
-        F.sum(F.bit_count("lost_columns")).alias("values_lost"),
-        F.bit_or("lost_columns").alias("lost_columns"),
+    files = keep(zone.inspect(reduce(DataFrame.union, map(zone.discover, globs)).distinct()))
+    records = keep(read_what_is_left(zone, RawFiles.of(files), trips.RAW_COLUMNS, ["modified_at"]))
+    partial = records.where("lost_columns != ''")
+    return Salvage(records.where("lost_columns = ''").drop("lost_columns"), partial, _losses(files, partial))
+
+
+def _losses(files: DataFrame, partial: DataFrame) -> DataFrame:
+    lost = partial.select(F.col("data_source").alias("object_key"), F.posexplode(F.split("lost_columns", ",")))
+    damage = lost.groupBy("object_key").agg(
+        F.count_if(F.col("pos") == 0).alias("rows_partial"),
+        F.count("*").alias("values_lost"),
+        F.array_join(F.sort_array(F.collect_set("col")), ",").alias("lost_columns"),
     )
     condition = F.when(~is_readable(), "unreadable").when(F.col("rows_partial") > 0, "damaged").otherwise("sound")
     return (
-        files.join(per_file, "object_key", "left")
-        .fillna(0, ["rows_intact", "rows_partial"])
+        files.join(damage, "object_key", "left")
+        .fillna({"rows_partial": 0, "values_lost": 0, "lost_columns": ""})
         .select(
             "object_key",
             condition.alias("condition"),
             "size_bytes",
             F.col("row_count").alias("rows_expected"),
-            "rows_intact",
+            F.expr("coalesce(row_count - rows_partial, 0) AS rows_intact"),
             "rows_partial",
-            "values_lost",
-            _names_in("lost_columns").alias("lost_columns"),
+            F.when(is_readable(), F.col("values_lost")).alias("values_lost"),
+            "lost_columns",
             "error_text",
         )
     )

@@ -100,14 +100,11 @@ def upload_chunks(
     return UploadResult(refused, manifest.drop("block", "received_at"), receipts(uploads, counts))
 
 
-def announce_stored(files: DataFrame, topic: Topic, folder: str, base_url: str) -> DataFrame:
-    """Announce chunks whose event was lost from what their files say, and return that description.
-
-    A file whose name does not tell its dataset and chunk is listed, with nulls, but cannot be announced.
-    """
+def describe_stored(files: DataFrame) -> DataFrame:
+    """What an event would say about each stored file. Dataset and chunk are null if its name does not tell them."""
     dataset_name, chunk_id = chunk_filename_parts(F.col("filename"))
     text = F.col("csv_text")
-    described = files.select(
+    return files.select(
         *FILE_KEY,
         dataset_name.alias("dataset_name"),
         chunk_id.alias("chunk_id"),
@@ -116,6 +113,10 @@ def announce_stored(files: DataFrame, topic: Topic, folder: str, base_url: str)
         header_names(text).alias("headers"),
         "saved_at",
     )
+
+
+def announce_stored(described: DataFrame, topic: Topic, folder: str, base_url: str) -> DataFrame:
+    """Announce described files whose event was lost, as far as their names allow, and return them all."""
     described = keep(described)
     announce(described.where(F.isnotnull("chunk_id")), F.col("saved_at"), topic, folder, base_url)
     return described.drop("headers", "saved_at")

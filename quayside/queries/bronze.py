@@ -87,8 +87,8 @@ def bronze_compaction(spark: SparkSession, snapshot_dir: str, target_bytes: int
     """Restore the table in files divided by load, as appending loads leave it, compact it, and describe each day."""
     copy = WorkingCopy(spark, snapshot_dir)
     table = copy.warehouse.trip_table()
-    files_per_day = max(spark.sparkContext.defaultParallelism, 2)
-    table.write_partitions(copy.read("bronze_trips"), lambda rows: rows.repartition(files_per_day, "ingestion_timestamp"))
+    writers = max(spark.sparkContext.defaultParallelism, 2)
+    table.write_partitions(copy.read("bronze_trips"), lambda rows: rows.repartition(writers, "ingestion_timestamp"))
     counts = [(day, *files) for day, files in compact_table(table, target_bytes).items()]
     file_counts = small_frame(spark, counts, "pickup_day date, files_before bigint, files_after bigint")
     days = table.read().groupBy("pickup_day")

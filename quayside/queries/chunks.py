@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import csv_files
 from quayside.plans.ledger import refresh_ledger
-from quayside.plans.upload import announce_stored
+from quayside.plans.upload import announce_stored, describe_stored
 from quayside.queries.uploads import ANNOUNCED_FOLDER, BASE_URL
 from quayside.reports import chunks as reports
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
@@ -39,7 +39,7 @@ def chunk_orphans(
 ) -> DataFrame:
     """Announce the stored chunks whose event was lost, and list them."""
     copy = WorkingCopy(spark, snapshot_dir)
-    orphans = reports.unannounced(copy.read("chunk_files"), copy.events())
+    orphans = reports.unannounced(describe_stored(copy.read("chunk_files")), copy.events())
     return announce_stored(orphans, copy.empty_topic(), folder, base_url)
 
 

@@ -112,6 +112,7 @@ LATEST = f"latest AS ({latest('raw_trips')})"
 
 _REQUIRED = "upload_id, dataset_name, chunk_id, filename, chunk_size_mb, row_count, headers, published_at, api_endpoint"
 _FIELDS = _REQUIRED.replace("headers", "file_path, headers")
+_ISO_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
 _STRINGS = "upload_id, dataset_name, filename, file_path, api_endpoint"
 
 # Defines ``messages`` (each once, decoded), ``valid`` (the valid events) and ``current`` (the last-sent per chunk).
@@ -130,7 +131,7 @@ EVENTS = rf"""
                 THEN (j ->> 'chunk_size_mb')::DOUBLE END AS chunk_size_mb,
             CASE WHEN json_type(j, '$.headers') = 'ARRAY' AND ['VARCHAR'] @> json_type(j, '$.headers[*]')
                 THEN j ->> '$.headers[*]' END AS headers,
-            CASE WHEN regexp_full_match(j ->> 'published_at', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
+            CASE WHEN regexp_full_match(j ->> 'published_at', '{_ISO_TIME}')
                 THEN try_cast(j ->> 'published_at' AS TIMESTAMP) END AS published_at
         FROM documents_sent
     ),

@@ -24,7 +24,9 @@ EXACT_COLUMN_CARDINALITY = f"""
     FROM {_CELLS} GROUP BY ALL
 """
 
-EXACT_VALUE_COUNTS = f"SELECT column_name, raw_value, count(*) AS n FROM {_CELLS} WHERE raw_value IS NOT NULL GROUP BY ALL"
+EXACT_VALUE_COUNTS = f"""
+    SELECT column_name, raw_value, count(*) AS n FROM {_CELLS} WHERE raw_value IS NOT NULL GROUP BY ALL
+"""
 
 SORTED_TOTALS_PER_ZONE = """
     SELECT pu_location_id, list(total_amount ORDER BY total_amount) AS totals
@@ -51,8 +53,8 @@ MEDIAN_DURATION_BASELINE = f"""
 """
 
 MAJORITY_PAYMENT_BASELINE = """
-    SELECT mode(payment_type) FILTER (is_training) AS majority, list(DISTINCT payment_type) FILTER (is_training) AS seen,
-        count(*) FILTER (is_training IS NOT TRUE) AS targets
+    SELECT mode(payment_type) FILTER (is_training) AS majority,
+        list(DISTINCT payment_type) FILTER (is_training) AS seen, count(*) FILTER (is_training IS NOT TRUE) AS targets
     FROM (SELECT payment_type, payment_type > 0 AND pickup_datetime < '2025-09-29' AS is_training FROM bronze_trips)
 """
 

@@ -37,8 +37,8 @@ def gold_daily_refresh(spark: SparkSession, snapshot_dir: str, loaded_at: dateti
     gold.build_daily_summary(bronze, summary)
     report = upsert_trips(copy.read("raw_trips"), bronze, loaded_at)
     gold.refresh_daily_summary(bronze, summary, report.days, loaded_at)
-    refreshed = F.col("refreshed_at").eqNullSafe(time_literal(loaded_at))
-    return summary.rows().select("pickup_day", "trip_count", "total_sum", "previous_count", refreshed.alias("refreshed"))
+    refreshed = F.col("refreshed_at").eqNullSafe(time_literal(loaded_at)).alias("refreshed")
+    return summary.rows().select("pickup_day", "trip_count", "total_sum", "previous_count", refreshed)
 
 
 def gold_zone_hourly(spark: SparkSession, snapshot_dir: str) -> DataFrame:

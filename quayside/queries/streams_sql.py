@@ -78,7 +78,8 @@ STREAM_OVERDUE_CHUNKS = f"""
     WITH {EVENTS}
     SELECT upload_id, chunk_id, announced_at, announced_at + INTERVAL 2 HOURS AS due_at, landed_at
     FROM (
-        SELECT upload_id, chunk_id, min(published_at) AS announced_at FROM valid WHERE dataset_name = 'taxi' GROUP BY ALL
+        SELECT upload_id, chunk_id, min(published_at) AS announced_at
+        FROM valid WHERE dataset_name = 'taxi' GROUP BY ALL
     )
     LEFT JOIN (SELECT upload_id, chunk_id, min(landed_at) AS landed_at FROM raw_trips GROUP BY ALL)
         USING (upload_id, chunk_id)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from quayside import trips
 from quayside.operators import chunking, records
 from quayside.operators.events import decode_events
+from quayside.operators.keys import join_on
 from quayside.plans import upload
 from quayside.plans.ingest import ingest_uploads
 from quayside.reports import uploads as reports
+from quayside.scratch import Scratch
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
+from quayside.sources.uploads import read_uploads
 from quayside.streaming.landing import ChunkRoute
 
 # What events say about where chunks are kept and served, unless the caller says otherwise.
@@ -21,6 +24,16 @@ ANNOUNCED_FOLDER = "/tmp/csv-chunks"
 BASE_URL = "http://uploads.example:8000"
 
 
+def csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Read real CSV files, here those of the chunk store, as the upload job does: every row with its file's header."""
+    copy = WorkingCopy(spark, snapshot_dir)
+    requests, lines = read_uploads(Scratch(spark), [f"{copy.restore_chunk_store().folder.uri}/*"], trips.DATASET)
+    rows = chunking.numbered_rows(lines)
+    files = requests.select("upload_id", "file_name").join(chunking.header_lines(lines), "upload_id")
+    headers = F.split("header", ",").alias("headers")
+    return join_on(rows, files, ["upload_id"]).select("file_name", headers, "row_no", "line_text")
+
+
 def upload_admission(
     spark: SparkSession, snapshot_dir: str, limits: upload.UploadLimits = upload.STANDARD_LIMITS
 ) -> DataFrame:
@@ -84,7 +97,7 @@ def upload_reassembly_check(spark: SparkSession, snapshot_dir: str) -> DataFrame
     accepted, lines = _accepted_uploads(copy)
     store = copy.empty_chunk_store()
     store.write(*chunking.plan_chunks(lines, accepted))
-    return reports.reassembly_check(accepted, lines, store.fetch(store.files().drop("saved_at")))
+    return reports.reassembly_check(accepted, lines, store.fetch(store.files()))
 
 
 def chunk_events_publish(

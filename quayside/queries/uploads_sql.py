@@ -55,6 +55,12 @@ def _records(lines: str) -> str:
     """
 
 
+CSV_SCAN = rf"""
+    SELECT filename AS file_name, string_split({stripped("lines[1]")}, ',') AS headers,
+        generate_subscripts(lines[2:], 1) AS row_no, unnest(lines[2:]) AS line_text
+    FROM (SELECT filename, string_split(regexp_replace(csv_text, '\n$', ''), chr(10)) AS lines FROM chunk_files)
+"""
+
 UPLOAD_ADMISSION = f"""
     WITH {_CHUNKS}, decided AS (
         SELECT upload_id, CASE
@@ -107,7 +113,9 @@ CHUNK_BY_RECORDS = f"""
 CSV_COLUMN_PROFILE = rf"""
     WITH {_ROWS},
     tidy AS (SELECT upload_id, line_no, if(row_index = 0, header_line, line_text) AS line_text FROM placed),
-    records AS (SELECT *, regexp_replace(record_text, '\r$', '') AS record FROM ({_records("tidy")}) WHERE record != ''),
+    records AS (
+        SELECT *, regexp_replace(record_text, '\r$', '') AS record FROM ({_records("tidy")}) WHERE record != ''
+    ),
     parsed AS (
         SELECT upload_id, fields, first(fields) OVER in_file AS header, row_number() OVER in_file > 1 AS is_row
         FROM (SELECT *, {csv_values("record")} AS fields FROM records)

@@ -26,7 +26,7 @@ RETENTION_HOURS = 24
 def missing_chunks(events: DataFrame, files: DataFrame) -> DataFrame:
     """The announced files that the store lacks, with what their upload's folder holds instead."""
     stored = files.select(*FILE_KEY)
-    missing = events.select(*FILE_KEY).distinct().join(stored, list(FILE_KEY), "left_anti")
+    missing = keep(events.select(*FILE_KEY).distinct().join(stored, list(FILE_KEY), "left_anti"))
     folders = (
         join_on(stored, missing.select("upload_id").distinct(), ["upload_id"], "left_semi")
         .groupBy("upload_id")
@@ -91,7 +91,7 @@ def sequence_gaps(events: DataFrame, ledger: DataFrame) -> DataFrame:
         ordered.integer_order("number"),
         before={"previous": ordered.last(number)},
     )
-    inner = neighbours.select("upload_id", F.coalesce("previous", F.lit(0)).alias("after"), (number - 1).alias("through"))
+    inner = neighbours.selectExpr("upload_id", "coalesce(previous, 0) AS after", "number - 1 AS through")
     highest = announced.groupBy("upload_id").agg(F.max(number).alias("after"))
     trailing = highest.join(ledger.select("upload_id", F.col("total_chunks").alias("through")), "upload_id")
     return (
@@ -113,9 +113,10 @@ def topic_audit(messages: DataFrame) -> DataFrame:
     """
     is_invalid = F.isnotnull("reason")
     is_miskeyed = ~is_invalid & ~F.col("msg_key").eqNullSafe(F.col("upload_id"))
-    deliveries = decode_events(messages).groupBy(*MESSAGE_ID, is_invalid.alias("invalid"), is_miskeyed.alias("miskeyed"))
     return (
-        deliveries.count()
+        decode_events(messages)
+        .groupBy(*MESSAGE_ID, is_invalid.alias("invalid"), is_miskeyed.alias("miskeyed"))
+        .count()
         .groupBy("topic_partition")
         .agg(
             F.min("topic_offset").alias("first_offset"),

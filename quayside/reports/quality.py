@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.functions.numbers import finite
+from quayside.functions.numbers import finite, is_finite_sql
 from quayside.operators import ordered, quantiles
 from quayside.operators.cleaning import ColumnRule, is_dropped
 from quayside.operators.keys import join_on
@@ -64,7 +64,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
         negatives, low, high = "0L", "NULL", "NULL"
         if rule.is_numeric:
             negatives = f"count_if({reading} < 0)"
-            if_finite = f"IF(abs(double({reading})) < double('inf'), {reading}, NULL)"
+            if_finite = f"IF({is_finite_sql(reading)}, {reading}, NULL)"
             low, high = f"min({if_finite})", f"max({if_finite})"
         return f"""struct(
             '{text}' AS column_name, count(*) AS row_count, count(*) - count({text}) AS null_count,

@@ -55,11 +55,9 @@ def column_cardinality(raw: DataFrame) -> DataFrame:
 def amount_quantiles(stored: DataFrame) -> DataFrame:
     """Per pickup zone: the median, 90th and 99th percentile of the finite totals, to within 0.05% in rank."""
     estimates = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        stored.where(is_finite("total_amount"))
-        .groupBy("pu_location_id")
-        .agg(F.count("*").alias("trip_count"), *[estimates[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
-    )
+    named = [estimates[index].alias(name) for index, name in enumerate(["p50", "p90", "p99"])]
+    zones = stored.where(is_finite("total_amount")).groupBy("pu_location_id")
+    return zones.agg(F.count("*").alias("trip_count"), *named)
 
 
 def frequent_values(raw: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -76,7 +76,7 @@ class ChunkStore:
         Files are opened by name, so the cost does not depend on the size of the store. Rows that agree in the column
         ``together_by`` stay in one task.
         """
-        folder = self.folder
+        folder, wanted = self.folder, wanted.drop("saved_at")
 
         def read(row: dict) -> list[dict]:
             key = row["_file_key"]

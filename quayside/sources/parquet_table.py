@@ -19,7 +19,7 @@ from quayside.errors import SettingError
 from quayside.operators.merge import MergeRule, merge
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
-from quayside.sources.table import PartitionValue, Table
+from quayside.sources.table import PartitionValue, Table, sql_string
 
 log = logging.getLogger(__name__)
 
@@ -167,10 +167,10 @@ class ParquetTable(Table):
 
     def _register(self, schema: StructType) -> None:
         self._create_namespace()
-        location = self.folder.uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {self.identifier} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (compression 'snappy') PARTITIONED BY ({self.partitioning.column}) LOCATION '{location}'"
+            f"CREATE TABLE {self.identifier} ({schema.toNullable().toDDL()}) "
+            "USING parquet OPTIONS (compression 'snappy') "
+            f"PARTITIONED BY ({self.partitioning.column}) LOCATION {sql_string(self.folder.uri)}"
         )
 
     def _require_same_columns(self, rows: DataFrame) -> None:

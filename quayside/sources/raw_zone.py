@@ -9,7 +9,7 @@ million.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -27,6 +27,8 @@ from quayside.sources.tasks import extended, map_files, parallelism
 
 log = logging.getLogger(__name__)
 
+Decoder = Callable[[pq.ParquetFile, int], Iterator[list[pa.Array]]]
+
 ORIGIN_PROPERTY = b"quayside.origin"
 ROWS_PER_TASK = 2_000_000
 _SKIPPED_FILES_LOGGED = 20
@@ -146,52 +148,56 @@ class RawZone:
     def read_text(self, found: RawFiles, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
         """The readable files' records: ``data_source``, the ``carry`` columns of the file, ``row_no``, ``columns``.
 
-        Columns are matched by name in any case and order, and are null where a file lacks them. Work is divided by
-        row group, so one huge file is shared by many tasks. A damaged page fails the read.
+        Columns are matched by name in any case and order, and are null where a file lacks them. Of two columns with
+        one name, the first counts. A damaged page fails the read.
         """
+        wanted = [name.lower() for name in columns]
+
+        def decode(parquet: pq.ParquetFile, group: int) -> Iterator[list[pa.Array]]:
+            present = [name.lower() for name in parquet.schema_arrow.names]
+            for records in parquet.iter_batches(row_groups=[group], use_threads=False):
+                absent = pa.nulls(records.num_rows, pa.string())
+                yield [as_text(records[present.index(name)]) if name in present else absent for name in wanted]
+
+        return self.read_row_groups(found, decode, columns, carry)
+
+    def read_row_groups(
+        self, found: RawFiles, decode: Decoder, columns: Sequence[str], carry: Sequence[str]
+    ) -> DataFrame:
+        """Run ``decode``, which yields the text ``columns``, over every row group. A huge file takes many tasks."""
         folder, labels = self.folder, ["data_source", *carry]
         row_groups = found.files.select(
             F.col("object_key").alias("data_source"), *carry, F.posexplode("row_group_starts").alias("group", "start")
         )
         text_columns = "".join(f", `{name}` string" for name in columns)
         schema = extended(row_groups.select(labels).schema, f"row_no bigint{text_columns}")
-        names = schema.names
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_one(row_group: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            key, group, done = (row_group[name][0].as_py() for name in ("data_source", "group", "start"))
+            try:
+                with folder.open(key) as source:
+                    for texts in decode(_open_parquet(source), group):
+                        rows = len(texts[0])
+                        constants = [pa.repeat(row_group[name][0], rows) for name in labels]
+                        yield pa.record_batch([*constants, np.arange(rows) + done + 1, *texts], schema.names)
+                        done += rows
+            except (pa.ArrowException, OSError) as error:
+                raise OSError(f"cannot read row group {group} of {key}: {error}") from error
+
+        def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for index, (key, group, start) in enumerate(
-                    zip(*(batch[name].to_pylist() for name in ("data_source", "group", "start")))
-                ):
-                    for records in _read_row_group(folder, key, group):
-                        constants = [pa.repeat(batch[name][index], records.num_rows) for name in labels]
-                        row_numbers = pa.array(np.arange(start + 1, start + 1 + records.num_rows))
-                        start += records.num_rows
-                        yield pa.RecordBatch.from_arrays([*constants, row_numbers, *texts_of(records, columns)], names)
+                for index in range(batch.num_rows):
+                    yield from read_one(batch.slice(index, 1))
 
         tasks = max(parallelism(self.spark), found.rows // ROWS_PER_TASK)
-        return row_groups.repartition(tasks, "data_source", "group").mapInArrow(read, schema)
+        return row_groups.repartition(tasks, "data_source", "group").mapInArrow(read_all, schema)
 
 
-def open_parquet(source: pa.NativeFile) -> pq.ParquetFile:
+def _open_parquet(source: pa.NativeFile) -> pq.ParquetFile:
     """Open a Parquet file so that page checksums, where the writer left any, are verified."""
     return pq.ParquetFile(source, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
 
 
-def texts_of(records: pa.RecordBatch, columns: Sequence[str]) -> list[pa.Array]:
-    """The named columns as text. Of two columns with one name, the first counts."""
-    present = [name.lower() for name in records.schema.names]
-    absent = pa.nulls(records.num_rows, pa.string())
-    return [as_text(records[present.index(name)]) if name in present else absent for name in map(str.lower, columns)]
-
-
-def _read_row_group(folder: Folder, key: str, group: int) -> Iterator[pa.RecordBatch]:
-    try:
-        with folder.open(key) as source:
-            yield from open_parquet(source).iter_batches(row_groups=[group], use_threads=False)
-    except (pa.ArrowException, OSError) as error:
-        raise OSError(f"cannot read row group {group} of {key}: {error}") from error
-
-
 def read_footer(folder: Folder, key: str) -> dict:
     """Describe a file from its footer.
 
@@ -205,7 +211,7 @@ def read_footer(folder: Folder, key: str) -> dict:
             length = min(size, int.from_bytes(tail[:4], "little") + 8)
             tail = source.read_at(length, size - length)
     try:
-        parquet = open_parquet(pa.BufferReader(tail))
+        parquet = _open_parquet(pa.BufferReader(tail))
         groups = [parquet.metadata.row_group(index) for index in range(parquet.num_row_groups)]
         return {
             "fields": [{"name": field.name, "type": _type_name(field.type)} for field in parquet.schema_arrow],

@@ -121,5 +121,6 @@ class WorkingCopy(Snapshot):
     def restore_ledger(self) -> Table:
         """The upload ledger with its rows."""
         table = self.warehouse.keyed_table("upload_ledger")
-        table.write_partitions(self.read("upload_ledger").withColumn("total_chunks", F.col("total_chunks").cast("bigint")))
+        entries = self.read("upload_ledger")
+        table.write_partitions(entries.withColumn("total_chunks", F.col("total_chunks").cast("bigint")))
         return table

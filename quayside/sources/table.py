@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from contextlib import AbstractContextManager, nullcontext
@@ -67,6 +68,11 @@ def by_batch() -> Partitioning:
     return Partitioning("batch_id", "batch_id", "bigint")
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal, for the clauses of table statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Table(ABC):
     """A partitioned table, named ``[catalog.]namespace.table`` in a catalog that the caller has configured.
 
@@ -113,8 +119,9 @@ class Table(ABC):
                 self.write_partitions(rule.insertable(changes))
 
     def _create_namespace(self) -> None:
-        if len(self._name_parts) > 1:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(self._name_parts[:-1])}")
+        if namespace := ".".join(self._name_parts[:-1]):
+            place = f"LOCATION {sql_string(posixpath.dirname(self.location))}" if self.location else ""
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {place}")
 
     @abstractmethod
     def write_partitions(self, rows: DataFrame) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROWS_PER_BATCH = 10_000
+
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share a list of files. The list is tiny next to the work, so Spark cannot size this itself."""
@@ -39,8 +41,8 @@ def map_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema:
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                if rows := list(visit(file)):
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                for rows in batched(visit(file), _ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     return files.mapInArrow(visit_all, schema)
 

@@ -80,9 +80,8 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     index_in_task = F.monotonically_increasing_id() % 2**_ROWS_PER_TASK_BITS
     line_no = F.col("_metadata.file_block_start") * _LINE_NUMBERS_PER_BYTE + index_in_task
-    return spark.read.text(list(paths), lineSep="\n").select(
-        _decoded(F.col("_metadata.file_path")).alias("path"), line_no.alias("line_no"), F.col("value").alias("line_text")
-    )
+    lines = spark.read.text(list(paths), lineSep="\n")
+    return lines.select(_decoded(F.col("_metadata.file_path")), line_no, "value").toDF("path", "line_no", "line_text")
 
 
 def _decoded(uri: Column) -> Column:

@@ -22,24 +22,33 @@ log = logging.getLogger(__name__)
 
 
 class TripLoad(StreamJob):
-    """Upserts a feed of landed trip records, which must be appended in arrival order, into the bronze table.
+    """Upserts a feed of landed trip records into the bronze table.
 
-    Rows are stamped with ``loaded_at``, or by default with the time of their batch.
+    Rows are stamped with ``loaded_at``, or by default with the time of their batch. Under the default policy a later
+    batch wins, so records must be appended in arrival order; a policy that stores that order lifts the condition.
     """
 
     stores_batches = False
 
-    def __init__(self, landed: Feed, table: Table, checkpoint: str, loaded_at: datetime | None = None):
+    def __init__(
+        self,
+        landed: Feed,
+        table: Table,
+        checkpoint: str,
+        loaded_at: datetime | None = None,
+        policy: LoadPolicy = LoadPolicy(),
+    ):
         super().__init__(checkpoint)
         self.landed = landed
         self.table = table
         self.loaded_at = loaded_at
+        self.policy = policy
 
     def stream(self) -> DataFrame:
         return self.landed.stream()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        report = upsert_trips(batch, self.table, self.loaded_at or utc_now())
+        report = upsert_trips(batch, self.table, self.loaded_at or utc_now(), self.policy)
         log.info("batch %d: %s", batch_id, report)
 
 
@@ -70,9 +79,13 @@ class RawFileLoad(StreamJob):
         self.skipped = warehouse.batch_log("skipped_raw_files")
 
     def run(self) -> None:
+        self.note_arrivals()
+        super().run()
+
+    def note_arrivals(self) -> None:
+        """Look for new files. A job that was started with a lasting trigger needs this called from time to time."""
         known = self.arrivals.read()
         self.arrivals.append(self.zone.discover(self.glob).join(known, known.columns, "left_anti").hint("rebalance"))
-        super().run()
 
     def stream(self) -> DataFrame:
         return self.arrivals.stream()

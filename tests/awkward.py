@@ -12,9 +12,32 @@ from tests.builders import TRIP_HEADER, event, raw_trip, request, trip_line
 
 UPLOADS = ["a", "B", "é", "\U0001f695", "～", "..", "x/y", ""]
 # 2025-03-09 02:30 does not exist in the test session's time zone, and 2025-11-02 01:30 exists twice.
-TIMES = ["2025-10-04 00:00:00", "2025-10-12 23:59:59", "2025-03-09 02:30:00", "2025-11-02 01:30:00", "1500-01-01 00:00:00"]
+TIMES = [
+    "2025-10-04 00:00:00",
+    "2025-10-12 23:59:59",
+    "2025-03-09 02:30:00",
+    "2025-11-02 01:30:00",
+    "1500-01-01 00:00:00",
+]
 BAD_TIMES = [None, "", "2025-02-30 10:00:00", "2025-10-04 24:00:00", "2025-10-04 00:00:00\n", "0000-01-01 00:00:00"]
-NUMBERS = [None, "", "1", "1.9", " 2 ", "-1", "-0.0", "-0.5", "12.5", "-12.5", "1e2", "NaN", "-inf", "1f", "0x1p3", "1.2.3"]
+NUMBERS = [
+    None,
+    "",
+    "1",
+    "1.9",
+    " 2 ",
+    "-1",
+    "-0.0",
+    "-0.5",
+    "12.5",
+    "-12.5",
+    "1e2",
+    "NaN",
+    "-inf",
+    "1f",
+    "0x1p3",
+    "1.2.3",
+]
 
 
 def awkward_exports() -> dict[str, list]:
@@ -88,7 +111,8 @@ def _stored(chance: random.Random) -> list[dict]:
 
     rows = [trip() for _ in range(200)]
     restated = {"pickup_datetime": datetime(2025, 10, 21), "dropoff_datetime": datetime(2025, 10, 4), "vendor_id": 1}
-    return rows + rows[:20] + [trip() | restated, trip() | restated, trip() | {"pickup_datetime": datetime(2025, 10, 8)}]
+    special = [trip() | restated, trip() | restated, trip() | {"pickup_datetime": datetime(2025, 10, 8)}]
+    return rows + rows[:20] + special
 
 
 def _upload_texts(chance: random.Random) -> dict[str, list[str]]:
@@ -98,8 +122,27 @@ def _upload_texts(chance: random.Random) -> dict[str, list[str]]:
     return {
         "a": [TRIP_HEADER.upper(), *lines(20), "", TRIP_HEADER, "1,2", trip_line(2) + ",surplus"],
         "B": [f" {TRIP_HEADER}\t\r", *(line + "\r" for line in lines(105)), "\r"],
-        "é": ['id,"two', 'lines"', '1,"a ""b"",', "", 'c"', ' id,"two', 'lines" ', '"",é' + "é" * 20000, "x" * 40000, ","],
-        "..": ["", "\r", "n,big,when,", "+1,2147483648,2025-03-09 02:30:00", "-0,1,", " ", "007,.5e1,2025-02-30 00:00:00"],
+        "é": [
+            'id,"two',
+            'lines"',
+            '1,"a ""b"",',
+            "",
+            'c"',
+            ' id,"two',
+            'lines" ',
+            '"",é' + "é" * 20000,
+            "x" * 40000,
+            ",",
+        ],
+        "..": [
+            "",
+            "\r",
+            "n,big,when,",
+            "+1,2147483648,2025-03-09 02:30:00",
+            "-0,1,",
+            " ",
+            "007,.5e1,2025-02-30 00:00:00",
+        ],
         "x/y": ["tpep_dropoff_datetime,TPEP_pickup_datetime", f'{TIMES[0]},"{TIMES[2]}"'],
         "": ["a,b", "1,2", '3,"never closed', "4,5"],
         "header only": ["a,b"],
@@ -138,7 +181,14 @@ def _messages(chance: random.Random) -> list[tuple]:
             published_at=chance.choice(["2025-10-11T22:00:00", "2025-10-11T21:59:59.9", "2025-03-09T02:30:00"]),
         )
 
-    broken = [None, "", "[]", json.dumps(event()) + "x", json.dumps(event(chunk_id="3")), json.dumps(event(filename=None))]
+    broken = [
+        None,
+        "",
+        "[]",
+        json.dumps(event()) + "x",
+        json.dumps(event(chunk_id="3")),
+        json.dumps(event(filename=None)),
+    ]
     values = [json.dumps(valid()) for _ in range(150)] + broken
     rows = [(n % 3, n // 3, datetime(2025, 10, 10, chance.randrange(6)), None, value) for n, value in enumerate(values)]
     return rows + rows[::9]

@@ -44,7 +44,12 @@ def test_the_stages_and_the_upkeep_as_separate_commands(spark, run, trips_csv, t
     run("land TOPIC STORE ZONE TABLES")
     run("load FILES TABLES")
     assert "rows_read=3, rows_filtered=0, rows_duplicate=1, rows_kept=2, table_rows=2" in capsys.readouterr().out
-    for line in ("backfill FILES 2025-10-01 2025-10-01 TABLES", "salvage FILES TABLES", "repair TABLES", "compact TABLES"):
+    for line in (
+        "backfill FILES 2025-10-01 2025-10-01 TABLES",
+        "salvage FILES TABLES",
+        "repair TABLES",
+        "compact TABLES",
+    ):
         run(line)
     run(f"load-new FILES TABLES --table incremental --checkpoint {tmp_path}/incremental")
     run("marts TABLES")
@@ -72,8 +77,19 @@ def test_any_query_runs_on_a_snapshot(run, snapshot_dir, capsys):
 
 def test_separate_processes_share_a_table_and_a_failure_exits_non_zero(tmp_path):
     def load(pattern: str) -> subprocess.CompletedProcess:
-        settings = ["spark.ui.enabled=false", "spark.sql.shuffle.partitions=2", f"spark.sql.warehouse.dir={tmp_path}/tables"]
-        command = [sys.executable, "-m", "quayside", "load", f"{tmp_path}/{pattern}", *[f"--conf={s}" for s in settings]]
+        settings = [
+            "spark.ui.enabled=false",
+            "spark.sql.shuffle.partitions=2",
+            f"spark.sql.warehouse.dir={tmp_path}/tables",
+        ]
+        command = [
+            sys.executable,
+            "-m",
+            "quayside",
+            "load",
+            f"{tmp_path}/{pattern}",
+            *[f"--conf={s}" for s in settings],
+        ]
         return subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
 
     for day in (1, 2):

@@ -25,7 +25,11 @@ def folder(request, data_dir) -> str:
 
 def stored_trip(minutes: float = 10, hour: int = 0, **values: object) -> dict:
     pickup = datetime(2025, 9, 1, hour)
-    times = {"pickup_datetime": pickup, "dropoff_datetime": pickup + timedelta(minutes=minutes), "ingestion_timestamp": NOW}
+    times = {
+        "pickup_datetime": pickup,
+        "dropoff_datetime": pickup + timedelta(minutes=minutes),
+        "ingestion_timestamp": NOW,
+    }
     return dict.fromkeys(trips.COLUMNS, 1) | times | {"store_and_fwd_flag": "N"} | values
 
 
@@ -109,14 +113,18 @@ def test_payment_types_beat_the_majority(spark, folder):
 
 def test_models_cope_with_one_training_trip_and_unseen_values(spark):
     training = frame(spark, trips.BRONZE_SCHEMA, [stored_trip(payment_type=77)])
-    targets = frame(spark, trips.BRONZE_SCHEMA, [stored_trip(hour=5, rate_code_id=None, tip_amount=math.nan, extra=math.inf)])
+    targets = frame(
+        spark, trips.BRONZE_SCHEMA, [stored_trip(hour=5, rate_code_id=None, tip_amount=math.nan, extra=math.inf)]
+    )
     timed = training.withColumn("actual_seconds", fares.plausible_seconds())
     assert durations.predict_durations(timed, targets).first().predicted_seconds == pytest.approx(600)
     assert payments.predict_payment_types(training, targets).first().predicted_type == 77
 
 
 def test_the_forecast_beats_repeating_last_week(spark, folder):
-    pickups = Counter({(zone, hour): n for zone, hour, n in rows_of(run_sql(estimates_sql.PICKUPS_PER_ZONE_AND_HOUR, folder))})
+    pickups = Counter(
+        {(zone, hour): n for zone, hour, n in rows_of(run_sql(estimates_sql.PICKUPS_PER_ZONE_AND_HOUR, folder))}
+    )
     found = rows_of(estimates.zone_demand_forecast(spark, folder))
     known_zones = {zone for zone, hour in pickups if hour < TRAINING_END}
     assert sorted(row[:2] for row in found) == [
@@ -147,7 +155,9 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, folder):
 
 @pytest.mark.parametrize("rhythms", [1, 3])
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, rhythms):
-    rows = [stored_trip(hour=(zone - 1) % rhythms, pu_location_id=zone) for zone in range(1, 7) for _ in range(9 + zone)]
+    rows = [
+        stored_trip(hour=(zone - 1) % rhythms, pu_location_id=zone) for zone in range(1, 7) for _ in range(9 + zone)
+    ]
     found = zones.rhythm_clusters(frame(spark, trips.BRONZE_SCHEMA, rows))
     assert_rows(found.select("cluster_id", "centre_distance"), [(index % rhythms + 1, 0.0) for index in range(6)])
 
@@ -157,7 +167,10 @@ def test_spoiled_chunks_are_held_and_ordinary_ones_are_not(spark):
 
     def deliver(size: int, cents: int = 1, **spoiled: str | None) -> list[dict]:
         amounts = (chance.lognormvariate(2.5, 0.6) * cents for _ in range(size))
-        return [raw_trip(fare_amount=f"{amount:.2f}", extra=chance.choice(["1"] * 49 + ["n/a"]), **spoiled) for amount in amounts]
+        return [
+            raw_trip(fare_amount=f"{amount:.2f}", extra=chance.choice(["1"] * 49 + ["n/a"]), **spoiled)
+            for amount in amounts
+        ]
 
     chunks = [deliver(80, cents=100), deliver(80, passenger_count=None), deliver(80, vendorid="?")]
     chunks += [deliver(size) for size in (1, 2, 5, *[80] * 30)]

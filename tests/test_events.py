@@ -7,7 +7,7 @@ from quayside.operators.events import EVENT_FIELDS, decode_events
 from quayside.queries import uploads, uploads_sql
 from quayside.sources.topic import MESSAGE_SCHEMA, FolderTopic, kafka_messages
 from tests.builders import event, frame, message, messages, table
-from tests.compare import assert_rows, assert_same, run_sql
+from tests.compare import assert_same, run_sql
 
 SOUND = json.dumps(event())
 
@@ -22,7 +22,7 @@ def test_order_spacing_and_extra_fields_do_not_matter(spark):
     values = [
         f" \n{json.dumps(dict(reversed(event().items())), indent=2)}\t",
         without_path,
-        event(trace={"chunk_id": "x"}, corrupt="x", seal=1, headers=[], chunk_size_mb=3, row_count=-(2**63)),
+        event(trace={"chunk_id": "x"}, corrupt="x", items=1, headers=[], chunk_size_mb=3, row_count=-(2**63)),
         event(chunk_size_mb=1e-30, published_at="2025-10-10T00:00:00", upload_id=""),
         SOUND.replace("{", '{"chunk_id": "replaced by the later one", ', 1),
     ]
@@ -32,7 +32,8 @@ def test_order_spacing_and_extra_fields_do_not_matter(spark):
 def test_only_exactly_one_well_formed_object_is_json(spark):
     # Deliberately broken messages.
     values = [None, "", "null", "42", '"x"', f"[{SOUND}]", SOUND[:-1], SOUND[:-1] + ",}", SOUND.replace('"', "'")]
-    values += [SOUND + tail for tail in (" x", "}", "]", SOUND, f",{SOUND}", '],"x":[', '],"seal":1}', f'],"values":[{SOUND}')]
+    tails = [" x", "}", "]", "]}", SOUND, f",{SOUND}", '],"x":[', ',{"chunk_id":1}]}', '],"items":[{},' + SOUND]
+    values += [SOUND + tail for tail in tails]
     values += [SOUND.replace("0.5", spelling) for spelling in ("NaN", "00.5", "tru")]
     assert verdicts(spark, values) == [("not_json_object", None)] * len(values)
 

@@ -42,8 +42,12 @@ def test_floats_accept_numerals_but_not_java_notation(spark, either_ansi_mode):
 def test_times_must_be_real_and_written_exactly(spark, either_ansi_mode):
     readable = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "0001-01-01 00:00:00": datetime.min}
     junk = ["2025-02-29 00:00:00", "2025-01-01", "2025-01-01T00:00:00", "2025-01-01 00:00:00.5", "2025-1-1 00:00:00"]
-    check(spark, parsing.to_time(VALUE), readable | dict.fromkeys([*junk, "2025-01-01 00:00:60", " 2025-01-01 00:00:00"]))
-    check(spark, parsing.to_time(VALUE, "MM/dd/yyyy HH:mm"), {"09/04/2025 08:50": datetime(2025, 9, 4, 8, 50), "x": None})
+    check(
+        spark, parsing.to_time(VALUE), readable | dict.fromkeys([*junk, "2025-01-01 00:00:60", " 2025-01-01 00:00:00"])
+    )
+    check(
+        spark, parsing.to_time(VALUE, "MM/dd/yyyy HH:mm"), {"09/04/2025 08:50": datetime(2025, 9, 4, 8, 50), "x": None}
+    )
 
 
 @pytest.mark.parametrize(

@@ -37,7 +37,12 @@ def stationary_shares(links: list[tuple], damping: float) -> dict:
 
 def test_components_of_long_chains_hubs_and_loops(spark):
     shuffled = random.Random(3).sample(range(1000, 1100), 100)
-    links = [*zip(range(200), range(1, 201)), *zip(shuffled, shuffled[1:]), *[(600, n) for n in range(500, 550)], (7, 7)]
+    links = [
+        *zip(range(200), range(1, 201)),
+        *zip(shuffled, shuffled[1:]),
+        *[(600, n) for n in range(500, 550)],
+        (7, 7),
+    ]
     expected = [(node, min(group)) for group in components_of(links) for node in group if node != min(group)]
     assert_rows(connected_components(frame(spark, "a int, b int", links + links[:5])), expected)
     assert connected_components(frame(spark, "a int, b int", [(1, 1)])).isEmpty()
@@ -48,7 +53,9 @@ def test_clusters_of_nearby_points(spark, tolerance, extent):
     chance = random.Random(tolerance)
     points = {(chance.randrange(2), chance.randrange(-extent, extent), chance.randrange(-40, 40)) for _ in range(400)}
     links = [
-        (a, b) for a, b in combinations(points, 2) if a[0] == b[0] and max(abs(a[1] - b[1]), abs(a[2] - b[2])) <= tolerance
+        (a, b) for a, b in combinations(points, 2) if a[0] == b[0] and max(
+            abs(a[1] - b[1]), abs(a[2] - b[2])
+        ) <= tolerance
     ]
     found = {}
     for row in cluster_points(frame(spark, "plane int, x bigint, y bigint", list(points)), tolerance).collect():

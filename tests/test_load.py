@@ -120,7 +120,11 @@ def test_stages_are_visible_to_sql(spark):
 def test_silver_and_gold_follow_a_load_on_its_days_only(spark, warehouse):
     bronze, summary = warehouse.trip_table(), warehouse.table("summary", by_day("pickup_day"))
     passed, rejected = warehouse.trip_table("silver"), warehouse.trip_table("rejected")
-    flawed = [raw_trip(2, extra="NaN"), raw_trip(3, vendorid="x"), raw_trip(4, tpep_dropoff_datetime="2025-01-01 00:00:00")]
+    flawed = [
+        raw_trip(2, extra="NaN"),
+        raw_trip(3, vendorid="x"),
+        raw_trip(4, tpep_dropoff_datetime="2025-01-01 00:00:00"),
+    ]
     load.load_trips(landed(spark, [raw_trip(1), *flawed]), bronze, NOW)
     gold.build_daily_summary(bronze, summary)
     silver.promote_to_silver(bronze.rows(), passed, rejected)

@@ -35,7 +35,9 @@ def test_folds_carry_across_segments_and_ranges(spark, descending):
             earlier = [value for _, _, value in group[:index]]
             ends = (earlier[0], earlier[-1]) if earlier else (None, None)
             expected.append((*row, sum(earlier), max(earlier, default=None), *ends, len(group), group[-1][2]))
-    assert_rows(found.select("key", "position", "value", "total", "greatest", "first", "last", "size", "final"), expected)
+    assert_rows(
+        found.select("key", "position", "value", "total", "greatest", "first", "last", "size", "final"), expected
+    )
 
 
 def test_hot_keys_are_ranked_and_versioned_like_any_other(spark, awkward_dir):
@@ -62,7 +64,9 @@ def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
 
 def test_exact_quantiles(spark):
     chance = random.Random(2)
-    groups = {size: [chance.choice([0.0, 1.0, chance.uniform(-1e6, 1e6)]) for _ in range(size)] for size in (1, 2, 20, 101)}
+    groups = {
+        size: [chance.choice([0.0, 1.0, chance.uniform(-1e6, 1e6)]) for _ in range(size)] for size in (1, 2, 20, 101)
+    }
     rows = frame(spark, "size int, x double", [(size, x) for size, values in groups.items() for x in [*values, None]])
     found = quantiles.distribution(rows, ["size"], F.col("x")).groupBy("size")
     assert_rows(
@@ -75,7 +79,13 @@ def test_only_the_last_chunk_of_an_upload_is_short(spark):
     lines = upload_lines(spark, step=100, ragged=["h", *["r"] * 250], even=["h", *[""] * 200], header_only=["h"])
     assert_rows(
         chunking.chunk_by_rows(lines, 100).groupBy("upload_id", "chunk_id").agg(F.count("*"), F.max("row_no")),
-        [("ragged", 1, 100, 100), ("ragged", 2, 100, 100), ("ragged", 3, 50, 50), ("even", 1, 100, 100), ("even", 2, 100, 100)],
+        [
+            ("ragged", 1, 100, 100),
+            ("ragged", 2, 100, 100),
+            ("ragged", 3, 50, 50),
+            ("even", 1, 100, 100),
+            ("even", 2, 100, 100),
+        ],
     )
 
 

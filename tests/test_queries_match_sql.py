@@ -26,6 +26,7 @@ STATED = [
     (bronze.bronze_rollback, bronze_sql.BRONZE_ROLLBACK),
     (bronze.bronze_table_audit, bronze_sql.BRONZE_TABLE_AUDIT),
     (bronze.near_duplicate_trips, bronze_sql.NEAR_DUPLICATE_TRIPS),
+    (uploads.csv_scan, uploads_sql.CSV_SCAN),
     (uploads.upload_admission, uploads_sql.UPLOAD_ADMISSION),
     (uploads.upload_receipts, uploads_sql.UPLOAD_RECEIPTS),
     (uploads.chunk_by_rows, uploads_sql.CHUNK_BY_ROWS),

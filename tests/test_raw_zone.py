@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import trips
 from quayside.plans.compaction import compact_raw_zone
 from quayside.plans.load import TRIP_FILES
 from quayside.plans.salvage import salvage_files
@@ -73,7 +72,9 @@ def test_file_audit(spark, snapshot_dir, objects):
         key, size, rows = item["object_key"], len(item["object_bytes"]), item["rows"]
         if not (item["is_discovered"] and key.startswith("taxi/")):
             return key, "ignored", size, None, None, False
-        return (key, "readable", size, rows.count(), len(rows.columns), False) if rows else (key, "unreadable", size, None, None, True)
+        if rows is None:
+            return key, "unreadable", size, None, None, True
+        return key, "readable", size, rows.count(), len(rows.columns), False
 
     found = raw_zone.raw_file_audit(spark, snapshot_dir).withColumn("error_text", F.isnotnull("error_text"))
     assert_rows(found, [expected(item) for item in objects])
@@ -99,9 +100,15 @@ def test_schema_drift(spark, snapshot_dir, objects):
 @pytest.mark.parametrize(
     ("kind", "texts"),
     [
-        (pa.float32(), {0.3: "0.3", 1: "1.0", -0.0: "-0.0", 0.001: "0.001", 9999999: "9999999.0", 123456792.0: "1.2345679E8"}),
+        (
+            pa.float32(),
+            {0.3: "0.3", 1: "1.0", -0.0: "-0.0", 0.001: "0.001", 9999999: "9999999.0", 123456792.0: "1.2345679E8"},
+        ),
         (pa.float64(), {1e7: "1.0E7", -2.5e-4: "-2.5E-4", 2e23: "2.0E23", math.nan: "NaN", -math.inf: "-Infinity"}),
-        (pa.timestamp("ms"), {datetime(2020, 1, 1): "2020-01-01 00:00:00", datetime(1, 1, 1, 0, 0, 0, 250000): "0001-01-01 00:00:00.25"}),
+        (
+            pa.timestamp("ms"),
+            {datetime(2020, 1, 1): "2020-01-01 00:00:00", datetime(1, 1, 1, 0, 0, 0, 250000): "0001-01-01 00:00:00.25"},
+        ),
         (pa.timestamp("ns", "Asia/Tokyo"), {10**10 + 1: "1970-01-01 00:00:10.000000001"}),
         (pa.dictionary(pa.int8(), pa.string()), {"a": "a"}),
         (pa.decimal128(5, 2), {Decimal("1.50"): "1.50"}),
@@ -127,7 +134,13 @@ def test_values_become_text_by_their_own_type(kind, texts):
     ],
 )
 def test_discovery_enters_a_matching_folder_one_level_deep(spark, tmp_path, pattern, expected):
-    keys = ["t/a b/1.parquet", "t/a b/_2.parquet", "t/a b/4.PARQUET", "t/c/3.parquet/part.parquet", "t/c/3.parquet/_SUCCESS"]
+    keys = [
+        "t/a b/1.parquet",
+        "t/a b/_2.parquet",
+        "t/a b/4.PARQUET",
+        "t/c/3.parquet/part.parquet",
+        "t/c/3.parquet/_SUCCESS",
+    ]
     for key in [*keys, "t/c/3.parquet/deep/part.parquet", "t/top.parquet", "u/c/1.parquet"]:
         put(tmp_path, key, b"")
     location, glob = Glob.split_path(f"{tmp_path}/{pattern}")
@@ -136,7 +149,11 @@ def test_discovery_enters_a_matching_folder_one_level_deep(spark, tmp_path, patt
 
 
 def test_one_large_file_is_read_by_many_tasks_and_keeps_its_row_numbers(spark, tmp_path):
-    put(tmp_path, "taxi/u/1.parquet", parquet_bytes([{"N": str(n)} for n in range(1, 201)], row_group_size=7, N=pa.int64()))
+    put(
+        tmp_path,
+        "taxi/u/1.parquet",
+        parquet_bytes([{"N": str(n)} for n in range(1, 201)], row_group_size=7, N=pa.int64()),
+    )
     zone = RawZone(spark, str(tmp_path))
     rows = zone.read_text(RawFiles.of(keep(zone.inspect(zone.discover(TRIP_FILES)))), ["n", "absent"])
     assert_rows(rows.drop("data_source"), [(n, str(n), None) for n in range(1, 201)])

@@ -37,11 +37,14 @@ def plan_of(capsys):
 def lopsided(spark, configure) -> DataFrame:
     """A third of the rows have the null key. Task sizes are scaled down to match the small input."""
     configure(SMALL_TASKS)
-    return spark.range(ROWS, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id", "md5(string(id)) AS text")
+    return spark.range(ROWS, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS key", "id", "md5(string(id)) AS text"
+    )
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.xxhash64(*rows.columns))).collect()
+    needs_every_column = F.max(F.xxhash64(*rows.columns))
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), needs_every_column).collect()
     return max(task.size for task in sizes) / sum(task.size for task in sizes)
 
 

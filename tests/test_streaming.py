@@ -20,7 +20,18 @@ from quayside.streaming.events import EventRouter, EventValidator, ManifestKeepe
 from quayside.streaming.job import StreamJob
 from quayside.streaming.monitors import HeaderChanges, HourlyThroughput, OverdueChunks, UploadProgress
 from quayside.streaming.totals import ZoneTotals
-from tests.builders import TRIP_HEADER, data_files, event, landed, message, messages, parquet_bytes, put, raw_trip, trip_line
+from tests.builders import (
+    TRIP_HEADER,
+    data_files,
+    event,
+    landed,
+    message,
+    messages,
+    parquet_bytes,
+    put,
+    raw_trip,
+    trip_line,
+)
 from tests.compare import assert_rows
 
 
@@ -107,9 +118,13 @@ def test_a_late_event_renumbers_the_layouts(spark, topic, warehouse, checkpoint)
     job = HeaderChanges(topic, warehouse, checkpoint)
     topic.append(messages(spark, message(0, event("u")), message(1, event("v"))))
     job.run()
-    topic.append(messages(spark, message(2, event("u")), message(3, event(headers=["a"], published_at="2020-01-01T00:00:00"))))
+    topic.append(
+        messages(spark, message(2, event("u")), message(3, event(headers=["a"], published_at="2020-01-01T00:00:00")))
+    )
     run_with_a_stop(job)
-    assert_rows(job.layouts.rows().drop("dataset_name", "first_seen_at"), [(1, "a", 1, None, None), (2, "a,b", 2, 1, 0)])
+    assert_rows(
+        job.layouts.rows().drop("dataset_name", "first_seen_at"), [(1, "a", 1, None, None), (2, "a,b", 2, 1, 0)]
+    )
 
 
 def test_an_alert_is_withdrawn_when_a_timely_landing_becomes_known(spark, topic, feed, warehouse, checkpoint):
@@ -142,7 +157,10 @@ def test_a_late_trip_reaches_its_old_day_and_no_other_is_rewritten(spark, feed,
     recent_files = data_files(table.location)["pickup_day=2025-10-30"]
     feed.append(landed(spark, [raw_trip(day=1, fare_amount="2"), raw_trip(day=1, vendorid="x")], hour=1))
     run_with_a_stop(job)
-    assert_rows(table.read().select(F.day("pickup_day"), "vendor_id", "fare_amount"), [(1, 1, 2.0), (1, None, 1.0), (30, 1, 1.0)])
+    assert_rows(
+        table.read().select(F.day("pickup_day"), "vendor_id", "fare_amount"),
+        [(1, 1, 2.0), (1, None, 1.0), (30, 1, 1.0)],
+    )
     assert data_files(table.location)["pickup_day=2025-10-30"] == recent_files
 
 
@@ -174,7 +192,9 @@ def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_pat
     route.topic.append(messages(spark, message(0, event(filename="new.csv"), sent_hour=2)))
     job.run()
     later = [("old.csv", 1), ("blank.csv", 3), ("gone.csv", 3), ("../u/new.csv", 3), ("x" * 300, 3)]
-    route.topic.append(messages(spark, *[message(n, event(filename=name), hour) for n, (name, hour) in enumerate(later, 1)]))
+    route.topic.append(
+        messages(spark, *[message(n, event(filename=name), hour) for n, (name, hour) in enumerate(later, 1)])
+    )
     route.topic.append(messages(spark, message(9, "{")))
     run_with_a_stop(job)
 
@@ -183,7 +203,9 @@ def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_pat
         {"n": None, "x": 3.0, "at": None, "note": None},
     ]
     assert_rows(landed_objects(route.zone).select("column_types"), [("n:int,x:double,at:timestamp,note:string",)])
-    assert_rows(job.landings.rows().groupBy("outcome").count(), [("landed", 1), ("superseded", 1), ("empty", 1), ("absent", 3)])
+    assert_rows(
+        job.landings.rows().groupBy("outcome").count(), [("landed", 1), ("superseded", 1), ("empty", 1), ("absent", 3)]
+    )
     assert job.rejected.rows().count() == 1
 
 
@@ -201,4 +223,6 @@ def test_a_stop_between_landing_and_loading_loses_nothing(spark, tmp_path, route
         job.run()
     route.topic.append(messages(spark, message(1, event(filename="old.csv"), sent_hour=9)))
     job.run()
-    assert_rows(table.read().select(F.day("pickup_day"), "vendor_id", "fare_amount"), [(1, 1, 2.0), (2, None, 1.0), (3, 1, 1.0)])
+    assert_rows(
+        table.read().select(F.day("pickup_day"), "vendor_id", "fare_amount"), [(1, 1, 2.0), (2, None, 1.0), (3, 1, 1.0)]
+    )

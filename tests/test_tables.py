@@ -163,7 +163,9 @@ def test_hidden_day_partitions_are_selected_by_time(spark, warehouse):
     name = f"{warehouse.namespace}_view"
     frame(spark, SCHEMA, STORED).createTempView(name)
     hidden = IcebergTable(spark, name, by_day("day", "at"))
-    assert_rows(hidden.read([MONDAY.date(), None]).select("value", "day"), [(1, MONDAY.date()), (2, MONDAY.date()), (4, None)])
+    assert_rows(
+        hidden.read([MONDAY.date(), None]).select("value", "day"), [(1, MONDAY.date()), (2, MONDAY.date()), (4, None)]
+    )
     assert hidden.rows([]).isEmpty()
 
 

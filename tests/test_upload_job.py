@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from quayside.errors import InputError
 from quayside.operators.events import valid_events
-from quayside.plans.upload import UploadLimits, admit, announce_stored, upload_chunks
+from quayside.plans.upload import UploadLimits, admit, announce_stored, describe_stored, upload_chunks
 from quayside.queries import uploads, uploads_sql
 from quayside.reports import chunks
 from quayside.reports.uploads import content_ids, malformed_lines, reassembly_check
@@ -33,7 +33,9 @@ def test_the_chunks_of_an_upload_add_up_to_its_file(spark, tmp_path_factory, row
     folder = tmp_path_factory.mktemp("upload")
     requests = frame(spark, REQUEST_SCHEMA, [request("u", chunk_type="rows", chunk_rows=limit)])
     upload_chunks(requests, upload_lines(spark, step=3000, u=[" a,b\r", *rows]), *sinks(spark, folder), BASE_URL)
-    expected = ["".join(f"{line}\n" for line in ["a,b", *rows[start : start + limit]]) for start in range(0, len(rows), limit)]
+    expected = [
+        "".join(f"{line}\n" for line in ["a,b", *rows[start : start + limit]]) for start in range(0, len(rows), limit)
+    ]
     assert stored_chunks(folder / "chunks") == [text.encode() for text in expected]
 
 
@@ -53,7 +55,7 @@ def test_a_file_read_in_many_splits_is_chunked_in_order_and_announced_truthfully
     assert [abs(len(chunk) - 2**20) < 100 for chunk in contents] == [True, True, False]
     assert_rows(result.receipts.select("total_chunks", "chunk_unit"), [(0, "MB"), (3, "MB")])
     assert_rows(result.refused.select("file_name", "reason"), [("notes.txt", "not_csv")])
-    checked = chunks.chunk_integrity(valid_events(topic.read()), store.fetch(store.files().drop("saved_at")))
+    checked = chunks.chunk_integrity(valid_events(topic.read()), store.fetch(store.files()))
     assert_rows(checked.select("chunk_id", "intact"), [(1, True), (2, True), (3, True)])
 
 
@@ -71,13 +73,20 @@ def test_nothing_is_announced_if_a_chunk_cannot_be_stored(spark, tmp_path):
     put(tmp_path, "chunks/u", "a file where the upload's folder should be")
     store, topic = sinks(spark, tmp_path)
     with pytest.raises(PySparkException):
-        upload_chunks(frame(spark, REQUEST_SCHEMA, [request("u")]), upload_lines(spark, u=["h", "1"]), store, topic, BASE_URL)
+        upload_chunks(
+            frame(spark, REQUEST_SCHEMA, [request("u")]), upload_lines(spark, u=["h", "1"]), store, topic, BASE_URL
+        )
     assert topic.read().isEmpty()
 
 
 @pytest.mark.parametrize(
     ("limits", "reason"),
-    [(UploadLimits(), None), (UploadLimits(2, 3), None), (UploadLimits(1, 2), "too_large"), (UploadLimits(None, 2), "too_many_chunks")],
+    [
+        (UploadLimits(), None),
+        (UploadLimits(2, 3), None),
+        (UploadLimits(1, 2), "too_large"),
+        (UploadLimits(None, 2), "too_many_chunks"),
+    ],
 )
 def test_each_cap_can_be_switched_off(spark, limits, reason):
     requests = frame(spark, REQUEST_SCHEMA, [request("u", chunk_type="rows", chunk_rows=1, declared_bytes=2 * 2**20)])
@@ -88,18 +97,24 @@ def test_announcing_orphans_leaves_only_those_with_unusable_names(spark, tmp_pat
     put(tmp_path, "chunks/u/lost_property_2_17.csv", "a,b\n1,2\n")
     put(tmp_path, "chunks/u/readme", "")
     store, topic = sinks(spark, tmp_path)
-    announce_stored(store.fetch(store.files().drop("saved_at")), topic, "/chunks", BASE_URL)
+    announce_stored(describe_stored(store.fetch(store.files())), topic, "/chunks", BASE_URL)
     events = valid_events(topic.read())
-    assert_rows(events.select("dataset_name", "chunk_id", "row_count", "headers"), [("lost_property", 2, 1, ["a", "b"])])
+    assert_rows(
+        events.select("dataset_name", "chunk_id", "row_count", "headers"), [("lost_property", 2, 1, ["a", "b"])]
+    )
     assert_rows(chunks.unannounced(store.files(), events).select("filename"), [("readme",)])
 
 
 def test_a_content_id_depends_on_the_dataset_and_the_sequence_of_lines_only(spark):
     texts = {"first": ["h", "a", "b"], "swapped": ["h", "b", "a"], "longer": ["h", "a", "b", "b", "b"], "blank": [""]}
-    lines = upload_lines(spark, **texts).union(upload_lines(spark, 10**10, same=texts["first"], elsewhere=texts["first"]))
+    lines = upload_lines(spark, **texts).union(
+        upload_lines(spark, 10**10, same=texts["first"], elsewhere=texts["first"])
+    )
     requests = [*map(request, [*texts, "same", "none", "none again"]), request("elsewhere", dataset_name="Taxi")]
     found = content_ids(frame(spark, REQUEST_SCHEMA, requests), lines)
-    assert_rows(found.where("is_repeat").select("upload_id", "first_upload_id"), [("same", "first"), ("none again", "none")])
+    assert_rows(
+        found.where("is_repeat").select("upload_id", "first_upload_id"), [("same", "first"), ("none again", "none")]
+    )
 
 
 def test_the_reassembly_check_notices_lost_changed_and_reordered_rows(spark):
@@ -130,5 +145,10 @@ def test_the_quarantine_holds_every_line_of_a_malformed_record(spark):
     lines = upload_lines(spark, u=["a,b", '1,"two', 'lines"', '"too', 'short"', '1,"open', "to the end"])
     assert_rows(
         malformed_lines(lines).select("first_line_no", "fault", "line_text"),
-        [(3, "too_few_fields", '"too'), (3, "too_few_fields", 'short"'), (5, "unclosed_quote", '1,"open'), (5, "unclosed_quote", "to the end")],
+        [
+            (3, "too_few_fields", '"too'),
+            (3, "too_few_fields", 'short"'),
+            (5, "unclosed_quote", '1,"open'),
+            (5, "unclosed_quote", "to the end"),
+        ],
     )
