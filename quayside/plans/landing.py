@@ -52,7 +52,7 @@ def land_chunks(events: DataFrame, store: ChunkStore, zone: RawZone, options: La
     version = F.array(epoch_micros(F.col("sent_at")), *MESSAGE_ID)
     origin = F.to_json(F.struct(*_CHUNK, version.alias("version")))
     requests = wanted.select(key.alias("object_key"), *_CHUNK, "published_at", origin.alias("origin"))
-    fetched = store.fetch(requests, together_by="object_key")
+    fetched = store.fetch_in_blocks(requests, together_by="object_key", multiline=options.multiline)
     return write_chunks(fetched, zone, multiline=options.multiline, exact_text=options.exact_text).drop("origin")
 
 

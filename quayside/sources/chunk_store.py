@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +19,7 @@ from quayside.sources.listing import list_files
 from quayside.sources.storage import Folder
 from quayside.sources.tasks import extended, map_files, parallelism, sections
 
+BLOCK_BYTES = 256 * 1024
 _LONGEST_NAME_BYTES = 255
 
 
@@ -70,26 +74,42 @@ class ChunkStore:
         timed = self._with_recorded_time(listed.select(*names, "size_bytes", "modified_at"))
         return timed.select(*FILE_KEY, F.coalesce("_recorded_at", "modified_at").alias("saved_at"), "size_bytes")
 
-    def fetch(self, wanted: DataFrame, together_by: str | None = None) -> DataFrame:
+    def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``saved_at`` and ``csv_text`` to rows that name a file; both are null if it is absent.
 
-        Files are opened by name, so the cost does not depend on the size of the store. Rows that agree in the column
-        ``together_by`` stay in one task.
+        Files are opened by name, so the cost does not depend on the size of the store.
         """
+        return self._fetch(wanted, "_file_key", lambda source: [source.read()]).drop("block_no")
+
+    def fetch_in_blocks(self, wanted: DataFrame, together_by: str, multiline: bool) -> DataFrame:
+        """Like :meth:`fetch`, but a file comes as successive rows of whole records, numbered by ``block_no``.
+
+        Spark copies a row several times as it passes, which a chunk of 50 MiB would not leave room for. Rows that
+        agree in the column ``together_by`` stay in one task.
+        """
+        return self._fetch(wanted, together_by, partial(_blocks, multiline=multiline))
+
+    def _fetch(self, wanted: DataFrame, together_by: str, divide: Callable[[BinaryIO], Iterable[bytes]]) -> DataFrame:
         folder, wanted = self.folder, wanted.drop("saved_at")
 
-        def read(row: dict) -> list[dict]:
+        def read(row: dict) -> Iterator[dict]:
             key = row["_file_key"]
             can_exist = all(len(name.encode()) <= _LONGEST_NAME_BYTES for name in key.split("/"))
-            if can_exist and (entry := folder.info(key)).is_file:
-                row |= {"saved_at": entry.mtime_ns // 1000, "csv_text": folder.read(key).decode(errors="replace")}
-            return [row]
+            if not (can_exist and (entry := folder.info(key)).is_file):
+                yield row | {"block_no": 0}
+                return
+            with io.BufferedReader(folder.open(key)) as source:
+                for number, block in enumerate(divide(source) if entry.size else [b""]):
+                    text = block.decode(errors="replace")
+                    yield row | {"saved_at": entry.mtime_ns // 1000, "block_no": number, "csv_text": text}
 
         keyed = self._with_recorded_time(wanted).withColumn("_file_key", file_key())
-        spread = keyed.repartition(parallelism(self.spark), together_by or "_file_key")
-        fetched = map_files(spread, read, extended(spread.schema, "saved_at timestamp_ntz, csv_text string"))
-        saved_at = F.when(F.isnotnull("saved_at"), F.coalesce("_recorded_at", "saved_at"))
-        return fetched.select(*wanted.columns, saved_at.alias("saved_at"), "csv_text")
+        spread = keyed.repartition(parallelism(self.spark), together_by)
+        schema = extended(spread.schema, "saved_at timestamp_ntz, block_no int, csv_text string")
+        saved_at = F.when(F.isnotnull("saved_at"), F.coalesce("_recorded_at", "saved_at")).alias("saved_at")
+        return map_files(spread, read, schema, rows_per_batch=1).select(
+            *wanted.columns, saved_at, "block_no", "csv_text"
+        )
 
     def _with_recorded_time(self, files: DataFrame) -> DataFrame:
         if self._recorded_times is None:
@@ -101,3 +121,13 @@ class ChunkStore:
 def file_key() -> Column:
     """The key in the store of the file that a row names."""
     return F.concat_ws("/", *[path_segment(F.col(name)) for name in FILE_KEY])
+
+
+def _blocks(source: BinaryIO, multiline: bool) -> Iterator[bytes]:
+    """About ``BLOCK_BYTES`` at a time, each up to a line feed, which with ``multiline`` lies outside quotes."""
+    while block := bytearray(source.read(BLOCK_BYTES) + source.readline()):
+        quotes = block.count(b'"')
+        while multiline and quotes % 2 and (line := source.readline()):
+            block += line
+            quotes += line.count(b'"')
+        yield block

@@ -24,7 +24,7 @@ _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(),
 
 
 def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_text: bool) -> DataFrame:
-    """Store each ``csv_text`` under its ``object_key``; return the other columns with ``outcome`` and ``row_count``.
+    """Store chunks, fetched in blocks, under their ``object_key``; return them with ``outcome`` and ``row_count``.
 
     ``origin`` is a JSON object that is stored in the file's footer. Its ``version`` list decides between two chunks
     for one key, which must be in the same task. The outcome is ``landed``, ``superseded`` (the stored object has a
@@ -34,12 +34,15 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
     Files are written when the result is.
     """
     folder = zone.folder
-    details = F.struct(*chunks.drop("csv_text").columns, F.isnull("csv_text").alias("_is_absent"))
-    records = chunks.select(details.alias("chunk"), "csv_text").select(
-        "chunk", F.posexplode_outer(csv.split_records(F.col("csv_text"), multiline)).alias("record_no", "record")
+    details = F.struct(*chunks.drop("block_no", "csv_text").columns, F.isnull("csv_text").alias("_is_absent"))
+    records = chunks.select(details.alias("chunk"), "block_no", "csv_text").select(
+        "chunk", "block_no", F.posexplode_outer(csv.split_records(F.col("csv_text"), multiline)).alias(
+            "index", "record"
+        )
     )
-    parsed = records.select(
-        F.when(F.coalesce("record_no", F.lit(0)) == 0, F.col("chunk")).alias("chunk"),
+    is_header = F.expr("block_no = 0 AND coalesce(index, 0) = 0")
+    parsed = records.where(is_header | (F.col("record") != "")).select(
+        F.when(is_header, F.col("chunk")).alias("chunk"),
         F.transform(csv.split_fields(F.col("record")), csv.field_value).alias("fields"),
     )
 

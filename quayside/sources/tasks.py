@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 10_000
-
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share a list of files. The list is tiny next to the work, so Spark cannot size this itself."""
@@ -31,17 +29,19 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(table, schema)
 
 
-def map_files(files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:
+def map_files(
+    files: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: StructType, rows_per_batch: int = 10_000
+) -> DataFrame:
     """Call ``visit`` for each row, which stands for a file or folder, and emit the rows that it returns.
 
-    Each call's rows leave the task at once, so the task holds one file at a time.
+    The rows are passed on as they come, so the task holds at most one batch of one file.
     """
     arrow_schema = to_arrow_schema(schema)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                for rows in batched(visit(file), _ROWS_PER_BATCH):
+                for rows in batched(visit(file), rows_per_batch):
                     yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
     return files.mapInArrow(visit_all, schema)

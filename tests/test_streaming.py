@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.plans.landing import landed_objects
-from quayside.sources.chunk_store import ChunkStore
+from quayside.operators.events import valid_events
+from quayside.plans.landing import LandingOptions, land_chunks, landed_objects
+from quayside.sources.chunk_store import BLOCK_BYTES, ChunkStore
 from quayside.sources.feed import Feed
 from quayside.sources.raw_zone import RawZone
 from quayside.sources.topic import FolderTopic
@@ -209,6 +210,15 @@ def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_pat
     assert job.rejected.rows().count() == 1
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_chunk_of_many_blocks_lands_record_for_record(spark, tmp_path, route, multiline):
+    notes = [f"é{n}" + ("\n" if multiline else ",") * 50 for n in range(BLOCK_BYTES // 20)]
+    put(tmp_path, "chunks/u/taxi_1_0.csv", "note\n" + "".join(f'"{note}"' + "\r\n" * 30 for note in notes))
+    events = valid_events(messages(spark, message(0, event())))
+    land_chunks(events, route.store, route.zone, LandingOptions(multiline)).collect()
+    assert pq.ParquetFile(tmp_path / "raw/taxi/upload_id=u/chunk_1.parquet").read()["note"].to_pylist() == notes
+
+
 def test_a_stop_between_landing_and_loading_loses_nothing(spark, tmp_path, route, warehouse, checkpoint, monkeypatch):
     def save(name: str, at: int, *lines: str) -> None:
         os.utime(put(tmp_path, f"chunks/u/{name}", "\n".join([TRIP_HEADER, *lines])), (at, at))
