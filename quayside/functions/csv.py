@@ -47,6 +47,12 @@ def field_value(field: Column) -> Column:
     return F.when(enclosed, F.when(field != '""', inner)).when(field != "", field)
 
 
+def record_values(record: Column) -> Column:
+    """The values of a record's fields. Most records have no quotes and no empty field, and are just split."""
+    is_plain = ~record.contains('"') & ~F.concat(F.lit(","), record, F.lit(",")).contains(",,")
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(split_fields(record), field_value))
+
+
 def separator_count(text: Column) -> Column:
     """The commas that lie outside quotes."""
     return occurrences(F.when(text.contains('"'), F.regexp_replace(text, _QUOTED, "")).otherwise(text), ",")

@@ -13,7 +13,7 @@ FILE_KEY = ("upload_id", "filename")
 def fields_of_files(files: DataFrame) -> DataFrame:
     """One row per record and header column, with ``field_text``. The header itself is record 0."""
     records = files.select(*FILE_KEY, csv.split_records(F.col("csv_text")).alias("records"))
-    header = F.transform(csv.split_fields(F.get("records", 0)), csv.field_value)
+    header = csv.record_values(F.get("records", 0))
     return (
         records.select(*FILE_KEY, header.alias("header"), "records")
         .select(*FILE_KEY, "header", F.posexplode_outer("records").alias("record_no", "record"))

@@ -43,7 +43,7 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
     is_header = F.expr("block_no = 0 AND coalesce(index, 0) = 0")
     parsed = records.where(is_header | (F.col("record") != "")).select(
         F.when(is_header, F.col("chunk")).alias("chunk"),
-        F.transform(csv.split_fields(F.col("record")), csv.field_value).alias("fields"),
+        csv.record_values(F.col("record")).alias("fields"),
     )
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
