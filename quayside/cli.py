@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import trips
 from quayside.errors import QuaysideError, SettingError
+from quayside.frames import small_frame
 from quayside.functions.clock import utc_now
 from quayside.operators.events import valid_events
 from quayside.plans import compaction, gold, load, repair, salvage, silver, upload
 from quayside.plans.ingest import ingest_uploads
+from quayside.plans.landing import landed_objects
+from quayside.plans.ledger import refresh_ledger
 from quayside.queries.catalog import all_queries
-from quayside.reports import chunks, loads, raw_files
+from quayside.reports import chunks, loads, quality, raw_files
 from quayside.scratch import Scratch
 from quayside.sources.chunk_store import ChunkStore
 from quayside.sources.listing import Glob
@@ -79,10 +82,13 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_all(spark: SparkSession, args: Arguments) -> None:
-    """Load all raw trip files into the bronze table."""
+    """Load all raw trip files into the bronze table, and list those that had to be skipped."""
     zone, glob = _input(spark, args)
     options = {"record_source": args.record_source, "allow_missing_columns": args.allow_missing_columns}
-    print(load.load_raw_zone(zone, _table(spark, args), args.load_time, glob, **options))
+    report = load.load_raw_zone(zone, _table(spark, args), args.load_time, glob, **options)
+    print(report)
+    if report.files_skipped:
+        _emit(report.skipped, args)
 
 
 def load_new(spark: SparkSession, args: Arguments) -> None:
@@ -106,6 +112,28 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
         repair.backfill_days(raw, _table(spark, args), args.first_day, args.last_day, args.load_time, load.FILE_ARRIVAL)
 
 
+def rollback(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw a loaded upload from the table. Take its files out of the raw zone before the next full load."""
+    table = _table(spark, args)
+    landed, before = load.landed_records(RawZone(spark, args.raw_zone)), small_frame(spark, [], trips.BRONZE_SCHEMA)
+    if args.earlier_table:
+        before = _warehouse(spark, args).trip_table(args.earlier_table).rows()
+    _emit(repair.withdraw_upload(args.upload_id, landed, before, table, args.load_time), args)
+
+
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Store the raw values that cleaning drops or replaces in the table trip_quarantine."""
+    faults = quality.value_faults(load.landed_records(RawZone(spark, args.raw_zone)))
+    _warehouse(spark, args).table("trip_quarantine", by_day("landing_day", "landed_at")).replace_all(faults)
+
+
+def update_ledger(spark: SparkSession, args: Arguments) -> None:
+    """Bring the table upload_ledger up to date with the topic and the raw zone."""
+    landed = landed_objects(RawZone(spark, args.raw_zone))
+    ledger = _warehouse(spark, args).keyed_table("upload_ledger")
+    refresh_ledger(ledger, valid_events(_topic(spark, args).read()), landed)
+
+
 def repair_null_keys(spark: SparkSession, args: Arguments) -> None:
     """Remove the surplus copies of trips with a null in their key."""
     print(f"rows removed: {repair.remove_null_key_copies(_table(spark, args))}")
@@ -189,7 +217,8 @@ _TOPIC = (
     + _option("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="a connector option; repeatable")
     + _option("--batch-limit", type=int, help="files (folder) or messages (Kafka) per batch")
 )
-_ROUTE = _TOPIC + _STORE + _CHECKPOINT + _option("--raw-zone", required=True, help="the folder of the raw zone")
+_ZONE = _option("--raw-zone", required=True, help="the folder of the raw zone")
+_ROUTE = _TOPIC + _STORE + _ZONE + _CHECKPOINT
 _UPLOAD = (
     _option("files", nargs="+", help="CSV files, folders or patterns")
     + _option("--dataset", required=True, help=f"the target dataset; only '{trips.DATASET}' is loaded as trips")
@@ -212,6 +241,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list]] = {
         load_all,
         _INPUT
         + _LOAD
+        + _OUTPUT
         + _option("--record-source", action="store_true", help="store the file that each trip came from")
         + _option("--allow-missing-columns", action="store_true", help="read columns that a file lacks as null"),
     ),
@@ -221,6 +251,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list]] = {
         backfill,
         _INPUT + _option("first_day", type=date.fromisoformat) + _option("last_day", type=date.fromisoformat) + _LOAD,
     ),
+    "rollback": (
+        rollback,
+        _option("upload_id")
+        + _ZONE
+        + _LOAD
+        + _OUTPUT
+        + _option("--earlier-table", help="a copy from before the load, if the table has trips that no raw file has"),
+    ),
+    "quarantine": (quarantine, _ZONE + _WAREHOUSE),
+    "ledger": (update_ledger, _TOPIC + _ZONE + _WAREHOUSE),
     "repair": (repair_null_keys, _TABLE),
     "compact": (compact, _TABLE + _option("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)),
     "marts": (build_marts, _TABLE),

@@ -62,6 +62,11 @@ def upload_of_key(object_key: Column) -> Column:
     return F.when(folder.startswith(prefix), F.substr(folder, F.lit(len(prefix) + 1)))
 
 
+def chunk_of_key(object_key: Column) -> Column:
+    """The chunk that a raw object holds, or null if its key does not name one."""
+    return F.regexp_extract(object_key, r"\A[^/]*/[^/]*/chunk_(-?[0-9]+)\.parquet", 1).try_cast("bigint")
+
+
 def path_segment(name: Column) -> Column:
     """A client-supplied name as a single, harmless path segment.
 

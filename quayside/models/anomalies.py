@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside import trips
 from quayside.functions.numbers import is_finite_sql
+from quayside.operators.cleaning import with_readings
 from quayside.operators.events import CHUNK_KEY
-from quayside.reports.quality import reading_of, with_readings
 from quayside.scratch import keep
 
 HOLD_SCORE = 6.0
@@ -26,10 +26,10 @@ def score_chunks(raw: DataFrame, stored: DataFrame, hold_score: float = HOLD_SCO
     """
     signals = [
         *(_share(f"{rule.source} absent", f"count(*) - count({rule.source})") for rule in trips.RULES),
-        *(_share(f"{rule.source} junk", f"count({rule.source}) - count({reading_of(rule)})") for rule in trips.RULES),
-        *(_magnitude(f"{rule.source} magnitude", reading_of(rule)) for rule in _MEASURED),
+        *(_share(f"{rule.source} junk", f"count({rule.source}) - count({rule.reading})") for rule in trips.RULES),
+        *(_magnitude(f"{rule.source} magnitude", rule.reading) for rule in _MEASURED),
     ]
-    observed = keep(_summarise(with_readings(raw), CHUNK_KEY, signals))
+    observed = keep(_summarise(with_readings(raw, trips.RULES), CHUNK_KEY, signals))
     history = _summarise(stored, (), [_magnitude(f"{rule.source} magnitude", rule.target) for rule in _MEASURED])
 
     quartiles = F.percentile_approx("mean", [0.25, 0.5, 0.75])

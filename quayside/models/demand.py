@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside import trips
 from quayside.functions.clock import MICROS_PER_HOUR, micros_between, plus_hours, time_literal
 from quayside.functions.numbers import floor_div
-from quayside.plans.gold import zone_pickups
 from quayside.scratch import keep
 
 WEEK_HOURS = 168
@@ -26,7 +26,7 @@ def forecast_week(stored: DataFrame, week_start: datetime, history_weeks: int =
     start = time_literal(week_start)
     hour = floor_div(micros_between(start, F.col("pickup_datetime")), MICROS_PER_HOUR)
     counts = (
-        zone_pickups(stored)
+        trips.zone_pickups(stored)
         .groupBy("pu_location_id", F.pmod(hour, F.lit(WEEK_HOURS)).cast("int").alias("slot"))
         .agg(
             F.count_if(hour < 0).alias("earlier"),

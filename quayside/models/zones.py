@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import trips
 from quayside.errors import QuaysideError
 from quayside.operators.pagerank import pagerank
-from quayside.plans.gold import ROUTE, routed_trips, zone_pickups
 from quayside.scratch import keep
 
 _HOURS = range(24)
@@ -21,7 +21,7 @@ def flow_rank(stored: DataFrame, damping: float = 0.85) -> DataFrame:
 
     The trips are read once, into a count per route. Everything after that works on routes.
     """
-    routes = keep(routed_trips(stored).groupBy(*ROUTE).count().toDF("source", "target", "weight"))
+    routes = keep(trips.routed(stored).groupBy(*trips.ROUTE).count().toDF("source", "target", "weight"))
     ends = routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (location_id, leaving, arriving)")
     volumes = ends.groupBy("location_id").agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
     return pagerank(routes, damping).toDF("location_id", "score").join(volumes, "location_id")
@@ -31,7 +31,7 @@ def rhythm_clusters(stored: DataFrame, clusters: int = 4, min_trips: int = 10) -
     """Group zones by k-means over their shares of pickups per hour of day. A cluster is named by its least zone."""
     hourly = F.array(*[F.count_if(F.col("hour") == hour) for hour in _HOURS])
     profiles = keep(
-        zone_pickups(stored)
+        trips.zone_pickups(stored)
         .withColumn("hour", F.hour("pickup_datetime"))
         .groupBy("pu_location_id")
         .agg(F.count("*").alias("trip_count"), hourly.alias("hourly"))

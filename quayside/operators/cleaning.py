@@ -37,13 +37,14 @@ class ColumnRule:
     def is_numeric(self) -> bool:
         return self.data_type in ("int", "float", "double")
 
-    def reading(self) -> Column:
-        """The value as written, before any default: null if the text is null or junk."""
-        return _compiled_apart(self._parsed())
+    @property
+    def reading(self) -> str:
+        """The name of the column that :func:`with_readings` adds for this rule."""
+        return f"{self.source}_reading"
 
     def cleaned(self) -> Column:
         """The typed column, under its target name."""
-        value = self._parsed()
+        value = self.parsed()
         if self.if_junk is not None:
             value = F.coalesce(value, self._constant(self.if_junk))
         if self.if_absent != self.if_junk:
@@ -52,7 +53,8 @@ class ColumnRule:
             value = F.greatest(self._constant(0), value)
         return _compiled_apart(value).alias(self.target)
 
-    def _parsed(self) -> Column:
+    def parsed(self) -> Column:
+        """The value as written, before any default: null if the text is null or junk."""
         if self.data_type == "int":
             return parsing.to_int(self.source)
         if self.data_type == "timestamp_ntz":
@@ -107,3 +109,8 @@ def is_dropped(rules: Sequence[ColumnRule]) -> Column:
 def clean(text_rows: DataFrame, rules: Sequence[ColumnRule], carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` columns and one typed column per rule, for the rows that have every required column."""
     return text_rows.where(~is_dropped(rules)).select(*carry, *[rule.cleaned() for rule in rules])
+
+
+def with_readings(text_rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
+    """Add each column's value as written, so that a report parses it once however often it looks at it."""
+    return text_rows.withColumns({rule.reading: _compiled_apart(rule.parsed()) for rule in rules})

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import parallelism
 from quayside.operators import ordered
 from quayside.scratch import keep
-from quayside.sources.tasks import parallelism
 
 HOT_KEY_ROWS = 50_000
 _KEY_BUCKETS = 65_536

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import small_frame
 from quayside.operators.keys import join_on
-from quayside.sources.tasks import small_frame
 
 
 def spread_over_files(rows: DataFrame, partition: str, file_counts: Mapping[object, int], spread: Column) -> DataFrame:

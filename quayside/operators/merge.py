@@ -46,6 +46,11 @@ def update_matched(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Da
     return paired.withColumns(replaced).select(stored.columns)
 
 
+def matching(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
+    """The changes that match a stored row."""
+    return join_on(changes, stored.select(*rule.keys).distinct(), rule.keys, null_safe=rule.null_safe)
+
+
 def insert_new(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """The changes that match no stored row."""
     stored_keys = stored.select(*rule.keys).distinct()

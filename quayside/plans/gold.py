@@ -16,8 +16,6 @@ from quayside.operators.keys import join_on
 from quayside.scratch import keep
 from quayside.sources.table import Table
 
-ROUTE = ("pu_location_id", "do_location_id")
-
 
 def daily_totals(stored: DataFrame) -> DataFrame:
     """Trips, fares, tips and totals per pickup day."""
@@ -49,20 +47,10 @@ def refresh_daily_summary(bronze: Table, summary: Table, days: Collection[date |
         summary.replace_partitions(totals.fillna(0, ["previous_count"]).withColumn("refreshed_at", load), days)
 
 
-def zone_pickups(stored: DataFrame) -> DataFrame:
-    """The trips whose pickup time and zone are known."""
-    return stored.where("pickup_datetime IS NOT NULL AND pu_location_id > 0")
-
-
-def routed_trips(stored: DataFrame) -> DataFrame:
-    """The trips whose two zones are known."""
-    return stored.where("pu_location_id > 0 AND do_location_id > 0")
-
-
 def zone_hourly(stored: DataFrame) -> DataFrame:
     """Demand and revenue per pickup zone and hour. The trailing day is a window over hours, not over trips."""
     hours = (
-        zone_pickups(stored)
+        trips.zone_pickups(stored)
         .groupBy("pu_location_id", hour_start(F.col("pickup_datetime")).alias("hour_start"))
         .agg(
             F.count("*").alias("trip_count"),
@@ -76,15 +64,17 @@ def zone_hourly(stored: DataFrame) -> DataFrame:
 
 def top_routes(stored: DataFrame, per_zone: int = 5) -> DataFrame:
     """Each pickup zone's busiest destinations, with their share of its trips and their exact median duration."""
-    routed, seconds = routed_trips(stored), trips.duration_seconds()
-    routes = routed.groupBy(*ROUTE).agg(F.count("*").alias("trip_count"))
+    routed, seconds = trips.routed(stored), trips.duration_seconds()
+    routes = routed.groupBy(*trips.ROUTE).agg(F.count("*").alias("trip_count"))
     zones = routes.groupBy("pu_location_id").agg(F.sum("trip_count").alias("zone_trips"))
     rank = F.row_number().over(Window.partitionBy("pu_location_id").orderBy(F.desc("trip_count"), "do_location_id"))
     ranked = routes.withColumn("route_rank", rank).where(F.col("route_rank") <= per_zone)
     busiest = keep(ranked.join(zones, "pu_location_id"))
-    timed = routed.where(seconds > 0).join(busiest, list(ROUTE), "left_semi")
-    medians = quantiles.distribution(timed, ROUTE, seconds).groupBy(*ROUTE).agg(quantiles.median().alias("median"))
-    return busiest.join(medians, list(ROUTE), "left").select(
+    timed = routed.where(seconds > 0).join(busiest, list(trips.ROUTE), "left_semi")
+    medians = quantiles.distribution(timed, trips.ROUTE, seconds).groupBy(*trips.ROUTE).agg(
+        quantiles.median().alias("median")
+    )
+    return busiest.join(medians, list(trips.ROUTE), "left").select(
         "pu_location_id",
         "route_rank",
         "do_location_id",

@@ -57,11 +57,16 @@ def land_chunks(events: DataFrame, store: ChunkStore, zone: RawZone, options: La
 
 
 def landed_objects(zone: RawZone) -> DataFrame:
-    """What the footers of the landed objects say: their chunk, ``row_count``, ``null_count`` and ``column_types``."""
+    """The landed objects: their chunk, ``landed_at``, ``row_count``, ``null_count`` and ``column_types``."""
     files = zone.inspect(zone.discover(ALL_DATASETS)).where(F.isnotnull("origin"))
     types = F.transform("fields", lambda field: F.concat(field["name"], F.lit(":"), field["type"]))
     return files.withColumn("origin", F.from_json("origin", _ORIGIN_SCHEMA)).select(
-        "object_key", "origin.*", "row_count", "null_count", F.array_join(types, ",").alias("column_types")
+        "object_key",
+        "origin.*",
+        F.col("modified_at").alias("landed_at"),
+        "row_count",
+        "null_count",
+        F.array_join(types, ",").alias("column_types"),
     )
 
 

@@ -7,15 +7,16 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import trips
 from quayside.functions.clock import time_literal
+from quayside.functions.naming import chunk_of_key, upload_of_key
 from quayside.operators.cleaning import is_dropped
 from quayside.operators.dedup import latest_per_key
 from quayside.operators.merge import MergeRule
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, keep
 from quayside.sources.listing import Glob
 from quayside.sources.raw_zone import RawFiles, RawZone
 from quayside.sources.table import Table
@@ -56,8 +57,15 @@ class LoadReport:
     rows_kept: int
     days: list[date | None] = field(repr=False)
     table_rows: int | None = None
-    files_read: int | None = None
-    files_skipped: int | None = None
+
+
+@dataclass(frozen=True, kw_only=True)
+class FileLoadReport(LoadReport):
+    """What a load of raw files did. ``skipped`` lists the files that did not open, with the reason."""
+
+    files_read: int
+    files_skipped: int
+    skipped: DataFrame = field(repr=False)
 
 
 def upsert_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: LoadPolicy = LoadPolicy()) -> LoadReport:
@@ -94,6 +102,19 @@ def read_trip_files(
     return zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]), found
 
 
+def landed_records(zone: RawZone, glob: Glob = TRIP_FILES) -> DataFrame:
+    """A live zone's trip records with the columns of ``trips.ARRIVAL``, as reports, the ledger and rollbacks take them.
+
+    Where a chunk is a folder of several files, its rows are numbered on through them in the order of their names.
+    """
+    key = F.col("object_key")
+    chunk = {"upload_id": F.coalesce(upload_of_key(key), key), "chunk_id": F.coalesce(chunk_of_key(key), F.lit(0))}
+    rows_before = F.sum("row_count").over(Window.partitionBy(*chunk).orderBy(key)) - F.col("row_count")
+    files = zone.inspect(zone.discover(glob)).withColumns(chunk).withColumn("rows_before", rows_before)
+    records = zone.read_text(RawFiles.of(keep(files)), trips.RAW_COLUMNS, [*chunk, "rows_before", "modified_at"])
+    return records.selectExpr(*chunk, "rows_before + row_no AS row_no", "modified_at AS landed_at", *trips.RAW_COLUMNS)
+
+
 def load_raw_zone(
     zone: RawZone,
     table: Table,
@@ -102,7 +123,7 @@ def load_raw_zone(
     *,
     record_source: bool = False,
     allow_missing_columns: bool = False,
-) -> LoadReport:
+) -> FileLoadReport:
     """Load every raw file that the pattern selects. Files that do not open are reported and skipped.
 
     Nothing is written if no file opens, if a page is damaged, or if the files' column names differ and that is not
@@ -112,7 +133,8 @@ def load_raw_zone(
     with Scratch(zone.spark) as scratch:
         raw, found = read_trip_files(zone, glob, scratch, allow_missing_columns)
         report = load_trips(raw, table, loaded_at, policy)
-    return replace(report, files_read=found.readable, files_skipped=found.skipped)
+        skipped = keep(found.skipped_files())
+    return FileLoadReport(**vars(report), files_read=found.readable, files_skipped=found.skipped, skipped=skipped)
 
 
 def run_scheduled_loads(

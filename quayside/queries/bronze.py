@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.frames import small_frame
 from quayside.functions.naming import raw_object_key
 from quayside.functions.numbers import finite_sum
 from quayside.operators.keys import join_on
@@ -16,7 +17,6 @@ from quayside.plans import load, repair
 from quayside.plans.compaction import TARGET_FILE_BYTES, compact_table
 from quayside.reports import duplicates, loads
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
-from quayside.sources.tasks import small_frame
 
 
 def raw_to_bronze(spark: SparkSession, snapshot_dir: str, loaded_at: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -28,6 +28,7 @@ from quayside.streaming.monitors import HeaderChanges, HourlyThroughput, Overdue
 from quayside.streaming.totals import ZoneTotals
 
 RUNS = 2
+LOAD_RUNS = 3
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -85,7 +86,7 @@ def stream_land_chunks(spark: SparkSession, snapshot_dir: str, runs: int = RUNS)
     job = ChunkLanding(ChunkRoute(topic, copy.restore_chunk_store(), zone), copy.warehouse, copy.location("checkpoint"))
     _replay(job, {topic: _messages(copy, runs)})
     unescaped_key = raw_object_key(F.col("dataset_name"), F.col("upload_id"), F.col("chunk_id"))
-    return landed_objects(zone).withColumn("object_key", unescaped_key).drop("filename")
+    return landed_objects(zone).withColumn("object_key", unescaped_key).drop("filename", "landed_at")
 
 
 def stream_events_to_bronze(
@@ -101,7 +102,7 @@ def stream_events_to_bronze(
 
 
 def stream_upsert_bronze(
-    spark: SparkSession, snapshot_dir: str, runs: int = RUNS, loaded_at: datetime = SNAPSHOT_TIME
+    spark: SparkSession, snapshot_dir: str, runs: int = LOAD_RUNS, loaded_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The bronze table after the landed records were upserted as they arrived."""
     copy = WorkingCopy(spark, snapshot_dir)
@@ -111,7 +112,7 @@ def stream_upsert_bronze(
 
 
 def stream_raw_files_to_bronze(
-    spark: SparkSession, snapshot_dir: str, runs: int = RUNS, loaded_at: datetime = SNAPSHOT_TIME
+    spark: SparkSession, snapshot_dir: str, runs: int = LOAD_RUNS, loaded_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The new bronze table that results from loading raw files as they appeared, with each trip's file."""
     copy = WorkingCopy(spark, snapshot_dir)

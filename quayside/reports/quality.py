@@ -8,24 +8,14 @@ from pyspark.sql import functions as F
 from quayside import trips
 from quayside.functions.numbers import finite, is_finite_sql
 from quayside.operators import ordered, quantiles
-from quayside.operators.cleaning import ColumnRule, is_dropped
+from quayside.operators.cleaning import ColumnRule, is_dropped, with_readings
 from quayside.operators.keys import join_on
 from quayside.scratch import keep
 
 
-def with_readings(raw: DataFrame) -> DataFrame:
-    """Add each raw column's value as read, before defaults, so that it is parsed once however often it is used."""
-    return raw.withColumns({reading_of(rule): rule.reading() for rule in trips.RULES})
-
-
-def reading_of(rule: ColumnRule) -> str:
-    """The name of the column that :func:`with_readings` adds for a rule."""
-    return f"{rule.source}_reading"
-
-
 def _is_junk(rule: ColumnRule) -> Column:
     """Whether the raw text is there but does not read as its type."""
-    return F.isnotnull(rule.source) & F.isnull(reading_of(rule))
+    return F.isnotnull(rule.source) & F.isnull(rule.reading)
 
 
 def value_faults(raw: DataFrame) -> DataFrame:
@@ -36,7 +26,7 @@ def value_faults(raw: DataFrame) -> DataFrame:
         if rule.required:
             kind = kind.when(F.isnull(rule.source), "missing_time")
         if rule.non_negative:
-            kind = kind.when(F.col(reading_of(rule)) < 0, "negative")
+            kind = kind.when(F.col(rule.reading) < 0, "negative")
         breaks_key = _is_junk(rule) if rule.target in trips.KEY else F.lit(False)
         details = F.struct(
             F.lit(rule.source).alias("column_name"),
@@ -48,7 +38,7 @@ def value_faults(raw: DataFrame) -> DataFrame:
 
     faults = F.array(*[fault(rule) for rule in trips.RULES if rule.data_type != "string"])
     return (
-        with_readings(raw)
+        with_readings(raw, trips.RULES)
         .select(*trips.ARRIVAL, is_dropped(trips.RULES).alias("row_dropped"), F.inline(faults))
         .where(F.isnotnull("fault"))
         .select(*trips.ARRIVAL, "column_name", "raw_value", "fault", "row_dropped", "breaks_key")
@@ -59,7 +49,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
     """Nulls, junk, negatives and extremes per upload and raw column."""
 
     def summary(rule: ColumnRule) -> str:
-        text, reading = rule.source, reading_of(rule)
+        text, reading = rule.source, rule.reading
         sound = f"count_if({reading} IN {rule.expected})" if rule.expected else f"count({reading})"
         negatives, low, high = "0L", "NULL", "NULL"
         if rule.is_numeric:
@@ -73,7 +63,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
         )"""
 
     summaries = F.expr(f"array({', '.join(map(summary, trips.RULES))})").alias("columns")
-    return with_readings(raw).groupBy("upload_id").agg(summaries).select("upload_id", F.inline("columns"))
+    return with_readings(raw, trips.RULES).groupBy("upload_id").agg(summaries).select("upload_id", F.inline("columns"))
 
 
 def fare_shift(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import extended, parallelism
 from quayside.functions.naming import name_of_segment, path_segment
 from quayside.operators.csv_files import FILE_KEY
 from quayside.sources.listing import list_files
 from quayside.sources.storage import Folder
-from quayside.sources.tasks import extended, map_files, parallelism, sections
+from quayside.sources.tasks import map_files, sections
 
 BLOCK_BYTES = 256 * 1024
 _LONGEST_NAME_BYTES = 255

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.frames import parallelism
 from quayside.functions.parsing import matches
 from quayside.sources.storage import Folder, is_draft
-from quayside.sources.tasks import map_files, parallelism
+from quayside.sources.tasks import map_files
 
 LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 _GLOB_TOKEN = re.compile(r"\[[^\]]+\]|\{[^}]*\}|.", re.DOTALL)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import SettingError
-from quayside.operators.merge import MergeRule, merge
+from quayside.operators.merge import MergeRule, matching, merge
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
 from quayside.sources.table import PartitionValue, Table, sql_string
@@ -97,17 +97,12 @@ class ParquetTable(Table):
         ``arrange`` shuffles the rows into the tasks that write them. By default adaptive execution does, which gives
         a small partition one file and spreads a hot one over many tasks.
         """
-        column = self.partitioning.column
-        rows = self.partitioning.add_to(rows)
         with self.writing():
             if self.exists():
                 self._require_same_columns(rows)
             else:
-                self._register(rows.schema)
-            arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
-            writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.uri, partitionBy=column, compression="snappy")
-            self.spark.catalog.recoverPartitions(self.identifier)
+                self._register(self.partitioning.add_to(rows).schema)
+            self._write(rows, "overwrite", arrange)
 
     def replace_all(self, rows: DataFrame) -> None:
         with self.writing():
@@ -122,12 +117,27 @@ class ParquetTable(Table):
             if not self.exists():
                 self.write_partitions(rows, arrange)
             elif partitions:
+                self._require_same_columns(rows)
                 self._rewrite(rows, partitions, arrange)
 
     def _merge(self, changes: DataFrame, rule: MergeRule) -> None:
-        self._require_same_columns(self.partitioning.add_to(rule.insertable(changes)))
-        if touched := self.partitioning.values_in(changes):
-            self._rewrite(merge(self.rows(touched), changes, rule), touched if rule.delete_flag else ())
+        """Rewrite the partitions in which a change meets a stored row, and only append to the others."""
+        self._require_same_columns(rule.insertable(changes))
+        by = self.partitioning
+        touched = set(by.values_in(changes))
+        matched = set(by.values_in(matching(changes, self.rows(touched), rule)))
+        if matched:
+            merged = merge(self.rows(matched), by.only(changes, matched), rule)
+            self._rewrite(merged, may_become_empty=matched if rule.delete_flag else ())
+        if touched - matched:
+            self._write(rule.insertable(by.only(changes, touched - matched)), "append")
+
+    def _write(self, rows: DataFrame, mode: str, arrange: Arrangement | None = None) -> None:
+        rows, column = self.partitioning.add_to(rows), self.partitioning.column
+        arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
+        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.uri, partitionBy=column, compression="snappy")
+        self.spark.catalog.recoverPartitions(self.identifier)
 
     def _rewrite(
         self, rows: DataFrame, may_become_empty: Collection[PartitionValue], arrange: Arrangement | None = None
@@ -135,7 +145,6 @@ class ParquetTable(Table):
         rewrite = self.folder / ".rewrites" / uuid.uuid4().hex
         rows.write.parquet((rewrite / "rows").uri)
         saved = self.spark.read.schema(rows.schema).parquet((rewrite / "rows").uri)
-        self._require_same_columns(self.partitioning.add_to(saved))
         emptied = self._left_empty(saved, may_become_empty)
         rewrite.write("ready", json.dumps(emptied).encode())
         self._apply(rewrite, saved, emptied, arrange)
@@ -175,5 +184,5 @@ class ParquetTable(Table):
 
     def _require_same_columns(self, rows: DataFrame) -> None:
         """Writing by path bypasses the catalog's own check, and files of two schemas would be unreadable together."""
-        if differing := set(rows.dtypes) ^ set(self.spark.table(self.identifier).dtypes):
+        if differing := set(self.partitioning.add_to(rows).dtypes) ^ set(self.spark.table(self.identifier).dtypes):
             raise SettingError(f"the rows do not fit the table {self.name}; they differ in {sorted(differing)}")

@@ -14,11 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import extended
 from quayside.functions import csv
 from quayside.sources.arrow_text import as_text
 from quayside.sources.raw_zone import ORIGIN_PROPERTY, RawZone, read_footer
 from quayside.sources.storage import Folder
-from quayside.sources.tasks import extended, sections
+from quayside.sources.tasks import sections
 
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
 

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import InputError
+from quayside.frames import extended, parallelism
 from quayside.sources.arrow_text import as_text
 from quayside.sources.listing import Glob, find_files, list_files
 from quayside.sources.storage import Folder
-from quayside.sources.tasks import extended, map_files, parallelism
+from quayside.sources.tasks import map_files
 
 log = logging.getLogger(__name__)
 

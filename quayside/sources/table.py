@@ -47,6 +47,10 @@ class Partitioning:
         """The partitions that the rows fall into. The calendar or the bucket count bounds this list."""
         return [row[0] for row in rows.select(self.value()).distinct().collect()]
 
+    def only(self, rows: DataFrame, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows that fall into these partitions."""
+        return self.add_to(rows).where(self.is_among(values)).select(rows.columns)
+
     def is_among(self, values: Collection[PartitionValue]) -> Column:
         """A filter on the partition column, which prunes a scan. Null is a partition like any other."""
         named = F.col(self.column).isin([value for value in values if value is not None])

@@ -45,6 +45,7 @@ RULES = (
 # The columns that identify a trip. No amount is among them, so a fare and its reversal are the same trip.
 KEY = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "vendor_id")
 
+ROUTE = ("pu_location_id", "do_location_id")
 RAW_COLUMNS = tuple(rule.source for rule in RULES)
 COLUMNS = tuple(rule.target for rule in RULES)
 VALUES = tuple(name for name in COLUMNS if name not in KEY)
@@ -94,3 +95,13 @@ def latest(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
 def stamped(trips: DataFrame, loaded_at: datetime) -> DataFrame:
     """Add the load time. The caller gives it, so that every task and every retry writes the same one."""
     return trips.withColumn("ingestion_timestamp", time_literal(loaded_at))
+
+
+def zone_pickups(stored: DataFrame) -> DataFrame:
+    """The trips whose pickup time and zone are known."""
+    return stored.where("pickup_datetime IS NOT NULL AND pu_location_id > 0")
+
+
+def routed(stored: DataFrame) -> DataFrame:
+    """The trips whose two zones are known."""
+    return stored.where("pu_location_id > 0 AND do_location_id > 0")

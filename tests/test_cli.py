@@ -70,6 +70,21 @@ def test_the_stages_and_the_upkeep_as_separate_commands(spark, run, trips_csv, t
         assert spark.read.parquet(f"{tmp_path}/report-{number}").count() == rows
 
 
+def test_a_bad_upload_is_traced_and_withdrawn(spark, run, trips_csv, tmp_path, warehouse):
+    bad = put(tmp_path, "bad.csv", "\n".join([TRIP_HEADER, trip_line(1, fare_amount="$7"), trip_line(3)]))
+    for file in (trips_csv, bad):
+        run(f"upload {file} --dataset taxi URL TOPIC STORE")
+        run("land TOPIC STORE ZONE TABLES")
+    run("load FILES TABLES")
+    zone = f"--raw-zone {tmp_path}/raw"
+    run(f"ledger TOPIC {zone} TABLES")
+    assert_rows(spark.table(f"{warehouse.namespace}.upload_ledger").select("status"), [("completed",)] * 2)
+    run(f"quarantine {zone} TABLES")
+    (fault,) = spark.table(f"{warehouse.namespace}.trip_quarantine").collect()
+    run(f"rollback {fault.upload_id} {zone} TABLES")
+    assert_rows(warehouse.trip_table().rows().select("fare_amount"), [(6.0,), (7.0,)])
+
+
 def test_any_query_runs_on_a_snapshot(run, snapshot_dir, capsys):
     run(f"query chunk_retention {snapshot_dir} --show 1")
     assert "folder_expired" in capsys.readouterr().out

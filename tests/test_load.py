@@ -45,6 +45,7 @@ def test_drifted_files_are_loaded_and_every_row_is_accounted_for(zone, warehouse
         report = load.load_raw_zone(raw, table, NOW, record_source=True)
         assert (report.rows_read, report.rows_filtered, report.rows_duplicate, report.rows_kept) == (5, 1, 2, 2)
         assert (report.table_rows, report.files_read, report.files_skipped) == (2, 3, 2)
+        assert_rows(report.skipped.select("size_bytes"), [(0,), (11,)])
         assert_rows(
             table.rows().select("vendor_id", "fare_amount", "data_source"),
             [(1, 9.5, "taxi/upload_id=u/chunk_5.parquet"), (None, 1.0, "taxi/upload_id=u/chunk_9.parquet")],
@@ -75,6 +76,14 @@ def test_missing_columns_can_be_allowed(zone, warehouse):
     assert_rows(table.rows().select("tip_amount"), [(0.0,), (1.0,)])
 
 
+def test_every_record_of_a_live_zone_has_a_position_of_its_own(spark, tmp_path):
+    for name in ("chunk_1.parquet", "chunk_2.parquet/a.parquet", "chunk_2.parquet/b.parquet", "other.parquet"):
+        put(tmp_path, f"taxi/upload_id=u/{name}", SOUND_FILE)
+    records = load.landed_records(RawZone(spark, str(tmp_path)))
+    assert records.dtypes == landed(spark, []).dtypes
+    assert_rows(records.select("upload_id", "chunk_id", "row_no"), [("u", 1, 1), ("u", 2, 1), ("u", 2, 2), ("u", 0, 1)])
+
+
 def test_repair_removes_what_reruns_on_plain_equality_piled_up(spark, warehouse):
     table, raw = warehouse.trip_table(), landed(spark, [raw_trip(day=1), raw_trip(day=2, vendorid="x")])
     times = [NOW + timedelta(hours=hour) for hour in range(3)]

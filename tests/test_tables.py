@@ -59,6 +59,13 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, table):
     assert pq.read_metadata(written).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_day_that_only_gains_rows_keeps_its_files(spark, table):
+    before = data_files(table.location)["day=2025-10-06"]
+    table.upsert(frame(spark, SCHEMA, [(MONDAY.replace(hour=1), 5)]), BY_TIME)
+    assert before < data_files(table.location)["day=2025-10-06"]
+    assert_rows(table.rows(), [*STORED, (MONDAY.replace(hour=1), 5)])
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_deleting_the_last_row_empties_its_partition(spark, table, configure, session_mode):
     configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
@@ -108,9 +115,12 @@ def test_a_stop_in_the_middle_of_a_commit_loses_no_rows(spark, warehouse, table,
         spark.sql(f"INSERT OVERWRITE {table.name} PARTITION (day = '2025-10-06') SELECT NULL, NULL WHERE false")
         raise KeyboardInterrupt
 
+    early = MONDAY.replace(hour=1)
+    table.upsert(frame(spark, SCHEMA, [(early, 0)]), BY_TIME)
     monkeypatch.setattr(table, "write_partitions", lose_a_partition_and_stop)
     with pytest.raises(KeyboardInterrupt):
-        table.upsert(frame(spark, SCHEMA, [(MONDAY.replace(hour=1), 5)]), BY_TIME)
+        table.upsert(frame(spark, SCHEMA, [(early, 5)]), BY_TIME)
+    assert table.rows([MONDAY.date()]).isEmpty()
 
     for value in (6, 7):
         restarted = warehouse.table("readings", by_day("day", "at"))
