@@ -1,11 +1,12 @@
-"""Small conveniences for building DataFrames."""
+"""Small conveniences for building and writing DataFrames."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,3 +26,12 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
     return spark.createDataFrame(table, schema)
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends only these rows to a folder.
+
+    Appends to one folder share a work area, and each publishes whatever it finds there, including the finished tasks
+    of a job that was killed. An attempt id of its own gives this one a separate area.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.frames import appender
 from quayside.sources.storage import Folder
 
 # Spark's default would silently pass over files that are a week older than the newest one.
@@ -22,7 +23,7 @@ class Feed:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which running streams and later runs then pick up."""
-        rows.write.mode("append").parquet(self.folder.uri)
+        appender(rows).parquet(self.folder.uri)
 
     def read(self) -> DataFrame:
         """Everything appended so far."""

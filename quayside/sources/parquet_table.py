@@ -11,11 +11,12 @@ from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import SettingError
+from quayside.frames import appender
 from quayside.operators.merge import MergeRule, matching, merge
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
@@ -34,7 +35,7 @@ class PartitionFiles(NamedTuple):
 
 
 class ParquetTable(Table):
-    """A table that is changed by overwriting whole partitions.
+    """A table that is changed by appending to partitions or overwriting them whole.
 
     Spark's partition overwrite is not atomic: a job that stops while it commits can leave a partition missing. That
     is harmless if the rows came from elsewhere, but not if they came from the partition itself. Such rewrites first
@@ -102,7 +103,7 @@ class ParquetTable(Table):
                 self._require_same_columns(rows)
             else:
                 self._register(self.partitioning.add_to(rows).schema)
-            self._write(rows, "overwrite", arrange)
+            self._write(rows, _partition_overwriter, arrange)
 
     def replace_all(self, rows: DataFrame) -> None:
         with self.writing():
@@ -130,13 +131,14 @@ class ParquetTable(Table):
             merged = merge(self.rows(matched), by.only(changes, matched), rule)
             self._rewrite(merged, may_become_empty=matched if rule.delete_flag else ())
         if touched - matched:
-            self._write(rule.insertable(by.only(changes, touched - matched)), "append")
+            self._write(rule.insertable(by.only(changes, touched - matched)), appender)
 
-    def _write(self, rows: DataFrame, mode: str, arrange: Arrangement | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter], arrange: Arrangement | None = None
+    ) -> None:
         rows, column = self.partitioning.add_to(rows), self.partitioning.column
         arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
-        writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, partitionBy=column, compression="snappy")
+        writer(arranged).parquet(self.folder.uri, partitionBy=column, compression="snappy")
         self.spark.catalog.recoverPartitions(self.identifier)
 
     def _rewrite(
@@ -186,3 +188,7 @@ class ParquetTable(Table):
         """Writing by path bypasses the catalog's own check, and files of two schemas would be unreadable together."""
         if differing := set(self.partitioning.add_to(rows).dtypes) ^ set(self.spark.table(self.identifier).dtypes):
             raise SettingError(f"the rows do not fit the table {self.name}; they differ in {sorted(differing)}")
+
+
+def _partition_overwriter(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -205,12 +205,10 @@ def read_footer(folder: Folder, key: str) -> dict:
     The bytes are fetched before they are decoded. A storage outage therefore fails the task, which Spark retries,
     and is never mistaken for a corrupt file that may be skipped.
     """
-    with folder.open(key) as source:
-        size = source.size()
-        tail = source.read_at(min(size, 8), max(size - 8, 0))
-        if tail.endswith(b"PAR1"):
-            length = min(size, int.from_bytes(tail[:4], "little") + 8)
-            tail = source.read_at(length, size - length)
+    try:
+        tail = _footer_bytes(folder, key)
+    except FileNotFoundError:
+        return {"error_text": "the file has gone since it was listed"}
     try:
         parquet = _open_parquet(pa.BufferReader(tail))
         groups = [parquet.metadata.row_group(index) for index in range(parquet.num_row_groups)]
@@ -225,6 +223,17 @@ def read_footer(folder: Folder, key: str) -> dict:
         return {"error_text": str(error)}
 
 
+def _footer_bytes(folder: Folder, key: str) -> bytes:
+    """The end of a file, as far back as its last eight bytes say that the footer reaches."""
+    with folder.open(key) as source:
+        size = source.size()
+        tail = source.read_at(min(size, 8), max(size - 8, 0))
+        if not tail.endswith(b"PAR1"):
+            return tail
+        length = min(size, int.from_bytes(tail[:4], "little") + 8)
+        return source.read_at(length, size - length)
+
+
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_dictionary(kind):
         return _type_name(kind.value_type)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.operators.csv_files import infer_types
 from quayside.operators.events import valid_events
 from quayside.plans.landing import LandingOptions, land_chunks, landed_objects
 from quayside.sources.chunk_store import BLOCK_BYTES, ChunkStore
@@ -172,6 +173,9 @@ def test_only_new_or_replaced_raw_files_are_loaded(spark, tmp_path, route, wareh
     table = warehouse.trip_table()
     job = RawFileLoad(route.zone, warehouse, table, checkpoint)
     land("empty", b"", at=1)
+    land("withdrawn", parquet_bytes([raw_trip(9)]), at=1)
+    job.note_arrivals()
+    (tmp_path / "raw/taxi/upload_id=u/withdrawn.parquet").unlink()
     job.run()
     land("a", parquet_bytes([raw_trip(1, fare_amount="1"), raw_trip(2, fare_amount="2")]), at=10**9)
     job.run()
@@ -182,7 +186,8 @@ def test_only_new_or_replaced_raw_files_are_loaded(spark, tmp_path, route, wareh
     job.run()
     assert data_files(table.location) == files
     assert_rows(table.rows().select("fare_amount"), [(1.0,), (3.0,), (5.0,)])
-    assert_rows(job.skipped.rows().select("object_key"), [("taxi/upload_id=u/empty.parquet",)])
+    skipped = [(f"taxi/upload_id=u/{name}.parquet",) for name in ("empty", "withdrawn")]
+    assert_rows(job.skipped.rows().select("object_key"), skipped)
 
 
 def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_path, route, warehouse, checkpoint):
@@ -210,6 +215,24 @@ def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_pat
     assert job.rejected.rows().count() == 1
 
 
+def test_landing_gives_the_types_that_the_inference_report_predicts(spark, tmp_path, route):
+    types = {
+        "int": ["+7", "-0", "-2147483648", "0" * 30 + "1"],
+        "bigint": ["2147483648", "-9223372036854775808"],
+        "double": ["9223372036854775808", "+.5", "5.", "1E-2", "1e999", "1e-999"],
+        "timestamp": ["0001-01-01 00:00:00", "9999-12-31 23:59:59"],
+        "string": ["", " 1", "NaN", "0x10", "２", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "0000-01-01 00:00:00"],
+    }
+    expected = [(value, name) for name, values in types.items() for value in values]
+    header = ",".join(f"[{value}]" for value, _ in expected)
+    put(tmp_path, "chunks/u/taxi_1_0.csv", header + "\n" + ",".join(value for value, _ in expected))
+    predicted = infer_types(route.store.fetch(route.store.files()))
+    assert_rows(predicted.select("column_name", "inferred_type"), [(f"[{value}]", name) for value, name in expected])
+    events = valid_events(messages(spark, message(0, event())))
+    land_chunks(events, route.store, route.zone, LandingOptions()).collect()
+    assert landed_objects(route.zone).first().column_types == ",".join(f"[{value}]:{name}" for value, name in expected)
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_a_chunk_of_many_blocks_lands_record_for_record(spark, tmp_path, route, multiline):
     notes = [f"é{n}" + ("\n" if multiline else ",") * 50 for n in range(BLOCK_BYTES // 20)]

@@ -66,6 +66,13 @@ def test_a_day_that_only_gains_rows_keeps_its_files(spark, table):
     assert_rows(table.rows(), [*STORED, (MONDAY.replace(hour=1), 5)])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    finished_task = next(Path(table.location).glob("day=2025-10-07/*.parquet")).read_bytes()
+    put(Path(table.location), "_temporary/0/task_1_0001_m_000000/day=2025-10-07/left.parquet", finished_task)
+    table.upsert(frame(spark, SCHEMA, [(datetime.max, 5)]), BY_TIME)
+    assert_rows(table.rows(), [*STORED, (datetime.max, 5)])
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_deleting_the_last_row_empties_its_partition(spark, table, configure, session_mode):
     configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
