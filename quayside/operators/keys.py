@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, eq, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 def has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
-    return reduce(or_, [F.isnull(column) for column in columns])
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
 def join_on(
@@ -25,6 +23,6 @@ def join_on(
     and so cannot be split; the null-safe form always shuffles both sides.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = (lambda a, b: a.eqNullSafe(b)) if null_safe else eq
-    condition = reduce(and_, [equal(F.col(key), F.col(other)) for key, other in renamed.items()])
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -33,7 +33,7 @@ class MergeRule:
 
 def update_matched(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """The stored rows, each with all the values of its key's change if there is one. Copies stay copies."""
-    packed = changes.select(*rule.keys, F.struct(*changes.columns).alias("_change"))
+    packed = changes.selectExpr(*rule.keys, "struct(*) AS _change")
     paired = join_on(stored, packed, rule.keys, "left", null_safe=rule.null_safe)
     change = F.col("_change")
     applies = change.isNotNull()
@@ -41,9 +41,8 @@ def update_matched(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Da
         applies &= F.struct(*[change[name].alias(name) for name in rule.newer_by]) >= F.struct(*rule.newer_by)
     if rule.delete_flag:
         paired = paired.where(~(applies & change[rule.delete_flag]))
-    values = [name for name in stored.columns if name not in rule.keys]
-    replaced = {name: F.when(applies, change[name]).otherwise(F.col(name)) for name in values}
-    return paired.withColumns(replaced).select(stored.columns)
+    updated = [f"IF(_applies, _change.`{name}`, `{name}`) AS `{name}`" for name in stored.columns]
+    return paired.withColumn("_applies", applies).selectExpr(*updated)
 
 
 def matching(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:

@@ -48,8 +48,11 @@ class ParquetTable(Table):
     def folder(self) -> Folder:
         """Where the files lie: where the catalog says, else where the caller says, else in Spark's warehouse."""
         if super().exists():
-            description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()[0]
-            return Folder.at(self.spark, unquote(json.loads(description)["location"]))
+            known = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()[0])
+            column = self.partitioning.column
+            if known.get("provider", "").lower() != "parquet" or known.get("partition_columns") != [column]:
+                raise SettingError(f"{self.name} is not a Parquet table partitioned by {column}")
+            return Folder.at(self.spark, unquote(known["location"]))
         namespace, table = ["default", *self.name.split(".")][-2:]
         warehouse = self.spark.conf.get("spark.sql.warehouse.dir")
         return Folder.at(self.spark, self.location or f"{warehouse}/{namespace}.db/{table}")
@@ -58,13 +61,11 @@ class ParquetTable(Table):
         """Whether the table has been created. If only its files remain of an earlier session, it is registered anew."""
         if super().exists():
             return True
-        prefix = f"{self.partitioning.column}="
-        partitions = (entry.base_name for entry in self.folder.entries() if entry.base_name.startswith(prefix))
-        if not any(self.folder.entries(partition) for partition in partitions):
+        if not any(self.folder.entries(name) for name in self._partition_folders()):
             return False
         stored, column = self.spark.read.parquet(self.folder.uri), self.partitioning.column
         self._register(stored.withColumn(column, F.col(column).cast(self.partitioning.data_type)).schema)
-        self.spark.catalog.recoverPartitions(self.identifier)
+        self._update_catalog()
         return True
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
@@ -88,6 +89,8 @@ class ParquetTable(Table):
             self._is_writing = True
             try:
                 self._finish_interrupted_rewrites()
+                if self.exists():
+                    self._update_catalog()
                 yield
             finally:
                 self._is_writing = False
@@ -139,7 +142,7 @@ class ParquetTable(Table):
         rows, column = self.partitioning.add_to(rows), self.partitioning.column
         arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
         writer(arranged).parquet(self.folder.uri, partitionBy=column, compression="snappy")
-        self.spark.catalog.recoverPartitions(self.identifier)
+        self._update_catalog()
 
     def _rewrite(
         self, rows: DataFrame, may_become_empty: Collection[PartitionValue], arrange: Arrangement | None = None
@@ -184,6 +187,18 @@ class ParquetTable(Table):
             f"PARTITIONED BY ({self.partitioning.column}) LOCATION {sql_string(self.folder.uri)}"
         )
 
+    def _partition_folders(self) -> set[str]:
+        prefix = f"{self.partitioning.column}="
+        return {entry.base_name for entry in self.folder.entries() if entry.base_name.startswith(prefix)}
+
+    def _update_catalog(self) -> None:
+        """Make the catalog and this session see every file, even those of a writer that stopped before doing so."""
+        registered = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+        if self._partition_folders() - registered:
+            self.spark.catalog.recoverPartitions(self.identifier)
+        else:
+            self.spark.catalog.refreshTable(self.identifier)
+
     def _require_same_columns(self, rows: DataFrame) -> None:
         """Writing by path bypasses the catalog's own check, and files of two schemas would be unreadable together."""
         if differing := set(self.partitioning.add_to(rows).dtypes) ^ set(self.spark.table(self.identifier).dtypes):

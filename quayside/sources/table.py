@@ -53,7 +53,8 @@ class Partitioning:
 
     def is_among(self, values: Collection[PartitionValue]) -> Column:
         """A filter on the partition column, which prunes a scan. Null is a partition like any other."""
-        named = F.col(self.column).isin([value for value in values if value is not None])
+        listed = ", ".join(f"CAST('{value}' AS {self.data_type})" for value in values if value is not None)
+        named = F.expr(f"{self.column} IN ({listed})") if listed else F.lit(False)
         return named | F.isnull(self.column) if None in values else named
 
 

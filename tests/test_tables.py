@@ -73,6 +73,19 @@ def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
     assert_rows(table.rows(), [*STORED, (datetime.max, 5)])
 
 
+def test_rows_that_were_written_but_never_registered_are_not_inserted_twice(spark, table):
+    new_day = frame(spark, SCHEMA, [(datetime.max, 5)])
+    table.partitioning.add_to(new_day).write.parquet(table.location, mode="append", partitionBy="day")
+    table.upsert(new_day, BY_TIME)
+    assert_rows(table.rows(), [*STORED, (datetime.max, 5)])
+
+
+def test_a_table_of_another_kind_is_left_alone(spark, warehouse, table):
+    with pytest.raises(SettingError, match="partitioned by pickup_day"):
+        warehouse.trip_table("readings").replace_all(frame(spark, "pickup_datetime timestamp_ntz", []))
+    assert_rows(table.rows(), STORED)
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_deleting_the_last_row_empties_its_partition(spark, table, configure, session_mode):
     configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
