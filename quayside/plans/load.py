@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside import trips
 from quayside.functions.clock import time_literal
 from quayside.functions.naming import chunk_of_key, upload_of_key
-from quayside.operators.cleaning import is_dropped
+from quayside.operators.cleaning import ColumnRule, is_dropped
 from quayside.operators.dedup import latest_per_key
 from quayside.operators.merge import MergeRule
 from quayside.scratch import Scratch, keep
@@ -36,15 +36,19 @@ class LoadPolicy:
         replaced by a later record, so loads may come in any order. Otherwise the last load wins.
     null_safe: a key with a null matches its stored copy, which makes reruns harmless. With plain SQL equality
         instead, every load inserts such trips again.
+    key: what identifies a trip. It must include the pickup time, by which the table is partitioned.
+    rules: how the columns are cleaned, for instance with amounts as doubles or times in another format.
     """
 
     order: Sequence[str] = trips.ARRIVAL
     stored: Sequence[str] = ()
     null_safe: bool = True
+    key: Sequence[str] = trips.KEY
+    rules: Sequence[ColumnRule] = trips.RULES
 
     def merge_rule(self) -> MergeRule:
         """The policy as a rule for the table."""
-        return MergeRule(trips.KEY, self.null_safe, self.order if set(self.order) <= set(self.stored) else ())
+        return MergeRule(self.key, self.null_safe, self.order if set(self.order) <= set(self.stored) else ())
 
 
 @dataclass(frozen=True)
@@ -74,14 +78,14 @@ def upsert_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: Load
     The records are read once. Those without a time stay in the deduplication as groups of their own, so that the
     counts come from its stored result: exact under task retries, and without a second pass.
     """
-    carried = dict.fromkeys([*policy.order, *policy.stored])
-    typed = raw.select(*carried, is_dropped(trips.RULES).alias("dropped"), *[rule.cleaned() for rule in trips.RULES])
-    latest = latest_per_key(typed, [*trips.KEY, "dropped"], policy.order, F.count("*").alias("records"))
+    carried, columns = dict.fromkeys([*policy.order, *policy.stored]), [rule.target for rule in policy.rules]
+    typed = raw.select(*carried, is_dropped(policy.rules).alias("dropped"), *[rule.cleaned() for rule in policy.rules])
+    latest = latest_per_key(typed, [*policy.key, "dropped"], policy.order, F.count("*").alias("records"))
     with Scratch(table.spark) as scratch:
-        staged = scratch.keep(latest.select(*trips.COLUMNS, *policy.stored, "dropped", "records"))
+        staged = scratch.keep(latest.select(*columns, *policy.stored, "dropped", "records"))
         report = _count(staged)
         kept = trips.stamped(staged.where("NOT dropped"), loaded_at)
-        table.upsert(kept.select(*trips.BRONZE_COLUMNS, *policy.stored), policy.merge_rule())
+        table.upsert(kept.select(*columns, "ingestion_timestamp", *policy.stored), policy.merge_rule())
     return report
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from quayside.cli import main
+from quayside.queries.catalog import all_queries
 from tests.builders import TRIP_HEADER, parquet_bytes, put, raw_trip, trip_line
 from tests.compare import assert_rows
 
@@ -90,6 +91,11 @@ def test_any_query_runs_on_a_snapshot(run, snapshot_dir, capsys):
     assert "folder_expired" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in guide] == []
+
+
 def test_separate_processes_share_a_table_and_a_failure_exits_non_zero(tmp_path):
     def load(pattern: str) -> subprocess.CompletedProcess:
         settings = [

@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quayside import trips
 from quayside.errors import InputError
 from quayside.plans import gold, load, repair, silver
 from quayside.plans.ledger import refresh_ledger
@@ -76,6 +78,14 @@ def test_missing_columns_can_be_allowed(zone, warehouse):
     assert_rows(table.rows().select("tip_amount"), [(0.0,), (1.0,)])
 
 
+def test_the_key_and_the_column_types_are_settings(spark, warehouse):
+    rules = [replace(rule, data_type="double") if rule.target in trips.AMOUNTS else rule for rule in trips.RULES]
+    fare_and_reversal = landed(spark, [raw_trip(total_amount="0.1"), raw_trip(total_amount="-0.1")])
+    table = warehouse.trip_table()
+    load.load_trips(fare_and_reversal, table, NOW, load.LoadPolicy(key=[*trips.KEY, "total_amount"], rules=rules))
+    assert sorted(row.total_amount for row in table.rows().collect()) == [-0.1, 0.1]
+
+
 def test_every_record_of_a_live_zone_has_a_position_of_its_own(spark, tmp_path):
     for name in ("chunk_1.parquet", "chunk_2.parquet/a.parquet", "chunk_2.parquet/b.parquet", "other.parquet"):
         put(tmp_path, f"taxi/upload_id=u/{name}", SOUND_FILE)
