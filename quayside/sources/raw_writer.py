@@ -36,11 +36,8 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
     """
     folder = zone.folder
     details = F.struct(*chunks.drop("block_no", "csv_text").columns, F.isnull("csv_text").alias("_is_absent"))
-    records = chunks.select(details.alias("chunk"), "block_no", "csv_text").select(
-        "chunk", "block_no", F.posexplode_outer(csv.split_records(F.col("csv_text"), multiline)).alias(
-            "index", "record"
-        )
-    )
+    each_record = F.posexplode_outer(csv.split_records(F.col("csv_text"), multiline)).alias("index", "record")
+    records = chunks.withColumn("chunk", details).select("chunk", "block_no", each_record)
     is_header = F.expr("block_no = 0 AND coalesce(index, 0) = 0")
     parsed = records.where(is_header | (F.col("record") != "")).select(
         F.when(is_header, F.col("chunk")).alias("chunk"),

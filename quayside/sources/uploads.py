@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import InputError
 from quayside.functions.naming import derived_uuid
+from quayside.functions.text import line_bytes
 from quayside.scratch import Scratch
 from quayside.sources.listing import Glob, find_files
 from quayside.sources.storage import Folder
@@ -58,11 +59,7 @@ def read_uploads(
         "path",
     )
     lines = scratch.keep(_read_lines(spark, paths).join(requests, "path").select("upload_id", "line_no", "line_text"))
-    unread = requests.where("declared_bytes > 0 AND endswith(file_name, '.csv')").join(
-        lines.select("upload_id").distinct(), "upload_id", "left_anti"
-    )
-    if example := unread.first():
-        raise InputError(f"Spark does not read files named like {example.path}; rename it")
+    _require_read_once(requests, lines)
     return requests.drop("path"), lines
 
 
@@ -73,6 +70,18 @@ def _find(spark: SparkSession, path: str) -> DataFrame:
     return find_files(spark, folder, glob).select(full_path.alias("path"), "size_bytes", "modified_at")
 
 
+def _require_read_once(requests: DataFrame, lines: DataFrame) -> None:
+    """Check each CSV file's lines against its size, allowing for a byte-order mark and a missing last line feed."""
+    sizes = lines.groupBy("upload_id").agg(F.sum(line_bytes(F.col("line_text"))).alias("bytes_read"))
+    adds_up = F.expr("coalesce(bytes_read - declared_bytes BETWEEN -3 AND 1, declared_bytes = 0)")
+    csv_files = requests.where(F.col("file_name").endswith(".csv"))
+    if wrong := csv_files.join(sizes, "upload_id", "left").where(~adds_up).first():
+        raise InputError(
+            f"read {wrong.bytes_read or 0} bytes of {wrong.path}, which has {wrong.declared_bytes}: "
+            "it is still being written, was named twice, or has a name that Spark hides, starting with _ or ."
+        )
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines with a number that ascends in each file, though large files are read as many splits at once.
 

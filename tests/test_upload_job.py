@@ -59,12 +59,14 @@ def test_a_file_read_in_many_splits_is_chunked_in_order_and_announced_truthfully
     assert_rows(checked.select("chunk_id", "intact"), [(1, True), (2, True), (3, True)])
 
 
-def test_a_file_is_never_passed_over_silently(spark, tmp_path):
+def test_a_file_is_never_silently_passed_over_or_read_twice(spark, tmp_path):
     put(tmp_path, "a.csv", "h\n1\n")
     put(tmp_path, "_hidden.csv", "h\n1\n")
     with Scratch(spark) as scratch:
         with pytest.raises(InputError, match="_hidden.csv"):
             read_uploads(scratch, [f"{tmp_path}/*.csv"], "taxi")
+        with pytest.raises(InputError, match="read 8 bytes"):
+            read_uploads(scratch, [f"{tmp_path}/a.csv", f"{tmp_path}/a*"], "taxi")
         with pytest.raises(InputError, match="no file"):
             read_uploads(scratch, [f"{tmp_path}/*.tsv"], "taxi")
 
