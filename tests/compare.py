@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from quayside.sources.snapshot import EXPORTS
 
 
-def run_sql(sql: str, snapshot_dir: str, **tables: pa.Table) -> pa.Table:
-    """Run a DuckDB statement over a snapshot and any further tables."""
+def run_sql(sql: str, snapshot_dir: str | None, **tables: pa.Table) -> pa.Table:
+    """Run a DuckDB statement over a snapshot, if one is given, and any further tables."""
     with duckdb.connect() as connection:
-        for name in EXPORTS:
+        for name in EXPORTS if snapshot_dir else ():
             connection.read_parquet(f"{snapshot_dir}/{name}.parquet").create_view(name)
         for name, table in tables.items():
             connection.register(name, table)
