@@ -84,7 +84,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     Words are separated by white space, with A to Z lower-cased. A text shorter than a shingle is one shingle. Texts
     without words, null ones included, link to nothing. Repeated rows are one document, and each gets its result.
-    Different texts under one id are separate documents of one class. Rows without an id have no class and no links.
+    Different texts under one id are separate documents, whose links end at the same id. Rows without an id have no
+    class and no links.
     """
     rows = with_findings(docs.select("doc_id", "text"), _linked_documents(docs, settings))
     class_id = F.coalesce("class_id", "doc.doc_id").cast("long")
@@ -92,11 +93,12 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each class of :func:`similarity_classes`, the one with the least id, and all rows without an id."""
-    later = _linked_documents(docs, settings).where("class_id < doc_id").select("doc_id")
-    packed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("doc"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("doc.text")))
-    firsts = packed.join(later, "doc_id", "left_anti").withColumn("copy", copy).where("copy = 1")
+    """The documents that give their class of :func:`similarity_classes` its id, once each, and the rows without one."""
+    later = _linked_documents(docs, settings).where("class_id < doc_id")
+    named = docs.where(F.col("doc_id").isNotNull())
+    packed = named.select("doc_id", F.hash("text").alias("digest"), F.struct("*").alias("doc"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest"))
+    firsts = packed.join(later, ["doc_id", "digest"], "left_anti").withColumn("copy", copy).where("copy = 1")
     return firsts.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
 
 
