@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import SettingError
+from quayside.llm.lookups import bit_of, dense_array, fetch_texts
 from quayside.llm.stages import Stages, identified, keep, unpack, with_findings
 from quayside.llm.words import BARE_WORD, words_of
 
@@ -51,10 +52,10 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
         raise SettingError(f"the threshold must lie above 0 and not above 1, not at {threshold}")
     filters, texts = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio()), identified(docs)
     with Stages(docs.sparkSession) as stages:
-        rarity = stages.keep(_rarity_table(texts, rarity_bits)).scalar()
+        rarity = dense_array(_frequency_levels(texts, rarity_bits), stages)
         firsts = stages.keep(_first_occurrences(texts, rarity, rarity_bits, filters))
         suspects = stages.keep(_suspects(firsts, filters))
-        word_sets = stages.keep(_word_sets(texts, suspects))
+        word_sets = stages.keep(_word_sets(texts, suspects, stages))
 
         # A large family of near copies is settled by comparing its members with the earliest one alone.
         earliest = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
@@ -113,19 +114,11 @@ def _slot(word_hash: Column, bits: int) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - bits).cast("int")
 
 
-def _rarity_table(texts: DataFrame, bits: int) -> DataFrame:
-    """One array of at most ``2 ** bits`` bytes, which grow with the logarithm of how often a slot's words occur."""
+def _frequency_levels(texts: DataFrame, bits: int) -> DataFrame:
+    """For the slots that more than one word falls into, a byte that grows with the logarithm of their number."""
     words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    level = F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("long")
-    slots = words.groupBy(_slot(F.xxhash64("word"), bits).alias("slot")).agg(level.alias("level")).where("level > 0")
-    used = slots.agg(F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + F.col("level"))).alias("used"))
-
-    def since_last(entry: Column, index: Column) -> Column:
-        previous = F.coalesce(F.shiftright(F.get("used", index - 1), 7), F.lit(-1))
-        gap = F.array_repeat(F.lit(0).cast("byte"), (F.shiftright(entry, 7) - previous - 1).cast("int"))
-        return F.concat(gap, F.array((entry % 128).cast("byte")))
-
-    return used.select(F.flatten(F.transform("used", since_last)).alias("levels"))
+    level = F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("byte")
+    return words.groupBy(_slot(F.xxhash64("word"), bits).alias("index")).agg(level.alias("value")).where("value > 0")
 
 
 def _first_occurrences(texts: DataFrame, rarity: Column, bits: int, filters: _Filters) -> DataFrame:
@@ -140,8 +133,7 @@ def _first_occurrences(texts: DataFrame, rarity: Column, bits: int, filters: _Fi
 
     def parity(half: int) -> Column:
         def flip(state: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-            return F.when(token.bitwiseAND(64) == 64 * half, state.bitwiseXOR(bit)).otherwise(state)
+            return F.when(token.bitwiseAND(64) == 64 * half, state.bitwiseXOR(bit_of(token))).otherwise(state)
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
@@ -171,10 +163,10 @@ def _suspects(firsts: DataFrame, filters: _Filters) -> DataFrame:
     return suspects.join(firsts.drop("prefix"), _SET).drop("key")
 
 
-def _word_sets(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _word_sets(texts: DataFrame, suspects: DataFrame, stages: Stages) -> DataFrame:
     """The distinct ``words`` of the suspects' lines."""
     wanted = suspects.select("place.*").groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("wanted"))
-    split = texts.join(wanted, ["doc_id", "digest"]).withColumn("lines", F.split("text", "\n"))
+    split = fetch_texts(stages.keep(wanted), texts, stages).withColumn("lines", F.split("text", "\n"))
     picked = F.transform("wanted", lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
     return split.select("doc_id", "digest", F.inline(picked)).select(
         F.struct("doc_id", "digest", "line_no").alias("place"), F.array_distinct(_words(F.col("line"))).alias("words")

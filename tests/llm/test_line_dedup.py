@@ -4,6 +4,7 @@ import pytest
 
 from quayside.llm.line_dedup import dedup_lines, drop_repeated_lines
 from quayside.llm.queries import line_dedup
+from quayside.scratch import Scratch
 from tests.compare import assert_rows
 from tests.llm import brute
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read, rows_with_ids
@@ -34,6 +35,13 @@ def test_the_sample_corpus_equals_brute_force(spark, data_dir):
     assert_rows(line_dedup(spark, corpus_dir), brute.dedup_lines(texts))
 
 
+def test_the_frequency_table_is_shared_and_never_copied_into_rows(spark, monkeypatch, capsys):
+    stored = Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or stored(scratch, rows))
+    dedup_lines(documents(spark, ["a b", "a b c"]))
+    assert "AS levels" not in capsys.readouterr().out
+
+
 def test_order_blank_lines_repeated_rows_and_missing_ids(spark):
     docs = rows_with_ids(
         spark,
