@@ -27,6 +27,8 @@ GRAM_SIZES = (2, 3, 4)
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
 LLOYD_STEPS = 8
+# Training texts lie nearer to their own centroids than new ones do, so this share of their cosine suffices.
+LEEWAY = 0.8
 # Bounds the model, which is broadcast, at 256 MiB.
 MAX_CENTROIDS = 2048
 
@@ -90,7 +92,7 @@ def fit_languages(
     right = found.groupBy("label").agg(
         F.percentile_approx(F.when(F.col("found.nearest") == F.col("label"), F.col("found.score")), rejected_share)
     )
-    return LanguageModel(languages, weights, {label: cosine or 0.0 for label, cosine in right.collect()})
+    return LanguageModel(languages, weights, {label: LEEWAY * (cosine or 0.0) for label, cosine in right.collect()})
 
 
 def _has_letter(text: Column) -> Column:
