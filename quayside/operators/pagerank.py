@@ -4,66 +4,46 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.keys import join_on
 from quayside.scratch import Scratch, keep
 
-LOCAL_LINKS = 250_000
+# The scores are stored, and tested for convergence, once in so many steps.
+STEPS_PER_STAGE = 8
 
 
-def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, local_links: int = LOCAL_LINKS
-) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node`` of the ``links`` (``source``, ``target``, ``weight``) with its ``score``. Scores add up to 1.
 
-    Iteration ends when all scores together move by less than ``tolerance``. The links are counted first: up to
-    ``local_links`` of them take a few megabytes and are iterated in memory, which saves a Spark job per step. Any
-    larger graph is iterated with joins.
+    Iteration ends when all scores together move by less than ``tolerance`` over a stage. The share that jumps to a
+    random node is held fixed within a stage, so that its steps need no totals and run as one job.
     """
-    if links.count() <= local_links:
-        return _iterate_in_memory(links, damping, tolerance)
-    return _iterate_with_joins(links, damping, tolerance)
-
-
-def _step_limit(damping: float, tolerance: float) -> int:
-    """Each step shrinks the error by the damping factor, so this many always suffice."""
-    return math.ceil(math.log(tolerance / 2, damping))
-
-
-def _iterate_in_memory(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    source, target, weight = (column.to_numpy() for column in links.select("source", "target", "weight").toArrow())
-    nodes, (source, target) = np.unique([source, target], return_inverse=True)
-    share = weight / np.bincount(source, weight)[source]
-    score = np.ones(len(nodes)) / len(nodes)
-    for _ in range(_step_limit(damping, tolerance) if len(nodes) else 0):
-        followed = damping * np.bincount(target, score[source] * share, len(nodes))
-        previous, score = score, followed + (1 - followed.sum()) / len(nodes)
-        if np.abs(score - previous).sum() < tolerance:
-            break
-    return links.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
-
-
-def _iterate_with_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
         shares = scratch.keep(
             join_on(links, outgoing, ["source"]).selectExpr("source AS node", "target", "weight / outgoing AS share")
         )
         ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
-        nodes = scratch.keep(ends.groupBy("node").agg(F.bool_or(F.col("end") == 0).alias("has_links")))
-        count = nodes.count()
-        scores = nodes.withColumns({"score": F.lit(1 / count), "moved": F.lit(1.0)})
-        for _ in range(_step_limit(damping, tolerance)):
-            moved, linked = scores.agg(F.sum("moved"), F.sum(F.when(F.col("has_links"), F.col("score")))).first()
-            if moved < tolerance:
+        nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == 0).alias("has_links"))
+        state = scratch.keep(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+        # Each step shrinks the error by the damping factor, so this many stages always suffice.
+        for stages_left in range(math.ceil(math.log(tolerance / 2, damping) / STEPS_PER_STAGE), -1, -1):
+            count, total, linked, moved = state.selectExpr(
+                "count(*)", "sum(score)", "sum(IF(has_links, score, 0))", "sum(abs(score - before))"
+            ).first()
+            scores = state.select("node", "has_links", (F.col("score") / total).alias("score"))
+            if not count or moved < tolerance or not stages_left:
                 break
-            flows = shares.join(scores, "node").selectExpr("target AS node", "score * share AS flow")
-            inflow = flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
-            score = damping * F.coalesce("inflow", F.lit(0.0)) + (1 - damping * linked) / count
-            updated = {"moved": F.abs(score - F.col("score")), "score": score}
-            scores = scratch.keep(scores.join(inflow, "node", "left").withColumns(updated).drop("inflow"))
+            state = scratch.keep(_stage(scores, shares, damping, jump=(1 - damping * linked / total) / count))
         return keep(scores.select("node", "score"))
+
+
+def _stage(start: DataFrame, shares: DataFrame, damping: float, jump: float) -> DataFrame:
+    scores = start.select("node", "score")
+    for _ in range(STEPS_PER_STAGE):
+        flows = shares.join(scores, "node").select("target", damping * F.col("score") * F.col("share"))
+        arrivals = start.select("node", F.lit(jump).alias("score")).union(flows)
+        scores = arrivals.groupBy("node").agg(F.sum("score").alias("score"))
+    return scores.join(start.withColumnRenamed("score", "before"), "node")

@@ -71,10 +71,9 @@ def test_shared_items_with_one_item_that_everybody_owns(spark):
     assert_rows(overlap.shared_item_counts(holdings), [(*pair, count) for pair, count in shared.items()])
 
 
-@pytest.mark.parametrize("local_links", [0, 100], ids=["with joins", "in memory"])
-def test_pagerank_with_a_dead_end_and_a_loop(spark, local_links):
+def test_pagerank_with_a_dead_end_and_a_loop(spark):
     links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 2, 2), (4, 1, 5)]
-    scores = pagerank(frame(spark, "source int, target int, weight bigint", links), 0.5, 1e-6, local_links)
+    scores = pagerank(frame(spark, "source int, target int, weight bigint", links), 0.5, 1e-6)
     assert dict(scores.collect()) == pytest.approx(stationary_shares(links, 0.5), abs=1e-6)
 
 
