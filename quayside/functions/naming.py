@@ -71,10 +71,11 @@ def path_segment(name: Column) -> Column:
     """A client-supplied name as a single, harmless path segment.
 
     Ordinary names are unchanged. Slashes, NULs and names such as ``..`` are percent-encoded, so that no request or
-    event can address a file outside its folder; the empty name becomes a lone ``%``.
+    event can address a file outside its folder; the empty name becomes a lone ``%``. A percent sign is only encoded
+    where it could be taken for one of these escapes.
     """
-    escaped = name
-    for character in "%/\0":
+    escaped = F.regexp_replace(name, r"%(?=00|25|2E|2F)|\A%\z", "%25")
+    for character in "/\0":
         escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return F.when(name == "", "%").when(name == ".", "%2E").when(name == "..", "%2E%2E").otherwise(escaped)
 

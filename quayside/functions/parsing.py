@@ -61,6 +61,7 @@ def time_if_written_as(text: Column, pattern: str) -> Column:
 
 
 def _number(text: str, is_plain: str, pattern: str, cast: str) -> Column:
-    starts_with_digit = f"{text} >= '0' AND {text} < ':'"
+    # Spark's casts trim control characters as well as white space, so the shortcut needs a digit at both ends.
+    between_digits = " AND ".join(f"{end} >= '0' AND {end} < ':'" for end in (text, f"substring({text}, -1)"))
     is_well_formed = rf"{text} RLIKE r'\A\s*(?:{pattern})\s*\z'"
-    return F.expr(f"CASE WHEN ({starts_with_digit} AND ({is_plain})) OR {is_well_formed} THEN {cast} END")
+    return F.expr(f"CASE WHEN ({between_digits} AND ({is_plain})) OR {is_well_formed} THEN {cast} END")

@@ -81,6 +81,7 @@ def test_line_counts_and_header_names(spark):
 
 def test_names_from_clients_cannot_leave_their_folder(spark):
     names = {"meter checks": "meter checks", "..": "%2E%2E", "../a": "..%2Fa", "%2F": "%252F", "": "%", "a\0": "a%00"}
+    names |= {"100% sure": "100% sure", "%": "%25", "%/": "%%2F"}
     check(spark, naming.path_segment(F.col(VALUE)), names)
     check(spark, naming.name_of_segment(F.col(VALUE)), {segment: name for name, segment in names.items()})
 
@@ -111,3 +112,8 @@ def test_a_field_of_megabytes_and_many_quotes_is_parsed_whole(spark):
     content = 'h,i\n"' + 'x""\n,' * 400_000 + '",y'
     files = frame(spark, "upload_id string, filename string, csv_text string", [("u", "f", content)])
     assert_rows(fields_of_files(files).where("record_no = 1").select(F.length("field_text")), [(1_600_000,), (1,)])
+
+
+def test_numbers_with_a_trailing_control_character_are_junk(spark):
+    check(spark, parsing.to_int(VALUE), {"1\x00": None, "1\x1a": None, "1\t": 1, "1.0": 1})
+    check(spark, parsing.to_real(VALUE), {"12.5\x00": None, "12.5\x01 ": None, "12.5 ": 12.5, "12.": 12.0})
