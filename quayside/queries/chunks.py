@@ -16,10 +16,9 @@ from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
 
 
 def chunk_fetch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Every field of every announced chunk, under its column's name."""
-    snapshot = Snapshot(spark, snapshot_dir)
-    announced = snapshot.events().select(*csv_files.FILE_KEY).distinct()
-    files = snapshot.read("chunk_files").join(announced, announced.columns, "left_semi")
+    """Every field of every announced chunk, under its column's name. Files are fetched by name, never shuffled."""
+    copy = WorkingCopy(spark, snapshot_dir)
+    files = copy.restore_chunk_store().fetch(copy.events().select(*csv_files.FILE_KEY).distinct())
     return csv_files.fields_of_files(files).where("record_no > 0")
 
 

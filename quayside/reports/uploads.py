@@ -12,7 +12,7 @@ from quayside.functions.text import WHITE_SPACE, rows_after_header, strip
 from quayside.operators import ordered
 from quayside.operators.chunking import LINE_ORDER, fold_lines
 from quayside.operators.keys import join_on
-from quayside.operators.records import assemble_records, is_whole_record, mark_records
+from quayside.operators.records import is_whole_record, mark_records
 from quayside.scratch import keep
 
 _RECORD = ("upload_id", "first_line_no")
@@ -63,20 +63,26 @@ def reassembly_check(uploads: DataFrame, lines: DataFrame, files: DataFrame) ->
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
-    """For each upload and header column: records, nulls, exact distinct values and the longest value."""
+    """For each upload and header column: records, nulls, distinct values and the longest value.
+
+    Values that span lines are measured line by line and never put together, because one unclosed quote turns the
+    whole rest of an upload into a single value. They are told apart by 128-bit digests.
+    """
     in_header, value = F.col("in_header"), F.col("value")
-    values = (
-        _filled_records(lines)
-        .select("upload_id", "in_header", F.posexplode_outer(csv.split_fields(F.col("record_text"))))
-        .groupBy("upload_id", "pos", "in_header", csv.field_value(F.col("col")).alias("value"))
-        .count()
+    marked = _tidied_lines(lines)
+    plain = (
+        marked.where(is_whole_record() & (F.col("line_text") != ""))
+        .select("upload_id", "in_header", F.posexplode_outer(csv.split_fields(F.col("line_text"))))
+        .select("upload_id", "pos", "in_header", csv.field_value(F.col("col")).alias("value"))
     )
+    fields = plain.unionByName(_fields_of_long_records(marked), allowMissingColumns=True)
+    values = fields.groupBy(fields.columns).count()
     # The name is a grouping column here, because an aggregate over text would make Spark sort all distinct values.
     parts = values.groupBy("upload_id", "pos", "in_header", F.when(in_header, value).alias("name")).agg(
         F.sum("count").alias("field_count"),
         F.sum(F.when(value.isNotNull(), F.col("count"))).alias("filled_count"),
         F.count(value).alias("distinct_count"),
-        F.max(F.length(value)).alias("max_length"),
+        F.max(F.coalesce("digested_length", F.length(value))).alias("max_length"),
     )
     counts = ["field_count", "filled_count", "distinct_count"]
     columns = parts.groupBy("upload_id", "pos").agg(
@@ -157,20 +163,56 @@ def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
 
 
-def _filled_records(lines: DataFrame) -> DataFrame:
-    """The non-empty records without their line ending. The first line is stripped, and may turn out empty too."""
+def _tidied_lines(lines: DataFrame) -> DataFrame:
+    """The marked lines, without the line ending of a record. The first line is stripped, and may turn out empty."""
     text = F.col("line_text")
     is_filled, is_blank = ~_is_empty(text), matches(text, r"\s+") & ~_is_empty(text)
     marked = mark_records(
         lines.withColumns({"filled": is_filled.cast("int"), "blank": is_blank.cast("int")}),
         filled_before=ordered.total(F.col("filled")),
         first_is_blank=ordered.first(F.col("blank")),
+        line_index=ordered.count(),
     )
     text = F.when(F.isnull("first_is_blank"), strip(text)).otherwise(text)
     text = F.when(F.col("ends_record") & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     in_header = F.col("filled_before") == F.coalesce("first_is_blank", F.lit(0))
-    tidied = marked.withColumns({"line_text": text, "in_header": in_header})
-    return assemble_records(tidied, ["in_header"]).where("record_text != ''")
+    return marked.withColumns({"line_text": text, "in_header": in_header})
+
+
+def _fields_of_long_records(marked: DataFrame) -> DataFrame:
+    """The fields of records of several lines. Outside the header, a value that spans lines is replaced by a digest."""
+    starts, text, record = F.col("starts_record"), F.col("line_text"), ["upload_id", "quote_pair"]
+    reopened = F.when(starts, text).otherwise(F.concat(F.lit('"'), text))
+    traits = {"quote_pair": F.shiftright("odd_before", 1), "separators": csv.separator_count(reopened)}
+    earlier = {
+        "fields_before": ordered.total(F.col("separators")),
+        "header_lines": ordered.total(F.col("in_header").cast("int")),
+        "opened_at": ordered.greatest(F.expr("IF(starts_record OR separators > 0, line_index, NULL)")),
+    }
+    lines = ordered.fold_in_order(marked.where(~is_whole_record()).withColumns(traits), record, LINE_ORDER, before=earlier)
+    pieces = lines.select("*", F.posexplode(csv.split_fields(reopened)).alias("piece_no", "piece"))
+
+    opens, closes = starts | (F.col("piece_no") > 0), F.expr("ends_record OR piece_no < separators")
+    written = F.substring("piece", 2 - opens.cast("int"), F.length("piece"))
+    inner = F.substring(written, 1 + opens.cast("int"), F.length(written) - opens.cast("int") - closes.cast("int"))
+    line_in_field = F.when(opens, 0).otherwise(F.col("line_index") - F.col("opened_at"))
+    in_header = F.expr("in_header OR header_lines > 0")
+
+    def measured(piece: Column) -> Column:
+        lanes = [F.bit_xor(F.xxhash64(F.lit(lane), line_in_field, piece)) for lane in _LANES]
+        length = (F.sum(F.length(piece) + 1) - 1).try_cast("int")
+        return F.struct(F.concat_ws("\n", *lanes).alias("digest"), length.alias("length"))
+
+    is_quoted = F.bool_or(opens & written.startswith('"')) & F.bool_or(closes & written.endswith('"'))
+    whole = F.when(is_quoted, measured(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(measured(written))
+    spelled = F.sort_array(F.collect_list(F.when(in_header | opens, F.struct("line_index", written.alias("text")))))
+    fields = pieces.groupBy(*record, F.expr("int(fields_before + piece_no) AS pos")).agg(
+        F.bool_or(in_header).alias("in_header"),
+        F.array_join(spelled["text"], "\n").alias("spelled"),
+        F.when((F.count("*") > 1) & ~F.bool_or(in_header), whole).alias("long"),
+    )
+    value = F.coalesce("long.digest", csv.field_value(F.col("spelled"))).alias("value")
+    return fields.select("upload_id", "pos", "in_header", value, F.col("long.length").alias("digested_length"))
 
 
 def _without_plainly_sound_lines(lines: DataFrame) -> DataFrame:

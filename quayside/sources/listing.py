@@ -100,11 +100,11 @@ def find_files(spark: SparkSession, folder: Folder, glob: Glob) -> DataFrame:
 
 
 def write_files(files: DataFrame, folder: Folder) -> None:
-    """Store each row's ``object_bytes`` under its ``object_key``."""
+    """Store each row's ``object_bytes`` under its ``object_key``, from the task that has read it."""
 
     def store(file: dict) -> list[dict]:
         folder.write(file["object_key"], file["object_bytes"])
         return []
 
-    spread = files.select("object_key", "object_bytes").repartition(parallelism(files.sparkSession), "object_key")
-    map_files(spread, store, spread.schema).write.format("noop").mode("append").save()
+    contents = files.select("object_key", "object_bytes")
+    map_files(contents, store, contents.schema).write.format("noop").mode("append").save()

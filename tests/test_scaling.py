@@ -11,8 +11,11 @@ from quayside.operators import chunking, dedup
 from quayside.operators.keys import join_on
 from quayside.operators.merge import MergeRule, merge
 from quayside.queries import chunks, estimates, landed, marts, uploads
+from quayside.reports.uploads import column_profile
+from quayside.scratch import Scratch
 from quayside.sources.table import by_day
-from tests.builders import data_files
+from tests.builders import data_files, upload_lines
+from tests.compare import assert_rows
 
 ROWS = 300_000
 SMALL_TASKS = {
@@ -33,6 +36,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(plan_of, monkeypatch):
+    """Like ``plan_of``, preceded by the plan of every stage that was stored on the way."""
+    stored = Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or stored(scratch, rows))
+    return plan_of
+
+
 @pytest.fixture
 def lopsided(spark, configure) -> DataFrame:
     """A third of the rows have the null key. Task sizes are scaled down to match the small input."""
@@ -93,7 +104,6 @@ def test_a_hot_day_is_written_by_many_tasks_and_reads_prune_the_others(lopsided,
     [
         uploads.chunk_by_records,
         uploads.csv_column_profile,
-        chunks.chunk_fetch,
         chunks.chunk_sequence_gaps,
         landed.dedup_trips,
         landed.upload_overlap,
@@ -101,9 +111,23 @@ def test_a_hot_day_is_written_by_many_tasks_and_reads_prune_the_others(lopsided,
         estimates.zone_demand_forecast,
     ],
 )
-def test_no_python_no_product_and_no_single_task_on_the_row_path(spark, snapshot_dir, plan_of, query):
-    plan = plan_of(query(spark, snapshot_dir))
-    assert not re.search("EvalPython|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plan)
+def test_no_python_no_product_and_no_single_task_on_the_row_path(spark, snapshot_dir, plans_of, query):
+    plans = plans_of(query(spark, snapshot_dir))
+    assert not re.search("EvalPython|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plans)
+
+
+def test_fetching_chunks_shuffles_their_names_and_not_their_contents(spark, snapshot_dir, plan_of, configure):
+    configure(SMALL_TASKS)
+    exchanges = re.findall(r"\) Exchange\nInput.*", plan_of(chunks.chunk_fetch(spark, snapshot_dir), "formatted"))
+    assert exchanges and not any("csv_text" in exchange for exchange in exchanges)
+
+
+def test_values_that_span_lines_are_profiled_line_by_line(spark):
+    quoted = ['"a', 'b",c', '"x""', 'y",1', '"x""', 'y","1', '"', '"y', 'x""",1']
+    lines = upload_lines(spark, step=1000, quoted=quoted, unclosed=["a,b", 'x,"', *["é,é"] * 50_000])
+    profile = [("quoted", 1, "a\nb", 3, 0, 2, 4), ("quoted", 2, "c", 3, 0, 2, 2)]
+    profile += [("unclosed", 1, "a", 1, 0, 1, 1), ("unclosed", 2, "b", 1, 0, 1, 200_001)]
+    assert_rows(column_profile(lines), profile)
 
 
 def test_only_the_needed_columns_are_read_and_cleaned(spark, snapshot_dir, plan_of):
