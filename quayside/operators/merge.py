@@ -19,12 +19,14 @@ class MergeRule:
     null_safe: whether a null key value matches another null. If not, such changes are inserted by every merge.
     newer_by: if given, a change replaces a stored row only if it is not older by these columns.
     delete_flag: a boolean column of the changes; where it is true, the key's rows are deleted instead.
+    insert_only: stored rows stay as they are, and changes that match one are left out.
     """
 
     keys: Sequence[str]
     null_safe: bool = True
     newer_by: Sequence[str] = ()
     delete_flag: str | None = None
+    insert_only: bool = False
 
     def insertable(self, changes: DataFrame) -> DataFrame:
         """The changes that are not deletions, as table rows."""
@@ -63,7 +65,8 @@ def merge(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     It is a left join and an anti join rather than one full outer join, which Spark could neither broadcast when the
     changes are few nor split when a stored key is hot.
     """
-    return update_matched(stored, changes, rule).unionByName(insert_new(stored, changes, rule))
+    updated = stored if rule.insert_only else update_matched(stored, changes, rule)
+    return updated.unionByName(insert_new(stored, changes, rule))
 
 
 def preview_merge(stored: DataFrame, changes: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:

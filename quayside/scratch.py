@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.errors import SettingError
 from quayside.sources.storage import Folder
 
+# The open scopes of this process. Streams write from threads of their own, so this is not kept per thread.
+_scopes: list[Folder] = []
+
 
 @lru_cache(maxsize=4)
 def _shared_root(spark: SparkSession) -> Folder:
@@ -30,7 +34,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = _shared_root(spark) / f"quayside-{uuid.uuid4().hex}"
+        self.folder = (_scopes[-1] if _scopes else _shared_root(spark)) / f"quayside-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self
@@ -47,5 +51,16 @@ class Scratch:
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Like :meth:`Scratch.keep`, for results that the caller reads later. The files stay, as a checkpoint's do."""
+    """Like :meth:`Scratch.keep`, for results that the caller reads later. They last as long as the open scope."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on exit, all scratch that was made inside. Outside any scope, kept results stay as a checkpoint's do."""
+    with Scratch(spark) as scratch:
+        _scopes.append(scratch.folder)
+        try:
+            yield
+        finally:
+            _scopes.pop()

@@ -7,7 +7,7 @@ from datetime import datetime, time
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriterV2
 from pyspark.sql import functions as F
 from pyspark.sql.functions import partitioning as transforms
 
@@ -31,15 +31,21 @@ class IcebergTable(Table):
         return rows if partitions is None else rows.where(self._is_among(partitions))
 
     def write_partitions(self, rows: DataFrame) -> None:
-        writer = self._stored_form(rows).writeTo(self.identifier)
         if self.exists():
-            writer.overwritePartitions()
-            return
+            self._stored_form(rows).writeTo(self.identifier).overwritePartitions()
+        else:
+            self._definition(rows).create()
+
+    def redefine(self, rows: DataFrame) -> None:
+        self._definition(rows).createOrReplace()
+
+    def _definition(self, rows: DataFrame) -> DataFrameWriterV2:
         self._create_namespace()
+        writer = self._stored_form(rows).writeTo(self.identifier)
         for name, value in (TABLE_PROPERTIES | ({"location": self.location} if self.location else {})).items():
             writer = writer.tableProperty(name, value)
         by = transforms.days(self.partitioning.source) if self._hides_partition else F.col(self.partitioning.column)
-        writer.using("iceberg").partitionedBy(by).create()
+        return writer.using("iceberg").partitionedBy(by)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[PartitionValue]) -> None:
         self._overwrite(rows, self._is_among(partitions))
@@ -53,17 +59,18 @@ class IcebergTable(Table):
         else:
             self.write_partitions(rows)
 
-    def _merge(self, changes: DataFrame, rule: MergeRule) -> None:
+    def _merge(self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue]) -> None:
         stored, equals = self._name_parts[-1], "<=>" if rule.null_safe else "="
         same_key = reduce(and_, [F.expr(f"{stored}.`{key}` {equals} incoming.`{key}`") for key in rule.keys])
-        touched = self._is_among(self.partitioning.values_in(changes), f"{stored}.")
+        in_reach = self._is_among(touched, f"{stored}.")
         is_deletion = F.col(f"incoming.{rule.delete_flag}") if rule.delete_flag else F.lit(False)
         applies = F.lit(True)
         if rule.newer_by:
             new, old = (F.struct(*[f"{side}.`{name}`" for name in rule.newer_by]) for side in ("incoming", stored))
             applies = new >= old
-        statement = self._stored_form(changes).alias("incoming").mergeInto(self.identifier, touched & same_key)
-        statement = statement.whenMatched(applies & is_deletion).delete().whenMatched(applies).updateAll()
+        statement = self._stored_form(changes).alias("incoming").mergeInto(self.identifier, in_reach & same_key)
+        if not rule.insert_only:
+            statement = statement.whenMatched(applies & is_deletion).delete().whenMatched(applies).updateAll()
         statement.whenNotMatched(~is_deletion).insertAll().merge()
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:

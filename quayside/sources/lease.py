@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+import logging
 import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from quayside.errors import TableBusyError
 from quayside.sources.storage import Folder
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120
 
 
 @contextmanager
-def lease(writers: Folder, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Be the only writer, or raise :class:`TableBusyError`.
+def lease(writers: Folder, seconds: float = LEASE_SECONDS) -> Iterator[Callable[[], None]]:
+    """Be the only writer, or raise :class:`TableBusyError`. Call the function that this yields before each commit.
 
     A writer leaves a marker and then looks for others, so of two that start together at least one backs off. The
-    marker is renewed while the job lives; that of a job that was killed stops counting after ``seconds``.
+    marker is renewed while the job lives; that of a job that was killed stops counting after ``seconds``. If it ever
+    goes unrenewed for that long, another job may have written, and the function raises.
     """
-    marker, released = uuid.uuid4().hex, threading.Event()
+    marker, released, renewed_at = uuid.uuid4().hex, threading.Event(), time.monotonic()
+
+    def confirm() -> None:
+        if time.monotonic() - renewed_at > seconds:
+            raise TableBusyError(f"the lease in {writers.uri} could not be renewed in time")
 
     def renew() -> None:
+        nonlocal renewed_at
         while not released.wait(seconds / 4):
-            writers.write(marker, b"")
+            attempted_at = time.monotonic()
+            try:
+                writers.write(marker, b"")
+            except OSError as error:
+                log.warning("could not renew the lease in %s: %s", writers.uri, error)
+                continue
+            if time.monotonic() - renewed_at > seconds:
+                return
+            renewed_at = attempted_at
 
     writers.write(marker, b"")
     renewal = threading.Thread(target=renew, daemon=True)
@@ -33,7 +51,7 @@ def lease(writers: Folder, seconds: float = LEASE_SECONDS) -> Iterator[None]:
         expiry = writers.info(marker).mtime_ns - seconds * 1e9
         if any(entry.base_name != marker and entry.mtime_ns > expiry for entry in writers.entries()):
             raise TableBusyError(f"another job holds a lease in {writers.uri}")
-        yield
+        yield confirm
     finally:
         released.set()
         renewal.join()

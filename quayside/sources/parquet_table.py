@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import SettingError
-from quayside.frames import appender
-from quayside.operators.merge import MergeRule, matching, merge
+from quayside.functions.clock import utc_now
+from quayside.operators.merge import MergeRule, insert_new, matching, merge
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
 from quayside.sources.table import PartitionValue, Table, sql_string
@@ -26,6 +28,10 @@ log = logging.getLogger(__name__)
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
+_SCHEMA_FILE = ".schema.json"
+# How Spark spells null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class PartitionFiles(NamedTuple):
     """The data files of one partition."""
@@ -38,11 +44,13 @@ class ParquetTable(Table):
     """A table that is changed by appending to partitions or overwriting them whole.
 
     Spark's partition overwrite is not atomic: a job that stops while it commits can leave a partition missing. That
-    is harmless if the rows came from elsewhere, but not if they came from the partition itself. Such rewrites first
-    save the new rows in the table's ``.rewrites`` folder, and the next writer finishes any that was cut short.
+    is harmless if the rows came from elsewhere, but not if they came from the partition itself. Upserts and other such
+    rewrites therefore write their files to the table's ``.rewrites`` folder, note which files they exchange, and only
+    then move them. The next reader or writer finishes an exchange that was cut short. The earlier files are kept in
+    ``.replaced``, one folder for each rewrite.
     """
 
-    _is_writing = False
+    _confirm_lease: Callable[[], None] | None = None
 
     @cached_property
     def folder(self) -> Folder:
@@ -61,17 +69,22 @@ class ParquetTable(Table):
         """Whether the table has been created. If only its files remain of an earlier session, it is registered anew."""
         if super().exists():
             return True
-        if not any(self.folder.entries(name) for name in self._partition_folders()):
+        if self.folder.info(_SCHEMA_FILE).is_file:
+            self._register(StructType.fromJson(json.loads(self.folder.read(_SCHEMA_FILE))))
+        elif any(self.folder.entries(name) for name in self._partition_folders()):
+            stored, column = self.spark.read.parquet(self.folder.uri), self.partitioning.column
+            self._register(stored.withColumn(column, F.col(column).cast(self.partitioning.data_type)).schema)
+        else:
             return False
-        stored, column = self.spark.read.parquet(self.folder.uri), self.partitioning.column
-        self._register(stored.withColumn(column, F.col(column).cast(self.partitioning.data_type)).schema)
         self._update_catalog()
         return True
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+        """The rows, once any half-done rewrite is finished. If its writer is still at work, this raises instead."""
         if not self.exists():
             raise SettingError(f"there is no table {self.name}, in the catalog or at {self.folder.uri}")
-        return super().read(partitions)
+        with self.writing() if self._unfinished_rewrites() else nullcontext():
+            return super().read(partitions)
 
     def partition_files(self) -> dict[PartitionValue, PartitionFiles]:
         """How many data files each partition has, from a listing alone."""
@@ -82,18 +95,24 @@ class ParquetTable(Table):
 
     @contextmanager
     def writing(self) -> Iterator[None]:
-        if self._is_writing:
+        if self._confirm_lease:
             yield
             return
-        with lease(self.folder / ".writers"):
-            self._is_writing = True
+        with lease(self.folder / ".writers") as self._confirm_lease:
             try:
-                self._finish_interrupted_rewrites()
+                for rewrite in self._unfinished_rewrites():
+                    self._exchange_files(rewrite)
+                    log.warning("finished an interrupted rewrite of %s; %s is no longer needed", self.name, rewrite.uri)
                 if self.exists():
                     self._update_catalog()
                 yield
             finally:
-                self._is_writing = False
+                self._confirm_lease = None
+
+    def add_columns(self, fields: Iterable[StructField]) -> None:
+        with self.writing():
+            super().add_columns(fields)
+            self._note_schema()
 
     def write_partitions(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions that the rows fall into.
@@ -106,7 +125,10 @@ class ParquetTable(Table):
                 self._require_same_columns(rows)
             else:
                 self._register(self.partitioning.add_to(rows).schema)
-            self._write(rows, _partition_overwriter, arrange)
+            self._confirm_lease()
+            writer = self._writer(rows, arrange).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.folder.uri)
+            self._update_catalog()
 
     def replace_all(self, rows: DataFrame) -> None:
         with self.writing():
@@ -114,6 +136,15 @@ class ParquetTable(Table):
             self.write_partitions(rows)
             self._empty(stale)
 
+    def redefine(self, rows: DataFrame) -> None:
+        with self.writing():
+            if self.exists() and self._differing_columns(rows):
+                # The catalog only forgets the table, since that was registered with a location.
+                self.spark.sql(f"DROP TABLE {self.identifier}")
+                self._register(self.partitioning.add_to(rows).schema)
+                self._update_catalog()
+            self.replace_all(rows)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[PartitionValue], arrange: Arrangement | None = None
     ) -> None:
@@ -124,47 +155,50 @@ class ParquetTable(Table):
                 self._require_same_columns(rows)
                 self._rewrite(rows, partitions, arrange)
 
-    def _merge(self, changes: DataFrame, rule: MergeRule) -> None:
-        """Rewrite the partitions in which a change meets a stored row, and only append to the others."""
+    def _merge(self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue]) -> None:
+        """Rewrite the partitions in which a change meets a stored row, and only append to the others, in one write."""
         self._require_same_columns(rule.insertable(changes))
-        by = self.partitioning
-        touched = set(by.values_in(changes))
-        matched = set(by.values_in(matching(changes, self.rows(touched), rule)))
-        if matched:
-            merged = merge(self.rows(matched), by.only(changes, matched), rule)
-            self._rewrite(merged, may_become_empty=matched if rule.delete_flag else ())
-        if touched - matched:
-            self._write(rule.insertable(by.only(changes, touched - matched)), appender)
-
-    def _write(
-        self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter], arrange: Arrangement | None = None
-    ) -> None:
+        if rule.insert_only:
+            self._rewrite(insert_new(self.rows(touched), changes, rule), replaced=())
+        elif matched := self.partitioning.values_in(matching(changes, self.rows(touched), rule)):
+            self._rewrite(merge(self.rows(matched), changes, rule), replaced=matched)
+        elif touched:
+            self._rewrite(rule.insertable(changes), replaced=())
+
+    def _writer(self, rows: DataFrame, arrange: Arrangement | None) -> DataFrameWriter:
         rows, column = self.partitioning.add_to(rows), self.partitioning.column
         arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
-        writer(arranged).parquet(self.folder.uri, partitionBy=column, compression="snappy")
+        return arranged.write.partitionBy(column).option("compression", "snappy")
+
+    def _rewrite(self, rows: DataFrame, replaced: Collection[PartitionValue], arrange: Arrangement | None = None) -> None:
+        """Add the rows to the table in exchange for all that the replaced partitions hold."""
+        rewrite = self.folder / ".rewrites" / f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+        staged = rewrite / "files"
+        self._writer(rows, arrange).parquet(staged.uri)
+        written = [staged.key_of(entry) for entry in staged.entries(recursive=True) if entry.is_file]
+        folders = [f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}" for value in replaced]
+        earlier = [self.folder.key_of(entry) for name in folders for entry in self.folder.entries(name) if entry.is_file]
+        self._confirm_lease()
+        rewrite.write("ready", json.dumps({"out": earlier, "in": [key for key in written if "/" in key]}).encode())
+        self._exchange_files(rewrite)
         self._update_catalog()
-
-    def _rewrite(
-        self, rows: DataFrame, may_become_empty: Collection[PartitionValue], arrange: Arrangement | None = None
-    ) -> None:
-        rewrite = self.folder / ".rewrites" / uuid.uuid4().hex
-        rows.write.parquet((rewrite / "rows").uri)
-        saved = self.spark.read.schema(rows.schema).parquet((rewrite / "rows").uri)
-        emptied = self._left_empty(saved, may_become_empty)
-        rewrite.write("ready", json.dumps(emptied).encode())
-        self._apply(rewrite, saved, emptied, arrange)
         rewrite.filesystem.delete_dir(rewrite.path)
 
-    def _finish_interrupted_rewrites(self) -> None:
-        for entry in self.folder.entries(".rewrites"):
-            rewrite = self.folder / self.folder.key_of(entry)
-            if rewrite.info("ready").is_file and not rewrite.info("applied").is_file:
-                self._apply(rewrite, self.spark.read.parquet((rewrite / "rows").uri), json.loads(rewrite.read("ready")))
-                log.warning("finished an interrupted rewrite of %s; %s is no longer needed", self.name, rewrite.uri)
+    def _unfinished_rewrites(self) -> list[Folder]:
+        rewrites = [self.folder / self.folder.key_of(entry) for entry in self.folder.entries(".rewrites")]
+        return [rewrite for rewrite in rewrites if rewrite.info("ready").is_file and not rewrite.info("applied").is_file]
+
+    def _exchange_files(self, rewrite: Folder) -> None:
+        """Make the moves of a rewrite that are still to be made. File names never recur, so this can be repeated."""
+
+        def move(source: Folder, target: Folder, key: str) -> None:
+            if source.info(key).is_file:
+                source.move(key, target)
 
-    def _apply(self, rewrite: Folder, saved: DataFrame, emptied: list[str], arrange: Arrangement | None = None) -> None:
-        self.write_partitions(saved, arrange)
-        self._empty(emptied)
+        plan, kept = json.loads(rewrite.read("ready")), self.folder / ".replaced" / posixpath.basename(rewrite.path)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(move, self.folder, kept), plan["out"]))
+            list(pool.map(partial(move, rewrite / "files", self.folder), plan["in"]))
         rewrite.write("applied", b"")
 
     def _left_empty(self, rows: DataFrame, partitions: Collection[PartitionValue]) -> list[str]:
@@ -186,6 +220,11 @@ class ParquetTable(Table):
             "USING parquet OPTIONS (compression 'snappy') "
             f"PARTITIONED BY ({self.partitioning.column}) LOCATION {sql_string(self.folder.uri)}"
         )
+        self._note_schema()
+
+    def _note_schema(self) -> None:
+        """No single data file tells the columns of a table that is empty or has been widened."""
+        self.folder.write(_SCHEMA_FILE, self.spark.table(self.identifier).schema.json().encode())
 
     def _partition_folders(self) -> set[str]:
         prefix = f"{self.partitioning.column}="
@@ -199,11 +238,10 @@ class ParquetTable(Table):
         else:
             self.spark.catalog.refreshTable(self.identifier)
 
+    def _differing_columns(self, rows: DataFrame) -> set[tuple[str, str]]:
+        return set(self.partitioning.add_to(rows).dtypes) ^ set(self.spark.table(self.identifier).dtypes)
+
     def _require_same_columns(self, rows: DataFrame) -> None:
         """Writing by path bypasses the catalog's own check, and files of two schemas would be unreadable together."""
-        if differing := set(self.partitioning.add_to(rows).dtypes) ^ set(self.spark.table(self.identifier).dtypes):
+        if differing := self._differing_columns(rows):
             raise SettingError(f"the rows do not fit the table {self.name}; they differ in {sorted(differing)}")
-
-
-def _partition_overwriter(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

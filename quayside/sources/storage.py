@@ -6,6 +6,7 @@ names and a schema each, so tasks read and write them through Arrow's file syste
 
 from __future__ import annotations
 
+import errno
 import os
 import posixpath
 import re
@@ -21,7 +22,14 @@ from pyspark.sql import SparkSession
 from quayside.errors import InputError, SettingError
 
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+# Hadoop's settings below ``fs.s3a.`` that Arrow takes as they are, and its names for them.
+_S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint.region": "region",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,9 @@ class Folder:
         path = path.rstrip("/")
         if scheme == "file":
             return cls(f"file:{path}", fs.LocalFileSystem(), path)
-        filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+        if scheme in _S3_SCHEMES:
+            return cls(uri.rstrip("/"), fs.S3FileSystem(**s3_options(spark, authority)), authority + path)
+        filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         return cls(uri.rstrip("/"), filesystem, root.rstrip("/") + path)
 
     def __truediv__(self, key: str) -> Folder:
@@ -61,8 +71,13 @@ class Folder:
         return self.filesystem.get_file_info(selector)
 
     def info(self, key: str) -> fs.FileInfo:
-        """A file's status; ``is_file`` is false if there is none."""
-        return self.filesystem.get_file_info(self._path_of(key))
+        """A file's status; ``is_file`` is false if there is none, or if the store cannot hold one of that name."""
+        try:
+            return self.filesystem.get_file_info(self._path_of(key))
+        except OSError as error:
+            if not is_name_too_long(error):
+                raise
+            return fs.FileInfo(self._path_of(key), fs.FileType.NotFound)
 
     def open(self, key: str) -> pa.NativeFile:
         """Open a file for random access."""
@@ -89,14 +104,47 @@ class Folder:
         with self.create(key) as sink:
             sink.write(content)
 
+    def move(self, key: str, target: Folder) -> None:
+        """Move a file to the same key in another folder of this store."""
+        destination = target._path_of(key)
+        self.filesystem.create_dir(posixpath.dirname(destination))
+        self.filesystem.move(self._path_of(key), destination)
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str | bool]:
+    """Arrow's options for reaching a bucket where and how the session's ``fs.s3a.*`` settings make Spark reach it."""
+
+    def setting(name: str) -> str:
+        return _hadoop_setting(spark, f"fs.s3a.bucket.{bucket}.{name}") or _hadoop_setting(spark, f"fs.s3a.{name}")
+
+    options = {option: value for name, option in _S3_SETTINGS.items() if (value := setting(name))}
+    scheme, _, endpoint = setting("endpoint").rstrip("/").rpartition("://")
+    options["scheme"] = scheme or ("http" if setting("connection.ssl.enabled").lower() == "false" else "https")
+    if endpoint:
+        options["endpoint_override"] = endpoint
+        options["force_virtual_addressing"] = setting("path.style.access").lower() != "true"
+    elif "region" not in options:
+        options["region"] = fs.resolve_s3_region(bucket)
+    return options
+
+
+def is_name_too_long(error: OSError) -> bool:
+    """Whether a file system or an object store refused a name for its length."""
+    return error.errno == errno.ENAMETOOLONG or "KeyTooLong" in str(error)
+
 
 def is_draft(entry: fs.FileInfo) -> bool:
     """Whether a listed file is an unfinished write of :meth:`Folder.create`."""
     return entry.base_name.startswith(".") and entry.base_name.endswith(".draft")
 
 
+def _hadoop_setting(spark: SparkSession, name: str) -> str:
+    """A setting as Spark's file sources see it: the session's, else Hadoop's, else empty. ``SET`` would mask keys."""
+    return spark.conf.get(name, None) or spark.sparkContext._jsc.hadoopConfiguration().getTrimmed(name, "")
+
+
 def _on_default_filesystem(spark: SparkSession, location: str) -> str:
-    default = spark.sql("SET fs.defaultFS").first()["value"]
+    default = _hadoop_setting(spark, "fs.defaultFS")
     if default.startswith("file:"):
         return f"file:{os.path.abspath(location)}"
     if not location.startswith("/"):

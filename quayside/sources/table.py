@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quayside.operators.merge import MergeRule
 
@@ -25,6 +26,7 @@ class Partitioning:
     source: str
     data_type: str
     buckets: int | None = None
+    range_bits: int = 0
 
     @property
     def is_derived(self) -> bool:
@@ -33,7 +35,7 @@ class Partitioning:
     def value(self) -> Column:
         """The partition of a row."""
         value = F.pmod(F.xxhash64(self.source), F.lit(self.buckets)) if self.buckets else F.col(self.source)
-        return value.cast(self.data_type)
+        return (F.shiftright(value, self.range_bits) if self.range_bits else value).cast(self.data_type)
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column."""
@@ -68,6 +70,11 @@ def by_hash(source: str, buckets: int) -> Partitioning:
     return Partitioning(f"{source}_bucket", source, "int", buckets)
 
 
+def by_range(source: str, bits: int) -> Partitioning:
+    """Partition by runs of ``2 ** bits`` values of a growing number, so that recent rows lie together."""
+    return Partitioning(f"{source}_range", source, "bigint", range_bits=bits)
+
+
 def by_batch() -> Partitioning:
     """Partition a stream's log by micro-batch, so that a repeated batch replaces its own rows."""
     return Partitioning("batch_id", "batch_id", "bigint")
@@ -111,18 +118,30 @@ class Table(ABC):
         """A block in which the table may be read and then written without another job writing in between."""
         return nullcontext()
 
-    def upsert(self, changes: DataFrame, rule: MergeRule) -> None:
+    def upsert(self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue] | None = None) -> None:
         """Create the table from the changes, or merge them into it. Partitions without changes are left alone.
 
         The changes are read more than once, so pass a scan rather than a costly plan. A key must always fall into
-        the same partition.
+        the same partition. A caller that knows the partitions of the changes saves a pass by giving ``touched``.
         """
         with self.writing():
             if self.exists():
-                self._merge(changes, rule)
+                self._merge(changes, rule, self.partitioning.values_in(changes) if touched is None else touched)
             else:
                 self.write_partitions(rule.insertable(changes))
 
+    def add_columns(self, fields: Iterable[StructField]) -> None:
+        """Add those columns that the table lacks. No file is rewritten: stored rows read as null in them."""
+        stored = self.read().columns
+        if added := StructType([field for field in fields if field.name not in stored]):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added.toNullable().toDDL()})")
+
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """The rows with nulls in those columns of the table that they lack."""
+        stored = self.rows().schema if self.exists() else []
+        absent = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored if field.name not in rows.columns]
+        return rows.select("*", *absent)
+
     def _create_namespace(self) -> None:
         if namespace := ".".join(self._name_parts[:-1]):
             place = f"LOCATION {sql_string(posixpath.dirname(self.location))}" if self.location else ""
@@ -141,5 +160,9 @@ class Table(ABC):
         """Make the rows, which come from elsewhere, the whole content of the table."""
 
     @abstractmethod
-    def _merge(self, changes: DataFrame, rule: MergeRule) -> None:
-        """Merge changes into the existing table."""
+    def redefine(self, rows: DataFrame) -> None:
+        """Like :meth:`replace_all`, for rows whose columns may differ from the table's."""
+
+    @abstractmethod
+    def _merge(self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue]) -> None:
+        """Merge changes, all of which fall into the touched partitions, into the existing table."""

@@ -3,12 +3,15 @@ import tempfile
 import time
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.errors import InputError, SettingError, TableBusyError
 from quayside.operators.merge import MergeRule, merge
@@ -42,8 +45,9 @@ def table(spark, warehouse) -> ParquetTable:
         (BY_TIME, [(MONDAY, None), (None, 9)], [(MONDAY, None), (MONDAY, None), (TUESDAY, 3), (None, 9)]),
         (MergeRule(["at"], null_safe=False), [(None, 9)], [*STORED, (None, 9)]),
         (MergeRule(["at"], newer_by=["value"]), [(TUESDAY, 2), (None, 5)], [*STORED[:3], (None, 5)]),
+        (MergeRule(["at"], insert_only=True), [(None, 9), (datetime.max, 5)], [*STORED, (datetime.max, 5)]),
     ],
-    ids=["copies stay copies", "plain equality never matches null", "older changes lose"],
+    ids=["copies stay copies", "plain equality never matches null", "older changes lose", "stored rows win"],
 )
 def test_merge_rules(spark, rule, changes, expected):
     assert_rows(merge(frame(spark, SCHEMA, STORED), frame(spark, SCHEMA, changes), rule), expected)
@@ -130,17 +134,22 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(table):
         assert_rows(table.rows(), STORED)
 
 
-def test_a_stop_in_the_middle_of_a_commit_loses_no_rows(spark, warehouse, table, monkeypatch):
-    def lose_a_partition_and_stop(*_):
-        spark.sql(f"INSERT OVERWRITE {table.name} PARTITION (day = '2025-10-06') SELECT NULL, NULL WHERE false")
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("moves_made", [0, 2, 5])
+def test_a_stop_in_the_middle_of_a_commit_loses_no_rows(spark, warehouse, table, monkeypatch, moves_made):
+    def move_or_stop(*arguments, move=Folder.move, made=count()):
+        if next(made) >= moves_made:
+            raise KeyboardInterrupt
+        move(*arguments)
 
     early = MONDAY.replace(hour=1)
     table.upsert(frame(spark, SCHEMA, [(early, 0)]), BY_TIME)
-    monkeypatch.setattr(table, "write_partitions", lose_a_partition_and_stop)
-    with pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_or_stop)
         table.upsert(frame(spark, SCHEMA, [(early, 5)]), BY_TIME)
-    assert table.rows([MONDAY.date()]).isEmpty()
+    reader = warehouse.table("readings", by_day("day", "at"))
+    with lease(table.folder / ".writers"), pytest.raises(TableBusyError):
+        reader.rows()
+    assert_rows(reader.rows(), [*STORED, (early, 5)])
 
     for value in (6, 7):
         restarted = warehouse.table("readings", by_day("day", "at"))
@@ -148,6 +157,23 @@ def test_a_stop_in_the_middle_of_a_commit_loses_no_rows(spark, warehouse, table,
     assert_rows(restarted.rows().select("value"), [(value,) for value in range(1, 8)])
 
 
+def test_an_upsert_writes_its_rows_once_and_keeps_the_files_that_it_replaces(spark, table, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writes.append(path) or write(writer, path))
+    table.upsert(frame(spark, SCHEMA, [(TUESDAY, 7), (datetime.max, 8)]), BY_TIME)
+    assert len(writes) == 1
+    (replaced,) = Path(table.location).glob(".replaced/*/*/*.parquet")
+    assert pq.ParquetFile(replaced).read()["value"].to_pylist() == [3]
+
+
+def test_a_widened_table_keeps_its_files_and_its_columns_in_a_new_catalog(spark, warehouse, table):
+    before = data_files(table.location)
+    table.add_columns(StructType.fromDDL("value int, note string"))
+    reopened = replace(warehouse, namespace=f"{warehouse.namespace}_later").table("readings", by_day("day", "at"))
+    assert_rows(reopened.rows(), [(*row, None) for row in STORED])
+    assert data_files(table.location) == before
+
+
 def test_two_writers_never_overlap(spark, warehouse, table):
     rival = warehouse.table("readings", by_day("day", "at"))
     with table.writing(), pytest.raises(TableBusyError):
@@ -165,6 +191,20 @@ def test_a_lease_outlasts_its_term_only_while_its_holder_lives(spark, tmp_path):
             pass
 
 
+def test_a_writer_notices_that_its_lease_was_not_renewed(spark, tmp_path, monkeypatch):
+    def outage(*_):
+        raise OSError("made-up outage")
+
+    with lease(Folder.at(spark, str(tmp_path)), seconds=1) as confirm:
+        confirm()
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "write", outage)
+            time.sleep(1.3)
+        time.sleep(0.5)
+        with pytest.raises(TableBusyError, match="renewed"):
+            confirm()
+
+
 def test_compaction_merges_fragmented_days_and_leaves_the_others(spark, table):
     scattered = frame(spark, SCHEMA, [(at, n % 3) for at in (MONDAY, None) for n in range(120)])
     table.write_partitions(scattered, lambda rows: rows.repartition(12))
