@@ -1,4 +1,7 @@
-"""Consumers of the chunk topic that store its events."""
+"""Consumers of the chunk topic that store its events.
+
+They keep no stream state. A message that is delivered again is recognised by the row that it has already left.
+"""
 
 from __future__ import annotations
 
@@ -16,14 +19,16 @@ from quayside.operators.events import (
     valid_events,
 )
 from quayside.operators.merge import MergeRule
+from quayside.scratch import Scratch
+from quayside.sources.table import by_range
 from quayside.sources.topic import Topic
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.job import StreamJob, log_batch
-
+from quayside.streaming.job import StreamJob
 
-def delivered_once(topic: Topic) -> DataFrame:
-    """The topic's stream without second deliveries of a message. The state is one id per message."""
-    return topic.stream().dropDuplicates(list(MESSAGE_ID))
+# A second delivery of a message changes nothing.
+_ONCE = MergeRule(MESSAGE_ID, insert_only=True)
+# A batch holds neighbouring offsets, so it meets few of these partitions however long the topic has run.
+_BY_OFFSET = by_range("topic_offset", 20)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
@@ -37,13 +42,13 @@ class EventRouter(StreamJob):
     def __init__(self, topic: Topic, warehouse: Warehouse, checkpoint: str):
         super().__init__(checkpoint)
         self.topic = topic
-        self.routes = warehouse.batch_log("chunk_routes")
+        self.routes = warehouse.table("chunk_routes", _BY_OFFSET)
 
     def stream(self) -> DataFrame:
-        return decode_events(delivered_once(self.topic)).select(*MESSAGE_ID, "msg_key", *ROUTING_FIELDS)
+        return decode_events(self.topic.stream()).select(*MESSAGE_ID, "msg_key", *ROUTING_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        log_batch(self.routes, batch, batch_id)
+        self.routes.upsert(batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")), _ONCE)
 
 
 class EventValidator(StreamJob):
@@ -52,15 +57,16 @@ class EventValidator(StreamJob):
     def __init__(self, topic: Topic, warehouse: Warehouse, checkpoint: str):
         super().__init__(checkpoint)
         self.topic = topic
-        self.valid = warehouse.batch_log("valid_events")
-        self.rejected = warehouse.batch_log("rejected_events")
+        self.valid = warehouse.table("valid_events", _BY_OFFSET)
+        self.rejected = warehouse.table("rejected_events", _BY_OFFSET)
 
     def stream(self) -> DataFrame:
-        return decode_events(delivered_once(self.topic))
+        return decode_events(self.topic.stream())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        log_batch(self.valid, batch.where(F.isnull("reason")).select(*SEND_ORDER, *EVENT_FIELDS), batch_id)
-        log_batch(self.rejected, rejected_messages(batch), batch_id)
+        valid, touched = batch.where(F.isnull("reason")), _BY_OFFSET.values_in(batch)
+        self.valid.upsert(valid.select(*SEND_ORDER, *EVENT_FIELDS).distinct(), _ONCE, touched)
+        self.rejected.upsert(rejected_messages(batch).distinct(), _ONCE, touched)
 
 
 class ManifestKeeper(StreamJob):
@@ -69,13 +75,18 @@ class ManifestKeeper(StreamJob):
     def __init__(self, topic: Topic, warehouse: Warehouse, checkpoint: str):
         super().__init__(checkpoint)
         self.topic = topic
+        self.announcements = warehouse.keyed_table("chunk_announcements")
         self.manifest = warehouse.keyed_table("chunk_manifest")
 
     def stream(self) -> DataFrame:
-        events = valid_events(delivered_once(self.topic)).select(
+        return valid_events(self.topic.stream()).select(
             *CHUNK_KEY, "dataset_name", "filename", "chunk_size_mb", "row_count", "published_at", *SEND_ORDER
         )
-        return latest_per_key(events, CHUNK_KEY, SEND_ORDER, F.count("*").alias("message_count")).drop(*SEND_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.manifest.upsert(batch, MergeRule(CHUNK_KEY))
+        buckets = self.manifest.partitioning.values_in(batch)
+        self.announcements.upsert(batch.distinct(), _ONCE, buckets)
+        events = self.announcements.rows(buckets).join(batch, list(CHUNK_KEY), "left_semi")
+        latest = latest_per_key(events, CHUNK_KEY, SEND_ORDER, F.count("*").alias("message_count"))
+        with Scratch(batch.sparkSession) as scratch:
+            self.manifest.upsert(scratch.keep(latest.drop(*SEND_ORDER)), MergeRule(CHUNK_KEY), buckets)

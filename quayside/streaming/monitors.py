@@ -17,6 +17,7 @@ from quayside.operators import ordered
 from quayside.operators.dedup import latest_per_key
 from quayside.operators.events import CHUNK_KEY, SEND_ORDER, valid_events
 from quayside.operators.merge import MergeRule
+from quayside.scratch import Scratch
 from quayside.sources.feed import Feed
 from quayside.sources.table import by_day
 from quayside.sources.topic import Topic
@@ -38,8 +39,11 @@ class UploadProgress(StreamJob):
         return latest_per_key(events, CHUNK_KEY, SEND_ORDER).drop(*SEND_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.chunks.upsert(batch, MergeRule(CHUNK_KEY))
-        self.progress.write_partitions(self._summarise(self.chunks.rows(self.chunks.partitioning.values_in(batch))))
+        buckets = self.chunks.partitioning.values_in(batch)
+        self.chunks.upsert(batch, MergeRule(CHUNK_KEY), buckets)
+        chunks = self.chunks.rows(buckets).join(batch.select("upload_id").distinct(), "upload_id", "left_semi")
+        with Scratch(batch.sparkSession) as scratch:
+            self.progress.upsert(scratch.keep(self._summarise(chunks)), MergeRule(["upload_id"]), buckets)
 
     def against_ledger(self, ledger: DataFrame) -> DataFrame:
         """The progress with each upload's ``total_chunks``. The ledger is joined on reading, so it is never stale."""
@@ -67,7 +71,7 @@ class HourlyThroughput(StreamJob):
     def __init__(self, topic: Topic, warehouse: Warehouse, checkpoint: str):
         super().__init__(checkpoint)
         self.topic = topic
-        self.first_events = warehouse.keyed_table("first_chunk_events")
+        self.first_events = warehouse.table("first_chunk_events", by_day("day", "hour_start"))
         self.throughput = warehouse.table("hourly_throughput", by_day("day", "hour_start"))
 
     def stream(self) -> DataFrame:
@@ -79,11 +83,14 @@ class HourlyThroughput(StreamJob):
         return chunks.select(*CHUNK_KEY, "first.*", "days")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.first_events.upsert(batch.drop("days"), MergeRule(CHUNK_KEY))
         days = [row[0] for row in batch.select(F.explode("days")).distinct().collect()]
+        with self.first_events.writing():
+            current = batch.drop("days")
+            if self.first_events.exists():
+                current = current.unionByName(self.first_events.rows(days).join(batch, list(CHUNK_KEY), "left_anti"))
+            self.first_events.replace_partitions(current, days)
         hours = (
-            self.first_events.rows()
-            .where(self.throughput.partitioning.value().isin(days))
+            self.first_events.rows(days)
             .groupBy("dataset_name", "hour_start")
             .agg(
                 F.count("*").alias("chunk_count"),
