@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,13 @@ from quayside.frames import small_frame
 from quayside.functions.clock import utc_now
 from quayside.operators.events import valid_events
 from quayside.plans import compaction, gold, load, repair, salvage, silver, upload
-from quayside.plans.ingest import ingest_uploads
-from quayside.plans.landing import landed_objects
+from quayside.plans.datasets import load_datasets
+from quayside.plans.ingest import UPLOAD_ORDER, ingest_uploads
+from quayside.plans.landing import LINE_BY_LINE, LandingOptions, landed_objects
 from quayside.plans.ledger import refresh_ledger
 from quayside.queries.catalog import all_queries
 from quayside.reports import chunks, loads, quality, raw_files
-from quayside.scratch import Scratch
+from quayside.scratch import Scratch, scratch_scope
 from quayside.sources.chunk_store import ChunkStore
 from quayside.sources.listing import Glob
 from quayside.sources.parquet_table import ParquetTable
@@ -57,12 +59,13 @@ def upload_files(spark: SparkSession, args: Arguments) -> None:
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land the newly announced chunks in the raw zone as Parquet."""
-    ChunkLanding(_route(spark, args), _warehouse(spark, args), args.checkpoint).run()
+    ChunkLanding(_route(spark, args), _warehouse(spark, args), args.checkpoint, _landing(args)).run()
 
 
 def land_and_load(spark: SparkSession, args: Arguments) -> None:
     """Land the newly announced chunks and load their trips."""
-    ChunkLoad(_route(spark, args), _warehouse(spark, args), _table(spark, args), args.checkpoint, args.load_time).run()
+    route, table, options = _route(spark, args), _table(spark, args), _landing(args)
+    ChunkLoad(route, _warehouse(spark, args), table, args.checkpoint, args.load_time, options, UPLOAD_ORDER).run()
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -84,11 +87,20 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 def load_all(spark: SparkSession, args: Arguments) -> None:
     """Load all raw trip files into the bronze table, and list those that had to be skipped."""
     zone, glob = _input(spark, args)
-    options = {"record_source": args.record_source, "allow_missing_columns": args.allow_missing_columns}
-    report = load.load_raw_zone(zone, _table(spark, args), args.load_time, glob, **options)
-    print(report)
-    if report.files_skipped:
-        _emit(report.skipped, args)
+    options = {"record_source": True, "allow_missing_columns": args.allow_missing_columns}
+    _report_load(load.load_raw_zone(zone, _table(spark, args), args.load_time, glob, **options), args)
+
+
+def load_newer(spark: SparkSession, args: Arguments) -> None:
+    """Add airport_fee to the bronze table and load raw trip files of the newer layout."""
+    zone, glob = _input(spark, args)
+    _report_load(load.load_newer_layout(zone, _table(spark, args), args.load_time, glob, record_source=True), args)
+
+
+def load_every_dataset(spark: SparkSession, args: Arguments) -> None:
+    """Load each dataset of the raw zone into a typed table of its own."""
+    for dataset in load_datasets(RawZone(spark, args.raw_zone), _warehouse(spark, args)):
+        print(f"{dataset.dataset_name}: {dataset.records.name}, with misfitting values in {dataset.rescued.name}")
 
 
 def load_new(spark: SparkSession, args: Arguments) -> None:
@@ -99,23 +111,25 @@ def load_new(spark: SparkSession, args: Arguments) -> None:
 
 def load_damaged(spark: SparkSession, args: Arguments) -> None:
     """Load the intact records of damaged raw files, and list the losses."""
-    found = salvage.salvage_files(*_input(spark, args))
+    zone, glob = _input(spark, args)
+    found = salvage.salvage_files(zone, zone.discover(glob), _warehouse(spark, args))
     print(found.load(_table(spark, args), args.load_time))
-    _emit(found.losses.where("condition != 'sound'"), args)
+    _emit_all(found.losses.where("outcome != 'intact'"), args.output)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a range of pickup days from the raw files."""
     zone, glob = _input(spark, args)
     with Scratch(spark) as scratch:
-        raw, _ = load.read_trip_files(zone, glob, scratch)
+        raw, found = load.read_trip_files(zone, glob, scratch)
+        _emit_all(found.skipped_files())
         repair.backfill_days(raw, _table(spark, args), args.first_day, args.last_day, args.load_time, load.FILE_ARRIVAL)
 
 
 def rollback(spark: SparkSession, args: Arguments) -> None:
     """Withdraw a loaded upload from the table. Take its files out of the raw zone before the next full load."""
-    table = _table(spark, args)
-    landed, before = load.landed_records(RawZone(spark, args.raw_zone)), small_frame(spark, [], trips.BRONZE_SCHEMA)
+    table, landed = _table(spark, args), load.landed_records(RawZone(spark, args.raw_zone))
+    before = small_frame(spark, [], trips.BRONZE_SCHEMA) if args.allow_delete else None
     if args.earlier_table:
         before = _warehouse(spark, args).trip_table(args.earlier_table).rows()
     _emit(repair.withdraw_upload(args.upload_id, landed, before, table, args.load_time), args)
@@ -164,7 +178,8 @@ def audit_table(spark: SparkSession, args: Arguments) -> None:
 
 def audit_files(spark: SparkSession, args: Arguments) -> None:
     """Show which raw files a load would read, skip or ignore."""
-    _emit(raw_files.file_audit(*_input(spark, args)), args)
+    location, glob = Glob.split_path(args.input)
+    _emit(raw_files.file_audit(RawZone(spark, location), glob), args)
 
 
 def list_missing(spark: SparkSession, args: Arguments) -> None:
@@ -219,6 +234,7 @@ _TOPIC = (
 )
 _ZONE = _option("--raw-zone", required=True, help="the folder of the raw zone")
 _ROUTE = _TOPIC + _STORE + _ZONE + _CHECKPOINT
+_MULTILINE = _option("--multiline", action="store_true", help="quoted fields may span lines; not for chunks of 'upload'")
 _UPLOAD = (
     _option("files", nargs="+", help="CSV files, folders or patterns")
     + _option("--dataset", required=True, help=f"the target dataset; only '{trips.DATASET}' is loaded as trips")
@@ -234,18 +250,19 @@ _OUTPUT = _SHOW + _option("--output", help="write the whole result to this new P
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list]] = {
     "upload": (upload_files, _UPLOAD + _TOPIC + _STORE + _OUTPUT),
-    "land": (land, _ROUTE + _WAREHOUSE),
-    "land-and-load": (land_and_load, _ROUTE + _LOAD),
+    "land": (land, _ROUTE + _MULTILINE + _WAREHOUSE),
+    "land-and-load": (land_and_load, _ROUTE + _MULTILINE + _LOAD),
     "ingest": (ingest, _UPLOAD + _ROUTE + _LOAD + _OUTPUT),
     "load": (
         load_all,
         _INPUT
         + _LOAD
         + _OUTPUT
-        + _option("--record-source", action="store_true", help="store the file that each trip came from")
         + _option("--allow-missing-columns", action="store_true", help="read columns that a file lacks as null"),
     ),
     "load-new": (load_new, _INPUT + _LOAD + _CHECKPOINT),
+    "load-newer-layout": (load_newer, _INPUT + _LOAD + _OUTPUT),
+    "load-datasets": (load_every_dataset, _ZONE + _WAREHOUSE),
     "salvage": (load_damaged, _INPUT + _LOAD + _OUTPUT),
     "backfill": (
         backfill,
@@ -257,7 +274,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list]] = {
         + _ZONE
         + _LOAD
         + _OUTPUT
-        + _option("--earlier-table", help="a copy from before the load, if the table has trips that no raw file has"),
+        + _option("--earlier-table", help="a copy from before the load, if the table has trips that no raw file has")
+        + _option("--allow-delete", action="store_true", help="without such a copy, delete trips of no other upload"),
     ),
     "quarantine": (quarantine, _ZONE + _WAREHOUSE),
     "ledger": (update_ledger, _TOPIC + _ZONE + _WAREHOUSE),
@@ -285,7 +303,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"quayside {args.command}").config(map=_settings(args.conf)).getOrCreate()
     args.load_time = getattr(args, "load_time", None) or utc_now()
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except QuaysideError as error:
         log.error("%s", error)
         return 1
@@ -316,7 +335,11 @@ def _table(spark: SparkSession, args: Arguments) -> Table:
 
 
 def _input(spark: SparkSession, args: Arguments) -> tuple[RawZone, Glob]:
+    """The zone and the pattern. Over a dataset's upload folders, keys start with the dataset, as landing writes them."""
     location, glob = Glob.split_path(args.input)
+    zone, _, dataset = location.rpartition("/")
+    if glob.pattern.count("/") == 1 and zone and not zone.endswith(("/", ":")) and dataset.strip("."):
+        return RawZone(spark, zone), Glob(f"{dataset}/{glob.pattern}")
     return RawZone(spark, location), glob
 
 
@@ -330,6 +353,10 @@ def _route(spark: SparkSession, args: Arguments) -> ChunkRoute:
     return ChunkRoute(_topic(spark, args), ChunkStore(spark, args.chunk_store), RawZone(spark, args.raw_zone))
 
 
+def _landing(args: Arguments) -> LandingOptions:
+    return replace(LINE_BY_LINE, multiline=args.multiline)
+
+
 def _uploads(scratch: Scratch, args: Arguments) -> tuple[DataFrame, DataFrame]:
     settings = ChunkSettings(args.chunk_type, args.chunk_size, args.chunk_rows)
     return read_uploads(scratch, args.files, args.dataset, settings)
@@ -341,8 +368,22 @@ def _limits(args: Arguments) -> upload.UploadLimits:
 
 def _report_uploads(result: upload.UploadResult, args: Arguments) -> None:
     _emit(result.receipts, args)
-    if not result.refused.isEmpty():
-        result.refused.show(args.show, truncate=False)
+    _emit_all(result.refused, args.output and f"{args.output.rstrip('/')}-refused")
+
+
+def _report_load(report: load.FileLoadReport, args: Arguments) -> None:
+    print(report)
+    if report.files_skipped:
+        _emit_all(report.skipped, args.output)
+
+
+def _emit_all(faults: DataFrame, output: str | None = None) -> None:
+    """Write or print what a job left out. Such a list is never cut short."""
+    if output:
+        faults.write.parquet(output)
+    else:
+        for fault in faults.toLocalIterator():
+            print(", ".join(f"{name}={value}" for name, value in fault.asDict().items()))
 
 
 def _emit(rows: DataFrame, args: Arguments) -> None:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import trips
 from quayside.functions.text import MIB
 from quayside.operators.layout import spread_over_files
-from quayside.plans.load import TRIP_FILES, read_trip_files
-from quayside.scratch import Scratch
+from quayside.plans.load import FILE_ARRIVAL, TRIP_FILES, read_trip_files
+from quayside.scratch import Scratch, keep
 from quayside.sources.listing import Glob
 from quayside.sources.parquet_table import ParquetTable, PartitionFiles
 from quayside.sources.raw_zone import RawZone
@@ -47,11 +49,11 @@ def _file_counts_of_fragmented(
 
 def compact_raw_zone(
     zone: RawZone, compacted: ParquetTable, glob: Glob = TRIP_FILES, target_bytes: int = TARGET_FILE_BYTES
-) -> None:
+) -> DataFrame:
     """Copy the raw trip records, as text, into a table that is partitioned by the day of ``modified_at``.
 
     Each record keeps its source file, time and position, so the copy can be loaded just like the files. The source
-    objects stay, and a rerun replaces the days that it writes.
+    objects stay, and a rerun replaces the days that it writes. Returns the files that were skipped, with the reason.
     """
     day = compacted.partitioning
     with Scratch(zone.spark) as scratch:
@@ -60,4 +62,5 @@ def compact_raw_zone(
         wanted = dict(found.files.where("row_count > 0").groupBy(day.value()).agg(files_wanted).collect())
         spread = F.xxhash64("data_source", "row_no")
         arrange = partial(spread_over_files, partition=day.column, file_counts=wanted, spread=spread)
-        compacted.write_partitions(records, arrange)
+        compacted.write_partitions(records.select(*FILE_ARRIVAL, *trips.RAW_COLUMNS), arrange)
+        return keep(found.skipped_files())

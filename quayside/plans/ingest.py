@@ -6,16 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from quayside.plans.landing import LandingOptions
+from quayside.plans.landing import LINE_BY_LINE
 from quayside.plans.upload import NO_LIMITS, UploadLimits, UploadResult, upload_chunks
 from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.landing import ChunkLoad, ChunkRoute
 
-# Uploads are cut at any line feed, so a quote must not carry over to the next line when their chunks are parsed.
-_LINE_BY_LINE = LandingOptions(multiline=False, exact_text=True)
-# An event is stamped with its upload's arrival, so this is the order of the lines in the uploaded files.
-_UPLOAD_ORDER = ("published_at", "upload_id", "chunk_id", "row_no")
+# An event is stamped with its upload's arrival, so this is the order of the chunks of the uploaded files.
+UPLOAD_ORDER = ("published_at", "upload_id", "chunk_id")
 
 
 def ingest_uploads(
@@ -35,5 +33,5 @@ def ingest_uploads(
     Each stage can be repeated without harm, so a run that stopped anywhere is simply run again.
     """
     result = upload_chunks(requests, lines, route.store, route.topic, base_url, limits)
-    ChunkLoad(route, warehouse, table, checkpoint, loaded_at, _LINE_BY_LINE, _UPLOAD_ORDER).run()
+    ChunkLoad(route, warehouse, table, checkpoint, loaded_at, LINE_BY_LINE, UPLOAD_ORDER).run()
     return result

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.clock import epoch_micros
@@ -20,7 +20,6 @@ ALL_DATASETS = Glob("*/*/*.parquet")
 
 _CHUNK = ("dataset_name", "upload_id", "chunk_id", "filename")
 _ORIGIN_SCHEMA = "dataset_name string, upload_id string, chunk_id bigint, filename string"
-_LONGEST_SEGMENT_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -39,19 +38,24 @@ class LandingOptions:
     keep_versions: bool = False
 
 
+# For chunks of the upload job, which cuts at any line feed, that are to be loaded as they were written.
+LINE_BY_LINE = LandingOptions(multiline=False, exact_text=True)
+
+
 def land_chunks(events: DataFrame, store: ChunkStore, zone: RawZone, options: LandingOptions) -> DataFrame:
     """One row per announced file with its ``object_key`` and ``outcome``. Writing the result lands the chunks.
 
     Every object records the event that landed it. So a replay overwrites the object and an older event leaves it
     alone, in whichever order and batches the events come.
     """
-    wanted = latest_per_key(events.select(*_CHUNK, "published_at", *SEND_ORDER), _CHUNK, SEND_ORDER)
-    key = raw_object_key(_segment("dataset_name"), _segment("upload_id"), F.col("chunk_id"))
+    announced = events.select(*_CHUNK, "published_at", F.col("row_count").alias("announced_rows"), *SEND_ORDER)
+    wanted = latest_per_key(announced, _CHUNK, SEND_ORDER)
+    key = raw_object_key(path_segment(F.col("dataset_name")), path_segment(F.col("upload_id")), F.col("chunk_id"))
     if options.keep_versions:
-        key = F.concat(key, F.lit("/"), _segment("filename"), F.lit(".parquet"))
+        key = F.concat(key, F.lit("/"), path_segment(F.col("filename")), F.lit(".parquet"))
     version = F.array(epoch_micros(F.col("sent_at")), *MESSAGE_ID)
     origin = F.to_json(F.struct(*_CHUNK, version.alias("version")))
-    requests = wanted.select(key.alias("object_key"), *_CHUNK, "published_at", origin.alias("origin"))
+    requests = wanted.select(key.alias("object_key"), *_CHUNK, "published_at", "announced_rows", origin.alias("origin"))
     fetched = store.fetch_in_blocks(requests, together_by="object_key", multiline=options.multiline)
     return write_chunks(fetched, zone, multiline=options.multiline, exact_text=options.exact_text).drop("origin")
 
@@ -68,9 +72,3 @@ def landed_objects(zone: RawZone) -> DataFrame:
         "null_count",
         F.array_join(types, ",").alias("column_types"),
     )
-
-
-def _segment(name: str) -> Column:
-    """A name too long for a file system is replaced by its digest, so that one odd event cannot stop the job."""
-    segment = path_segment(F.col(name))
-    return F.when(F.octet_length(segment) > _LONGEST_SEGMENT_BYTES, F.sha2(name, 256)).otherwise(segment)

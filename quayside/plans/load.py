@@ -18,12 +18,13 @@ from quayside.operators.dedup import latest_per_key
 from quayside.operators.merge import MergeRule
 from quayside.scratch import Scratch, keep
 from quayside.sources.listing import Glob
-from quayside.sources.raw_zone import RawFiles, RawZone
+from quayside.sources.raw_zone import RawFiles, RawZone, column_names
 from quayside.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 TRIP_FILES = Glob(f"{trips.DATASET}/*/*.parquet")
+NEWER_TRIP_FILES = Glob(f"{trips.NEWER_DATASET}/*/*.parquet")
 FILE_ARRIVAL = ("modified_at", "data_source", "row_no")
 
 
@@ -38,6 +39,7 @@ class LoadPolicy:
         instead, every load inserts such trips again.
     key: what identifies a trip. It must include the pickup time, by which the table is partitioned.
     rules: how the columns are cleaned, for instance with amounts as doubles or times in another format.
+    overrides: the last load wins even though the order is stored. This suits loads that read every record.
     """
 
     order: Sequence[str] = trips.ARRIVAL
@@ -45,10 +47,17 @@ class LoadPolicy:
     null_safe: bool = True
     key: Sequence[str] = trips.KEY
     rules: Sequence[ColumnRule] = trips.RULES
+    overrides: bool = False
 
     def merge_rule(self) -> MergeRule:
         """The policy as a rule for the table."""
-        return MergeRule(self.key, self.null_safe, self.order if set(self.order) <= set(self.stored) else ())
+        compares = set(self.order) <= set(self.stored) and not self.overrides
+        return MergeRule(self.key, self.null_safe, self.order if compares else ())
+
+
+# For records that have their lineage: loads of whatever is new, and loads of the whole raw zone.
+INCREMENTAL = LoadPolicy(trips.LINEAGE_ORDER, trips.LINEAGE)
+FULL = replace(INCREMENTAL, overrides=True)
 
 
 @dataclass(frozen=True)
@@ -76,7 +85,8 @@ def upsert_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: Load
     """Create or update the table from raw text records. Only the pickup days that they touch are rewritten.
 
     The records are read once. Those without a time stay in the deduplication as groups of their own, so that the
-    counts come from its stored result: exact under task retries, and without a second pass.
+    counts come from its stored result: exact under task retries, and without a second pass. The table gains
+    any column that it lacks, and columns that only the table has become null in the trips that are loaded.
     """
     carried, columns = dict.fromkeys([*policy.order, *policy.stored]), [rule.target for rule in policy.rules]
     typed = raw.select(*carried, is_dropped(policy.rules).alias("dropped"), *[rule.cleaned() for rule in policy.rules])
@@ -85,7 +95,11 @@ def upsert_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: Load
         staged = scratch.keep(latest.select(*columns, *policy.stored, "dropped", "records"))
         report = _count(staged)
         kept = trips.stamped(staged.where("NOT dropped"), loaded_at)
-        table.upsert(kept.select(*columns, "ingestion_timestamp", *policy.stored), policy.merge_rule())
+        kept = kept.select(*columns, "ingestion_timestamp", *policy.stored)
+        with table.writing():
+            if table.exists():
+                table.add_columns(kept.schema)
+            table.upsert(table.padded(kept), policy.merge_rule(), report.days)
     return report
 
 
@@ -99,11 +113,16 @@ def load_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: LoadPo
 def read_trip_files(
     zone: RawZone, glob: Glob, scratch: Scratch, allow_missing_columns: bool = False
 ) -> tuple[DataFrame, RawFiles]:
-    """The records of the selected files as text, with the columns of ``FILE_ARRIVAL``, and the files themselves."""
+    """The records of the selected files as text, with ``FILE_ARRIVAL`` and their lineage, and the files."""
     found = RawFiles.of(scratch.keep(zone.inspect(zone.discover(glob)))).require_any()
     if not allow_missing_columns:
         found.require_layout(trips.RAW_COLUMNS)
-    return zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]), found
+    return file_lineage(zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"])), found
+
+
+def file_lineage(records: DataFrame) -> DataFrame:
+    """Add the lineage of records that arrived when their raw file was written."""
+    return trips.with_lineage(records, "modified_at", "data_source")
 
 
 def landed_records(zone: RawZone, glob: Glob = TRIP_FILES) -> DataFrame:
@@ -116,7 +135,8 @@ def landed_records(zone: RawZone, glob: Glob = TRIP_FILES) -> DataFrame:
     rows_before = F.sum("row_count").over(Window.partitionBy(*chunk).orderBy(key)) - F.col("row_count")
     files = zone.inspect(zone.discover(glob)).withColumns(chunk).withColumn("rows_before", rows_before)
     records = zone.read_text(RawFiles.of(keep(files)), trips.RAW_COLUMNS, [*chunk, "rows_before", "modified_at"])
-    return records.selectExpr(*chunk, "rows_before + row_no AS row_no", "modified_at AS landed_at", *trips.RAW_COLUMNS)
+    place = {"row_no": F.col("rows_before") + F.col("row_no"), "landed_at": F.col("modified_at")}
+    return file_lineage(records).withColumns(place).drop("rows_before", "modified_at")
 
 
 def load_raw_zone(
@@ -131,14 +151,35 @@ def load_raw_zone(
     """Load every raw file that the pattern selects. Files that do not open are reported and skipped.
 
     Nothing is written if no file opens, if a page is damaged, or if the files' column names differ and that is not
-    allowed. ``record_source`` stores each trip's file as ``data_source``.
+    allowed. ``record_source`` stores each trip's lineage.
     """
-    policy = LoadPolicy(FILE_ARRIVAL, stored=["data_source"] if record_source else [])
+    policy = FULL if record_source else LoadPolicy(FILE_ARRIVAL)
     with Scratch(zone.spark) as scratch:
         raw, found = read_trip_files(zone, glob, scratch, allow_missing_columns)
-        report = load_trips(raw, table, loaded_at, policy)
-        skipped = keep(found.skipped_files())
-    return FileLoadReport(**vars(report), files_read=found.readable, files_skipped=found.skipped, skipped=skipped)
+        return _with_files(load_trips(raw, table, loaded_at, policy), found)
+
+
+def load_newer_layout(
+    zone: RawZone,
+    table: Table,
+    loaded_at: datetime,
+    glob: Glob = NEWER_TRIP_FILES,
+    added: Sequence[ColumnRule] = (trips.AIRPORT_FEE,),
+    *,
+    record_source: bool = False,
+) -> FileLoadReport:
+    """Widen the table by the ``added`` columns, and load raw files that may have those or lack others.
+
+    An added column is null, rather than its default, in trips whose file lacks it and in trips that are not loaded.
+    Days that receive no trip are not rewritten. If no file opens, the table is only widened.
+    """
+    with Scratch(zone.spark) as scratch:
+        found = RawFiles.of(scratch.keep(zone.inspect(zone.discover(glob)).withColumn("layout", column_names())))
+        sources = [*trips.RAW_COLUMNS, *(rule.source for rule in added)]
+        values = {rule.target: F.when(F.array_contains("layout", rule.source), rule.cleaned()) for rule in added}
+        raw = file_lineage(zone.read_text(found, sources, ["modified_at", "layout"])).withColumns(values)
+        policy = FULL if record_source else LoadPolicy(FILE_ARRIVAL)
+        return _with_files(load_trips(raw, table, loaded_at, replace(policy, stored=[*values, *policy.stored])), found)
 
 
 def run_scheduled_loads(
@@ -160,6 +201,11 @@ def register_stages(raw: DataFrame, prefix: str = "trips") -> None:
         rows.createOrReplaceTempView(f"{prefix}_{stage}")
 
 
+def _with_files(report: LoadReport, found: RawFiles) -> FileLoadReport:
+    skipped = keep(found.skipped_files())
+    return FileLoadReport(**vars(report), files_read=found.readable, files_skipped=found.skipped, skipped=skipped)
+
+
 def _count(staged: DataFrame) -> LoadReport:
     counts = [F.sum("records").alias("records"), F.count("*").alias("trips")]
     groups = staged.groupBy("dropped", trips.pickup_day()).agg(*counts).collect()

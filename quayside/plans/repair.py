@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.errors import InputError
 from quayside.operators.dedup import latest_per_key
 from quayside.operators.keys import has_null, join_on
 from quayside.operators.merge import MergeRule, update_matched
@@ -43,44 +44,60 @@ def backfill_days(
     loaded_at: datetime,
     order: tuple[str, ...] = trips.ARRIVAL,
 ) -> None:
-    """Replace the pickup days from ``first_day`` to ``last_day`` by what the raw records hold for them, if anything."""
-    in_range = trips.cleaned(raw, order).where(trips.pickup_day().between(first_day, last_day))
+    """Replace the pickup days from ``first_day`` to ``last_day`` by what the raw records hold for them, if anything.
+
+    Records that have a lineage are stored with it.
+    """
+    lineage = _lineage_of(raw)
+    cleaned = trips.cleaned(raw, list(dict.fromkeys([*order, *lineage])))
+    latest = latest_per_key(cleaned.where(trips.pickup_day().between(first_day, last_day)), trips.KEY, order)
     with Scratch(table.spark) as scratch, table.writing():
-        rebuilt = scratch.keep(latest_per_key(in_range, trips.KEY, order).select(*trips.COLUMNS))
+        rebuilt = scratch.keep(trips.stamped(latest, loaded_at).select(*trips.BRONZE_COLUMNS, *lineage))
         days = set(table.partitioning.values_in(rebuilt))
         if table.exists():
+            table.add_columns(rebuilt.schema)
             stored = table.read().where(F.col("pickup_day").between(first_day, last_day))
             days |= set(table.partitioning.values_in(stored))
-        table.replace_partitions(trips.stamped(rebuilt, loaded_at), days)
+        table.replace_partitions(table.padded(rebuilt), days)
 
 
 def withdraw_upload(
-    upload_id: str, raw: DataFrame, before_load: DataFrame, table: Table, loaded_at: datetime
+    upload_id: str, raw: DataFrame, before_load: DataFrame | None, table: Table, loaded_at: datetime
 ) -> DataFrame:
     """Undo one upload's part in a load of ``raw``, and return the ``remedy`` of each trip whose record it supplied.
 
     Such a trip gets the last record that another upload has of it (``restore_raw``), else the rows that it had in
-    ``before_load`` (``restore_stored``), else it is removed (``delete``).
+    ``before_load`` (``restore_stored``), else it is removed (``delete``). Without ``before_load`` nobody can tell
+    whether the upload overwrote such a trip, so the withdrawal is refused if it would remove any.
     """
-    remedies = keep(_plan_withdrawal(upload_id, raw, before_load))
-    remedy = F.col("remedy")
+    lineage = [name for name in _lineage_of(raw) if name in table.rows().columns]
+    earlier = table.rows().limit(0) if before_load is None else table.padded(before_load)
+    remedies, remedy = keep(_plan_withdrawal(upload_id, raw, earlier, lineage)), F.col("remedy")
+    if before_load is None and (at_risk := remedies.where(remedy == "delete").count()):
+        raise InputError(f"{at_risk} trips are in no other upload; without the earlier table they cannot be restored")
     with table.writing():
         days = table.partitioning.values_in(remedies)
         remaining = join_on(table.rows(days), remedies.where(remedy != "restore_raw"), trips.KEY, "left_anti")
-        from_raw = trips.stamped(remedies.where(remedy == "restore_raw"), loaded_at).select(*trips.BRONZE_COLUMNS)
-        restored = join_on(before_load, remedies.where(remedy == "restore_stored"), trips.KEY, "left_semi")
+        from_raw = trips.stamped(remedies.where(remedy == "restore_raw"), loaded_at)
+        from_raw = table.padded(from_raw.select(*trips.BRONZE_COLUMNS, *lineage))
+        restored = join_on(earlier, remedies.where(remedy == "restore_stored"), trips.KEY, "left_semi")
         table.replace_partitions(update_matched(remaining, from_raw, MergeRule(trips.KEY)).unionByName(restored), days)
     return remedies.select(*trips.KEY, "remedy", *trips.POSITION)
 
 
-def _plan_withdrawal(upload_id: str, raw: DataFrame, before_load: DataFrame) -> DataFrame:
+def _lineage_of(raw: DataFrame) -> tuple[str, ...]:
+    return trips.LINEAGE if set(trips.LINEAGE) <= set(raw.columns) else ()
+
+
+def _plan_withdrawal(upload_id: str, raw: DataFrame, before_load: DataFrame, lineage: list[str]) -> DataFrame:
     arrival, is_withdrawn = F.struct(*trips.ARRIVAL), F.col("upload_id") == upload_id
+    carried = list(dict.fromkeys([*trips.ARRIVAL, *lineage]))
     supplied = (
-        trips.cleaned(raw)
+        trips.cleaned(raw, carried)
         .groupBy(*trips.KEY)
         .agg(
             F.max_by(is_withdrawn, arrival).alias("is_withdrawn"),
-            F.max_by(F.struct(*trips.POSITION, *trips.VALUES), F.when(~is_withdrawn, arrival)).alias("other"),
+            F.max_by(F.struct(*carried, *trips.VALUES), F.when(~is_withdrawn, arrival)).alias("other"),
         )
         .where("is_withdrawn")
     )

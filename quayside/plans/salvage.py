@@ -4,71 +4,80 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.plans.load import FILE_ARRIVAL, LoadPolicy, LoadReport, load_trips
+from quayside.plans.load import FULL, LoadReport, file_lineage, load_trips
 from quayside.scratch import keep
 from quayside.sources.damaged_files import read_what_is_left
-from quayside.sources.listing import Glob
 from quayside.sources.raw_zone import RawFiles, RawZone, is_readable
-from quayside.sources.table import Table
+from quayside.sources.table import Table, by_day
+from quayside.sources.warehouse import Warehouse
+
+SALVAGED_ROWS = "salvaged_rows"
 
 
 @dataclass(frozen=True)
 class Salvage:
     """What a salvage found.
 
-    intact: the records of which every value could be read, as text.
-    partial: the records that lost the values named in ``lost_columns``. Cleaning would turn those gaps into zeros
-        and default codes, so they are handed over for inspection rather than loaded.
-    losses: one row per file, with its ``condition`` and how many of its rows were intact or partial.
+    rows: the saved rows, each with its file, its position, its ``column_names``, their ``texts`` and ``lost_columns``.
+    losses: one row per file, with its ``outcome`` and how many of its rows and values were kept or lost.
     """
 
-    intact: DataFrame
-    partial: DataFrame
+    rows: DataFrame
     losses: DataFrame
 
     def load(self, table: Table, loaded_at: datetime) -> LoadReport:
-        """Upsert the intact records into a bronze table."""
-        return load_trips(self.intact, table, loaded_at, LoadPolicy(FILE_ARRIVAL))
+        """Upsert the whole rows into a bronze table. In partial ones, cleaning would turn the gaps into defaults."""
+        whole = self.rows.where(F.size("lost_columns") == 0).withColumn("names", F.transform("column_names", F.lower))
+        raw = whole.withColumns({name: F.get("texts", F.array_position("names", name) - 1) for name in trips.RAW_COLUMNS})
+        return load_trips(file_lineage(raw), table, loaded_at, FULL)
 
 
-def salvage_files(zone: RawZone, *globs: Glob) -> Salvage:
-    """Read the trip files that the patterns select, each column of each row group as far as it goes.
+def salvage_files(zone: RawZone, files: DataFrame, warehouse: Warehouse) -> Salvage:
+    """Read the listed files, each column of each row group as far as it goes, into the table ``SALVAGED_ROWS``.
 
-    A file that was cut short has lost its footer, the only place that names and types its columns. Nothing is
-    guessed: it is reported as ``unreadable``, with its size.
+    That table is replaced by the rows of which any value is left, so a rerun adds none twice. A file that was cut
+    short has lost its footer, the only place that names and types its columns. Nothing is guessed: it is reported as
+    ``unreadable``. The files themselves are left alone.
     """
-    files = keep(zone.inspect(reduce(DataFrame.union, map(zone.discover, globs)).distinct()))
-    records = keep(read_what_is_left(zone, RawFiles.of(files), trips.RAW_COLUMNS, ["modified_at"]))
-    partial = records.where("lost_columns != ''")
-    return Salvage(records.where("lost_columns = ''").drop("lost_columns"), partial, _losses(files, partial))
+    inspected, saved = keep(zone.inspect(files)), warehouse.table(SALVAGED_ROWS, by_day("landing_day", "modified_at"))
+    rows = read_what_is_left(zone, RawFiles.of(inspected), ["modified_at"])
+    saved.replace_all(rows.where(F.size("lost_columns") < F.greatest(F.size("column_names"), F.lit(1))))
+    return Salvage(saved.rows(), _losses(inspected, saved.rows()))
 
 
-def _losses(files: DataFrame, partial: DataFrame) -> DataFrame:
-    lost = partial.select(F.col("data_source").alias("object_key"), F.posexplode(F.split("lost_columns", ",")))
-    damage = lost.groupBy("object_key").agg(
-        F.count_if(F.col("pos") == 0).alias("rows_partial"),
-        F.count("*").alias("values_lost"),
-        F.array_join(F.sort_array(F.collect_set("col")), ",").alias("lost_columns"),
+def _losses(files: DataFrame, saved: DataFrame) -> DataFrame:
+    kinds = saved.groupBy(F.col("data_source").alias("object_key"), "lost_columns").agg(
+        F.count("*").alias("rows"), F.sum(F.size(F.array_compact("texts"))).alias("values")
+    )
+    counts = {
+        "whole_rows": "sum(IF(size(lost_columns) = 0, rows, 0))",
+        "partial_rows": "sum(IF(size(lost_columns) > 0, rows, 0))",
+        "gaps": "sum(size(lost_columns) * rows)",
+        "kept_values": "sum(values)",
+    }
+    totals = kinds.groupBy("object_key").agg(
+        *[F.expr(count).alias(name) for name, count in counts.items()], F.flatten(F.collect_set("lost_columns")).alias("hit")
     )
-    condition = F.when(~is_readable(), "unreadable").when(F.col("rows_partial") > 0, "damaged").otherwise("sound")
-    return (
-        files.join(damage, "object_key", "left")
-        .fillna({"rows_partial": 0, "values_lost": 0, "lost_columns": ""})
-        .select(
-            "object_key",
-            condition.alias("condition"),
-            "size_bytes",
-            F.col("row_count").alias("rows_expected"),
-            F.expr("coalesce(row_count - rows_partial, 0) AS rows_intact"),
-            "rows_partial",
-            F.when(is_readable(), F.col("values_lost")).alias("values_lost"),
-            "lost_columns",
-            "error_text",
-        )
+    found = files.join(totals, "object_key", "left")
+    found = found.withColumns({name: F.when(is_readable(), F.coalesce(name, F.lit(0))) for name in counts})
+    lost_rows = F.expr("row_count - whole_rows - partial_rows")
+    lost_values = F.col("gaps") + lost_rows * F.size("fields")
+    lost_columns = F.array_join(F.filter("fields.name", lambda name: (lost_rows > 0) | F.array_contains("hit", name)), ",")
+    damage = F.when(lost_values > 0, F.concat(F.lit("pages cannot be decoded in "), lost_columns))
+    return found.select(
+        "object_key",
+        F.when(~is_readable(), "unreadable").when(lost_values > 0, "damaged").otherwise("intact").alias("outcome"),
+        "row_count",
+        "whole_rows",
+        "partial_rows",
+        lost_rows.alias("lost_rows"),
+        lost_values.alias("lost_values"),
+        "kept_values",
+        lost_columns.alias("lost_columns"),
+        F.coalesce("error_text", damage).alias("error_text"),
     )

@@ -16,6 +16,7 @@ from quayside.operators.keys import join_on
 from quayside.plans import load, repair
 from quayside.plans.compaction import TARGET_FILE_BYTES, compact_table
 from quayside.reports import duplicates, loads
+from quayside.sources.raw_zone import store_skipped
 from quayside.sources.snapshot import SNAPSHOT_TIME, Snapshot, WorkingCopy
 
 
@@ -37,6 +38,14 @@ def bronze_first_load(spark: SparkSession, snapshot_dir: str, loaded_at: datetim
     return table.read().select(*trips.BRONZE_COLUMNS, "pickup_day", "data_source")
 
 
+def bronze_schema_evolution(spark: SparkSession, snapshot_dir: str, loaded_at: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Add ``airport_fee`` to the bronze table, load the files of the newer layout, and return the whole table."""
+    copy = WorkingCopy(spark, snapshot_dir)
+    table = copy.restore_bronze()
+    store_skipped(load.load_newer_layout(copy.restore_raw_zone(), table, loaded_at).skipped, copy.warehouse)
+    return table.rows()
+
+
 def bronze_hourly_rerun(
     spark: SparkSession,
     snapshot_dir: str,

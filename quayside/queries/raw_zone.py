@@ -1,28 +1,32 @@
-"""The raw zone: reading, auditing, compacting and salvaging its drifted Parquet files."""
+"""The raw zone: reading, auditing, compacting and salvaging its drifted Parquet files.
+
+Files that a read has to skip are stored, with the reason, in the table ``skipped_files`` of the working copy.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.frames import small_frame
 from quayside.functions.naming import dataset_of_key, upload_of_key
 from quayside.plans.compaction import TARGET_FILE_BYTES, compact_raw_zone
+from quayside.plans.datasets import PROFILE_SCHEMA, load_datasets
 from quayside.plans.landing import ALL_DATASETS
 from quayside.plans.load import TRIP_FILES
 from quayside.plans.salvage import salvage_files
 from quayside.reports import raw_files as reports
 from quayside.scratch import keep
 from quayside.sources.listing import Glob
-from quayside.sources.raw_zone import RawFiles, column_names
-from quayside.sources.snapshot import SNAPSHOT_TIME, WorkingCopy
+from quayside.sources.raw_zone import RawFiles, column_names, store_skipped
+from quayside.sources.snapshot import WorkingCopy
 from quayside.sources.table import by_day
 
 ALL_TRIP_LAYOUTS = Glob("{taxi,taxi_v2}/*/*.parquet")
 EVOLVED_COLUMNS = (*trips.RAW_COLUMNS, "airport_fee")
-SET_ASIDE_TRIP_FILES = Glob(f"set_aside/{TRIP_FILES.pattern}")
 
 
 def raw_file_audit(spark: SparkSession, snapshot_dir: str, glob: Glob = TRIP_FILES) -> DataFrame:
@@ -37,21 +41,23 @@ def raw_schema_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def raw_scan_drift(spark: SparkSession, snapshot_dir: str, glob: Glob = TRIP_FILES) -> DataFrame:
     """The records of all readable trip files as text, with their file, position and upload."""
-    zone = WorkingCopy(spark, snapshot_dir).restore_raw_zone()
+    copy = WorkingCopy(spark, snapshot_dir)
+    zone = copy.restore_raw_zone()
     files = zone.discover(glob).withColumn("upload_id", upload_of_key(F.col("object_key")))
-    found = RawFiles.of(keep(zone.inspect(files))).require_any().require_layout(trips.RAW_COLUMNS)
-    text = zone.read_text(found, trips.RAW_COLUMNS, ["upload_id"])
+    found = RawFiles.of(keep(zone.inspect(files))).report_skipped(copy.warehouse)
+    text = zone.read_text(found.require_any().require_layout(trips.RAW_COLUMNS), trips.RAW_COLUMNS, ["upload_id"])
     return text.select("data_source", "row_no", "upload_id", *trips.RAW_COLUMNS)
 
 
 def raw_union_evolved(spark: SparkSession, snapshot_dir: str, glob: Glob = ALL_TRIP_LAYOUTS) -> DataFrame:
     """The records of the old and the new trip layout under one set of columns, with how many each file lacked."""
-    zone = WorkingCopy(spark, snapshot_dir).restore_raw_zone()
+    copy = WorkingCopy(spark, snapshot_dir)
+    zone = copy.restore_raw_zone()
     labels = {
         "dataset_name": dataset_of_key(F.col("object_key")),
         "absent_columns": F.array_size(F.array_except(F.lit(list(EVOLVED_COLUMNS)), column_names())),
     }
-    found = RawFiles.of(keep(zone.inspect(zone.discover(glob)).withColumns(labels)))
+    found = RawFiles.of(keep(zone.inspect(zone.discover(glob)).withColumns(labels))).report_skipped(copy.warehouse)
     text = zone.read_text(found, EVOLVED_COLUMNS, list(labels))
     return text.select("data_source", "row_no", *labels, *EVOLVED_COLUMNS)
 
@@ -60,7 +66,7 @@ def raw_zone_compaction(spark: SparkSession, snapshot_dir: str, target_bytes: in
     """Compact the trip files by landing day, and describe each day of the compacted zone."""
     copy = WorkingCopy(spark, snapshot_dir)
     compacted = copy.warehouse.table("compacted_trips", by_day("landing_day", "modified_at"))
-    compact_raw_zone(copy.restore_raw_zone(), compacted, target_bytes=target_bytes)
+    store_skipped(compact_raw_zone(copy.restore_raw_zone(), compacted, target_bytes=target_bytes), copy.warehouse)
     nulls = sum(F.isnull(name).cast("int") for name in trips.RAW_COLUMNS)
     pieces = (
         compacted.read()
@@ -75,10 +81,15 @@ def raw_zone_compaction(spark: SparkSession, snapshot_dir: str, target_bytes: in
     )
 
 
-def raw_salvage_damaged_files(spark: SparkSession, snapshot_dir: str, loaded_at: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Load the intact records of all trip files, those set aside included, and report each file's losses."""
+def raw_salvage_damaged_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Save what can be read of every Parquet object, those set aside included, and report each one's losses."""
+    copy = WorkingCopy(spark, snapshot_dir)
+    zone = copy.restore_raw_zone()
+    return salvage_files(zone, zone.objects().where(F.col("object_key").endswith(".parquet")), copy.warehouse).losses
+
+
+def raw_datasets_to_tables(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Load each dataset of the raw zone into a typed table of its own, and describe the columns of those tables."""
     copy = WorkingCopy(spark, snapshot_dir)
-    salvage = salvage_files(copy.restore_raw_zone(), TRIP_FILES, SET_ASIDE_TRIP_FILES)
-    salvage.load(copy.warehouse.trip_table("salvaged_trips"), loaded_at)
-    copy.warehouse.table("partial_records", by_day("landing_day", "modified_at")).replace_all(salvage.partial)
-    return salvage.losses
+    profiles = [dataset.profile() for dataset in load_datasets(copy.restore_raw_zone(), copy.warehouse)]
+    return reduce(DataFrame.union, profiles, small_frame(spark, [], PROFILE_SCHEMA))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import trips
-from quayside.functions.naming import raw_object_key
 from quayside.operators.events import MESSAGE_ID
 from quayside.plans.landing import landed_objects
 from quayside.sources.feed import Feed
@@ -85,8 +84,7 @@ def stream_land_chunks(spark: SparkSession, snapshot_dir: str, runs: int = RUNS)
     topic, zone = copy.empty_topic(), copy.empty_raw_zone()
     job = ChunkLanding(ChunkRoute(topic, copy.restore_chunk_store(), zone), copy.warehouse, copy.location("checkpoint"))
     _replay(job, {topic: _messages(copy, runs)})
-    unescaped_key = raw_object_key(F.col("dataset_name"), F.col("upload_id"), F.col("chunk_id"))
-    return landed_objects(zone).withColumn("object_key", unescaped_key).drop("filename", "landed_at")
+    return landed_objects(zone).drop("filename", "landed_at")
 
 
 def stream_events_to_bronze(

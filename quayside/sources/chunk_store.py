@@ -21,7 +21,7 @@ from quayside.sources.storage import Folder
 from quayside.sources.tasks import map_files, sections
 
 BLOCK_BYTES = 256 * 1024
-_LONGEST_NAME_BYTES = 255
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 class ChunkStore:
@@ -78,7 +78,8 @@ class ChunkStore:
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``saved_at`` and ``csv_text`` to rows that name a file; both are null if it is absent.
 
-        Files are opened by name, so the cost does not depend on the size of the store.
+        Files are opened by name, so the cost does not depend on the size of the store. Byte sequences that are no
+        UTF-8 become replacement characters, which ``undecodable`` counts.
         """
         return self._fetch(wanted, "_file_key", lambda source: [source.read()]).drop("block_no")
 
@@ -95,21 +96,22 @@ class ChunkStore:
 
         def read(row: dict) -> Iterator[dict]:
             key = row["_file_key"]
-            can_exist = all(len(name.encode()) <= _LONGEST_NAME_BYTES for name in key.split("/"))
-            if not (can_exist and (entry := folder.info(key)).is_file):
+            if not (entry := folder.info(key)).is_file:
                 yield row | {"block_no": 0}
                 return
             with io.BufferedReader(folder.open(key)) as source:
                 for number, block in enumerate(divide(source) if entry.size else [b""]):
                     text = block.decode(errors="replace")
-                    yield row | {"saved_at": entry.mtime_ns // 1000, "block_no": number, "csv_text": text}
+                    replaced = text.count(_REPLACEMENT) - block.count(_REPLACEMENT.encode())
+                    found = {"saved_at": entry.mtime_ns // 1000, "csv_text": text, "undecodable": replaced}
+                    yield row | found | {"block_no": number}
 
         keyed = self._with_recorded_time(wanted).withColumn("_file_key", file_key())
         spread = keyed.repartition(parallelism(self.spark), together_by)
-        schema = extended(spread.schema, "saved_at timestamp_ntz, block_no int, csv_text string")
+        schema = extended(spread.schema, "saved_at timestamp_ntz, block_no int, csv_text string, undecodable bigint")
         saved_at = F.when(F.isnotnull("saved_at"), F.coalesce("_recorded_at", "saved_at")).alias("saved_at")
         return map_files(spread, read, schema, rows_per_batch=1).select(
-            *wanted.columns, saved_at, "block_no", "csv_text"
+            *wanted.columns, saved_at, "block_no", "csv_text", "undecodable"
         )
 
     def _with_recorded_time(self, files: DataFrame) -> DataFrame:

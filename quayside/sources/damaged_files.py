@@ -2,47 +2,68 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from quayside.sources.arrow_text import as_text
 from quayside.sources.raw_zone import RawFiles, RawZone
 
-_ROWS_PER_STEP = 1024
+_COLUMNS = ("column_names array<string>", "texts array<string>", "lost_columns array<string>")
+_ROWS_PER_BATCH = 10_000
 
 
-def read_what_is_left(zone: RawZone, found: RawFiles, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """Like :meth:`RawZone.read_text`, but a damaged page only costs the rest of its column in its row group.
+def read_what_is_left(zone: RawZone, found: RawFiles, carry: Sequence[str] = ()) -> DataFrame:
+    """Every row of files of any layout: ``data_source``, ``carry``, ``row_no``, ``column_names`` and their ``texts``.
 
-    Those values are null, and the row's ``lost_columns`` names them, separated by commas.
+    A damaged page only costs the rest of its column in its row group. Those values are null, and the row's
+    ``lost_columns`` names them.
     """
 
     def decode(parquet: pq.ParquetFile, group: int) -> Iterator[list[pa.Array]]:
-        rows = parquet.metadata.row_group(group).num_rows
-        spellings = {name.lower(): name for name in parquet.schema_arrow.names}
-        texts, lost = [], pa.repeat("", rows)
-        for name in columns:
-            pieces = []
-            if name.lower() in spellings:
-                pieces = _readable_pieces(parquet, group, spellings[name.lower()])
-                is_lost = np.arange(rows) >= sum(map(len, pieces))
-                lost = pc.if_else(is_lost, pc.binary_join_element_wise(lost, name, ","), lost)
-            texts.append(pa.concat_arrays([*pieces, pa.nulls(rows - sum(map(len, pieces)), pa.string())]))
-        yield [*texts, pc.ascii_ltrim(lost, ",")]
-
-    return zone.read_row_groups(found, decode, [*columns, "lost_columns"], carry)
-
-
-def _readable_pieces(parquet: pq.ParquetFile, group: int, column: str) -> list[pa.Array]:
-    pieces = []
-    with suppress(pa.ArrowException, OSError):
-        for step in parquet.iter_batches(_ROWS_PER_STEP, [group], [column], use_threads=False):
-            step.validate(full=True)
-            pieces.append(as_text(step[0]))
-    return pieces
+        rows, names = parquet.metadata.row_group(group).num_rows, pa.array(parquet.schema_arrow.names, pa.string())
+        columns = [_readable_values(parquet, group, position) for position in range(len(names))]
+        lengths = np.array([len(column) for column in columns], np.int64)
+        values = pa.chunked_array(columns, pa.string())
+        for start in range(0, rows, _ROWS_PER_BATCH):
+            row, column = np.mgrid[start : min(start + _ROWS_PER_BATCH, rows), : len(names)]
+            is_lost, widths = row >= lengths, np.full(len(row), len(names))
+            places = pa.array((np.cumsum(lengths) - lengths + row).ravel(), mask=is_lost.ravel())
+            yield [
+                _lists(names.take(column.ravel()), widths),
+                _lists(values.take(places).combine_chunks(), widths),
+                _lists(names.take(column[is_lost]), is_lost.sum(axis=1)),
+            ]
+
+    return zone.read_row_groups(found, decode, _COLUMNS, carry)
+
+
+def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _readable_values(parquet: pq.ParquetFile, group: int, position: int) -> pa.Array:
+    """A column's values in a row group, as text, up to the first that cannot be decoded.
+
+    A read gives all the values that it asks for or none, so the longest read that succeeds is found by bisection.
+    """
+    names, rows = parquet.schema_arrow.names, parquet.metadata.row_group(group).num_rows
+
+    def first(count: int) -> pa.Array | None:
+        try:
+            for batch in parquet.iter_batches(count, [group], [names[position]], use_threads=False) if count else ():
+                batch.validate(full=True)
+                return as_text(batch[names[:position].count(names[position])])
+        except (pa.ArrowException, OSError) as error:
+            # An error of the operating system is an outage, which the task's retry may overcome, and no damage.
+            if getattr(error, "errno", None):
+                raise
+            return None
+        return pa.array([], pa.string())
+
+    whole = first(rows)
+    return first(bisect_left(range(1, rows), True, key=lambda count: first(count) is None)) if whole is None else whole

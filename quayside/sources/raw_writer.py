@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import suppress
 
@@ -18,7 +17,7 @@ from quayside.frames import extended
 from quayside.functions import csv
 from quayside.sources.arrow_text import as_text
 from quayside.sources.raw_zone import ORIGIN_PROPERTY, RawZone, read_footer
-from quayside.sources.storage import Folder
+from quayside.sources.storage import Folder, is_name_too_long
 from quayside.sources.tasks import sections
 
 _ARROW_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
@@ -29,19 +28,21 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
 
     ``origin`` is a JSON object that is stored in the file's footer. Its ``version`` list decides between two chunks
     for one key, which must be in the same task. The outcome is ``landed``, ``superseded`` (the stored object has a
-    greater version), ``empty`` (no records) or ``absent`` (null text).
+    greater version), ``empty`` (no records), ``absent`` (null text) or ``name_too_long`` (for the zone's store).
+    ``undecodable`` counts the chunk's byte sequences that were no UTF-8.
 
     Spark splits the records, Arrow types whole columns, and no content is shuffled.
     Files are written when the result is.
     """
-    folder = zone.folder
-    details = F.struct(*chunks.drop("block_no", "csv_text").columns, F.isnull("csv_text").alias("_is_absent"))
+    folder, labels = zone.folder, chunks.drop("block_no", "csv_text", "undecodable").columns
+    details = F.struct(*labels, F.isnull("csv_text").alias("_is_absent"))
     each_record = F.posexplode_outer(csv.split_records(F.col("csv_text"), multiline)).alias("index", "record")
-    records = chunks.withColumn("chunk", details).select("chunk", "block_no", each_record)
+    records = chunks.withColumn("chunk", details).select("chunk", "block_no", "undecodable", each_record)
     is_header = F.expr("block_no = 0 AND coalesce(index, 0) = 0")
     parsed = records.where(is_header | (F.col("record") != "")).select(
         F.when(is_header, F.col("chunk")).alias("chunk"),
         csv.record_values(F.col("record")).alias("fields"),
+        F.when(F.col("index") == 0, F.col("undecodable")).alias("undecodable"),
     )
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,15 +53,25 @@ def write_chunks(chunks: DataFrame, zone: RawZone, *, multiline: bool, exact_tex
             elif _stored_version(folder, chunk["object_key"]) > json.loads(chunk["origin"])["version"]:
                 outcome = "superseded"
             else:
-                outcome = "landed"
                 table = _typed_table(header["fields"][0].as_py(), rows, exact_text)
-                with folder.create(chunk["object_key"]) as sink:
-                    labelled = table.replace_schema_metadata({ORIGIN_PROPERTY: chunk["origin"]})
-                    pq.write_table(labelled, sink, compression="snappy")
-            yield pa.record_batch({"chunk": header["chunk"], "outcome": [outcome], "row_count": [rows.num_rows]})
+                labelled = table.replace_schema_metadata({ORIGIN_PROPERTY: chunk["origin"]})
+                outcome = _land(folder, chunk["object_key"], labelled)
+            undecodable = sum(pc.sum(part["undecodable"], min_count=0).as_py() for part in (header, rows))
+            yield pa.record_batch([header["chunk"], [outcome], [rows.num_rows], [undecodable]], schema.names)
 
-    outcomes = parsed.mapInArrow(store, extended(parsed.select("chunk").schema, "outcome string, row_count bigint"))
-    return outcomes.select("chunk.*", "outcome", "row_count").drop("_is_absent")
+    schema = extended(parsed.select("chunk").schema, "outcome string, row_count bigint, undecodable bigint")
+    return parsed.mapInArrow(store, schema).select("chunk.*", *schema.names[1:]).drop("_is_absent")
+
+
+def _land(folder: Folder, key: str, table: pa.Table) -> str:
+    try:
+        with folder.create(key) as sink:
+            pq.write_table(table, sink, compression="snappy")
+    except OSError as error:
+        if not is_name_too_long(error):
+            raise
+        return "name_too_long"
+    return "landed"
 
 
 def _stored_version(folder: Folder, key: str) -> list:
@@ -82,9 +93,11 @@ def _typed_table(header: list[str | None], rows: pa.Table, exact_text: bool) ->
 
 
 def _with_inferred_type(texts: pa.Array) -> pa.Array:
-    distinct = texts.unique().drop_null().to_numpy(zero_copy_only=False)
+    distinct = texts.unique().drop_null()
     for type_name, spelling in csv.INFERRED_TYPES.items():
-        if len(distinct) and all(map(re.compile(spelling).fullmatch, distinct)):
+        # One value rules out most types, which saves matching the others.
+        fits = (pc.match_substring_regex(part, rf"\A(?:{spelling})\z") for part in (distinct[:1], distinct))
+        if all(pc.all(found).as_py() for found in fits):
             with suppress(pa.ArrowInvalid):
                 return pc.ascii_ltrim(texts, "+").cast(_ARROW_TYPES[type_name])
     return texts

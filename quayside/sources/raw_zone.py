@@ -24,15 +24,17 @@ from quayside.frames import extended, parallelism
 from quayside.sources.arrow_text import as_text
 from quayside.sources.listing import Glob, find_files, list_files
 from quayside.sources.storage import Folder
+from quayside.sources.table import by_hash
 from quayside.sources.tasks import map_files
+from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 Decoder = Callable[[pq.ParquetFile, int], Iterator[list[pa.Array]]]
 
 ORIGIN_PROPERTY = b"quayside.origin"
+SKIPPED_FILES = "skipped_files"
 ROWS_PER_TASK = 2_000_000
-_SKIPPED_FILES_LOGGED = 20
 _FOOTER_COLUMNS = """
     fields array<struct<name: string, type: string>>, row_count bigint, null_count bigint,
     row_group_starts array<bigint>, origin string, error_text string
@@ -63,6 +65,18 @@ def column_names() -> Column:
     return F.sort_array(F.array_distinct(F.transform("fields", lambda field: F.lower(field["name"]))))
 
 
+def refuse_lacking(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give an ``error_text`` to each inspected file that lacks one of the columns, so that reads skip it."""
+    absent = F.array_except(F.lit([name.lower() for name in columns]), column_names())
+    reason = F.when(F.size(absent) > 0, F.concat(F.lit("the file lacks the columns "), F.array_join(absent, ", ")))
+    return files.withColumn("error_text", F.coalesce("error_text", reason))
+
+
+def store_skipped(skipped: DataFrame, warehouse: Warehouse) -> None:
+    """Store the files that a job skipped, with their reasons, in place of those of the job before."""
+    warehouse.table(SKIPPED_FILES, by_hash("object_key", 1)).replace_all(skipped)
+
+
 @dataclass(frozen=True)
 class RawFiles:
     """The inspected files that one read takes, and their totals."""
@@ -76,7 +90,7 @@ class RawFiles:
 
     @classmethod
     def of(cls, files: DataFrame) -> RawFiles:
-        """Total up a stored result of :meth:`RawZone.inspect`, and log the files that a read will skip."""
+        """Total up a stored result of :meth:`RawZone.inspect`."""
         readable, skipped, rows, first_layout, last_layout = files.agg(
             F.count_if(is_readable()),
             F.count("error_text"),
@@ -84,16 +98,19 @@ class RawFiles:
             F.min(column_names()),
             F.max(column_names()),
         ).first()
-        found = cls(files, readable, skipped, rows or 0, first_layout == last_layout, frozenset(first_layout or ()))
         if skipped:
-            examples = found.skipped_files().head(_SKIPPED_FILES_LOGGED)
-            log.warning("skipping %d unreadable files, such as %s", skipped, [file.object_key for file in examples])
-        return found
+            log.warning("skipping %d raw files", skipped)
+        return cls(files, readable, skipped, rows or 0, first_layout == last_layout, frozenset(first_layout or ()))
 
     def skipped_files(self) -> DataFrame:
-        """Every file that did not open, with the reason."""
+        """Every file that did not open or was refused, with the reason."""
         return self.files.where(~is_readable()).select("object_key", "size_bytes", "modified_at", "error_text")
 
+    def report_skipped(self, warehouse: Warehouse) -> RawFiles:
+        """Make the skipped files the content of the table ``SKIPPED_FILES``."""
+        store_skipped(self.skipped_files(), warehouse)
+        return self
+
     def require_any(self) -> RawFiles:
         """Fail unless at least one file can be read."""
         if not self.readable:
@@ -160,18 +177,17 @@ class RawZone:
                 absent = pa.nulls(records.num_rows, pa.string())
                 yield [as_text(records[present.index(name)]) if name in present else absent for name in wanted]
 
-        return self.read_row_groups(found, decode, columns, carry)
+        return self.read_row_groups(found, decode, [f"`{name}` string" for name in columns], carry)
 
     def read_row_groups(
         self, found: RawFiles, decode: Decoder, columns: Sequence[str], carry: Sequence[str]
     ) -> DataFrame:
-        """Run ``decode``, which yields the text ``columns``, over every row group. A huge file takes many tasks."""
+        """Run ``decode``, which yields the ``columns`` (as DDL), over every row group. A huge file takes many tasks."""
         folder, labels = self.folder, ["data_source", *carry]
-        row_groups = found.files.select(
+        row_groups = found.files.where(is_readable()).select(
             F.col("object_key").alias("data_source"), *carry, F.posexplode("row_group_starts").alias("group", "start")
         )
-        text_columns = "".join(f", `{name}` string" for name in columns)
-        schema = extended(row_groups.select(labels).schema, f"row_no bigint{text_columns}")
+        schema = extended(row_groups.select(labels).schema, ", ".join(["row_no bigint", *columns]))
 
         def read_one(row_group: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             key, group, done = (row_group[name][0].as_py() for name in ("data_source", "group", "start"))
@@ -213,7 +229,7 @@ def read_footer(folder: Folder, key: str) -> dict:
         parquet = _open_parquet(pa.BufferReader(tail))
         groups = [parquet.metadata.row_group(index) for index in range(parquet.num_row_groups)]
         return {
-            "fields": [{"name": field.name, "type": _type_name(field.type)} for field in parquet.schema_arrow],
+            "fields": [{"name": field.name, "type": type_name(field.type)} for field in parquet.schema_arrow],
             "row_count": parquet.metadata.num_rows,
             "null_count": _null_count(groups),
             "row_group_starts": list(accumulate((group.num_rows for group in groups), initial=0))[:-1],
@@ -234,9 +250,10 @@ def _footer_bytes(folder: Folder, key: str) -> bytes:
         return source.read_at(length, size - length)
 
 
-def _type_name(kind: pa.DataType) -> str:
+def type_name(kind: pa.DataType) -> str:
+    """What reports call a column's type."""
     if pa.types.is_dictionary(kind):
-        return _type_name(kind.value_type)
+        return type_name(kind.value_type)
     return "timestamp" if pa.types.is_timestamp(kind) else _TYPE_NAMES.get(str(kind), "other")
 
 

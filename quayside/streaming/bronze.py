@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from quayside import trips
 from quayside.functions.clock import utc_now
-from quayside.plans.load import FILE_ARRIVAL, TRIP_FILES, LoadPolicy, upsert_trips
+from quayside.plans.load import INCREMENTAL, TRIP_FILES, LoadPolicy, file_lineage, upsert_trips
 from quayside.scratch import Scratch
 from quayside.sources.feed import Feed
 from quayside.sources.listing import LISTING_SCHEMA, Glob
-from quayside.sources.raw_zone import RawFiles, RawZone
+from quayside.sources.raw_zone import RawFiles, RawZone, refuse_lacking
 from quayside.sources.table import Table
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.job import StreamJob, log_batch
@@ -58,7 +58,8 @@ class RawFileLoad(StreamJob):
     Each run first appends such files to a feed of arrivals, and the stream reads that feed. Spark's own file source
     would never notice a replaced object or an empty one, and keeps every path that it has seen in one process.
     Trips are stored with their file, its time and their position, so the order of the runs does not matter.
-    Unreadable files are recorded in ``skipped``.
+    Each file is judged by itself: further columns are ignored, and a file that is unreadable or lacks a trip column is
+    recorded in ``skipped``.
     """
 
     def __init__(
@@ -92,8 +93,8 @@ class RawFileLoad(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.zone.spark) as scratch:
-            found = RawFiles.of(scratch.keep(self.zone.inspect(batch))).require_layout(trips.RAW_COLUMNS)
+            found = RawFiles.of(scratch.keep(refuse_lacking(self.zone.inspect(batch), trips.RAW_COLUMNS)))
             log_batch(self.skipped, found.skipped_files(), batch_id)
-            raw = self.zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"])
-            report = upsert_trips(raw, self.table, self.loaded_at or utc_now(), LoadPolicy(FILE_ARRIVAL, FILE_ARRIVAL))
+            raw = file_lineage(self.zone.read_text(found, trips.RAW_COLUMNS, ["modified_at"]))
+            report = upsert_trips(raw, self.table, self.loaded_at or utc_now(), INCREMENTAL)
         log.info("batch %d: %s", batch_id, report)

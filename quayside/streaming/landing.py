@@ -14,7 +14,7 @@ from quayside import trips
 from quayside.functions.clock import utc_now
 from quayside.operators.events import decode_events
 from quayside.plans.landing import LandingOptions, land_chunks
-from quayside.plans.load import LoadPolicy, upsert_trips
+from quayside.plans.load import INCREMENTAL, upsert_trips
 from quayside.scratch import Scratch
 from quayside.sources.chunk_store import ChunkStore
 from quayside.sources.raw_zone import RawFiles, RawZone
@@ -26,8 +26,9 @@ from quayside.streaming.job import StreamJob, log_batch
 
 log = logging.getLogger(__name__)
 
-SAVE_ORDER = ("saved_at", "upload_id", "filename", "row_no")
+SAVE_ORDER = ("saved_at", "upload_id", "filename")
 EVERY_VERSION = LandingOptions(exact_text=True, keep_versions=True)
+FALLS_SHORT = "outcome = 'name_too_long' OR undecodable > 0 OR (row_count < announced_rows AND outcome != 'absent')"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class ChunkLanding(StreamJob):
     """Lands every announced chunk.
 
     ``landings`` records what became of each event, absent chunks included, and ``rejected`` the invalid messages.
+    Every chunk that ``FALLS_SHORT`` is also logged. Empty lines count as announced rows, but are no records.
     """
 
     def __init__(
@@ -61,13 +63,19 @@ class ChunkLanding(StreamJob):
         log_batch(self.rejected, rejected_messages(batch), batch_id)
         outcomes = land_chunks(batch.where(F.isnull("reason")), self.route.store, self.route.zone, self.options)
         log_batch(self.landings, outcomes, batch_id)
+        for chunk in self.landings.rows([batch_id]).where(FALLS_SHORT).toLocalIterator():
+            log.warning(
+                "%(upload_id)s/%(filename)s is %(outcome)s with %(row_count)d records of %(announced_rows)d announced "
+                "rows and %(undecodable)d undecodable characters",
+                chunk.asDict(),
+            )
 
 
 class ChunkLoad(ChunkLanding):
     """Lands every announced chunk, then loads the landed trip files into the bronze table.
 
-    Both steps belong to one batch, so a stop between them repeats both. Each trip is stored with its place in
-    ``order``, which keeps a late or replayed event from undoing a newer record.
+    Both steps belong to one batch, so a stop between them repeats both. Each trip is stored with its lineage, which
+    keeps a late or replayed event from undoing a newer record. ``order`` ranks the chunks: a time, then tie-breakers.
     """
 
     def __init__(
@@ -83,14 +91,14 @@ class ChunkLoad(ChunkLanding):
         super().__init__(route, warehouse, checkpoint, options)
         self.table = table
         self.loaded_at = loaded_at
-        self.policy = LoadPolicy(order, stored=order)
+        self.order = order
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         zone = self.route.zone
-        file_columns = [name for name in self.policy.order if name != "row_no"]
         in_zone = F.col("outcome").isin("landed", "superseded") & (F.col("dataset_name") == trips.DATASET)
-        files = self.landings.rows([batch_id]).where(in_zone).select("object_key", *file_columns)
+        files = self.landings.rows([batch_id]).where(in_zone).select("object_key", *self.order)
         with Scratch(zone.spark) as scratch:
-            raw = zone.read_text(RawFiles.of(scratch.keep(zone.inspect(files))), trips.RAW_COLUMNS, file_columns)
-            log.info("batch %d: %s", batch_id, upsert_trips(raw, self.table, self.loaded_at or utc_now(), self.policy))
+            raw = zone.read_text(RawFiles.of(scratch.keep(zone.inspect(files))), trips.RAW_COLUMNS, self.order)
+            raw = trips.with_lineage(raw, *self.order)
+            log.info("batch %d: %s", batch_id, upsert_trips(raw, self.table, self.loaded_at or utc_now(), INCREMENTAL))

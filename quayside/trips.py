@@ -42,6 +42,10 @@ RULES = (
     *(amount(name) for name in AMOUNTS),
 )
 
+# The charge that the newer layout of trip files adds.
+NEWER_DATASET = "taxi_v2"
+AIRPORT_FEE = amount("airport_fee")
+
 # The columns that identify a trip. No amount is among them, so a fare and its reversal are the same trip.
 KEY = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "vendor_id")
 
@@ -55,6 +59,10 @@ BRONZE_COLUMNS = (*COLUMNS, "ingestion_timestamp")
 POSITION = ("upload_id", "chunk_id", "row_no")
 ARRIVAL = ("landed_at", *POSITION)
 
+# What every loader of files stores with a trip: the place of its record in the order of arrival, and its raw file.
+LINEAGE_ORDER = ("arrived_at", "arrival_key", "row_no")
+LINEAGE = (*LINEAGE_ORDER, "data_source")
+
 LANDED_SCHEMA = "upload_id string, chunk_id bigint, row_no bigint, landed_at timestamp_ntz, " + ", ".join(
     f"{name} string" for name in RAW_COLUMNS
 )
@@ -97,6 +105,16 @@ def stamped(trips: DataFrame, loaded_at: datetime) -> DataFrame:
     return trips.withColumn("ingestion_timestamp", time_literal(loaded_at))
 
 
+def with_lineage(records: DataFrame, arrived_at: str, *file_order: str) -> DataFrame:
+    """Complete the ``LINEAGE`` of records read from files. ``file_order`` ranks the files that arrived together.
+
+    Those columns are text or counts, and counts are padded so that they sort as text.
+    """
+    types = dict(records.dtypes)
+    parts = [F.col(name) if types[name] == "string" else F.lpad(name, 19, "0") for name in file_order]
+    return records.withColumns({"arrived_at": F.col(arrived_at), "arrival_key": F.array(*parts)})
+
+
 def zone_pickups(stored: DataFrame) -> DataFrame:
     """The trips whose pickup time and zone are known."""
     return stored.where("pickup_datetime IS NOT NULL AND pu_location_id > 0")

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from quayside import trips
 from quayside.cli import main
 from quayside.queries.catalog import all_queries
+from quayside.scratch import Scratch
 from tests.builders import TRIP_HEADER, parquet_bytes, put, raw_trip, trip_line
 from tests.compare import assert_rows
 
@@ -22,8 +24,8 @@ def run(spark, tmp_path, warehouse):
         "URL": "--base-url http://uploads.example",
     }
 
-    def command(line: str) -> None:
-        assert main(" ".join(usual.get(word, word) for word in line.split()).split()) == 0
+    def command(line: str, status: int = 0) -> None:
+        assert main(" ".join(usual.get(word, word) for word in line.split()).split()) == status
 
     return command
 
@@ -82,10 +84,63 @@ def test_a_bad_upload_is_traced_and_withdrawn(spark, run, trips_csv, tmp_path, w
     assert_rows(spark.table(f"{warehouse.namespace}.upload_ledger").select("status"), [("completed",)] * 2)
     run(f"quarantine {zone} TABLES")
     (fault,) = spark.table(f"{warehouse.namespace}.trip_quarantine").collect()
-    run(f"rollback {fault.upload_id} {zone} TABLES")
+    run(f"rollback {fault.upload_id} {zone} TABLES", status=1)
+    assert_rows(warehouse.trip_table().rows().select("fare_amount"), [(0.0,), (1.0,), (6.0,)])
+    run(f"rollback {fault.upload_id} {zone} TABLES --allow-delete")
     assert_rows(warehouse.trip_table().rows().select("fare_amount"), [(6.0,), (7.0,)])
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["upload {} --dataset taxi URL TOPIC STORE", "land TOPIC STORE ZONE TABLES", "load FILES TABLES"],
+        ["upload {} --dataset taxi URL TOPIC STORE", "land-and-load TOPIC STORE ZONE TABLES"],
+        ["ingest {} --dataset taxi URL TOPIC STORE ZONE TABLES"],
+    ],
+    ids=["three stages", "two stages", "one stage"],
+)
+def test_a_stray_quote_and_a_junk_code_give_the_same_trips_on_every_way(run, tmp_path, warehouse, commands):
+    lines = [trip_line(1), trip_line(2, store_and_fwd_flag='"y'), trip_line(3, ratecodeid="1e2"), trip_line(4)]
+    file = put(tmp_path, "stray.csv", "\n".join([TRIP_HEADER, *lines]))
+    for command in commands:
+        run(command.format(file))
+    stored = warehouse.trip_table().rows()
+    assert stored.columns == [*trips.BRONZE_COLUMNS, *trips.LINEAGE]
+    found = stored.selectExpr("day(pickup_datetime)", "rate_code_id", "pu_location_id", "left(store_and_fwd_flag, 4)")
+    assert_rows(found, [(1, 1, 1, "N"), (2, 1, -1, '"Y,1'), (3, None, 1, "N"), (4, 1, 1, "N")])
+
+
+def test_every_loader_and_repair_works_on_the_table_of_another(run, trips_csv, tmp_path, warehouse):
+    correction = put(tmp_path, "correction.csv", "\n".join([TRIP_HEADER, trip_line(1, fare_amount="8")]))
+    for file in (trips_csv, correction):
+        run(f"ingest {file} --dataset taxi URL TOPIC STORE ZONE TABLES")
+    run("load FILES TABLES")
+    run(f"load-new FILES TABLES --checkpoint {tmp_path}/incremental")
+    run("backfill FILES 2025-10-02 2025-10-02 TABLES")
+    run("repair TABLES")
+    sources = dict(warehouse.trip_table().rows().select("fare_amount", "data_source").collect())
+    run(f"rollback {sources[8.0].split('/')[1].removeprefix('upload_id=')} --raw-zone {tmp_path}/raw TABLES")
+    restored = warehouse.trip_table().rows().select("fare_amount", "data_source", "row_no")
+    assert_rows(restored, [(6.0, sources[6.0], 2), (7.0, sources[6.0], 3)])
+
+
+def test_all_refused_uploads_and_all_unreadable_files_are_reported(spark, run, tmp_path, capsys):
+    for number in range(60):
+        put(tmp_path, f"incoming/{number}.txt", "a\n1")
+        put(tmp_path, f"raw/taxi/upload_id=u/{number}.parquet", b"" if number else parquet_bytes([raw_trip()]))
+    run(f"upload {tmp_path}/incoming --dataset taxi URL TOPIC STORE --output {tmp_path}/receipts")
+    assert spark.read.parquet(f"{tmp_path}/receipts-refused").where("reason IS NOT NULL").count() == 60
+    run("load FILES TABLES")
+    assert capsys.readouterr().out.count("error_text=") == 59
+
+
+def test_a_finished_command_leaves_no_scratch_behind(spark, run, snapshot_dir):
+    root = Path(Scratch(spark).folder.path).parent
+    before = set(root.iterdir())
+    run(f"query raw_scan_drift {snapshot_dir} --show 1")
+    assert set(root.iterdir()) == before
+
+
 def test_any_query_runs_on_a_snapshot(run, snapshot_dir, capsys):
     run(f"query chunk_retention {snapshot_dir} --show 1")
     assert "folder_expired" in capsys.readouterr().out

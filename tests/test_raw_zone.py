@@ -19,7 +19,7 @@ from quayside.queries import bronze, raw_zone, raw_zone_sql, streams
 from quayside.scratch import keep
 from quayside.sources.arrow_text import as_text
 from quayside.sources.listing import Glob
-from quayside.sources.raw_zone import RawFiles, RawZone
+from quayside.sources.raw_zone import SKIPPED_FILES, RawFiles, RawZone
 from quayside.sources.table import by_day
 from tests.builders import NOW, data_files, parquet_bytes, put, raw_trip, with_damaged_page
 from tests.compare import assert_rows, assert_same, run_sql
@@ -176,17 +176,49 @@ def test_salvage_loads_the_intact_rows_and_accounts_for_the_rest(spark, tmp_path
     put(tmp_path, "raw/taxi/u/damaged.parquet", with_damaged_page(sound, "fare_amount"))
     put(tmp_path, "raw/taxi/u/cut.parquet", sound[:300])
     put(tmp_path, "raw/taxi/u/sound.parquet", parquet_bytes([raw_trip(day=2, fare_amount="50")]))
-    salvage, table = salvage_files(RawZone(spark, str(tmp_path / "raw")), TRIP_FILES), warehouse.trip_table()
+    zone, table = RawZone(spark, str(tmp_path / "raw")), warehouse.trip_table()
+    for _ in range(2):
+        salvage = salvage_files(zone, zone.discover(TRIP_FILES), warehouse)
     salvage.load(table, NOW)
     assert_rows(
-        salvage.losses.select("condition", "rows_expected", "rows_intact", "rows_partial", "lost_columns"),
-        [("damaged", 10, 6, 4, "fare_amount"), ("unreadable", None, 0, 0, ""), ("sound", 1, 1, 0, "")],
+        salvage.losses.drop("object_key", "error_text"),
+        [("damaged", 10, 6, 4, 0, 4, 176, "fare_amount"), ("unreadable", *[None] * 7), ("intact", 1, 1, 0, 0, 0, 18, "")],
     )
     assert_rows(table.rows().select("fare_amount"), [(float(fare),) for fare in [*range(4, 10), 50]])
-    assert_rows(salvage.partial.select("row_no", "fare_amount", "extra"), [(n, None, "1") for n in range(1, 5)])
-
-
-def test_salvage_finds_the_files_that_were_set_aside(spark, snapshot_dir):
-    losses = raw_zone.raw_salvage_damaged_files(spark, snapshot_dir).collect()
-    assert {file.condition for file in losses if file.object_key.startswith("set_aside/")} == {"damaged"}
-    assert all(file.rows_intact + file.rows_partial == (file.rows_expected or 0) for file in losses)
+    partial = salvage.rows.where("size(lost_columns) > 0").selectExpr("row_no", "lost_columns", "slice(texts, 11, 2)")
+    assert_rows(partial, [(n, ["fare_amount"], [None, "1"]) for n in range(1, 5)])
+
+
+def test_salvage_keeps_every_value_before_a_damaged_page(spark, tmp_path, warehouse):
+    sink, options = pa.BufferOutputStream(), {"compression": None, "use_dictionary": False, "write_page_checksum": True}
+    columns = {"N": [f"n{number}" for number in range(1000)], "m": [f"m{number}" for number in range(1000)]}
+    pq.write_table(pa.table(columns), sink, data_page_size=1, write_batch_size=100, **options)
+    # The last page of one column and the eighth of the other are deliberately corrupted.
+    put(tmp_path, "raw/pages.parquet", sink.getvalue().to_pybytes().replace(b"n950", b"????").replace(b"m750", b"????"))
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    losses = salvage_files(zone, zone.objects(), warehouse).losses
+    assert_rows(losses.drop("object_key", "error_text"), [("damaged", 1000, 700, 200, 100, 400, 1600, "N,m")])
+
+
+def test_salvage_finds_the_files_that_were_set_aside(spark, snapshot_dir, objects):
+    losses = {file.object_key: file for file in raw_zone.raw_salvage_damaged_files(spark, snapshot_dir).collect()}
+    for item in (item for item in objects if item["object_key"].endswith(".parquet")):
+        file = losses.pop(item["object_key"])
+        assert (file.error_text is None) == (file.outcome == "intact")
+        if item["rows"] is None:
+            assert file.outcome == "unreadable"
+        elif item["object_key"].startswith("set_aside/"):
+            assert file.outcome == "damaged" and file.whole_rows + file.partial_rows + file.lost_rows == file.row_count
+        else:
+            rows = pq.read_table(pa.BufferReader(item["object_bytes"]))
+            filled = sum(len(column) - column.null_count for column in rows.columns)
+            assert file[1:9] == ("intact", len(rows), len(rows), 0, 0, 0, filled, "")
+    assert not losses
+
+
+def test_every_skipped_file_is_stored_with_its_reason(spark, tmp_path, warehouse):
+    for number in range(30):
+        put(tmp_path, f"raw/taxi/u/{number}.parquet", "not Parquet")
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    RawFiles.of(keep(zone.inspect(zone.discover(TRIP_FILES)))).report_skipped(warehouse)
+    assert spark.table(f"{warehouse.namespace}.{SKIPPED_FILES}").where("error_text != ''").count() == 30

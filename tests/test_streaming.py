@@ -190,6 +190,40 @@ def test_only_new_or_replaced_raw_files_are_loaded(spark, tmp_path, route, wareh
     assert_rows(job.skipped.rows().select("object_key"), skipped)
 
 
+@pytest.mark.parametrize("runs", [1, 3])
+def test_raw_files_of_mixed_layouts_load_alike_in_one_batch_or_several(tmp_path, route, warehouse, checkpoint, runs):
+    lacking = {name: value for name, value in raw_trip(3).items() if name != "extra"}
+    job = RawFileLoad(route.zone, warehouse, warehouse.trip_table(), checkpoint)
+    for number, trip in enumerate([raw_trip(1), raw_trip(2, airport_fee="1"), lacking]):
+        put(tmp_path, f"raw/taxi/upload_id=u/{number}.parquet", parquet_bytes([trip]))
+        if number >= 3 - runs:
+            job.run()
+    assert_rows(job.table.read().select(F.day("pickup_day")), [(1,), (2,)])
+    assert_rows(job.skipped.rows().select("error_text"), [("the file lacks the columns extra",)])
+
+
+def test_consumers_keep_no_state_per_message(spark, tmp_path, topic, warehouse):
+    topic.append(messages(spark, message(0, event()), message(2**40, event())))
+    for job_type in (EventRouter, EventValidator, ManifestKeeper):
+        job_type(topic, warehouse, str(tmp_path / job_type.__name__)).run()
+    assert not list(tmp_path.glob("*/state"))
+    assert len(data_files(tmp_path / "tables/chunk_routes")) == 2
+
+
+def test_names_land_as_they_are_and_a_short_landing_is_reported(spark, tmp_path, route, warehouse, checkpoint, caplog):
+    uploads = {"long" * 55: b"n\n1\n", "100%": b'n\n"1\n2\n', "latin": b"n\n\xe9\n", "u" * 250: b"n\n1\n"}
+    for offset, (upload_id, content) in enumerate(uploads.items()):
+        put(tmp_path, f"chunks/{upload_id}/taxi_1_0.csv", content)
+        route.topic.append(messages(spark, message(offset, event(upload_id, row_count=content.count(b"\n") - 1))))
+    job = landing.ChunkLanding(route, warehouse, checkpoint)
+    job.run()
+    keys = [(f"taxi/upload_id={upload_id}/chunk_1.parquet",) for upload_id in list(uploads)[:3]]
+    assert_rows(landed_objects(route.zone).select("object_key"), keys)
+    short = job.landings.rows().where(landing.FALLS_SHORT).select("outcome", "row_count", "announced_rows", "undecodable")
+    assert_rows(short, [("landed", 1, 2, 0), ("landed", 1, 1, 1), ("name_too_long", 1, 1, 0)])
+    assert "100%/taxi_1_0.csv is landed with 1 records of 2" in caplog.text
+
+
 def test_landing_types_each_chunk_and_keeps_the_last_sent_version(spark, tmp_path, route, warehouse, checkpoint):
     put(tmp_path, "chunks/u/new.csv", 'n,x,at,note\r\n+1,1e2,2025-03-09 02:30:00,"a\r\n""b"""\r\n\r\n,3\r\n')
     put(tmp_path, "chunks/u/old.csv", "n\nolder\n")
