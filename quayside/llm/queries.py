@@ -19,8 +19,10 @@ from quayside.llm.lattice_lm import Vocabulary, score_documents
 from quayside.llm.license_templates import FAMILY_PHRASES, NOTICES
 from quayside.llm.licenses import find_notices
 from quayside.llm.line_dedup import dedup_lines
+from quayside.llm.lookups import fetch_texts
 from quayside.llm.mixing import Recipe, mix_sources
 from quayside.llm.quality import QualityModel, fit_quality
+from quayside.llm.stages import Stages
 from quayside.llm.substring_dedup import remove_repeats
 from quayside.llm.words import SPACED_WORD, words_of
 
@@ -42,7 +44,8 @@ def held_out(folds: int, fold: int) -> Column:
 def quality_model(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> QualityModel:
     """The classifier that the corpus's quality labels teach on these documents, without the held-out third."""
     labels = read_table(spark, corpus_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(docs.select("doc_id", "text").where(~held_out(3, 1)).join(labels, "doc_id"))
+    with Stages(spark) as stages:
+        return fit_quality(fetch_texts(labels.where(~held_out(3, 1)), docs.select("doc_id", "text"), stages))
 
 
 def jaccard_join(spark: SparkSession, corpus_dir: str) -> DataFrame:

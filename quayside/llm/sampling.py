@@ -10,16 +10,16 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     """For each ``label``, a random choice of its distinct ``text`` values, and in ``population`` how many it has.
 
     A label's sample ends after ``max_rows`` texts, or with the text that reaches ``max_bytes``. ``draw`` is the random
-    order. It depends on the text alone, so the sample is the same in every run and under every partitioning.
+    order. It depends on the text alone, so the sample is the same in every run and under every partitioning. The
+    caller bounds the number of labels, since up to ``max_rows`` hashes are broadcast for each.
     """
     drawn = examples.select("label", "text", F.xxhash64("text").alias("draw"))
     distinct = drawn.groupBy("label", "draw").agg(F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("bytes"))
     sizes = distinct.groupBy("label").agg(F.count("*").alias("population"))
     # Thinning to a little more than is wanted keeps a frequent label from being sorted in one task.
     share = F.col("draw") / 2.0**64 + 0.5
-    thinned = distinct.join(sizes, "label").where(share * F.col("population") <= 2 * max_rows + 50)
+    thinned = distinct.join(F.broadcast(sizes), "label").where(share * F.col("population") <= 2 * max_rows + 50)
     order = Window.partitionBy("label").orderBy("draw")
     fits = (F.row_number().over(order) <= max_rows) & (F.sum("bytes").over(order) - F.col("bytes") < max_bytes)
     chosen = thinned.withColumn("fits", fits).where("fits").select("label", "draw", "population")
-    # The callers bound the number of labels, so at most that many times max_rows short rows are broadcast.
     return drawn.join(F.broadcast(chosen), ["label", "draw"]).distinct()
