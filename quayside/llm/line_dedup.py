@@ -8,6 +8,8 @@ al., Information Systems 2020). None of these filters can reject a true match. E
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,8 +24,8 @@ from quayside.llm.words import BARE_WORD, words_of
 # Lines must share one more word of their prefixes for every so many words that they have.
 WORDS_PER_SHARED = 64
 
-# Together these identify a set of words: its hash, its size and the two halves of its parity bitmap.
-_SET = ["key", "size", "even_bits", "odd_bits"]
+# The two halves of a line's parity bitmap.
+_BITMAP = ("low_bits", "high_bits")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 21) -> DataFrame:
@@ -31,7 +33,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 21)
 
     Lines end at line feeds, and stand for the set of their lower-cased words without ASCII punctuation. A line goes
     if its Jaccard similarity to an earlier line of the input is ``threshold`` or more, whether or not that line
-    stays. Lines are ordered by ``doc_id``, then by position. Word frequencies are counted over all documents in
+    stays. Lines are ordered by ``doc_id``, then by position. Word frequencies are counted over all distinct lines in
     ``2 ** rarity_bits`` slots, a byte each; that affects the speed and never the result.
 
     Lines without words always stay. A null text stays null and has no lines. Rows without an id take no part and
@@ -52,9 +54,9 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
         raise SettingError(f"the threshold must lie above 0 and not above 1, not at {threshold}")
     filters, texts = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio()), identified(docs)
     with Stages(docs.sparkSession) as stages:
-        rarity = dense_array(_frequency_levels(texts, rarity_bits), stages)
-        firsts = stages.keep(_first_occurrences(texts, rarity, rarity_bits, filters))
-        suspects = stages.keep(_suspects(firsts, filters))
+        firsts = stages.keep(_first_occurrences(texts))
+        rarity = dense_array(_frequency_levels(firsts, rarity_bits), stages)
+        suspects = stages.keep(_suspects(firsts, _prefix_entries(firsts, rarity, rarity_bits, filters), filters))
         word_sets = stages.keep(_word_sets(texts, suspects, stages))
 
         # A large family of near copies is settled by comparing its members with the earliest one alone.
@@ -85,10 +87,18 @@ class _Filters:
     def shared_in_prefix(self, size: Column) -> Column:
         return F.least(1 + _div(size, WORDS_PER_SHARED), _ceil_div(size.cast("long") * self.numerator, self.denominator))
 
+    def length_bands(self, size: Column, position: Column) -> Column:
+        """The band of a line's own length, up to that of the longest line that this prefix word can tie it to."""
+        overlap = (size - position + self.shared_in_prefix(size) - 1).cast("long")
+        by_position = _div(overlap * (self.numerator + self.denominator), self.numerator) - size
+        longest = F.greatest(size, F.least(by_position, _div(size.cast("long") * self.denominator, self.numerator)))
+        width = max(2 * math.log(self.denominator / self.numerator), 0.1)
+        return F.sequence(*[F.floor(F.log(length) / width) for length in (size, longest)])
+
     def may_match(self) -> Column:
         """The bitmap, length and positional filters."""
         a, b = F.col("a.size"), F.col("b.size")
-        differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in _SET[2:])
+        differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in _BITMAP)
         overlap = _ceil_div((a + b).cast("long") * self.numerator, self.numerator + self.denominator)
         ahead = F.least(a - F.col("a.position"), b - F.col("b.position"))
         return (
@@ -110,57 +120,65 @@ def _words(text: Column) -> Column:
     return words_of(F.lower(text), BARE_WORD)
 
 
-def _slot(word_hash: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - bits).cast("int")
-
-
-def _frequency_levels(texts: DataFrame, bits: int) -> DataFrame:
-    """For the slots that more than one word falls into, a byte that grows with the logarithm of their number."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    level = F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("byte")
-    return words.groupBy(_slot(F.xxhash64("word"), bits).alias("index")).agg(level.alias("value")).where("value > 0")
+def _slot(token: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(token, 32 - bits)
 
 
-def _first_occurrences(texts: DataFrame, rarity: Column, bits: int, filters: _Filters) -> DataFrame:
-    """Each distinct set of words, with the ``place`` of its first line and its rarest words as ``prefix``.
+def _first_occurrences(texts: DataFrame) -> DataFrame:
+    """Each distinct sequence of words: its hash as ``key``, its first line's ``place``, and its hashed ``tokens``.
 
     This is an aggregate, so a line that a third of the documents repeat costs one row per task.
     """
+    lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Unlike a projection, a generator keeps the optimiser from splitting the line again for the filter.
+    worded = lines.withColumn("words", F.explode(F.array(_words(F.col("line"))))).where(F.size("words") > 0)
+    hashed = worded.select(
+        F.struct("doc_id", "digest", "line_no").alias("place"),
+        F.xxhash64("words").alias("key"),
+        F.array_distinct(F.transform("words", lambda word: F.hash(word))).alias("tokens"),
+    )
+    same = hashed.groupBy("key", F.xxhash64("tokens").alias("check"))
+    return same.agg(F.min("place").alias("place"), F.any_value("tokens").alias("tokens")).drop("check")
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.coalesce(F.get("levels", _slot(word_hash, bits)).cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(word_hash.bitwiseAND((1 << 56) - 1))
 
-    def parity(half: int) -> Column:
+def _frequency_levels(firsts: DataFrame, bits: int) -> DataFrame:
+    """For the slots that more than one token falls into, a byte that grows with the logarithm of their number."""
+    tokens = firsts.select(F.explode_outer("tokens").alias("token"))
+    level = F.least(F.log2(F.count("*")) * 3, F.lit(127)).cast("byte")
+    return tokens.groupBy(_slot(F.col("token"), bits).alias("index")).agg(level.alias("value")).where("value > 0")
+
+
+def _prefix_entries(firsts: DataFrame, rarity: Column, bits: int, filters: _Filters) -> DataFrame:
+    """A row for each of a line's rarest words. Its ``token`` includes a band of lengths, so unlike lines never meet."""
+
+    def ranked(token: Column) -> Column:
+        return F.coalesce(F.shiftleft(F.get("levels", _slot(token, bits)).cast("long"), 32), F.lit(0)) + token
+
+    def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(state: Column, token: Column) -> Column:
-            return F.when(token.bitwiseAND(64) == 64 * half, state.bitwiseXOR(bit_of(token))).otherwise(state)
+            return state.bitwiseXOR(F.call_function("shiftleft", counts(token).cast("long"), token))
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     # A lambda may not hold a subquery, but may use a column that is one. The optimiser folds it back in.
-    sets = lines.where(F.col("line").rlike(BARE_WORD)).withColumn("levels", rarity).select(
-        F.struct("doc_id", "digest", "line_no").alias("place"), F.sort_array(F.transform(hashes, ranked)).alias("tokens")
-    )
-    prefix = F.slice("tokens", 1, filters.prefix_length(F.size("tokens")))
-    summaries = sets.select(
-        "place",
-        F.xxhash64("tokens").alias("key"),
+    lines = firsts.withColumn("levels", rarity).select(
+        "key",
         F.size("tokens").alias("size"),
-        parity(0).alias("even_bits"),
-        parity(1).alias("odd_bits"),
-        F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+        parity(lambda token: F.lit(1)).alias("all_bits"),
+        parity(lambda token: F.shiftrightunsigned(token, 31)).alias("high_bits"),
+        F.slice(F.sort_array(F.transform("tokens", ranked)), 1, filters.prefix_length(F.size("tokens"))).alias("prefix"),
     )
-    return summaries.groupBy(*_SET).agg(F.min("place").alias("place"), F.any_value("prefix").alias("prefix"))
+    entries = lines.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
+    entries = entries.withColumn("band", F.explode(filters.length_bands(F.col("size"), F.col("position"))))
+    low_bits = F.col("all_bits").bitwiseXOR(F.col("high_bits")).alias("low_bits")
+    return entries.select("key", "size", low_bits, "high_bits", "position", F.hash("ranked", "band").alias("token"))
 
 
-def _suspects(firsts: DataFrame, filters: _Filters) -> DataFrame:
-    """The prefix words through which their line may match another. A semi-join finds them without listing pairs."""
-    entries = firsts.select(*_SET, F.posexplode("prefix").alias("position", "token"))
+def _suspects(firsts: DataFrame, entries: DataFrame, filters: _Filters) -> DataFrame:
+    """The entries through which their line may match another. A semi-join finds them without listing pairs."""
     other = (F.col("a.token") == F.col("b.token")) & filters.may_match() & (F.col("a.key") != F.col("b.key"))
-    suspects = entries.alias("a").join(entries.alias("b"), other, "left_semi")
-    return suspects.join(firsts.drop("prefix"), _SET).drop("key")
+    suspects = entries.alias("a").join(entries.alias("b").hint("merge"), other, "left_semi")
+    return suspects.join(firsts.select("key", "place"), "key").drop("key")
 
 
 def _word_sets(texts: DataFrame, suspects: DataFrame, stages: Stages) -> DataFrame:

@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 
 from quayside.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a stage is stored, unless the session has a value of its own.
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 class Stages(Scratch):
     """Scratch space in which a stored stage also gives up its shuffle files, since nothing reads them again.
 
-    A job then needs local disk for its largest stage, not for all of them together.
+    A job then needs local disk for its largest stage, not for all of them together. Joins skip their sort where
+    every partition of one side has been measured to be small.
     """
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, True)
+        unset = [name for name in _STAGE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, _STAGE_SETTINGS[name])
         try:
             return super().keep(rows)
         finally:
-            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
+            for name in unset:
+                self.spark.conf.unset(name)
 
 
 def keep(rows: DataFrame) -> DataFrame:
