@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SettingError
 from quayside.llm import batches
+from quayside.llm.lookups import bit_of
 from quayside.llm.stages import Stages, identified, keep, with_findings
 
 RESULT_SCHEMA = """
@@ -50,14 +51,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, sweeps: int = 3) -> DataFr
         extensions = stages.keep(batches.map_blocks(anchored, partial(_extend, block, window), schema))
         parts = [extensions.where(F.pmod("high", F.lit(sweeps)) == sweep) for sweep in range(sweeps)]
         repeated = reduce(DataFrame.union, [stages.keep(_agreeing(part)) for part in parts])
-        starts = keep(repeated.groupBy("doc_id", "digest").agg(F.collect_list("start").alias("starts")))
+        starts = keep(_packed(repeated, "doc_id", "digest"))
     rows = with_findings(docs.select("doc_id", "text"), starts).select("doc.*", "starts")
     return batches.map_blocks(rows, partial(_cut, window), RESULT_SCHEMA)
 
 
 def _anchors(texts: DataFrame, block: int, sweeps: int, results: Stages) -> DataFrame:
-    """By ``doc_id``, the hashes of its ``hits`` in earlier documents and of its ``blocks`` that were hit."""
-    texts, schema = texts.drop("digest"), "doc_id long, anchor long"
+    """By ``doc_id``, where its hits in earlier documents start (doubled) and its blocks that were hit (plus one)."""
+    texts, schema = texts.drop("digest"), "doc_id long, start int, anchor long"
     with Stages(texts.sparkSession) as stages:
         blocks = stages.keep(batches.map_blocks(texts, partial(_fixed_blocks, block), schema))
         index = stages.keep(blocks.groupBy(F.col("anchor").alias("indexed")).agg(F.min("doc_id").alias("earliest")))
@@ -70,11 +71,25 @@ def _anchors(texts: DataFrame, block: int, sweeps: int, results: Stages) -> Data
         hits = reduce(DataFrame.union, found)
         latest = hits.groupBy(F.col("anchor").alias("hit")).agg(F.max("doc_id").alias("latest"))
         was_hit = F.col("anchor").eqNullSafe(F.col("hit")) & (F.col("doc_id") < F.col("latest"))
-        marks = hits.toDF("doc_id", "hit").unionByName(
-            blocks.join(latest, was_hit, "left_semi").toDF("doc_id", "block"), allowMissingColumns=True
-        )
-        gathered = F.collect_set("hit").alias("hits"), F.collect_set("block").alias("blocks")
-        return results.keep(marks.groupBy("doc_id").agg(*gathered))
+        sources = blocks.join(latest, was_hit, "left_semi").selectExpr("doc_id", "2 * start + 1")
+        return results.keep(_packed(hits.selectExpr("doc_id", "2 * start AS start").union(sources), "doc_id"))
+
+
+def _packed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each document's ``starts`` as the 64-bit pages of a bitmap.
+
+    A document's rows lie scattered over all tasks, so aggregating them before the shuffle would save nothing.
+    """
+    pages = rows.repartition(*keys).groupBy(*keys, F.shiftright("start", 6).alias("page"))
+    pages = pages.agg(F.bit_or(bit_of(F.col("start"))).alias("bits"))
+    return pages.groupBy(*keys).agg(F.collect_list(F.struct("page", "bits")).alias("starts"))
+
+
+def _unpacked(starts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of every set bit."""
+    pages, bits = (column.to_numpy() for column in starts.flatten().flatten())
+    page, bit = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+    return np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0))[page], 64 * pages[page] + bit
 
 
 def _agreeing(extensions: DataFrame) -> DataFrame:
@@ -85,39 +100,34 @@ def _agreeing(extensions: DataFrame) -> DataFrame:
     return hits.select("doc_id", "digest", "start")
 
 
-def _block_hashes(words: batches.Words, hashes: np.ndarray, block: int) -> np.ndarray:
-    return batches.gram_hashes(hashes, words.rows, block).view(np.int64)
-
-
 def _fixed_blocks(block: int, rows: pa.RecordBatch) -> list:
     words = batches.Words(rows["text"], batches.SPACED)
-    wanted = words.opens_window(block) & (words.positions % block == 0)
-    return [rows["doc_id"].to_numpy()[words.rows[wanted]], _block_hashes(words, words.hashes(), block)[wanted]]
+    anchors = batches.gram_hashes(words.hashes(), words.rows, block).view(np.int64)
+    at = np.flatnonzero(words.opens_window(block) & (words.positions % block == 0))
+    return [rows["doc_id"].to_numpy()[words.rows[at]], words.positions[at], anchors[at]]
 
 
 def _rolling_blocks(block: int, sweep: int, sweeps: int, rows: pa.RecordBatch) -> list:
     words = batches.Words(rows["text"], batches.SPACED)
-    anchors = _block_hashes(words, words.hashes(), block)
-    wanted = words.opens_window(block) & (anchors % sweeps == sweep)
-    return [rows["doc_id"].to_numpy()[words.rows[wanted]], anchors[wanted]]
+    anchors = batches.gram_hashes(words.hashes(), words.rows, block).view(np.int64)
+    at = np.flatnonzero(words.opens_window(block) & (anchors % sweeps == sweep))
+    return [rows["doc_id"].to_numpy()[words.rows[at]], words.positions[at], anchors[at]]
 
 
 def _extend(block: int, window: int, rows: pa.RecordBatch) -> list:
     """The fingerprint of every window that holds one of its text's anchors."""
     words = batches.Words(rows["text"], batches.SPACED)
-    hashes = words.hashes()
-    # Adding the row's number makes a hash match only within its own text.
-    anchors = _block_hashes(words, hashes, block) + words.rows
-
-    def around(listed: pa.ListArray, eligible: np.ndarray) -> np.ndarray:
-        wanted = listed.flatten().to_numpy() + np.repeat(np.arange(len(listed)), listed.value_lengths())
-        at = np.flatnonzero(eligible)
-        at = at[np.isin(anchors[at], wanted)]
-        leftmost = at - np.minimum(words.positions[at], window - block)
+    hashes, (holders, marks) = words.hashes(), _unpacked(rows["starts"])
+    starts, is_block = np.divmod(marks, 2)
+
+    def around(anchors: np.ndarray) -> np.ndarray:
+        # Texts under one id share their anchors, so some may lie beyond the end.
+        anchors &= starts < words.counts[holders]
+        at = words.first[holders[anchors]] + starts[anchors]
+        leftmost = at - np.minimum(starts[anchors], window - block)
         return batches.coverage(leftmost, at + 1, len(words)) & words.opens_window(window)
 
-    from_hit = around(rows["hits"], words.opens_window(block))
-    from_block = around(rows["blocks"], words.positions % block == 0)
+    from_hit, from_block = around(is_block == 0), around(is_block == 1)
     at = np.flatnonzero(from_hit | from_block)
     halves = [batches.gram_hashes(hashes, words.rows, window, base)[at].view(np.int64) for base in batches.MULTIPLIERS]
     owners = [rows[name].to_numpy()[words.rows[at]] for name in ("doc_id", "digest")]
@@ -125,8 +135,8 @@ def _extend(block: int, window: int, rows: pa.RecordBatch) -> list:
 
 
 def _cut(window: int, rows: pa.RecordBatch) -> list:
-    words, starts = batches.Words(rows["text"], batches.SPACED), rows["starts"]
-    at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], starts.value_lengths().fill_null(0))
+    words, (holders, starts) = batches.Words(rows["text"], batches.SPACED), _unpacked(rows["starts"])
+    at = words.first[holders] + starts
     removed = batches.coverage(at, at + window, len(words))
     first, last = words.runs(removed)
     owners = words.rows[first]
