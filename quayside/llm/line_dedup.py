@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import SettingError
-from quayside.llm.lookups import bit_of, dense_array, fetch_texts
+from quayside.llm.lookups import dense_array, fetch_texts
 from quayside.llm.stages import Stages, identified, keep, unpack, with_findings
 from quayside.llm.words import BARE_WORD, words_of
 
@@ -60,8 +60,7 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
         word_sets = stages.keep(_word_sets(texts, suspects, stages))
 
         # A large family of near copies is settled by comparing its members with the earliest one alone.
-        earliest = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
-        settled = stages.keep(_verified(_candidates(suspects, earliest, filters), word_sets, filters))
+        settled = stages.keep(_verified(_likeliest_leaders(suspects, filters), word_sets, filters))
         unsettled = suspects.join(settled, "place", "left_anti")
         matched = settled.union(_verified(_candidates(unsettled, suspects, filters), word_sets, filters))
 
@@ -80,12 +79,14 @@ class _Filters:
     def reached(self, shared: Column, together: Column) -> Column:
         return shared.cast("long") * self.denominator >= together.cast("long") * self.numerator
 
+    def least_overlap(self, size: Column) -> Column:
+        return _ceil_div(size.cast("long") * self.numerator, self.denominator)
+
     def prefix_length(self, size: Column) -> Column:
-        least_overlap = _ceil_div(size.cast("long") * self.numerator, self.denominator)
-        return (size - least_overlap + self.shared_in_prefix(size)).cast("int")
+        return (size - self.least_overlap(size) + self.shared_in_prefix(size)).cast("int")
 
     def shared_in_prefix(self, size: Column) -> Column:
-        return F.least(1 + _div(size, WORDS_PER_SHARED), _ceil_div(size.cast("long") * self.numerator, self.denominator))
+        return F.least(1 + _div(size, WORDS_PER_SHARED), self.least_overlap(size))
 
     def length_bands(self, size: Column, position: Column) -> Column:
         """The band of a line's own length, up to that of the longest line that this prefix word can tie it to."""
@@ -116,6 +117,11 @@ def _ceil_div(value: Column, divisor: int) -> Column:
     return _div(value + (divisor - 1), divisor)
 
 
+def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Unlike a projection, a generator is not computed again for a later filter or loop."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def _words(text: Column) -> Column:
     return words_of(F.lower(text), BARE_WORD)
 
@@ -130,8 +136,7 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
     This is an aggregate, so a line that a third of the documents repeat costs one row per task.
     """
     lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # Unlike a projection, a generator keeps the optimiser from splitting the line again for the filter.
-    worded = lines.withColumn("words", F.explode(F.array(_words(F.col("line"))))).where(F.size("words") > 0)
+    worded = _once(lines, "words", _words(F.col("line"))).where(F.size("words") > 0)
     hashed = worded.select(
         F.struct("doc_id", "digest", "line_no").alias("place"),
         F.xxhash64("words").alias("key"),
@@ -152,7 +157,9 @@ def _prefix_entries(firsts: DataFrame, rarity: Column, bits: int, filters: _Filt
     """A row for each of a line's rarest words. Its ``token`` includes a band of lengths, so unlike lines never meet."""
 
     def ranked(token: Column) -> Column:
-        return F.coalesce(F.shiftleft(F.get("levels", _slot(token, bits)).cast("long"), 32), F.lit(0)) + token
+        level = F.shiftleft(F.get("levels", _slot(token, bits)).cast("long"), 32)
+        # Spark sorts an array of numbers without boxing them only if it knows that none is null.
+        return F.coalesce(level + token, token, F.lit(0))
 
     def parity(counts: Callable[[Column], Column]) -> Column:
         def flip(state: Column, token: Column) -> Column:
@@ -160,13 +167,14 @@ def _prefix_entries(firsts: DataFrame, rarity: Column, bits: int, filters: _Filt
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
+    rarest_first = F.sort_array(F.transform("tokens", ranked))
     # A lambda may not hold a subquery, but may use a column that is one. The optimiser folds it back in.
     lines = firsts.withColumn("levels", rarity).select(
         "key",
         F.size("tokens").alias("size"),
         parity(lambda token: F.lit(1)).alias("all_bits"),
         parity(lambda token: F.shiftrightunsigned(token, 31)).alias("high_bits"),
-        F.slice(F.sort_array(F.transform("tokens", ranked)), 1, filters.prefix_length(F.size("tokens"))).alias("prefix"),
+        F.slice(rarest_first, 1, filters.prefix_length(F.size("tokens"))).alias("prefix"),
     )
     entries = lines.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
     entries = entries.withColumn("band", F.explode(filters.length_bands(F.col("size"), F.col("position"))))
@@ -182,30 +190,37 @@ def _suspects(firsts: DataFrame, entries: DataFrame, filters: _Filters) -> DataF
 
 
 def _word_sets(texts: DataFrame, suspects: DataFrame, stages: Stages) -> DataFrame:
-    """The distinct ``words`` of the suspects' lines."""
-    wanted = suspects.select("place.*").groupBy("doc_id", "digest").agg(F.collect_set("line_no").alias("wanted"))
-    split = fetch_texts(stages.keep(wanted), texts, stages).withColumn("lines", F.split("text", "\n"))
-    picked = F.transform("wanted", lambda number: F.struct(number.alias("line_no"), F.get("lines", number).alias("line")))
-    return split.select("doc_id", "digest", F.inline(picked)).select(
-        F.struct("doc_id", "digest", "line_no").alias("place"), F.array_distinct(_words(F.col("line"))).alias("words")
-    )
+    """The distinct ``words`` of the suspects' lines, joined by spaces, which takes far less room than an array."""
+    places = suspects.select("place.*").distinct()
+    wanted = places.groupBy("doc_id", "digest").agg(F.collect_list("line_no").alias("at"))
+    split = _once(fetch_texts(stages.keep(wanted), texts, stages), "lines", F.split("text", "\n"))
+    words = F.array_join(F.array_distinct(_words(F.get("lines", "line_no"))), " ")
+    place = F.struct("doc_id", "digest", "line_no")
+    return split.withColumn("line_no", F.explode("at")).select(place.alias("place"), words.alias("words"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, filters: _Filters) -> DataFrame:
-    """The pairs of a line and an earlier one that pass the filters with enough words of their prefixes."""
+    """The pairs of a line and an earlier one that pass the filters with a sufficient ``count`` of prefix words."""
     meets = F.col("a.token").eqNullSafe(F.col("b.token")) & filters.may_match() & (F.col("b.place") < F.col("a.place"))
     needed = filters.shared_in_prefix(F.least("a.size", "b.size")).alias("needed")
     meetings = later.alias("a").join(earlier.alias("b"), meets)
-    pairs = meetings.groupBy("a.place", F.col("b.place").alias("earlier"), needed).count()
-    return pairs.where("count >= needed").select("place", "earlier")
+    return meetings.groupBy("a.place", F.col("b.place").alias("earlier"), needed).count().where("count >= needed")
+
+
+def _likeliest_leaders(suspects: DataFrame, filters: _Filters) -> DataFrame:
+    """One pair per line: of the earliest holders of its prefix words, the one that it shares the most with."""
+    earliest = suspects.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("entry")).select("entry.*")
+    likeliest = F.min_by("earlier", F.struct(-F.col("count"), "earlier"))
+    return _candidates(suspects, earliest, filters).groupBy("place").agg(likeliest.alias("earlier"))
 
 
 def _verified(pairs: DataFrame, word_sets: DataFrame, filters: _Filters) -> DataFrame:
     """The places of the later lines of those pairs whose words really are similar enough."""
-    both = pairs.join(word_sets, "place").join(word_sets.toDF("earlier", "earlier_words"), "earlier")
-    shared = F.size(F.array_intersect("words", "earlier_words"))
-    similar = filters.reached(shared, F.size("words") + F.size("earlier_words") - shared)
-    return both.where(similar).select("place").distinct()
+    both = pairs.join(word_sets.toDF("earlier", "earlier_words"), "earlier").join(word_sets, "place")
+    own, other = F.split("words", " "), F.split("earlier_words", " ")
+    sizes = _once(both, "sizes", F.array(F.size(F.array_intersect(own, other)), F.size(own) + F.size(other)))
+    shared, total = F.col("sizes")[0], F.col("sizes")[1]
+    return sizes.where(filters.reached(shared, total - shared)).select("place").distinct()
 
 
 def _without_other_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read, rows_wit
 
 
 def borderline_texts() -> list[str | None]:
-    """Short lines over few words, and families of longer lines whose similarities lie on both sides of any threshold."""
+    """Short lines over few words, and families of longer lines with similarities on both sides of any threshold."""
     draw = random.Random(1)
     lines = [" ".join(prose(number, draw.randint(1, 9), vocabulary=12)) for number in range(300)]
     for length in (10, 30, 70, 140, 400):
@@ -26,7 +26,8 @@ def borderline_texts() -> list[str | None]:
 @pytest.mark.parametrize(("threshold", "rarity_bits"), [("0.8", 20), ("0.55", 3), ("1", 10)])
 def test_the_removed_lines_equal_brute_force(spark, threshold, rarity_bits):
     texts = borderline_texts()
-    assert_rows(dedup_lines(documents(spark, texts), float(threshold), rarity_bits), brute.dedup_lines(texts, threshold))
+    found = dedup_lines(documents(spark, texts), float(threshold), rarity_bits)
+    assert_rows(found, brute.dedup_lines(texts, threshold))
 
 
 def test_the_sample_corpus_equals_brute_force(spark, data_dir):
