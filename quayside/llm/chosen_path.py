@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate, count, pairwise
@@ -26,13 +27,14 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SettingError
 from quayside.llm import batches
+from quayside.llm.lookups import fetch_texts
 from quayside.llm.stages import Stages, identified, keep, with_findings
 from quayside.operators.components import connected_components
 from quayside.operators.keys import join_on
 
 SKETCH = 64
 # The first runs are planned for buckets that split this often; deeper splitting brings further runs.
-PLANNED_DEPTH = 6
+PLANNED_DEPTH = 4
 # Shared shingles are counted through matrices of at most this many cells.
 MATRIX_CELLS = 1 << 22
 
@@ -68,15 +70,21 @@ class JoinSettings:
         """Pairs whose sketches agree in fewer tokens are not verified. That may cost half of the misses allowed."""
         return sum(odds <= (1 - self.recall) / 2 for odds in accumulate(self._agreement_odds))
 
-    def runs_needed(self, depth: int) -> int:
-        """How many runs reach the recall, if a pair has to stay together through ``depth`` splits."""
+    def runs_to_add(self, depths: Sequence[int]) -> int:
+        """How many runs the recall takes beyond those made, in which a pair had to stay together through ``depths``."""
+        planned = max([PLANNED_DEPTH, *depths])
+        return next(runs for runs in count() if self._recall([*depths, *[planned] * runs]) >= self.recall)
+
+    def _recall(self, depths: Sequence[int]) -> float:
         draws, extra = divmod(1 / self.threshold, 1)
-        agreement, together = np.arange(SKETCH + 1) / SKETCH, np.ones(SKETCH + 1)
-        for _ in range(depth):
-            lost = 1 - agreement * together
-            together = 1 - lost**draws * (1 - extra + extra * lost)
-        together[: self.least_agreement] = 0
-        return next(runs for runs in count(1) if (1 - (1 - together) ** runs) @ self._agreement_odds >= self.recall)
+        agreement, missed = np.arange(SKETCH + 1) / SKETCH, np.ones(SKETCH + 1)
+        for depth in depths:
+            together = 1.0
+            for _ in range(depth):
+                lost = 1 - agreement * together
+                together = 1 - lost**draws * (1 - extra + extra * lost)
+            missed *= 1 - together
+        return ((1 - missed) * self._agreement_odds)[self.least_agreement :].sum()
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -113,7 +121,7 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
         schema = "tile long, side int, earlier array<long>, doc_id long, digest int, copies long"
         close = batches.map_groups(tiles, "tile", partial(_close_sketches, settings.least_agreement), schema)
-        candidates = close.join(texts, ["doc_id", "digest"])
+        candidates = fetch_texts(stages.keep(close), texts, stages)
         schema = "doc_id long, digest int, links long, root long"
         links = stages.keep(batches.map_groups(candidates, "tile", partial(_exact_links, settings), schema))
 
@@ -136,17 +144,21 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _leaves(sets: DataFrame, settings: JoinSettings, stages: Stages) -> DataFrame:
     """Each set's places in the buckets that are to be compared, over as many runs as the recall takes."""
-    leaves, runs, depth = [], 0, PLANNED_DEPTH
-    while runs < (needed := settings.runs_needed(depth)):
-        frontier = sets.withColumn("path", F.explode(F.sequence(F.lit(runs).cast("long"), F.lit(needed - 1))))
+    leaves, depths = [], {}
+    while added := settings.runs_to_add(list(depths.values())):
+        runs = list(range(len(depths), len(depths) + added))
+        frontier = sets.withColumn("run", F.explode(F.lit(runs))).withColumn("path", F.col("run").cast("long"))
         for level in count(1):
+            depths |= dict.fromkeys(runs, level)
             placed = stages.keep(_bucketed(_split(frontier, settings.threshold), settings))
             leaves.append(placed.where("is_leaf"))
-            crowded = placed.where("NOT is_leaf").select("doc_id", "digest", "path")
-            if crowded.isEmpty():
+            crowded = placed.where("NOT is_leaf").select("doc_id", "digest", "run", "path")
+            runs = crowded.agg(F.collect_set("run")).first()[0]
+            if not runs:
                 break
-            frontier = crowded.join(sets, ["doc_id", "digest"])
-        runs, depth = needed, max(depth, level)
+            if level == 1:
+                still_splitting = stages.keep(sets.join(crowded, ["doc_id", "digest"], "left_semi"))
+            frontier = crowded.join(still_splitting, ["doc_id", "digest"])
     return reduce(DataFrame.union, leaves)
 
 
@@ -155,7 +167,8 @@ def _split(frontier: DataFrame, threshold: float) -> DataFrame:
     draws = F.floor(1 / threshold + F.xxhash64("path") / 2.0**64 + 0.5).cast("int")
     drawn = frontier.withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
     token = F.get("sketch", F.pmod(F.xxhash64("path", "draw"), F.lit(SKETCH)).cast("int"))
-    return drawn.select("doc_id", "digest", "words", "projection", F.xxhash64("path", "draw", token).alias("path"))
+    path = F.xxhash64("path", "draw", token)
+    return drawn.select("doc_id", "digest", "words", "projection", "run", path.alias("path"))
 
 
 def _bucketed(rows: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -168,7 +181,7 @@ def _bucketed(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     is_leaf = (size <= settings.bucket_size) | (1 - F.var_pop("projection") >= 0.75 * settings.threshold)
     blocks = F.least(size, F.ceil(F.greatest(size / settings.tile_sets, F.sum("words") / settings.tile_words)))
     buckets = rows.groupBy("path").agg(size.alias("size"), is_leaf.alias("is_leaf"), blocks.cast("int").alias("blocks"))
-    return join_on(rows.select("doc_id", "digest", "path"), buckets.where("size > 1").drop("size"), ["path"])
+    return join_on(rows.drop("words", "projection"), buckets.where("size > 1").drop("size"), ["path"])
 
 
 def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:

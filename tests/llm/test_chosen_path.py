@@ -45,7 +45,9 @@ def test_pairs_at_the_threshold_are_found_and_pairs_just_below_are_not(spark):
 
 
 def test_more_recall_and_deeper_splits_take_more_runs():
-    assert JoinSettings(recall=0.9).runs_needed(3) < JoinSettings().runs_needed(3) < JoinSettings().runs_needed(12)
+    runs = JoinSettings().runs_to_add([])
+    assert JoinSettings(recall=0.9).runs_to_add([]) < runs
+    assert JoinSettings().runs_to_add([3] * runs) == 0 < JoinSettings().runs_to_add([12] * runs)
     with pytest.raises(SettingError):
         JoinSettings(threshold=0.01)
 
