@@ -127,7 +127,8 @@ def _linked_documents(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
         degrees = links.groupBy("doc_id", "digest").agg(F.sum("links").alias("links"))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        linked = sets.join(degrees, ["doc_id", "digest"], "left").select("content", F.col("doc_id").alias("node"), n_links)
+        linked = sets.join(degrees, ["doc_id", "digest"], "left")
+        linked = linked.select("content", F.col("doc_id").alias("node"), n_links)
         classes = linked.where("n_links > 0").join(connected_components(links.select("doc_id", "root")), "node", "left")
         members = join_on(sketches.select("doc_id", "digest", "content").distinct(), classes, ["content"])
         return keep(members.select("doc_id", "digest", F.coalesce("component", "node").alias("class_id"), "n_links"))
@@ -186,7 +187,8 @@ def _bucketed(rows: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set once per tile, which is a pair of blocks of a bucket, with its ``earlier`` buckets and its ``side``."""
-    places = leaves.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list(F.struct("path", "blocks"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("path", "blocks")))
+    places = leaves.groupBy("doc_id", "digest").agg(in_order.alias("all"))
     rows = places.join(sets, ["doc_id", "digest"]).select("*", F.posexplode("all").alias("index", "leaf"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
     own, other = F.pmod(F.hash("doc_id", "digest"), F.col("leaf.blocks")), F.col("other")
@@ -216,7 +218,8 @@ def _sketch(size: int, block: pa.RecordBatch) -> list:
     # The tokens are uniform over all 32-bit integers, so this sum has variance 1.
     projection = tokens.sum(axis=1) / 2**31 * math.sqrt(3 / SKETCH)
     sketch = batches.lists(tokens.ravel(), np.full(len(filled), SKETCH))
-    return [block["doc_id"].take(filled), block["digest"].take(filled), content, words.counts[filled], sketch, projection]
+    owners = block.select(["doc_id", "digest"]).take(filled)
+    return [*owners.columns, content, words.counts[filled], sketch, projection]
 
 
 def _intersections(items: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:

@@ -75,14 +75,16 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, fields: Sequenc
     rows = docs.select(F.struct("*").alias("doc")).withColumn("found", first)
     for scan in others:
         # Storing the rows between two scans keeps a task from holding more than one automaton.
-        rows = keep(rows).withColumn("more", scan).select("doc", _combined(F.col("found"), F.col("more")).alias("found"))
+        rows = keep(rows).withColumn("more", scan)
+        rows = rows.select("doc", _combined(F.col("found"), F.col("more")).alias("found"))
     return rows
 
 
 def _windows(benchmark: DataFrame, window: int, fields: Sequence[str]) -> DataFrame:
     """Each distinct ``window``, in order, with the ids of the ``items`` that have it."""
     texts = benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(F.array(*fields)).alias("text"))
-    items = texts.select("item", words_of(ascii_lower(F.col("text")), BARE_WORD).alias("words")).where(F.size("words") > 0)
+    words = words_of(ascii_lower(F.col("text")), BARE_WORD)
+    items = texts.select("item", words.alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
     exploded = items.select("item", F.explode(windows).alias("window"))

@@ -51,7 +51,8 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     rows = _usable(vectors)
     shards = max(1, math.ceil(rows.count() / settings.shard_rows))
     dealt = _spread(rows.withColumn("shard", _part_of("vec_id", shards)), shards, "shard", "dimension")
-    return keep(dealt.groupBy("shard", "dimension").applyInArrow(lambda part: _index_shard(part, settings), NODE_SCHEMA))
+    by_shard = dealt.groupBy("shard", "dimension")
+    return keep(by_shard.applyInArrow(lambda shard: _index_shard(shard, settings), NODE_SCHEMA))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, block_rows: int = 4096) -> DataFrame:
@@ -66,10 +67,10 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, block_r
     blocks = max(1, math.ceil(rows.count() / block_rows))
     asked = rows.withColumn("block", _part_of("vec_id", blocks)).withColumn("shard", _each_of(shards))
     keys = ["shard", "dimension", "block"]
-    nodes, asked = (_spread(side, shards * blocks, *keys) for side in (index.withColumn("block", _each_of(blocks)), asked))
-    found = nodes.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, max(beam, k + 1)), "query_id long, vec_id long, score double"
-    )
+    nodes = _spread(index.withColumn("block", _each_of(blocks)), shards * blocks, *keys)
+    pairs = nodes.groupBy(*keys).cogroup(_spread(asked, shards * blocks, *keys).groupBy(*keys))
+    width, schema = max(beam, k + 1), "query_id long, vec_id long, score double"
+    found = pairs.applyInArrow(lambda shard, block: _search_shard(shard, block, k, width), schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -78,7 +79,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & sound)
-    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), F.size(vector).alias("dimension"))
+    vec_id = F.col("vec_id").cast("long")
+    return rows.select(vec_id.alias("vec_id"), vector.alias("vector"), F.size(vector).alias("dimension"))
 
 
 def _part_of(column: str, parts: int) -> Column:

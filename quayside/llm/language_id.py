@@ -165,5 +165,6 @@ def _identify(languages: list[str], weights: Broadcast, least_cosine: dict[str,
     nearest = np.where(texts.is_null().to_numpy(zero_copy_only=False), len(languages), cosines.argmax(axis=1))
     scores = cosines.max(axis=1).clip(0, 1)
     accepted = scores >= np.array([least_cosine.get(name, 0.0) for name in names])[nearest]
-    columns = [pa.array(found, pa.string()) for found in (np.where(accepted, names[nearest], UNDETERMINED), names[nearest])]
+    verdicts = np.where(accepted, names[nearest], UNDETERMINED)
+    columns = [pa.array(verdicts, pa.string()), pa.array(names[nearest], pa.string())]
     return pa.StructArray.from_arrays([*columns, pa.array(scores)], ["lang", "nearest", "score"])

@@ -90,7 +90,7 @@ def _hits(docs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _bands(hits: DataFrame) -> DataFrame:
-    """For each band of neighbouring diagonals: its ``votes``, ``first_word``, ``last_word`` and the ``span``'s words."""
+    """For each band of neighbouring diagonals: its ``votes``, ``first_word``, ``last_word`` and ``span``."""
     by_document = hits.repartition(*_DOCUMENT)
     diagonals = by_document.groupBy(*_DOCUMENT, "template", "exact", "diagonal").agg(F.collect_set("hit").alias("hits"))
     order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")

@@ -12,7 +12,7 @@ MAX_BITMAP_BITS = 1 << 28
 
 
 def dense_array(entries: DataFrame, stages: Stages) -> Column:
-    """An array that has each entry's ``value`` at its ``index``, and zeros in between. The caller bounds the indices."""
+    """An array that has each entry's ``value`` at its ``index``, and else zeros. The caller bounds the indices."""
     zero = F.lit(0).cast(entries.schema["value"].dataType)
 
     def since_previous(entry: Column, number: Column) -> Column:

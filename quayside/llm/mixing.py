@@ -127,10 +127,11 @@ def _targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
 
 
 def _last_keys(keys: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each source with a rest: the ``last_key``, at which that runs out, and whether most of its document ``fits``."""
+    """For each source with a rest: the ``last_key``, at which that runs out, and whether half its text ``fits``."""
     # This grows with the key, and spreads the keys evenly enough whatever the scale of the qualities is.
     position = F.coalesce(1 - F.try_divide("median_key", F.col("key") + F.col("median_key")), F.lit(0.0))
-    ranged = join_on(keys, sources.where("rest > 0"), ["source"]).withColumn("range", F.floor(position * F.col("ranges")))
+    sampling = join_on(keys, sources.where("rest > 0"), ["source"])
+    ranged = sampling.withColumn("range", F.floor(position * F.col("ranges")))
     ranges = _running(ranged, "range", F.col("rest")).where("wanted > 0 AND wanted <= size")
     last_range = join_on(ranged, ranges.select("source", "range", "wanted"), ["source", "range"])
     final = _running(last_range, "key", F.col("wanted")).where("wanted > 0 AND wanted <= size")

@@ -72,7 +72,8 @@ def fit_quality(
         def fit(sample: pa.Table) -> pa.Table:
             return pa.table({"weights": [_dual_coordinate_descent(sample.sort_by("draw"), ratios, cost).tobytes()]})
 
-        fitted = bounded_sample(examples, sample_rows, sample_bytes).groupBy().applyInArrow(fit, "weights binary").collect()
+        sample = bounded_sample(examples, sample_rows, sample_bytes)
+        fitted = sample.groupBy().applyInArrow(fit, "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights) if fitted else np.zeros(FEATURES + 1)
     return QualityModel(examples.sparkSession.sparkContext.broadcast((ratios, weights)))
 
@@ -110,14 +111,14 @@ def _labelled_features(block: pa.RecordBatch) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The scaled indicators as coordinates. No vector is longer than 1, so that long texts do not outvote short ones."""
+    """The scaled indicators as coordinates. No vector is longer than 1, so long texts do not outvote short ones."""
     rows, features = _indicators(texts)
     values = ratios[features]
     return rows, features, values / np.sqrt(1 + np.bincount(rows, values**2))[rows]
 
 
 def _dual_coordinate_descent(sample: pa.Table, ratios: np.ndarray, cost: float) -> np.ndarray:
-    """The weights, and last the bias, that minimise half their squared length plus the hinge losses times their cost."""
+    """The weights, and last the bias, that minimise half their squared length plus the cost of the hinge losses."""
     texts, vectors = sample["text"].combine_chunks(), []
     for block in batches.blocks(texts):
         rows, features, values = _vectors(texts[block], ratios)

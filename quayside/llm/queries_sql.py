@@ -4,6 +4,16 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _BARE_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED = r"'[^\x20\x09-\x0D]+'"
 
+
+def _each_word(reach: int) -> str:
+    """Each word's place in ``docs``, from 1, with the next ``reach`` words from it on."""
+    return f"""
+        SELECT doc_id, start,
+               list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING)
+                   AS ahead
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS start FROM docs)"""
+
+
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
 items AS (SELECT item_id, words, least(len(words), 10) AS size
@@ -11,13 +21,11 @@ items AS (SELECT item_id, words, least(len(words), 10) AS size
 item_windows AS (
     SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS part FROM items),
 doc_windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS part
-    FROM docs, (SELECT DISTINCT size FROM items)),
+    SELECT doc_id, start, size, ahead[:size] AS part FROM ({_each_word(10)}), (SELECT DISTINCT size FROM items)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
-          FROM doc_windows JOIN item_windows USING (part))
+          FROM doc_windows JOIN item_windows USING (size, part))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
@@ -26,11 +34,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 
 REPEATED_WINDOWS = f"""
 WITH docs AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_SPACED}) AS words FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS part
-    FROM docs),
-repeated AS (SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY part)),
+windows AS (SELECT * FROM ({_each_word(13)}) WHERE len(ahead) = 13),
+repeated AS (SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY ahead)),
 removed AS (SELECT doc_id, unnest(range(start, start + 13)) AS place FROM repeated),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
@@ -49,8 +54,7 @@ phrases(phrase, label) AS (
     VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'),
            (['all', 'rights', 'reserved'], 'reserved')),
 places AS (
-    SELECT doc_id, label, unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS place
-    FROM docs, phrases)
+    SELECT doc_id, label, start - 1 AS place FROM ({_each_word(3)}) JOIN phrases ON ahead[:len(phrase)] = phrase)
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM docs LEFT JOIN places USING (doc_id)

@@ -149,4 +149,5 @@ def _cut(window: int, rows: pa.RecordBatch) -> list:
 
     repeats = pa.StructArray.from_arrays([words.positions[first], last - first + 1], ["first_word", "n_words"])
     n_removed = np.bincount(words.rows[removed], minlength=len(rows))
-    return [rows["doc_id"], texts, words.counts, n_removed, batches.lists(repeats, np.bincount(owners, minlength=len(rows)))]
+    by_text = batches.lists(repeats, np.bincount(owners, minlength=len(rows)))
+    return [rows["doc_id"], texts, words.counts, n_removed, by_text]

@@ -40,5 +40,6 @@ def test_blocks_cover_every_row_once_and_stay_small():
 
 def test_column_expressions_find_those_words_too(spark):
     texts, text = [*ODD_TEXTS, "".join(f"a{chr(code)}B" for code in range(0x250))], F.col("text")
-    found = documents(spark, texts).select("doc_id", words_of(text, SPACED_WORD), words_of(ascii_lower(text), BARE_WORD))
+    both = words_of(text, SPACED_WORD), words_of(ascii_lower(text), BARE_WORD)
+    found = documents(spark, texts).select("doc_id", *both)
     assert_rows(found, [(n, brute.spaced_words(text), brute.bare_words(text)) for n, text in enumerate(texts)])

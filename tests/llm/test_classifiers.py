@@ -24,7 +24,8 @@ def applied(spark, column, texts):
 
 
 def test_languages_of_held_out_documents_are_right(spark, snapshot_dir):
-    found = queries.language_id(spark, snapshot_dir).join(queries.read_table(spark, snapshot_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, snapshot_dir, "documents")
+    found = queries.language_id(spark, snapshot_dir).join(docs, "doc_id")
     rows = found.where("held_out").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.96
     assert np.mean([row.rejected for row in rows]) < 0.05
@@ -50,7 +51,8 @@ def test_equally_near_languages_go_by_name_and_nothing_learned_is_undetermined(s
 
 
 def test_quality_of_held_out_documents_is_right(spark, snapshot_dir):
-    found = queries.quality_scores(spark, snapshot_dir).join(queries.read_table(spark, snapshot_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, snapshot_dir, "labels")
+    found = queries.quality_scores(spark, snapshot_dir).join(labels, "doc_id")
     rows = found.where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.quality == 1]) > 0.97
     assert np.mean([row.predicted for row in rows if row.quality == 0]) < 0.2
@@ -77,7 +79,8 @@ def test_held_out_labels_and_languages_change_no_prediction(spark, data_dir, tmp
     original = str(data_dir / "sf0.001")
     languages, scores = queries.language_id(spark, original), queries.quality_scores(spark, original)
     hidden, unlabelled = ({row.doc_id for row in found.where("held_out").collect()} for found in (languages, scores))
-    docs = [(i, text, "xx" if i in hidden else lang, "s", 0) for i, text, lang, *_ in rows_of(read(original, "documents"))]
+    rows = rows_of(read(original, "documents"))
+    docs = [(i, text, "xx" if i in hidden else lang, "s", 0) for i, text, lang, *_ in rows]
     labels = [(i, 1 - good if i in unlabelled else good, 0) for i, good, _ in rows_of(read(original, "labels"))]
     changed = write_corpus(tmp_path, documents=docs, labels=labels)
     assert_same(queries.language_id(spark, changed), languages)
