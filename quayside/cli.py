@@ -234,7 +234,7 @@ _TOPIC = (
 )
 _ZONE = _option("--raw-zone", required=True, help="the folder of the raw zone")
 _ROUTE = _TOPIC + _STORE + _ZONE + _CHECKPOINT
-_MULTILINE = _option("--multiline", action="store_true", help="quoted fields may span lines; not for chunks of 'upload'")
+_MULTILINE = _option("--multiline", action="store_true", help="quotes may span lines; not for chunks of 'upload'")
 _UPLOAD = (
     _option("files", nargs="+", help="CSV files, folders or patterns")
     + _option("--dataset", required=True, help=f"the target dataset; only '{trips.DATASET}' is loaded as trips")
@@ -335,7 +335,7 @@ def _table(spark: SparkSession, args: Arguments) -> Table:
 
 
 def _input(spark: SparkSession, args: Arguments) -> tuple[RawZone, Glob]:
-    """The zone and the pattern. Over a dataset's upload folders, keys start with the dataset, as landing writes them."""
+    """The zone and the pattern. Over a dataset's upload folders, keys start with the dataset, as in landing."""
     location, glob = Glob.split_path(args.input)
     zone, _, dataset = location.rpartition("/")
     if glob.pattern.count("/") == 1 and zone and not zone.endswith(("/", ":")) and dataset.strip("."):

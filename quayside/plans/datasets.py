@@ -131,14 +131,16 @@ def _typed_records(zone: RawZone, found: RawFiles, dataset: DatasetTable) -> Dat
                 if type_name(values.type) == "string":
                     decoded += [absent, as_text(values)]
                 else:
-                    decoded += [as_text(values.cast(pa.float64(), safe=False) if data_type == "double" else values), absent]
+                    widened = values.cast(pa.float64(), safe=False) if data_type == "double" else values
+                    decoded += [as_text(widened), absent]
             yield decoded
 
     values, rescued = [], []
     for number, (name, data_type) in enumerate(column_types.items()):
         text = F.col(f"text_{number}")
         fitting = text if data_type == "string" else F.when(matches(text, INFERRED_TYPES[data_type]), text)
-        value = F.coalesce(f"typed_{number}", fitting).try_cast("timestamp_ntz" if data_type == "timestamp" else data_type)
+        stored_type = "timestamp_ntz" if data_type == "timestamp" else data_type
+        value = F.coalesce(f"typed_{number}", fitting).try_cast(stored_type)
         values.append(value.alias(f"value_{number}"))
         is_misfit = text.isNotNull() & F.isnull(f"value_{number}")
         rescued.append(F.when(is_misfit, F.struct(F.lit(name).alias("column_name"), text.alias("value_text"))))

@@ -33,7 +33,8 @@ class Salvage:
     def load(self, table: Table, loaded_at: datetime) -> LoadReport:
         """Upsert the whole rows into a bronze table. In partial ones, cleaning would turn the gaps into defaults."""
         whole = self.rows.where(F.size("lost_columns") == 0).withColumn("names", F.transform("column_names", F.lower))
-        raw = whole.withColumns({name: F.get("texts", F.array_position("names", name) - 1) for name in trips.RAW_COLUMNS})
+        by_name = {name: F.get("texts", F.array_position("names", name) - 1) for name in trips.RAW_COLUMNS}
+        raw = whole.withColumns(by_name)
         return load_trips(file_lineage(raw), table, loaded_at, FULL)
 
 
@@ -61,13 +62,15 @@ def _losses(files: DataFrame, saved: DataFrame) -> DataFrame:
         "kept_values": "sum(values)",
     }
     totals = kinds.groupBy("object_key").agg(
-        *[F.expr(count).alias(name) for name, count in counts.items()], F.flatten(F.collect_set("lost_columns")).alias("hit")
+        *[F.expr(count).alias(name) for name, count in counts.items()],
+        F.flatten(F.collect_set("lost_columns")).alias("hit"),
     )
     found = files.join(totals, "object_key", "left")
     found = found.withColumns({name: F.when(is_readable(), F.coalesce(name, F.lit(0))) for name in counts})
     lost_rows = F.expr("row_count - whole_rows - partial_rows")
     lost_values = F.col("gaps") + lost_rows * F.size("fields")
-    lost_columns = F.array_join(F.filter("fields.name", lambda name: (lost_rows > 0) | F.array_contains("hit", name)), ",")
+    with_losses = F.filter("fields.name", lambda name: (lost_rows > 0) | F.array_contains("hit", name))
+    lost_columns = F.array_join(with_losses, ",")
     damage = F.when(lost_values > 0, F.concat(F.lit("pages cannot be decoded in "), lost_columns))
     return found.select(
         "object_key",

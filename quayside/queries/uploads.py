@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import trips
+from quayside.functions.naming import name_of_segment
 from quayside.operators import chunking, records
 from quayside.operators.events import decode_events
 from quayside.operators.keys import join_on
@@ -29,9 +30,10 @@ def csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     copy = WorkingCopy(spark, snapshot_dir)
     requests, lines = read_uploads(Scratch(spark), [f"{copy.restore_chunk_store().folder.uri}/*"], trips.DATASET)
     rows = chunking.numbered_rows(lines)
-    files = requests.select("upload_id", "file_name").join(chunking.header_lines(lines), "upload_id")
+    folder = name_of_segment(F.split_part("path", F.lit("/"), F.lit(-2)))
+    files = requests.select("upload_id", folder.alias("folder"), "file_name").join(chunking.header_lines(lines), "upload_id")
     headers = F.split("header", ",").alias("headers")
-    return join_on(rows, files, ["upload_id"]).select("file_name", headers, "row_no", "line_text")
+    return join_on(rows, files, ["upload_id"]).select("folder", "file_name", headers, "row_no", "line_text")
 
 
 def upload_admission(

@@ -56,9 +56,9 @@ def _records(lines: str) -> str:
 
 
 CSV_SCAN = rf"""
-    SELECT filename AS file_name, string_split({stripped("lines[1]")}, ',') AS headers,
+    SELECT upload_id AS folder, filename AS file_name, string_split({stripped("lines[1]")}, ',') AS headers,
         generate_subscripts(lines[2:], 1) AS row_no, unnest(lines[2:]) AS line_text
-    FROM (SELECT filename, string_split(regexp_replace(csv_text, '\n$', ''), chr(10)) AS lines FROM chunk_files)
+    FROM (SELECT *, string_split(regexp_replace(csv_text, '\n$', ''), chr(10)) AS lines FROM chunk_files)
 """
 
 UPLOAD_ADMISSION = f"""

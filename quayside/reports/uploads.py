@@ -189,7 +189,8 @@ def _fields_of_long_records(marked: DataFrame) -> DataFrame:
         "header_lines": ordered.total(F.col("in_header").cast("int")),
         "opened_at": ordered.greatest(F.expr("IF(starts_record OR separators > 0, line_index, NULL)")),
     }
-    lines = ordered.fold_in_order(marked.where(~is_whole_record()).withColumns(traits), record, LINE_ORDER, before=earlier)
+    lines = marked.where(~is_whole_record()).withColumns(traits)
+    lines = ordered.fold_in_order(lines, record, LINE_ORDER, before=earlier)
     pieces = lines.select("*", F.posexplode(csv.split_fields(reopened)).alias("piece_no", "piece"))
 
     opens, closes = starts | (F.col("piece_no") > 0), F.expr("ends_record OR piece_no < separators")

@@ -124,7 +124,7 @@ class ParquetTable(Table):
             if self.exists():
                 self._require_same_columns(rows)
             else:
-                self._register(self.partitioning.add_to(rows).schema)
+                self._create(rows)
             self._confirm_lease()
             writer = self._writer(rows, arrange).mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.folder.uri)
@@ -141,7 +141,7 @@ class ParquetTable(Table):
             if self.exists() and self._differing_columns(rows):
                 # The catalog only forgets the table, since that was registered with a location.
                 self.spark.sql(f"DROP TABLE {self.identifier}")
-                self._register(self.partitioning.add_to(rows).schema)
+                self._create(rows)
                 self._update_catalog()
             self.replace_all(rows)
 
@@ -170,14 +170,17 @@ class ParquetTable(Table):
         arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
         return arranged.write.partitionBy(column).option("compression", "snappy")
 
-    def _rewrite(self, rows: DataFrame, replaced: Collection[PartitionValue], arrange: Arrangement | None = None) -> None:
+    def _rewrite(
+        self, rows: DataFrame, replaced: Collection[PartitionValue], arrange: Arrangement | None = None
+    ) -> None:
         """Add the rows to the table in exchange for all that the replaced partitions hold."""
         rewrite = self.folder / ".rewrites" / f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
         staged = rewrite / "files"
         self._writer(rows, arrange).parquet(staged.uri)
         written = [staged.key_of(entry) for entry in staged.entries(recursive=True) if entry.is_file]
         folders = [f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}" for value in replaced]
-        earlier = [self.folder.key_of(entry) for name in folders for entry in self.folder.entries(name) if entry.is_file]
+        stored = [entry for name in folders for entry in self.folder.entries(name)]
+        earlier = [self.folder.key_of(entry) for entry in stored if entry.is_file]
         self._confirm_lease()
         rewrite.write("ready", json.dumps({"out": earlier, "in": [key for key in written if "/" in key]}).encode())
         self._exchange_files(rewrite)
@@ -186,7 +189,8 @@ class ParquetTable(Table):
 
     def _unfinished_rewrites(self) -> list[Folder]:
         rewrites = [self.folder / self.folder.key_of(entry) for entry in self.folder.entries(".rewrites")]
-        return [rewrite for rewrite in rewrites if rewrite.info("ready").is_file and not rewrite.info("applied").is_file]
+        ready = [rewrite for rewrite in rewrites if rewrite.info("ready").is_file]
+        return [rewrite for rewrite in ready if not rewrite.info("applied").is_file]
 
     def _exchange_files(self, rewrite: Folder) -> None:
         """Make the moves of a rewrite that are still to be made. File names never recur, so this can be repeated."""
@@ -220,6 +224,9 @@ class ParquetTable(Table):
             "USING parquet OPTIONS (compression 'snappy') "
             f"PARTITIONED BY ({self.partitioning.column}) LOCATION {sql_string(self.folder.uri)}"
         )
+
+    def _create(self, rows: DataFrame) -> None:
+        self._register(self.partitioning.add_to(rows).schema)
         self._note_schema()
 
     def _note_schema(self) -> None:

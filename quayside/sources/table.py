@@ -139,8 +139,8 @@ class Table(ABC):
     def padded(self, rows: DataFrame) -> DataFrame:
         """The rows with nulls in those columns of the table that they lack."""
         stored = self.rows().schema if self.exists() else []
-        absent = [F.lit(None).cast(field.dataType).alias(field.name) for field in stored if field.name not in rows.columns]
-        return rows.select("*", *absent)
+        absent = [field for field in stored if field.name not in rows.columns]
+        return rows.select("*", *[F.lit(None).cast(field.dataType).alias(field.name) for field in absent])
 
     def _create_namespace(self) -> None:
         if namespace := ".".join(self._name_parts[:-1]):

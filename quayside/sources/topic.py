@@ -13,6 +13,7 @@ from quayside.functions.clock import time_literal, utc_now
 from quayside.sources.feed import Feed
 
 MESSAGE_SCHEMA = "topic_partition int, topic_offset bigint, sent_at timestamp_ntz, msg_key string, msg_value string"
+_OFFSET_NOTE = ".offset"
 
 
 class Topic(Protocol):
@@ -37,8 +38,7 @@ class FolderTopic(Feed):
 
     def publish(self, messages: DataFrame, order_by: str) -> None:
         """Append the messages. Offsets ascend but have gaps, so that many tasks can number one key's messages."""
-        last_offset = self.read().agg(F.max("topic_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
+        first_offset = self._next_offset()
         self.append(
             messages.orderBy("msg_key", order_by).select(
                 F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int").alias("topic_partition"),
@@ -49,6 +49,14 @@ class FolderTopic(Feed):
             )
         )
 
+    def _next_offset(self) -> int:
+        """Only messages since the start of the last publication are read; Parquet's statistics skip the others."""
+        known = int(self.folder.read(_OFFSET_NOTE)) if self.folder.info(_OFFSET_NOTE).is_file else 0
+        last = self.read().where(F.col("topic_offset") >= known).agg(F.max("topic_offset")).first()[0]
+        following = known if last is None else last + 1
+        self.folder.write(_OFFSET_NOTE, str(following).encode())
+        return following
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

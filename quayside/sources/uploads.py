@@ -38,7 +38,7 @@ class ChunkSettings:
 def read_uploads(
     scratch: Scratch, paths: Sequence[str], dataset_name: str, settings: ChunkSettings = ChunkSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """One request per file that the paths name (files, folders or patterns), and the lines of those files.
+    """One request, with its ``path``, per file that the paths name (files, folders or patterns), and their lines.
 
     An upload's id derives from its dataset, settings, path, size and time, so a rerun recognises its files. Both
     results are kept in ``scratch``, because line numbers depend on how Spark happened to split the files.
@@ -60,7 +60,7 @@ def read_uploads(
     )
     lines = scratch.keep(_read_lines(spark, paths).join(requests, "path").select("upload_id", "line_no", "line_text"))
     _require_read_once(requests, lines)
-    return requests.drop("path"), lines
+    return requests, lines
 
 
 def _find(spark: SparkSession, path: str) -> DataFrame:

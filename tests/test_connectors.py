@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from unittest.mock import MagicMock
 
-import pytest
 from pyspark.sql import SparkSession
 
 from quayside.operators.merge import MergeRule
@@ -36,8 +35,9 @@ def test_tasks_reach_the_object_store_that_the_session_names(spark, configure):
     folder = Folder.at(spark, "s3a://raw/taxi/") / "upload_id=u"
     assert (folder.uri, folder.path) == ("s3a://raw/taxi/upload_id=u", "raw/taxi/upload_id=u")
     (shipped,) = folder.filesystem.__reduce__()[1]
-    expected = {"endpoint_override": "store.example:9000", "scheme": "http", "region": "north-1", "access_key": "made-up"}
-    assert (expected | {"secret_key": "also-made-up", "force_virtual_addressing": False}).items() <= shipped.items()
+    expected = {"endpoint_override": "store.example:9000", "scheme": "http", "region": "north-1"}
+    expected |= {"access_key": "made-up", "secret_key": "also-made-up", "force_virtual_addressing": False}
+    assert expected.items() <= shipped.items()
 
 
 def test_a_bucket_may_have_settings_of_its_own(spark, configure):
@@ -51,7 +51,8 @@ def test_a_bucket_may_have_settings_of_its_own(spark, configure):
 def test_kafka_is_read_from_its_start_and_written_by_key(spark, monkeypatch):
     topic = KafkaTopic(spark, "broker.example:9092", "chunks", 100, {"kafka.security.protocol": "SASL_SSL"})
     connection = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.security.protocol": "SASL_SSL"}
-    rows, sent, connector = frame(spark, "msg_key string, msg_value string, n int", []), [], recorder("format", "options")
+    rows = frame(spark, "msg_key string, msg_value string, n int", [])
+    sent, connector = [], recorder("format", "options")
     monkeypatch.setattr(SparkSession, "readStream", connector)
     monkeypatch.setattr(type(rows), "write", property(lambda records: sent.append(records.columns) or connector))
 
@@ -66,7 +67,8 @@ def test_kafka_is_read_from_its_start_and_written_by_key(spark, monkeypatch):
 
 def test_an_iceberg_table_is_created_by_day_and_merged_within_the_touched_days(spark, monkeypatch):
     rows = frame(spark, "at timestamp_ntz, value int", [(datetime(2025, 10, 6), 1)])
-    table, writer = IcebergTable(spark, "readings", by_day("day", "at")), recorder("tableProperty", "using", "partitionedBy")
+    table = IcebergTable(spark, "readings", by_day("day", "at"))
+    writer = recorder("tableProperty", "using", "partitionedBy")
     monkeypatch.setattr(type(rows), "writeTo", lambda *_: writer)
     table.upsert(rows, MergeRule(["at"]))
     properties = dict(call.args for call in writer.tableProperty.mock_calls)

@@ -99,4 +99,5 @@ def test_the_tables_hold_the_rows_and_columns_that_the_drift_report_counts(spark
     columns = raw_zone.raw_schema_drift(spark, snapshot_dir).groupBy("dataset_name", "column_name").sum("row_count")
     rows = "max(`sum(row_count)`) OVER (PARTITION BY dataset_name) AS row_count"
     found = raw_zone.raw_datasets_to_tables(spark, snapshot_dir)
-    assert_same(found.select("dataset_name", "column_name", "row_count"), columns.selectExpr(*columns.columns[:2], rows))
+    expected = columns.selectExpr("dataset_name", "column_name", rows)
+    assert_same(found.select(expected.columns), expected)

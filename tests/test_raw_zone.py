@@ -182,7 +182,11 @@ def test_salvage_loads_the_intact_rows_and_accounts_for_the_rest(spark, tmp_path
     salvage.load(table, NOW)
     assert_rows(
         salvage.losses.drop("object_key", "error_text"),
-        [("damaged", 10, 6, 4, 0, 4, 176, "fare_amount"), ("unreadable", *[None] * 7), ("intact", 1, 1, 0, 0, 0, 18, "")],
+        [
+            ("damaged", 10, 6, 4, 0, 4, 176, "fare_amount"),
+            ("unreadable", *[None] * 7),
+            ("intact", 1, 1, 0, 0, 0, 18, ""),
+        ],
     )
     assert_rows(table.rows().select("fare_amount"), [(float(fare),) for fare in [*range(4, 10), 50]])
     partial = salvage.rows.where("size(lost_columns) > 0").selectExpr("row_no", "lost_columns", "slice(texts, 11, 2)")

@@ -219,7 +219,8 @@ def test_names_land_as_they_are_and_a_short_landing_is_reported(spark, tmp_path,
     job.run()
     keys = [(f"taxi/upload_id={upload_id}/chunk_1.parquet",) for upload_id in list(uploads)[:3]]
     assert_rows(landed_objects(route.zone).select("object_key"), keys)
-    short = job.landings.rows().where(landing.FALLS_SHORT).select("outcome", "row_count", "announced_rows", "undecodable")
+    short = job.landings.rows().where(landing.FALLS_SHORT)
+    short = short.select("outcome", "row_count", "announced_rows", "undecodable")
     assert_rows(short, [("landed", 1, 2, 0), ("landed", 1, 1, 1), ("name_too_long", 1, 1, 0)])
     assert "100%/taxi_1_0.csv is landed with 1 records of 2" in caplog.text
 
