@@ -128,7 +128,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def rollback(spark: SparkSession, args: Arguments) -> None:
     """Withdraw a loaded upload from the table. Take its files out of the raw zone before the next full load."""
-    table, landed = _table(spark, args), load.landed_records(RawZone(spark, args.raw_zone))
+    table, landed = _table(spark, args), load.landed_records(RawZone(spark, args.raw_zone), lineage=True)
     before = small_frame(spark, [], trips.BRONZE_SCHEMA) if args.allow_delete else None
     if args.earlier_table:
         before = _warehouse(spark, args).trip_table(args.earlier_table).rows()

@@ -125,10 +125,11 @@ def file_lineage(records: DataFrame) -> DataFrame:
     return trips.with_lineage(records, "modified_at", "data_source")
 
 
-def landed_records(zone: RawZone, glob: Glob = TRIP_FILES) -> DataFrame:
+def landed_records(zone: RawZone, glob: Glob = TRIP_FILES, lineage: bool = False) -> DataFrame:
     """A live zone's trip records with the columns of ``trips.ARRIVAL``, as reports, the ledger and rollbacks take them.
 
     Where a chunk is a folder of several files, its rows are numbered on through them in the order of their names.
+    With ``lineage``, the records also have the columns of ``trips.LINEAGE``.
     """
     key = F.col("object_key")
     chunk = {"upload_id": F.coalesce(upload_of_key(key), key), "chunk_id": F.coalesce(chunk_of_key(key), F.lit(0))}
@@ -136,7 +137,8 @@ def landed_records(zone: RawZone, glob: Glob = TRIP_FILES) -> DataFrame:
     files = zone.inspect(zone.discover(glob)).withColumns(chunk).withColumn("rows_before", rows_before)
     records = zone.read_text(RawFiles.of(keep(files)), trips.RAW_COLUMNS, [*chunk, "rows_before", "modified_at"])
     place = {"row_no": F.col("rows_before") + F.col("row_no"), "landed_at": F.col("modified_at")}
-    return file_lineage(records).withColumns(place).drop("rows_before", "modified_at")
+    columns = dict.fromkeys([*chunk, *place, *trips.RAW_COLUMNS, *(trips.LINEAGE if lineage else ())])
+    return file_lineage(records).withColumns(place).select(*columns)
 
 
 def load_raw_zone(

@@ -86,13 +86,21 @@ STREAM_OVERDUE_CHUNKS = f"""
     WHERE landed_at IS NULL OR landed_at > due_at
 """
 
+
+def _segment(name: str) -> str:
+    """A name as it stands in a key. Names that hold an escape sequence of their own are not covered."""
+    escaped = f"replace(replace({name}, '/', '%2F'), chr(0), '%00')"
+    return f"CASE {name} WHEN '' THEN '%' WHEN '.' THEN '%2E' WHEN '..' THEN '%2E%2E' ELSE {escaped} END"
+
+
 STREAM_LAND_CHUNKS = f"""
     WITH {EVENTS}, {CHUNK_CONTENTS}, filled_files AS (
         SELECT upload_id, filename, max(records) AS record_count, sum(records - filled)::BIGINT AS null_count,
             string_agg(concat(column_name, ':', inferred_type), ',' ORDER BY column_no) AS column_types
         FROM file_columns WHERE records > 0 GROUP BY ALL
     )
-    SELECT dataset_name || '/upload_id=' || upload_id || '/chunk_' || chunk_id || '.parquet' AS object_key,
+    SELECT {_segment("dataset_name")} || '/upload_id=' || {_segment("upload_id")} || '/chunk_' || chunk_id || '.parquet'
+            AS object_key,
         dataset_name, upload_id, chunk_id, record_count AS row_count, null_count, column_types
     FROM valid JOIN filled_files USING (upload_id, filename)
     QUALIFY row_number() OVER (

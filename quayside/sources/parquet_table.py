@@ -139,7 +139,8 @@ class ParquetTable(Table):
     def redefine(self, rows: DataFrame) -> None:
         with self.writing():
             if self.exists() and self._differing_columns(rows):
-                # The catalog only forgets the table, since that was registered with a location.
+                if self.spark.catalog.getTable(self.identifier).tableType != "EXTERNAL":
+                    raise SettingError(f"{self.name} has other columns, and the catalog would delete it with its entry")
                 self.spark.sql(f"DROP TABLE {self.identifier}")
                 self._create(rows)
                 self._update_catalog()
