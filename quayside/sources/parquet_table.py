@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import SettingError
+from quayside.frames import parallelism, small_frame
 from quayside.functions.clock import utc_now
 from quayside.operators.merge import MergeRule, insert_new, matching, merge
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
 from quayside.sources.table import PartitionValue, Table, sql_string
+from quayside.sources.tasks import map_files
 
 log = logging.getLogger(__name__)
 
@@ -87,10 +89,16 @@ class ParquetTable(Table):
             return super().read(partitions)
 
     def partition_files(self) -> dict[PartitionValue, PartitionFiles]:
-        """How many data files each partition has, from a listing alone."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.uri)
-        partition = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).try_cast(self.partitioning.data_type)
-        sizes = files.groupBy(partition).agg(F.count("*"), F.sum("length"))
+        """How many data files each partition has. Executors list the partitions, and no file is opened."""
+        folder, schema = self.folder, StructType.fromDDL("name string, count bigint, size bigint")
+
+        def measure(partition: dict) -> list[dict]:
+            sizes = [entry.size for entry in folder.entries(partition["name"]) if entry.base_name.endswith(".parquet")]
+            return [partition | {"count": len(sizes), "size": sum(sizes)}] if sizes else []
+
+        names = small_frame(self.spark, [(name,) for name in self._partition_folders()], "name string")
+        value = F.substring_index("name", "=", -1).try_cast(self.partitioning.data_type)
+        sizes = map_files(names.repartition(parallelism(self.spark)), measure, schema).select(value, "count", "size")
         return {value: PartitionFiles(count, size) for value, count, size in sizes.collect()}
 
     @contextmanager

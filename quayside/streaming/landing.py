@@ -76,6 +76,7 @@ class ChunkLoad(ChunkLanding):
 
     Both steps belong to one batch, so a stop between them repeats both. Each trip is stored with its lineage, which
     keeps a late or replayed event from undoing a newer record. ``order`` ranks the chunks: a time, then tie-breakers.
+    Landed files that no longer open are recorded in ``skipped``.
     """
 
     def __init__(
@@ -92,6 +93,7 @@ class ChunkLoad(ChunkLanding):
         self.table = table
         self.loaded_at = loaded_at
         self.order = order
+        self.skipped = warehouse.batch_log("skipped_landed_files")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
@@ -99,6 +101,8 @@ class ChunkLoad(ChunkLanding):
         in_zone = F.col("outcome").isin("landed", "superseded") & (F.col("dataset_name") == trips.DATASET)
         files = self.landings.rows([batch_id]).where(in_zone).select("object_key", *self.order)
         with Scratch(zone.spark) as scratch:
-            raw = zone.read_text(RawFiles.of(scratch.keep(zone.inspect(files))), trips.RAW_COLUMNS, self.order)
-            raw = trips.with_lineage(raw, *self.order)
+            found = RawFiles.of(scratch.keep(zone.inspect(files)))
+            if found.skipped:
+                log_batch(self.skipped, found.skipped_files(), batch_id)
+            raw = trips.with_lineage(zone.read_text(found, trips.RAW_COLUMNS, self.order), *self.order)
             log.info("batch %d: %s", batch_id, upsert_trips(raw, self.table, self.loaded_at or utc_now(), INCREMENTAL))
