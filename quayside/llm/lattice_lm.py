@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ from quayside.llm.words import SPACED_WORD, ascii_lower, words_of
 END = ""
 # When adapting, the vocabulary's own scores weigh as much as this many observed pieces.
 PRIOR_PIECES = 10_000
-# So many of the most frequent words, of at most so many bytes, are broadcast. They are the join's hot keys.
+# Up to so many of the most frequent words, of up to so many bytes, are broadcast. They are the join's hot keys.
 FREQUENT_WORDS = 100_000
 FREQUENT_WORD_BYTES = 64
 
@@ -84,7 +84,8 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, is_training: Column
     """
     spark = docs.sparkSession
     words = words_of(ascii_lower(F.col("text")), SPACED_WORD)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), is_training.alias("training"), words.alias("words"))
+    digest = F.xxhash64("text").alias("digest")
+    texts = docs.select("doc_id", digest, is_training.alias("training"), words.alias("words"))
     tokens = texts.withColumn("token", F.explode(F.concat("words", F.array(F.lit(END))))).drop("words")
     with Stages(spark) as stages:
         counts = tokens.groupBy("token").agg(F.count("*").alias("seen"), F.count_if("training").alias("count"))
@@ -94,13 +95,12 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, is_training: Column
             logs = _adapted(counts.where("count > 0"), trie, logs, vocabulary.log_probabilities)
         likelihood = batches.map_texts(F.col("token"), partial(_log10_likelihoods, trie, logs), "double")
         lexicon = stages.keep(counts.withColumn("likelihood", likelihood))
-        return keep(_sum_by_document(tokens.drop("training"), lexicon, stages))
+        return keep(_sum_by_document(tokens.drop("training"), lexicon))
 
 
-def _sum_by_document(tokens: DataFrame, lexicon: DataFrame, stages: Stages) -> DataFrame:
+def _sum_by_document(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     total, distinct = lexicon.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    short = lexicon.where(F.octet_length("token") <= FREQUENT_WORD_BYTES)
-    frequent = F.broadcast(stages.keep(short.orderBy(F.desc("seen"), "token").limit(FREQUENT_WORDS)))
+    frequent = F.broadcast(_most_frequent(lexicon))
     scored = tokens.join(frequent, "token").union(tokens.join(frequent, "token", "left_anti").join(lexicon, "token"))
 
     # Every copy of a repeated row brings one end mark.
@@ -118,6 +118,14 @@ def _sum_by_document(tokens: DataFrame, lexicon: DataFrame, stages: Stages) -> D
     )
 
 
+def _most_frequent(lexicon: DataFrame) -> DataFrame:
+    """The threshold comes from a histogram of a few hundred levels, so that no task has to rank the words."""
+    short, level = lexicon.where(F.octet_length("token") <= FREQUENT_WORD_BYTES), F.floor(F.log2("seen") * 4)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    return short.where(level.isin([value for (value, _), total in zip(histogram, totals) if total <= FREQUENT_WORDS]))
+
+
 def _adapted(counts: DataFrame, trie: Broadcast, logs: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """One step of expectation-maximisation. Only a number per piece reaches the caller."""
 
@@ -140,7 +148,7 @@ def _log10_likelihoods(trie: Broadcast, logs: np.ndarray, tokens: pa.Array) -> p
 
 
 def _trie(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted steps ``256 * node + byte``, of which step ``i`` leads to node ``i + 1``, and each step's piece or -1."""
+    """The sorted steps ``256 * node + byte``, of which step ``i`` leads to node ``i + 1``, and their pieces or -1."""
     prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
     prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
     nodes, numbers = ({item: number for number, item in enumerate(items)} for items in (prefixes, pieces))
@@ -197,7 +205,7 @@ class _Lattice:
 
 
 def _matches(data: np.ndarray, limits: np.ndarray, steps: np.ndarray, pieces: np.ndarray) -> list[np.ndarray]:
-    """The start, end and piece of every match that ends within its limit, by walking the trie from all bytes at once."""
+    """The start, end and piece of every match within its limit, by walking the trie from all bytes at once."""
     starts = np.arange(len(data))
     ends, nodes, found = starts, np.zeros(len(data), np.int64), [[starts[:0]] * 3]
     while len(starts):
