@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from quayside.frames import parallelism
 
-# Texts are worked on in blocks of about this size, which bounds a task's memory whatever Spark's batch size is.
-BLOCK_BYTES = 1 << 20
+# Texts are worked on in blocks of about this size, which bounds a task's memory whatever Spark's batch size is,
+# and keeps the arrays of a block in the processor's cache.
+BLOCK_BYTES = 1 << 18
 ROW_BYTES = 64
 
 # For each byte, whether it belongs to a word. These are the two kinds of word of ``quayside.llm.words``.

@@ -24,7 +24,6 @@ from quayside.llm.mixing import Recipe, mix_sources
 from quayside.llm.quality import QualityModel, fit_quality
 from quayside.llm.stages import Stages
 from quayside.llm.substring_dedup import remove_repeats
-from quayside.llm.words import SPACED_WORD, words_of
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 # In the folder that the environment variable TOKENIZER_DIR names.
@@ -116,7 +115,8 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many of each document's words repeat 13 or more of an earlier document, and a digest of the others."""
-    kept = F.sha2(F.array_join(words_of(F.col("text"), SPACED_WORD), " "), 256)
+    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r]\s*| \s+", " ")
+    kept = F.sha2(F.trim(single_spaced), 256)
     cleaned = remove_repeats(read_table(spark, corpus_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 

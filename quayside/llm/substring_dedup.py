@@ -140,14 +140,16 @@ def _cut(window: int, rows: pa.RecordBatch) -> list:
     removed = batches.coverage(at, at + window, len(words))
     first, last = words.runs(removed)
     owners = words.rows[first]
+    passages = np.bincount(owners, minlength=len(rows))
 
+    # What stays runs from the start of a text or the end of a passage to the next passage or the end of the text.
     ends = np.minimum(np.append(words.starts, len(words.data))[last + 1], words.origins[owners + 1] - 1)
-    kept = np.frombuffer(words.data, np.uint8)[~batches.coverage(words.starts[first], ends, len(words.data))].tobytes()
-    lost = np.bincount(owners, ends - words.starts[first], len(rows)).astype(np.int64)
-    bounds = pairwise((words.origins - batches.offsets_of(lost)).tolist())
-    texts = pa.array([kept[start : end - 1] for start, end in bounds], pa.string(), mask=rows["text"].is_null())
+    opens = np.sort(np.append(words.origins[:-1], ends))
+    closes = np.sort(np.append(words.origins[1:] - 1, words.starts[first]))
+    pieces = [words.data[start:end] for start, end in zip(opens, closes)]
+    kept = [b"".join(pieces[start:end]) for start, end in pairwise(batches.offsets_of(passages + 1))]
+    texts = pa.array(kept, pa.string(), mask=rows["text"].is_null())
 
     repeats = pa.StructArray.from_arrays([words.positions[first], last - first + 1], ["first_word", "n_words"])
     n_removed = np.bincount(words.rows[removed], minlength=len(rows))
-    by_text = batches.lists(repeats, np.bincount(owners, minlength=len(rows)))
-    return [rows["doc_id"], texts, words.counts, n_removed, by_text]
+    return [rows["doc_id"], texts, words.counts, n_removed, batches.lists(repeats, passages)]
