@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from quayside.frames import parallelism
 
@@ -135,7 +135,7 @@ def blocks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
     """A column whose values ``work`` computes for one block of texts at a time."""
 
     def in_blocks(texts: pa.Array) -> pa.Array:

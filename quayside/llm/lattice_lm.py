@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quayside.frames import parallelism
 from quayside.llm import batches
@@ -36,6 +37,10 @@ PRIOR_PIECES = 10_000
 FREQUENT_WORDS = 100_000
 FREQUENT_WORD_BYTES = 64
 
+# What each token adds to its text's totals.
+_TERMS = ("known", "base", "likelihood")
+_PART = pa.struct({"tokens": pa.int64(), **dict.fromkeys(_TERMS, pa.float64()), "others": pa.list_(pa.string())})
+
 
 class Vocabulary(NamedTuple):
     """Pieces as bytes, in which a space marks the start of a word, and the natural logarithm of their probabilities.
@@ -84,9 +89,8 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, is_training: Column
     """
     spark = docs.sparkSession
     words = words_of(ascii_lower(F.col("text")), SPACED_WORD)
-    digest = F.xxhash64("text").alias("digest")
-    texts = docs.select("doc_id", digest, is_training.alias("training"), words.alias("words"))
-    tokens = texts.withColumn("token", F.explode(F.concat("words", F.array(F.lit(END))))).drop("words")
+    texts = docs.select(is_training.alias("training"), F.concat(words, F.array(F.lit(END))).alias("tokens"))
+    tokens = texts.select("training", F.explode_outer("tokens").alias("token"))
     with Stages(spark) as stages:
         counts = tokens.groupBy("token").agg(F.count("*").alias("seen"), F.count_if("training").alias("count"))
         counts = stages.keep(counts).repartition(parallelism(spark))
@@ -95,29 +99,48 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, is_training: Column
             logs = _adapted(counts.where("count > 0"), trie, logs, vocabulary.log_probabilities)
         likelihood = batches.map_texts(F.col("token"), partial(_log10_likelihoods, trie, logs), "double")
         lexicon = stages.keep(counts.withColumn("likelihood", likelihood))
-        return keep(_sum_by_document(tokens.drop("training"), lexicon))
+        return keep(_sum_by_document(docs, lexicon, stages))
 
 
-def _sum_by_document(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _sum_by_document(docs: DataFrame, lexicon: DataFrame, stages: Stages) -> DataFrame:
+    """Frequent tokens are summed where the text is read. Only the others are joined to the lexicon."""
     total, distinct = lexicon.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    frequent = F.broadcast(_most_frequent(lexicon))
-    scored = tokens.join(frequent, "token").union(tokens.join(frequent, "token", "left_anti").join(lexicon, "token"))
-
-    # Every copy of a repeated row brings one end mark.
-    copies = F.count_if(F.col("token") == END)
+    base = F.log10((F.col("count") + 1) / (total + distinct + 1))
+    lexicon = lexicon.withColumns({"known": (F.col("count") > 0).cast("double"), "base": base})
+    table = _most_frequent(lexicon).select(F.col("token").cast("binary"), *_TERMS).toArrow()
+    numbers = {token: number for number, token in enumerate(table["token"].to_pylist())}
+    frequent = docs.sparkSession.sparkContext.broadcast((numbers, np.array([table[name] for name in _TERMS])))
+
+    part = batches.map_texts(F.col("text"), partial(_frequent_part, frequent), from_arrow_type(_PART))
+    parts = docs.select("doc_id", F.xxhash64("text").alias("digest"), part.alias("part"))
+    parts = stages.keep(parts.select("doc_id", "digest", "part.*"))
+    others = parts.select("doc_id", "digest", F.explode("others").alias("token")).join(lexicon, "token")
+    copies = F.count("tokens")
     return (
-        scored.groupBy("doc_id", "digest")
+        parts.unionByName(others, allowMissingColumns=True)
+        .groupBy("doc_id", "digest")
         .agg(
-            (F.count("*") / copies).cast("long").alias("n_tokens"),
-            (F.count_if(F.col("count") > 0) / copies).cast("long").alias("n_known"),
+            F.max("tokens").alias("n_tokens"),
+            (F.sum("known") / copies).cast("long").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.sum(F.log10((F.col("count") + 1) / (total + distinct + 1))) / copies).alias("base_score"),
+            (F.sum("base") / copies).alias("base_score"),
             (F.sum("likelihood") / copies).alias("score"),
         )
         .drop("digest")
     )
 
 
+def _frequent_part(frequent: Broadcast, texts: pa.Array) -> pa.Array:
+    """For each text: its number of tokens, the sums of the frequent ones' terms, and the other tokens."""
+    (numbers, terms), parts = frequent.value, []
+    for text in batches.utf8(texts):
+        tokens = [*text.lower().split(), END.encode()]
+        at = np.fromiter(map(numbers.get, tokens, repeat(-1)), np.intp, len(tokens))
+        others = list(compress(tokens, (at < 0).tolist()))
+        parts.append((len(tokens), *terms.take(at[at >= 0], axis=1).sum(axis=1), others))
+    return pa.array(parts, _PART)
+
+
 def _most_frequent(lexicon: DataFrame) -> DataFrame:
     """The threshold comes from a histogram of a few hundred levels, so that no task has to rank the words."""
     short, level = lexicon.where(F.octet_length("token") <= FREQUENT_WORD_BYTES), F.floor(F.log2("seen") * 4)
