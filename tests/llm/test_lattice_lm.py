@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import queries
+from quayside.llm import lattice_lm, queries
 from quayside.llm.lattice_lm import PRIOR_PIECES, Vocabulary, score_documents
 from tests.compare import assert_rows
 from tests.llm import brute
@@ -17,7 +17,9 @@ PROBABILITIES = dict(zip(VOCABULARY.pieces, np.exp(VOCABULARY.log_probabilities)
 TEXTS = ["abab ABBA\tab", "bababab é梦a", "ab ab ab", "", None, "zz"]
 
 
-def test_scores_sum_over_all_segmentations(spark):
+@pytest.mark.parametrize("frequent_words", [0, 2, 100])
+def test_scores_sum_over_all_segmentations(spark, monkeypatch, frequent_words):
+    monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", frequent_words)
     found = score_documents(documents(spark, TEXTS), VOCABULARY, F.lit(False), adapt_steps=0)
     expected = [(number, brute.text_log10(text, PROBABILITIES)) for number, text in enumerate(TEXTS)]
     assert_rows(found.select("doc_id", "score"), expected)
