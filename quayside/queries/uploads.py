@@ -31,7 +31,8 @@ def csv_scan(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     requests, lines = read_uploads(Scratch(spark), [f"{copy.restore_chunk_store().folder.uri}/*"], trips.DATASET)
     rows = chunking.numbered_rows(lines)
     folder = name_of_segment(F.split_part("path", F.lit("/"), F.lit(-2)))
-    files = requests.select("upload_id", folder.alias("folder"), "file_name").join(chunking.header_lines(lines), "upload_id")
+    names = requests.select("upload_id", folder.alias("folder"), "file_name")
+    files = names.join(chunking.header_lines(lines), "upload_id")
     headers = F.split("header", ",").alias("headers")
     return join_on(rows, files, ["upload_id"]).select("folder", "file_name", headers, "row_no", "line_text")
 
