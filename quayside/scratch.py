@@ -43,10 +43,10 @@ class Scratch:
         with suppress(FileNotFoundError):
             self.folder.filesystem.delete_dir(self.folder.path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them as a scan, which cuts their lineage."""
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once and return them as a scan, which cuts their lineage. Options go to the writer."""
         location = (self.folder / uuid.uuid4().hex).uri
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
 
