@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # Runs of anything but ASCII white space.
 SPACED_WORD = r"\S+"
-# Runs of ASCII letters, digits and any non-ASCII characters. Java matches the negated form of this class far slower.
-BARE_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# Runs of ASCII letters, digits and any non-ASCII characters. The others are listed singly: Java then tests a character
+# with one table lookup, and ranges one after the other.
+BARE_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def words_of(text: Column, pattern: str) -> Column:
