@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SettingError
 from quayside.llm.lookups import dense_array, fetch_texts
-from quayside.llm.stages import Stages, identified, keep, unpack, with_findings
+from quayside.llm.stages import PLAIN_ENCODING, Stages, identified, keep, unpack, with_findings
 from quayside.llm.words import BARE_WORD, words_of
 
 # Lines must share one more word of their prefixes for every so many words that they have.
@@ -54,7 +54,7 @@ def _cleaned(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
         raise SettingError(f"the threshold must lie above 0 and not above 1, not at {threshold}")
     filters, texts = _Filters(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio()), identified(docs)
     with Stages(docs.sparkSession) as stages:
-        firsts = stages.keep(_first_occurrences(texts))
+        firsts = stages.keep(_first_occurrences(texts), **PLAIN_ENCODING)
         rarity = dense_array(_frequency_levels(firsts, rarity_bits), stages)
         suspects = stages.keep(_suspects(firsts, _prefix_entries(firsts, rarity, rarity_bits, filters), filters))
         word_sets = stages.keep(_word_sets(texts, suspects, stages))

@@ -13,6 +13,14 @@ _STAGE_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Writer options for a stage that is mostly hashes: dictionaries, statistics and compression do little for those.
+PLAIN_ENCODING = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "compression": "none",
+}
+
 
 class Stages(Scratch):
     """Scratch space in which a stored stage also gives up its shuffle files, since nothing reads them again.
@@ -21,12 +29,12 @@ class Stages(Scratch):
     every partition of one side has been measured to be small.
     """
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
         unset = [name for name in _STAGE_SETTINGS if self.spark.conf.get(name, None) is None]
         for name in unset:
             self.spark.conf.set(name, _STAGE_SETTINGS[name])
         try:
-            return super().keep(rows)
+            return super().keep(rows, **options)
         finally:
             for name in unset:
                 self.spark.conf.unset(name)

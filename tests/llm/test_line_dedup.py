@@ -30,6 +30,19 @@ def test_the_removed_lines_equal_brute_force(spark, threshold, rarity_bits):
     assert_rows(found, brute.dedup_lines(texts, threshold))
 
 
+def test_pairs_at_the_threshold_are_found_at_every_length(spark):
+    """The lengths cross the borders of the bands, of the wide bitmap and of the number of shared prefix words."""
+    texts = []
+    for size in range(2, 170):
+        for missing, added in ((size // 5, 0), (size // 5 + 1, 0), (size // 9, size // 9)):
+            words = [f"p{len(texts)}w{number}" for number in range(size + added)]
+            pair = [" ".join(words[:size]), " ".join(words[missing:])]
+            texts.append("\n".join(pair if size % 2 else reversed(pair)))
+    expected = [(number, *brute.dedup_lines([text])[0][1:]) for number, text in enumerate(texts)]
+    assert [row[-1] for row in expected] == [1, 0, 1] * 168
+    assert_rows(dedup_lines(documents(spark, texts)), expected)
+
+
 def test_the_sample_corpus_equals_brute_force(spark, data_dir):
     corpus_dir = str(data_dir / "sf0.001")
     texts = read(corpus_dir, "documents").sort_by("doc_id")["text"].to_pylist()
@@ -38,7 +51,7 @@ def test_the_sample_corpus_equals_brute_force(spark, data_dir):
 
 def test_the_frequency_table_is_shared_and_never_copied_into_rows(spark, monkeypatch, capsys):
     stored = Scratch.keep
-    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or stored(scratch, rows))
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows, **how: rows.explain() or stored(self, rows, **how))
     dedup_lines(documents(spark, ["a b", "a b c"]))
     assert "AS levels" not in capsys.readouterr().out
 

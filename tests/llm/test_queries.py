@@ -92,7 +92,7 @@ def test_the_search_takes_odd_and_empty_tables(spark, odd_dir, empty_dir):
 @pytest.mark.parametrize("query", [queries.license_scan, queries.source_mix, queries.line_dedup])
 def test_no_stage_of_these_queries_runs_python_or_a_cross_join(spark, odd_dir, monkeypatch, capsys, query):
     stored = Scratch.keep
-    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or stored(scratch, rows))
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows, **how: rows.explain() or stored(self, rows, **how))
     query(spark, odd_dir).explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
 
