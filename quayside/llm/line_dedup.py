@@ -131,16 +131,15 @@ def _slot(token: Column, bits: int) -> Column:
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
-    """Each distinct sequence of words: its hash as ``key``, its first line's ``place``, and its hashed ``tokens``.
+    """Each distinct line with words: its hash as ``key``, its first ``place``, and its hashed words as ``tokens``.
 
     This is an aggregate, so a line that a third of the documents repeat costs one row per task.
     """
     lines = texts.select("doc_id", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = _once(lines, "words", _words(F.col("line"))).where(F.size("words") > 0)
-    hashed = worded.select(
+    hashed = lines.where(F.col("line").rlike(BARE_WORD)).select(
         F.struct("doc_id", "digest", "line_no").alias("place"),
-        F.xxhash64("words").alias("key"),
-        F.array_distinct(F.transform("words", lambda word: F.hash(word))).alias("tokens"),
+        F.xxhash64("line").alias("key"),
+        F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.hash(word))).alias("tokens"),
     )
     same = hashed.groupBy("key", F.xxhash64("tokens").alias("check"))
     return same.agg(F.min("place").alias("place"), F.any_value("tokens").alias("tokens")).drop("check")
