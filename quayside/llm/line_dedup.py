@@ -9,7 +9,6 @@ al., Information Systems 2020). None of these filters can reject a true match. E
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,8 +23,8 @@ from quayside.llm.words import BARE_WORD, words_of
 # Lines must share one more word of their prefixes for every so many words that they have.
 WORDS_PER_SHARED = 64
 
-# The two halves of a line's parity bitmap.
-_BITMAP = ("low_bits", "high_bits")
+# A parity bitmap has 64 bits. Lines of so many words would crowd it, and have 64 more to compare with one another.
+WIDE_BITMAP_WORDS = 80
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 21) -> DataFrame:
@@ -99,7 +98,9 @@ class _Filters:
     def may_match(self) -> Column:
         """The bitmap, length and positional filters."""
         a, b = F.col("a.size"), F.col("b.size")
-        differing = sum(F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in _BITMAP)
+        whole = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits"))
+        half = F.coalesce(F.col("a.half_bits").bitwiseXOR(F.col("b.half_bits")), F.lit(0))
+        differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
         overlap = _ceil_div((a + b).cast("long") * self.numerator, self.numerator + self.denominator)
         ahead = F.least(a - F.col("a.position"), b - F.col("b.position"))
         return (
@@ -160,25 +161,25 @@ def _prefix_entries(firsts: DataFrame, rarity: Column, bits: int, filters: _Filt
         # Spark sorts an array of numbers without boxing them only if it knows that none is null.
         return F.coalesce(level + token, token, F.lit(0))
 
-    def parity(counts: Callable[[Column], Column]) -> Column:
-        def flip(state: Column, token: Column) -> Column:
-            return state.bitwiseXOR(F.call_function("shiftleft", counts(token).cast("long"), token))
+    def flip(bitmap: Column, token: Column) -> Column:
+        return bitmap.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip_if_negative(bitmap: Column, token: Column) -> Column:
+        return F.call_function("if", token < 0, flip(bitmap, token), bitmap)
 
+    size, blank = F.size("tokens"), F.lit(0).cast("long")
     rarest_first = F.sort_array(F.transform("tokens", ranked))
     # A lambda may not hold a subquery, but may use a column that is one. The optimiser folds it back in.
     lines = firsts.withColumn("levels", rarity).select(
         "key",
-        F.size("tokens").alias("size"),
-        parity(lambda token: F.lit(1)).alias("all_bits"),
-        parity(lambda token: F.shiftrightunsigned(token, 31)).alias("high_bits"),
-        F.slice(rarest_first, 1, filters.prefix_length(F.size("tokens"))).alias("prefix"),
+        size.alias("size"),
+        F.aggregate("tokens", blank, flip).alias("all_bits"),
+        F.when(size >= WIDE_BITMAP_WORDS, F.aggregate("tokens", blank, flip_if_negative)).alias("half_bits"),
+        F.slice(rarest_first, 1, filters.prefix_length(size)).alias("prefix"),
     )
     entries = lines.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
     entries = entries.withColumn("band", F.explode(filters.length_bands(F.col("size"), F.col("position"))))
-    low_bits = F.col("all_bits").bitwiseXOR(F.col("high_bits")).alias("low_bits")
-    return entries.select("key", "size", low_bits, "high_bits", "position", F.hash("ranked", "band").alias("token"))
+    return entries.select("key", "size", "all_bits", "half_bits", "position", F.hash("ranked", "band").alias("token"))
 
 
 def _suspects(firsts: DataFrame, entries: DataFrame, filters: _Filters) -> DataFrame:
