@@ -87,13 +87,27 @@ class _Filters:
     def shared_in_prefix(self, size: Column) -> Column:
         return F.least(1 + _div(size, WORDS_PER_SHARED), self.least_overlap(size))
 
-    def length_bands(self, size: Column, position: Column) -> Column:
-        """The band of a line's own length, up to that of the longest line that this prefix word can tie it to."""
-        overlap = (size - position + self.shared_in_prefix(size) - 1).cast("long")
-        by_position = _div(overlap * (self.numerator + self.denominator), self.numerator) - size
-        longest = F.greatest(size, F.least(by_position, _div(size.cast("long") * self.denominator, self.numerator)))
-        width = max(2 * math.log(self.denominator / self.numerator), 0.1)
-        return F.sequence(*[F.floor(F.log(length) / width) for length in (size, longest)])
+    def pair_overlap(self, size: Column, other_size: Column) -> Column:
+        return _ceil_div((size + other_size).cast("long") * self.numerator, self.numerator + self.denominator)
+
+    @property
+    def band_width(self) -> float:
+        return max(2 * math.log(self.denominator / self.numerator), 0.1)
+
+    def band_of(self, size: Column) -> Column:
+        return F.floor(F.log(size) / self.band_width)
+
+    def length_bands(self, size: Column) -> Column:
+        """The band of a line's own length, up to that of the longest line that it can match."""
+        longest = _div(size.cast("long") * self.denominator, self.numerator)
+        return F.sequence(self.band_of(size), self.band_of(longest))
+
+    def prefix_in_band(self, size: Column, band: Column) -> Column:
+        """How much of its prefix a line shows in a band. It must share more with longer lines, so less will do."""
+        # The margin keeps a rounding error from raising the band's shortest length by one.
+        shortest = F.ceil(F.exp(band * self.band_width) - 1e-3)
+        shortened = (size - self.pair_overlap(size, shortest) + self.shared_in_prefix(size)).cast("int")
+        return F.when(band > self.band_of(size), shortened).otherwise(self.prefix_length(size))
 
     def may_match(self) -> Column:
         """The bitmap, length and positional filters."""
@@ -101,12 +115,11 @@ class _Filters:
         whole = F.col("a.all_bits").bitwiseXOR(F.col("b.all_bits"))
         half = F.coalesce(F.col("a.half_bits").bitwiseXOR(F.col("b.half_bits")), F.lit(0))
         differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
-        overlap = _ceil_div((a + b).cast("long") * self.numerator, self.numerator + self.denominator)
         ahead = F.least(a - F.col("a.position"), b - F.col("b.position"))
         return (
             self.reached(a + b - differing, a + b + differing)
             & self.reached(F.least(a, b), F.greatest(a, b))
-            & (ahead + self.shared_in_prefix(F.least(a, b)) > overlap)
+            & (ahead + self.shared_in_prefix(F.least(a, b)) > self.pair_overlap(a, b))
         )
 
 
@@ -177,8 +190,9 @@ def _prefix_entries(firsts: DataFrame, rarity: Column, bits: int, filters: _Filt
         F.when(size >= WIDE_BITMAP_WORDS, F.aggregate("tokens", blank, flip_if_negative)).alias("half_bits"),
         F.slice(rarest_first, 1, filters.prefix_length(size)).alias("prefix"),
     )
-    entries = lines.select("*", F.posexplode_outer("prefix").alias("position", "ranked"))
-    entries = entries.withColumn("band", F.explode(filters.length_bands(F.col("size"), F.col("position"))))
+    banded = lines.withColumn("band", F.explode(filters.length_bands(F.col("size"))))
+    shown = F.slice("prefix", 1, filters.prefix_in_band(F.col("size"), F.col("band")))
+    entries = banded.select("*", F.posexplode_outer(shown).alias("position", "ranked"))
     return entries.select("key", "size", "all_bits", "half_bits", "position", F.hash("ranked", "band").alias("token"))
 
 
