@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.keys import join_on
+from quayside.operators.keys import has_null, join_on
 
 
 @dataclass(frozen=True)
@@ -32,24 +32,33 @@ class MergeRule:
         """The changes that are not deletions, as table rows."""
         return changes.where(~F.col(self.delete_flag)).drop(self.delete_flag) if self.delete_flag else changes
 
+    def can_match(self) -> Column:
+        """Whether a row's key equals any key at all."""
+        return F.lit(True) if self.null_safe else ~has_null(self.keys)
+
 
 def update_matched(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """The stored rows, each with all the values of its key's change if there is one. Copies stay copies."""
     packed = changes.selectExpr(*rule.keys, "struct(*) AS _change")
     paired = join_on(stored, packed, rule.keys, "left", null_safe=rule.null_safe)
-    change = F.col("_change")
-    applies = change.isNotNull()
-    if rule.newer_by:
-        applies &= F.struct(*[change[name].alias(name) for name in rule.newer_by]) >= F.struct(*rule.newer_by)
-    if rule.delete_flag:
-        paired = paired.where(~(applies & change[rule.delete_flag]))
-    updated = [f"IF(_applies, _change.`{name}`, `{name}`) AS `{name}`" for name in stored.columns]
-    return paired.withColumn("_applies", applies).selectExpr(*updated)
+    return _apply_changes(paired, stored.columns, rule)
 
 
-def matching(changes: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
-    """The changes that match a stored row."""
-    return join_on(changes, stored.select(*rule.keys).distinct(), rule.keys, null_safe=rule.null_safe)
+def matching(changes: DataFrame, stored: DataFrame, rule: MergeRule, partition: str) -> DataFrame:
+    """The partitions in which a change meets a stored row, with the ``most_stored`` and ``most_changes`` of any key.
+
+    Only a 64-bit hash of each key is shuffled. A collision can add a partition or raise a count, but never hides one.
+    """
+    key_hash = F.xxhash64(*rule.keys, *map(F.isnull, rule.keys)).alias("_key")
+    hashes = [rows.where(rule.can_match()).select(partition, key_hash) for rows in (stored, changes)]
+    counts = [F.count_if(~F.col("_is_change")).alias("_stored"), F.count_if("_is_change").alias("_changes")]
+    keys = _stacked(*hashes).groupBy(partition, "_key").agg(*counts)
+    partitions = keys.groupBy(partition).agg(
+        F.max("_stored").alias("most_stored"),
+        F.max("_changes").alias("most_changes"),
+        F.bool_or(F.least("_stored", "_changes") > 0).alias("_matched"),
+    )
+    return partitions.where("_matched").drop("_matched")
 
 
 def insert_new(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
@@ -69,6 +78,25 @@ def merge(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     return updated.unionByName(insert_new(stored, changes, rule))
 
 
+def merge_sorted(stored: DataFrame, changes: DataFrame, rule: MergeRule, partition: str) -> DataFrame:
+    """The rows of :func:`merge` from a single shuffle, which leaves them ordered by partition and key, ready to write.
+
+    A large partition is divided among tasks, but the copies of one key are not: hot keys are for :func:`merge`.
+    """
+    order, is_change = list(dict.fromkeys([partition, *rule.keys])), F.col("_is_change")
+    same_key, packed = Window.partitionBy(*order), F.struct(*[f"`{name}`" for name in changes.columns])
+    replaces = is_change & rule.can_match() & F.lit(not rule.insert_only)
+    change = F.first(F.when(replaces, packed), ignorenulls=True).over(same_key)
+    is_new = ~rule.can_match() | F.bool_and(is_change).over(same_key)
+    if rule.delete_flag:
+        is_new &= ~F.col(rule.delete_flag)
+    # The window's own sort would come after the packing, and so hold every change twice.
+    ranges = _stacked(stored, changes).repartitionByRange(*order).sortWithinPartitions(*order)
+    paired = ranges.withColumns({"_change": F.when(~is_change, change), "_stays": ~is_change | is_new})
+    values = [name for name in stored.columns if name != partition]
+    return _apply_changes(paired.where("_stays"), values, rule, unchanged=[partition])
+
+
 def preview_merge(stored: DataFrame, changes: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The changes with what merging them would do: ``change_type``, ``stored_rows`` and ``changed_columns``.
 
@@ -103,3 +131,22 @@ def preview_merge(stored: DataFrame, changes: DataFrame, keys: Sequence[str], co
             "changed_columns",
         )
     )
+
+
+def _stacked(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    marked = changes.withColumn("_is_change", F.lit(True))
+    return stored.withColumn("_is_change", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+
+
+def _apply_changes(
+    paired: DataFrame, columns: Sequence[str], rule: MergeRule, unchanged: Sequence[str] = ()
+) -> DataFrame:
+    """Update or delete each row as its ``_change``, if it has one, says."""
+    change = F.col("_change")
+    applies = change.isNotNull()
+    if rule.newer_by:
+        applies &= F.struct(*[change[name].alias(name) for name in rule.newer_by]) >= F.struct(*rule.newer_by)
+    if rule.delete_flag:
+        paired = paired.where(~(applies & change[rule.delete_flag]))
+    updated = [f"IF(_applies, _change.`{name}`, `{name}`) AS `{name}`" for name in columns]
+    return paired.withColumn("_applies", applies).selectExpr(*updated, *[f"`{name}`" for name in unchanged])

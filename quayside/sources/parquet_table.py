@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from quayside.errors import SettingError
 from quayside.frames import parallelism, small_frame
 from quayside.functions.clock import utc_now
-from quayside.operators.merge import MergeRule, insert_new, matching, merge
+from quayside.operators.dedup import HOT_KEY_ROWS
+from quayside.operators.merge import MergeRule, insert_new, matching, merge, merge_sorted
 from quayside.sources.lease import lease
 from quayside.sources.storage import Folder
 from quayside.sources.table import PartitionValue, Table, sql_string
@@ -134,8 +135,8 @@ class ParquetTable(Table):
             else:
                 self._create(rows)
             self._confirm_lease()
-            writer = self._writer(rows, arrange).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.uri)
+            writer = self._writer(self._arranged(rows, arrange))
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri)
             self._update_catalog()
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -162,33 +163,56 @@ class ParquetTable(Table):
                 self.write_partitions(rows, arrange)
             elif partitions:
                 self._require_same_columns(rows)
-                self._rewrite(rows, partitions, arrange)
+                self._rewrite(self._arranged(rows, arrange), partitions)
 
     def _merge(self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue]) -> None:
         """Rewrite the partitions in which a change meets a stored row, and only append to the others, in one write."""
         self._require_same_columns(rule.insertable(changes))
         if rule.insert_only:
-            self._rewrite(insert_new(self.rows(touched), changes, rule), replaced=())
-        elif matched := self.partitioning.values_in(matching(changes, self.rows(touched), rule)):
-            self._rewrite(merge(self.rows(matched), changes, rule), replaced=matched)
+            self._rewrite(self._arranged(insert_new(self.rows(touched), changes, rule)), replaced=())
+        elif matched := self._matched(changes, rule, touched):
+            self._rewrite(self._merged(changes, rule, matched), replaced=matched)
         elif touched:
-            self._rewrite(rule.insertable(changes), replaced=())
-
-    def _writer(self, rows: DataFrame, arrange: Arrangement | None) -> DataFrameWriter:
-        rows, column = self.partitioning.add_to(rows), self.partitioning.column
-        arranged = arrange(rows) if arrange else rows.hint("rebalance", column)
-        return arranged.write.partitionBy(column).option("compression", "snappy")
-
-    def _rewrite(
-        self, rows: DataFrame, replaced: Collection[PartitionValue], arrange: Arrangement | None = None
-    ) -> None:
+            self._rewrite(self._arranged(rule.insertable(changes)), replaced=())
+
+    def _matched(
+        self, changes: DataFrame, rule: MergeRule, touched: Collection[PartitionValue]
+    ) -> dict[PartitionValue, bool]:
+        """The partitions in which a change meets a stored row, and whether each has a hot key or a repeated change."""
+        folders = self._partition_folders()
+        present = [value for value in touched if self._folder_name(value) in folders]
+        if not present:
+            return {}
+        in_reach = self.partitioning.add_to(changes).where(self.partitioning.is_among(present))
+        found = matching(in_reach, self.read(present), rule, self.partitioning.column).collect()
+        return {value: most_stored > HOT_KEY_ROWS or most_changes > 1 for value, most_stored, most_changes in found}
+
+    def _merged(self, changes: DataFrame, rule: MergeRule, matched: dict[PartitionValue, bool]) -> DataFrame:
+        """The rows to write, arranged. Only partitions with a crowded key pay for joins, which can split it."""
+        crowded = [value for value, is_crowded in matched.items() if is_crowded]
+        is_ordinary = ~self.partitioning.is_among(crowded).eqNullSafe(True)
+        sides = [rows.where(is_ordinary) for rows in (self.read(matched), self.partitioning.add_to(changes))]
+        ordinary = merge_sorted(*sides, rule, self.partitioning.column)
+        if not crowded:
+            return ordinary
+        joined = merge(self.rows(crowded), self.partitioning.only(changes, crowded), rule)
+        return ordinary.unionByName(self._arranged(joined))
+
+    def _arranged(self, rows: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
+        """The rows with their partition column, shuffled into the tasks that write them."""
+        rows = self.partitioning.add_to(rows)
+        return arrange(rows) if arrange else rows.hint("rebalance", self.partitioning.column)
+
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        return arranged.write.partitionBy(self.partitioning.column).option("compression", "snappy")
+
+    def _rewrite(self, arranged: DataFrame, replaced: Collection[PartitionValue]) -> None:
         """Add the rows to the table in exchange for all that the replaced partitions hold."""
         rewrite = self.folder / ".rewrites" / f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
         staged = rewrite / "files"
-        self._writer(rows, arrange).parquet(staged.uri)
+        self._writer(arranged).parquet(staged.uri)
         written = [staged.key_of(entry) for entry in staged.entries(recursive=True) if entry.is_file]
-        folders = [f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}" for value in replaced]
-        stored = [entry for name in folders for entry in self.folder.entries(name)]
+        stored = [entry for value in replaced for entry in self.folder.entries(self._folder_name(value))]
         earlier = [self.folder.key_of(entry) for entry in stored if entry.is_file]
         self._confirm_lease()
         rewrite.write("ready", json.dumps({"out": earlier, "in": [key for key in written if "/" in key]}).encode())
@@ -242,6 +266,9 @@ class ParquetTable(Table):
         """No single data file tells the columns of a table that is empty or has been widened."""
         self.folder.write(_SCHEMA_FILE, self.spark.table(self.identifier).schema.json().encode())
 
+    def _folder_name(self, value: PartitionValue) -> str:
+        return f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
+
     def _partition_folders(self) -> set[str]:
         prefix = f"{self.partitioning.column}="
         return {entry.base_name for entry in self.folder.entries() if entry.base_name.startswith(prefix)}

@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside import trips
@@ -44,6 +44,14 @@ def plans_of(plan_of, monkeypatch):
     return plan_of
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The frames that are written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: frames.append(to._df) or write(to, path))
+    return frames
+
+
 @pytest.fixture
 def lopsided(spark, configure) -> DataFrame:
     """A third of the rows have the null key. Task sizes are scaled down to match the small input."""
@@ -99,6 +107,25 @@ def test_a_hot_day_is_written_by_many_tasks_and_reads_prune_the_others(lopsided,
     assert re.search(r"PartitionFilters: \[.*isnull\(day", plan_of(table.read([None]), "formatted"))
 
 
+def test_an_upsert_shuffles_its_rows_once_and_divides_a_large_day(lopsided, warehouse, written, plan_of):
+    table = warehouse.table("days", by_day("day"))
+    rows = lopsided.selectExpr("id", "text", "DATE '2025-01-01' AS day")
+    table.write_partitions(rows.where("id >= 5"))
+    table.upsert(rows.where("id < 10").withColumn("text", F.lit("new")), MergeRule(["id"]))
+    assert plan_of(written[-1]).count("Exchange") == 1
+    assert len(data_files(table.location)["day=2025-01-01"]) > 10
+    assert_rows(table.rows().groupBy(F.col("text") == "new").count(), [(True, 10), (False, ROWS - 10)])
+
+
+def test_an_upsert_divides_a_hot_stored_key_among_tasks(lopsided, warehouse):
+    table = warehouse.table("days", by_day("day"))
+    rows = lopsided.withColumn("day", F.expr("IF(key < 10, NULL, DATE '2025-01-01')"))
+    table.write_partitions(rows)
+    table.upsert(rows.where("id < 3").withColumn("text", F.lit("new")), MergeRule(["key"]))
+    assert_rows(table.rows().groupBy(F.col("text") == "new").count(), [(True, 100_002), (False, ROWS - 100_002)])
+    assert table.rows().where("key IS NULL").select(F.input_file_name()).distinct().count() > 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import InputError, SettingError, TableBusyError
-from quayside.operators.merge import MergeRule, merge
+from quayside.operators.merge import MergeRule, merge, merge_sorted
 from quayside.plans.compaction import compact_table
 from quayside.queries import bronze, bronze_sql
 from quayside.scratch import Scratch
@@ -53,6 +53,23 @@ def test_merge_rules(spark, rule, changes, expected):
     assert_rows(merge(frame(spark, SCHEMA, STORED), frame(spark, SCHEMA, changes), rule), expected)
 
 
+@pytest.mark.parametrize(
+    "settings", [{}, {"null_safe": False}, {"newer_by": ["value"]}, {"insert_only": True}], ids=str
+)
+def test_merging_by_sorting_equals_merging_by_joins(spark, settings):
+    rule, days = MergeRule(["at"], delete_flag="gone", **settings), by_day("day", "at")
+    rows = [(MONDAY, 1, False), (TUESDAY, 2, True), (None, 9, False), (datetime.max, 5, False), (datetime.min, 6, True)]
+    stored = days.add_to(frame(spark, SCHEMA, STORED))
+    changes = days.add_to(frame(spark, f"{SCHEMA}, gone boolean", rows))
+    assert_same(merge_sorted(stored, changes, rule, "day"), merge(stored, changes, rule))
+
+
+def test_an_upsert_loses_none_of_several_changes_to_one_key(spark, table):
+    changes = [(TUESDAY, 7), (TUESDAY, 8), (None, 9)]
+    table.upsert(frame(spark, SCHEMA, changes), BY_TIME)
+    assert_rows(table.rows(), [*STORED[:2], *changes])
+
+
 def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, table):
     before = data_files(table.location)
     table.upsert(frame(spark, SCHEMA, [(TUESDAY, 7), (datetime(2071, 1, 1), 8)]), BY_TIME)
