@@ -26,6 +26,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return grouped.select(*restored, *grouped.columns[len(keys) + 1 :])
 
 
+def latest_of_mostly_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """:func:`latest_per_key` for rows whose keys seldom repeat. It reads the keys once more, to find the hot ones.
+
+    Reducing such rows before the shuffle removes few, yet sorts each task's whole input, which spills, and scatters
+    neighbours that would compress together. So only hot keys are reduced first, and other rows go as they come.
+    """
+    is_hot = _hot_key_filter(rows, keys, hot_key_rows)
+    if is_hot is None:
+        return latest_per_key(rows.repartition(*keys), keys, order, *aggregates)
+    ordinary = latest_per_key(rows.where(~is_hot).repartition(*keys), keys, order, *aggregates)
+    return ordinary.unionByName(latest_per_key(rows.where(is_hot), keys, order, *aggregates))
+
+
 def rank_newest_first(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,6 +95,18 @@ def successive_versions(
     return _in_key_order(rows, keys, order, segments, versions, hot_key_rows)
 
 
+def _hot_key_filter(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> Column | None:
+    """A condition that holds for all rows of the hot keys and of a few others, or None if no key is hot.
+
+    Rows are counted in a fixed number of hash buckets, which bounds what is collected.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    large = rows.groupBy(bucket).count().where(F.col("count") > hot_key_rows).collect()
+    even_share = sum(size for _, size in large) / _KEY_BUCKETS
+    hot_buckets = [number for number, size in large if size > 2 * even_share]
+    return bucket.isin(hot_buckets) if hot_buckets else None
+
+
 def _in_key_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -90,18 +117,14 @@ def _in_key_order(
 ) -> DataFrame:
     """Run an ordered operation with one plain window for ordinary keys, and segment by segment for hot ones.
 
-    Most keys have a row or two, and summarising their segments would only copy them. Hot keys are found by counting
-    rows in a fixed number of hash buckets, which bounds what is collected. Both paths give the same result.
+    Most keys have a row or two, and summarising their segments would only copy them. Both paths give the same result.
     """
     packing = {"_key": F.struct(*keys), "_position": F.struct(*order)}
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
-    large = rows.groupBy(bucket).count().where(F.col("count") > hot_key_rows).collect()
-    even_share = sum(size for _, size in large) / _KEY_BUCKETS
-    hot_buckets = [number for number, size in large if size > 2 * even_share]
-    if not hot_buckets:
+    is_hot = _hot_key_filter(rows, keys, hot_key_rows)
+    if is_hot is None:
         return operation(rows.withColumns(packing), ["_position"]).drop(*packing)
 
-    stored, is_hot = keep(rows).withColumns(packing), bucket.isin(hot_buckets)
+    stored = keep(rows).withColumns(packing)
     levels = {f"_segment_{level}": segment for level, segment in enumerate(segments)}
     # A hot key's rows compress so well that adaptive execution would merge them back into one task.
     spread = stored.where(is_hot).withColumns(levels).repartition(parallelism(rows.sparkSession), "_key", *levels)

@@ -14,7 +14,7 @@ from quayside import trips
 from quayside.functions.clock import time_literal
 from quayside.functions.naming import chunk_of_key, upload_of_key
 from quayside.operators.cleaning import ColumnRule, is_dropped
-from quayside.operators.dedup import latest_per_key
+from quayside.operators.dedup import latest_of_mostly_distinct
 from quayside.operators.merge import MergeRule
 from quayside.scratch import Scratch, keep
 from quayside.sources.listing import Glob
@@ -40,6 +40,7 @@ class LoadPolicy:
     key: what identifies a trip. It must include the pickup time, by which the table is partitioned.
     rules: how the columns are cleaned, for instance with amounts as doubles or times in another format.
     overrides: the last load wins even though the order is stored. This suits loads that read every record.
+    read_once: the records are costly to read, as raw files are, so they are stored once cleaned and not read again.
     """
 
     order: Sequence[str] = trips.ARRIVAL
@@ -48,6 +49,7 @@ class LoadPolicy:
     key: Sequence[str] = trips.KEY
     rules: Sequence[ColumnRule] = trips.RULES
     overrides: bool = False
+    read_once: bool = False
 
     def merge_rule(self) -> MergeRule:
         """The policy as a rule for the table."""
@@ -56,9 +58,11 @@ class LoadPolicy:
 
 
 # For records that have their lineage: loads of whatever is new, and loads of the whole raw zone.
-INCREMENTAL = LoadPolicy(trips.LINEAGE_ORDER, trips.LINEAGE)
+INCREMENTAL = LoadPolicy(trips.LINEAGE_ORDER, trips.LINEAGE, read_once=True)
 FULL = replace(INCREMENTAL, overrides=True)
 
+_WITHOUT_LINEAGE = LoadPolicy(FILE_ARRIVAL, read_once=True)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -84,14 +88,15 @@ class FileLoadReport(LoadReport):
 def upsert_trips(raw: DataFrame, table: Table, loaded_at: datetime, policy: LoadPolicy = LoadPolicy()) -> LoadReport:
     """Create or update the table from raw text records. Only the pickup days that they touch are rewritten.
 
-    The records are read once. Those without a time stay in the deduplication as groups of their own, so that the
-    counts come from its stored result: exact under task retries, and without a second pass. The table gains
-    any column that it lacks, and columns that only the table has become null in the trips that are loaded.
+    Records without a time stay in the deduplication as groups of their own, so that the counts come from its stored
+    result: exact under task retries, and without a further pass. The table gains any column that it lacks, and
+    columns that only the table has become null in the trips that are loaded.
     """
     carried, columns = dict.fromkeys([*policy.order, *policy.stored]), [rule.target for rule in policy.rules]
     typed = raw.select(*carried, is_dropped(policy.rules).alias("dropped"), *[rule.cleaned() for rule in policy.rules])
-    latest = latest_per_key(typed, [*policy.key, "dropped"], policy.order, F.count("*").alias("records"))
     with Scratch(table.spark) as scratch:
+        typed = scratch.keep(typed) if policy.read_once else typed
+        latest = latest_of_mostly_distinct(typed, [*policy.key, "dropped"], policy.order, F.count("*").alias("records"))
         staged = scratch.keep(latest.select(*columns, *policy.stored, "dropped", "records"))
         report = _count(staged)
         kept = trips.stamped(staged.where("NOT dropped"), loaded_at)
@@ -155,7 +160,7 @@ def load_raw_zone(
     Nothing is written if no file opens, if a page is damaged, or if the files' column names differ and that is not
     allowed. ``record_source`` stores each trip's lineage.
     """
-    policy = FULL if record_source else LoadPolicy(FILE_ARRIVAL)
+    policy = FULL if record_source else _WITHOUT_LINEAGE
     with Scratch(zone.spark) as scratch:
         raw, found = read_trip_files(zone, glob, scratch, allow_missing_columns)
         return _with_files(load_trips(raw, table, loaded_at, policy), found)
@@ -180,7 +185,7 @@ def load_newer_layout(
         sources = [*trips.RAW_COLUMNS, *(rule.source for rule in added)]
         values = {rule.target: F.when(F.array_contains("layout", rule.source), rule.cleaned()) for rule in added}
         raw = file_lineage(zone.read_text(found, sources, ["modified_at", "layout"])).withColumns(values)
-        policy = FULL if record_source else LoadPolicy(FILE_ARRIVAL)
+        policy = FULL if record_source else _WITHOUT_LINEAGE
         return _with_files(load_trips(raw, table, loaded_at, replace(policy, stored=[*values, *policy.stored])), found)
 
 

@@ -10,11 +10,13 @@ from quayside import trips
 from quayside.operators import chunking, dedup
 from quayside.operators.keys import join_on
 from quayside.operators.merge import MergeRule, merge
+from quayside.plans import load
 from quayside.queries import chunks, estimates, landed, marts, uploads
 from quayside.reports.uploads import column_profile
 from quayside.scratch import Scratch
 from quayside.sources.table import by_day
-from tests.builders import data_files, upload_lines
+from tests.builders import NOW, data_files, raw_trip, upload_lines
+from tests.builders import landed as landed_records
 from tests.compare import assert_rows
 
 ROWS = 300_000
@@ -126,6 +128,21 @@ def test_an_upsert_divides_a_hot_stored_key_among_tasks(lopsided, warehouse):
     assert table.rows().where("key IS NULL").select(F.input_file_name()).distinct().count() > 1
 
 
+def test_a_load_sorts_ordinary_records_only_after_the_shuffle(spark, warehouse, written, plan_of):
+    raw = landed_records(spark, [raw_trip(), raw_trip(extra="2"), raw_trip(2)]).repartition(2).localCheckpoint()
+    load.upsert_trips(raw, warehouse.trip_table(), NOW)
+    after_shuffle, before_shuffle = plan_of(written[0]).split("Exchange")
+    assert "max_by" in after_shuffle and "Sort" not in before_shuffle
+    assert_rows(warehouse.trip_table().rows().select("extra"), [(2.0,), (1.0,)])
+
+
+def test_a_hot_key_among_distinct_ones_is_still_reduced_before_the_shuffle(lopsided, plan_of):
+    arguments = lopsided.where("id < 3000"), ["key"], ["id"], F.count("*").alias("records")
+    latest = dedup.latest_of_mostly_distinct(*arguments, hot_key_rows=100)
+    assert len(re.findall(r"Exchange.*\n.*partial_max_by", plan_of(latest))) == 1
+    assert_rows(latest, dedup.latest_per_key(*arguments).collect())
+
+
 @pytest.mark.parametrize(
     "query",
     [
