@@ -72,7 +72,8 @@ def withdraw_upload(
     """
     lineage = [name for name in _lineage_of(raw) if name in table.rows().columns]
     earlier = table.rows().limit(0) if before_load is None else table.padded(before_load)
-    remedies, remedy = keep(_plan_withdrawal(upload_id, raw, earlier, lineage)), F.col("remedy")
+    with Scratch(table.spark) as scratch:
+        remedies, remedy = keep(_plan_withdrawal(upload_id, raw, earlier, lineage, scratch)), F.col("remedy")
     if before_load is None and (at_risk := remedies.where(remedy == "delete").count()):
         raise InputError(f"{at_risk} trips are in no other upload; without the earlier table they cannot be restored")
     with table.writing():
@@ -89,11 +90,18 @@ def _lineage_of(raw: DataFrame) -> tuple[str, ...]:
     return trips.LINEAGE if set(trips.LINEAGE) <= set(raw.columns) else ()
 
 
-def _plan_withdrawal(upload_id: str, raw: DataFrame, before_load: DataFrame, lineage: list[str]) -> DataFrame:
+def _plan_withdrawal(
+    upload_id: str, raw: DataFrame, before_load: DataFrame, lineage: list[str], scratch: Scratch
+) -> DataFrame:
+    """The remedies. Only the records and stored rows of trips that the upload has are grouped.
+
+    The keys of those trips are stored first, so that Spark knows their size and broadcasts them unless they are many.
+    """
     arrival, is_withdrawn = F.struct(*trips.ARRIVAL), F.col("upload_id") == upload_id
     carried = list(dict.fromkeys([*trips.ARRIVAL, *lineage]))
+    affected = scratch.keep(trips.cleaned(raw.where(is_withdrawn), (), trips.KEY).distinct())
     supplied = (
-        trips.cleaned(raw, carried)
+        join_on(trips.cleaned(raw, carried), affected, trips.KEY)
         .groupBy(*trips.KEY)
         .agg(
             F.max_by(is_withdrawn, arrival).alias("is_withdrawn"),
@@ -101,6 +109,7 @@ def _plan_withdrawal(upload_id: str, raw: DataFrame, before_load: DataFrame, lin
         )
         .where("is_withdrawn")
     )
-    stored_keys = before_load.select(*trips.KEY).distinct().withColumn("was_stored", F.lit(True))
+    stored = join_on(before_load.select(*trips.KEY), affected, trips.KEY)
+    stored_keys = stored.distinct().withColumn("was_stored", F.lit(True))
     remedy = F.when(F.isnotnull("other"), "restore_raw").when(F.col("was_stored"), "restore_stored").otherwise("delete")
     return join_on(supplied, stored_keys, trips.KEY, "left").select(*trips.KEY, remedy.alias("remedy"), "other.*")

@@ -10,7 +10,7 @@ from quayside import trips
 from quayside.operators import chunking, dedup
 from quayside.operators.keys import join_on
 from quayside.operators.merge import MergeRule, merge
-from quayside.plans import load
+from quayside.plans import load, repair
 from quayside.queries import chunks, estimates, landed, marts, uploads
 from quayside.reports.uploads import column_profile
 from quayside.scratch import Scratch
@@ -143,6 +143,18 @@ def test_a_hot_key_among_distinct_ones_is_still_reduced_before_the_shuffle(lopsi
     assert_rows(latest, dedup.latest_per_key(*arguments).collect())
 
 
+def test_a_withdrawal_shuffles_only_the_records_of_its_own_trips(spark, warehouse, written, plan_of):
+    good = landed_records(spark, [raw_trip(), raw_trip(2)], "good")
+    raw = good.union(landed_records(spark, [raw_trip(extra="2"), raw_trip(3)], "bad", hour=1)).localCheckpoint()
+    table = warehouse.trip_table()
+    load.upsert_trips(raw, table, NOW)
+    remedies = repair.withdraw_upload("bad", raw, table.rows().limit(0), table, NOW)
+    (planned,) = [rows for rows in written if "remedy" in rows.columns]
+    assert "BroadcastHashJoin" in plan_of(planned).split("partial_max_by")[-1]
+    assert_rows(remedies.select("remedy", "upload_id"), [("restore_raw", "good"), ("delete", None)])
+    assert_rows(table.rows().select("extra"), [(1.0,), (1.0,)])
+
+
 @pytest.mark.parametrize(
     "query",
     [
